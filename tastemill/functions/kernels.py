@@ -1,0 +1,107 @@
+"""Dense arithmetic on one bounded block of vectors, run inside Spark tasks."""
+
+from __future__ import annotations
+
+import sys
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
+
+# Tasks receive these functions with their code, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_CHUNK = 128
+
+
+def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """A non-empty column of equally long lists, as a matrix with one row per list."""
+    return np.asarray(pc.list_flatten(vectors)).reshape(len(vectors), -1)
+
+
+def to_vectors(matrix: np.ndarray) -> pa.Array:
+    """The inverse of ``to_matrix``."""
+    offsets = np.arange(0, matrix.size + 1, matrix.shape[1], dtype=np.int32)
+    return pa.ListArray.from_arrays(offsets, matrix.ravel())
+
+
+def listed_cells(lists: pa.ChunkedArray, sorted_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each list's row paired with the positions in ``sorted_ids`` of the ids that it holds."""
+    rows = np.repeat(np.arange(len(lists)), np.asarray(pc.list_value_length(lists)))
+    ids = np.asarray(pc.list_flatten(lists))
+    positions = np.searchsorted(sorted_ids, ids).clip(max=len(sorted_ids) - 1)
+    present = sorted_ids[positions] == ids
+    return rows[present], positions[present]
+
+
+def top_products(
+    queries: np.ndarray,
+    targets: np.ndarray,
+    skipped: tuple[np.ndarray, np.ndarray],
+    k: int,
+    decimals: int,
+    keep_zeros: bool,
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Query rows, target rows and rounded scores of each query's ``k`` largest dot products.
+
+    Ties go to the earlier target, and the ``skipped`` cells do not compete. Targets are visited
+    from the longest down, and a query drops out once no shorter target can reach its list.
+    """
+    scale = 10.0**decimals
+    lengths = np.linalg.norm(targets, axis=1)
+    order = np.argsort(-lengths, kind="stable")
+    reach = np.linalg.norm(queries, axis=1) * scale * (1 + 1e-12)
+    skipped_rows, skipped_turns = skipped[0], np.argsort(order)[skipped[1]]
+
+    # Complex numbers order by real part, then imaginary part: here by score, then earlier target.
+    best = np.full((len(queries), k), -np.inf, dtype=complex)
+    for start in range(0, len(targets), _CHUNK):
+        chunk = order[start : start + _CHUNK]
+        is_live = np.rint(reach * lengths[chunk[0]]) >= best[:, 0].real
+        live = np.flatnonzero(is_live)
+        if not live.size:
+            break
+        products = queries[live] @ targets[chunk].T
+        scores = np.rint(products * scale)
+        if not keep_zeros:
+            scores[products == 0] = -np.inf
+        here = np.flatnonzero((skipped_turns >= start) & (skipped_turns < start + _CHUNK))
+        here = here[is_live[skipped_rows[here]]]
+        scores[np.searchsorted(live, skipped_rows[here]), skipped_turns[here] - start] = -np.inf
+        improves = scores.max(axis=1) >= best[live, 0].real
+        merged = np.hstack([best[live[improves]], scores[improves] - 1j * chunk])
+        best[live[improves]] = np.partition(merged, -k, axis=1)[:, -k:]
+
+    rows, places = np.nonzero(best.real > -np.inf)
+    return rows, (-best[rows, places].imag).astype(np.int64), best[rows, places].real.copy()
+
+
+def solve_systems(equations: pa.Array, size: int) -> pa.Array:
+    """Solve one linear system per list, given as the rows of its augmented matrix."""
+    augmented = to_matrix(equations).reshape(-1, size, size + 1)
+    return to_vectors(np.linalg.solve(augmented[:, :, :-1], augmented[:, :, -1:])[:, :, 0])
+
+
+def z_order_keys(points: np.ndarray) -> pa.Array:
+    """Binary keys that sort points of the unit cube along a Z-order curve."""
+    digits = (points.clip(0, 1) * (2**32 - 1)).astype(">u4").view(np.uint8)
+    bits = np.unpackbits(digits, axis=1).reshape(len(points), -1, 32)
+    keys = np.packbits(bits.transpose(0, 2, 1).reshape(len(points), -1), axis=1)
+    buffers = [None, pa.py_buffer(keys.tobytes())]
+    return pa.Array.from_buffers(pa.binary(keys.shape[1]), len(keys), buffers).cast(pa.binary())
+
+
+def nearest_rows(points: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Rows, other rows and Euclidean distances of each point's ``k`` nearest other points."""
+    k = min(k, len(points) - 1)
+    centred = points - np.median(points, axis=0)
+    gaps = (centred**2).sum(axis=1) - 2 * centred @ centred.T
+    rows = np.arange(len(points))
+    others = np.empty((k + 1, len(points)), dtype=np.int64)
+    others[0] = rows
+    for place in range(k):
+        gaps[rows, others[place]] = np.inf
+        others[place + 1] = gaps.argmin(axis=1)
+    rows, others = np.tile(rows, k), others[1:].ravel()
+    return rows, others, np.linalg.norm(points[rows] - points[others], axis=1)
