@@ -1,40 +1,15 @@
-"""Dense arithmetic on one bounded block of vectors, run inside Spark tasks."""
+"""Products, distances and linear systems of a block of short vectors."""
 
 from __future__ import annotations
 
-import sys
-
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import cloudpickle
 
-# Tasks receive these functions with their code, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from tastemill.functions.kernels.batches import to_matrix, to_vectors
 
 _CHUNK = 128
 
 
-def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """A non-empty column of equally long lists, as a matrix with one row per list."""
-    return np.asarray(pc.list_flatten(vectors)).reshape(len(vectors), -1)
-
-
-def to_vectors(matrix: np.ndarray) -> pa.Array:
-    """The inverse of ``to_matrix``."""
-    offsets = np.arange(0, matrix.size + 1, matrix.shape[1], dtype=np.int32)
-    return pa.ListArray.from_arrays(offsets, matrix.ravel())
-
-
-def listed_cells(lists: pa.ChunkedArray, sorted_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each list's row paired with the positions in ``sorted_ids`` of the ids that it holds."""
-    rows = np.repeat(np.arange(len(lists)), np.asarray(pc.list_value_length(lists)))
-    ids = np.asarray(pc.list_flatten(lists))
-    positions = np.searchsorted(sorted_ids, ids).clip(max=len(sorted_ids) - 1)
-    present = sorted_ids[positions] == ids
-    return rows[present], positions[present]
-
-
 def top_products(
     queries: np.ndarray,
     targets: np.ndarray,

@@ -5,10 +5,12 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tastemill.functions.numbers import constant
+from tastemill.functions.kernels.sets import min_hashes
 
 # Up to this modulus, a * x + b stays within 64 bits once all three are reduced.
 LARGEST_MODULUS = math.isqrt(2**63 - 1)
@@ -35,27 +37,29 @@ class HashFamily:
         return len(self.coefficients)
 
     def signature(self, ids: str) -> Column:
-        """Each hash's minimum over the array column ``ids``."""
-        modulus = F.lit(self.modulus)
+        """Each hash's minimum over a non-empty array of ids."""
+        modulus, offset = self.modulus, self.offset
+        reduced = np.array([(a % modulus, b % modulus) for a, b in self.coefficients])
 
-        def minimum(pair: Column) -> Column:
-            hashes = F.transform(ids, lambda x: (pair[0] * F.pmod(x, modulus) + pair[1]) % modulus)
-            return F.array_min(hashes) + self.offset
+        @F.arrow_udf("array<long>")
+        def minima(baskets: pa.Array) -> pa.Array:
+            return min_hashes(baskets, reduced, modulus, offset)
 
-        return F.transform(constant(self._reduced(), "array<array<long>>"), minimum)
+        return minima(ids)
 
-    def group_signature(self, id_column: str) -> Column:
-        """Aggregate a group's ids into the same signature, without collecting them."""
-        residue = f"pmod(bigint({id_column}), {self.modulus})"
+    def residue(self, id_column: str) -> Column:
+        """An id reduced to the range in which ``group_signature`` cannot overflow."""
+        return F.pmod(F.col(id_column).cast("long"), F.lit(self.modulus))
+
+    def group_signature(self, residue: str) -> Column:
+        """Aggregate a group's residues into the same signature, without collecting them."""
+        m = self.modulus
         minima = (
-            f"min(({a} * {residue} + {b}) % {self.modulus}) + {self.offset}"
-            for a, b in self._reduced()
+            f"min(({a % m} * {residue} + {b % m}) % {m}) + {self.offset}"
+            for a, b in self.coefficients
         )
         return F.expr(f"array({', '.join(minima)})")
 
-    def _reduced(self) -> list[list[int]]:
-        return [[a % self.modulus, b % self.modulus] for a, b in self.coefficients]
-
 
 @dataclass(frozen=True)
 class Banding:

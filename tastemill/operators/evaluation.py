@@ -54,29 +54,32 @@ def factor_errors(
 
     The test error covers every cell without a training rating, against its test rating or else 0.
     """
-    with AlsTrainer(train, grid) as trainer:
-        for _ in range(iterations):
-            trainer.step()
-        listed = train.withColumn("is_test", F.lit(False)).union(test.withColumn("is_test", F.lit(True)))
-        n_cells = float(trainer.n_users * trainer.movies.n_rows)
-        n_open_cells = n_cells - F.count_if(~F.col("is_test"))
-        lines = []
-        for which, settings in enumerate(grid):
-            score = dot("user_factors", "movie_factors", settings.rank, trainer.components[which].start)
-            # Every cell is first taken to be open and 0. Listed cells then correct their own share.
-            error = F.when(F.col("is_test"), F.pow(F.col("rating") - score, 2)).otherwise(0.0)
-            open_error = trainer.squared_scores(which) + total(error - F.pow(score, 2))
-            train_rmse = trainer.progress(which).rmse if n_cells else None
-            test_rmse = F.sqrt(F.try_divide(F.greatest(open_error, F.lit(0.0)), n_open_cells))
-            lines.append(
-                F.struct(
-                    F.lit(settings.rank).cast("long").alias("rank"),
-                    F.lit(settings.reg).alias("reg"),
-                    F.lit(train_rmse).cast("double").alias("train_rmse"),
-                    test_rmse.alias("test_rmse"),
-                )
-            )
-        return materialize(_report(with_factors(listed, trainer.users, trainer.movies), lines))
+    trainer = AlsTrainer(train, grid)
+    for _ in range(iterations):
+        trainer.step()
+    listed = train.selectExpr("*", "false AS is_test").union(test.selectExpr("*", "true"))
+    scores = (
+        dot("user_factors", "movie_factors", settings.rank, own.start).alias(f"score_{which}")
+        for which, (settings, own) in enumerate(zip(grid, trainer.components))
+    )
+    scored = with_factors(listed, *trainer.factors()).select("is_test", "rating", *scores)
+    n_cells = float(trainer.n_users * trainer.n_movies)
+    n_open_cells = n_cells - F.count_if(~F.col("is_test"))
+
+    def line(which: int, settings: AlsSettings) -> Column:
+        # Every cell is first taken to be open and 0. Listed cells then correct their own share.
+        score = f"score_{which}"
+        correction = F.expr(f"if(is_test, pow(rating - {score}, 2), 0) - pow({score}, 2)")
+        open_error = F.greatest(trainer.squared_scores(which) + total(correction), F.lit(0.0))
+        train_rmse = trainer.progress(which).rmse if n_cells else None
+        return F.struct(
+            F.lit(settings.rank).cast("long").alias("rank"),
+            F.lit(settings.reg).alias("reg"),
+            F.lit(train_rmse).cast("double").alias("train_rmse"),
+            F.sqrt(F.try_divide(open_error, n_open_cells)).alias("test_rmse"),
+        )
+
+    return _report(scored, [line(which, settings) for which, settings in enumerate(grid)])
 
 
 def compare_recommenders(

@@ -11,7 +11,6 @@ import logging
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -19,8 +18,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastemill.functions.numbers import total
-from tastemill.functions.vectors import matrix_times, start_vector
+from tastemill.functions.vectors import start_vector, zeros
 from tastemill.operators.factors.algebra import (
     gram,
     rating_sums,
@@ -28,6 +26,7 @@ from tastemill.operators.factors.algebra import (
     transformed,
     usable_vectors,
 )
+from tastemill.operators.factors.blocks import RatingBlocks
 from tastemill.operators.joins import Lookup, spread
 from tastemill.operators.ratings import distinct_ids
 from tastemill.sources.scratch import materialize
@@ -78,14 +77,11 @@ def init_factors(ratings: DataFrame, settings: AlsSettings = DEFAULT_SETTINGS) -
 
 
 class AlsTrainer:
-    """Runs iterations over ratings that are partitioned by user once and then stay in place.
+    """Runs iterations, each of which is one pass over the packed ratings.
 
-    The user factors share that partitioning, so an iteration shuffles only partial sums per movie.
-    Several ``settings`` are trained in the same passes, side by side in one wide vector. Use the
-    trainer in a ``with`` block, which releases its cached data.
-
-    Users start from their usable vector in ``init``. The others start from the seeded formula, or
-    from zeros if ``seed_missing`` is false.
+    Several ``settings`` are trained in the same passes, side by side in one wide vector. Users
+    start from their usable vector in ``init``. The others start from the seeded formula, or from
+    zeros if ``seed_missing`` is false.
     """
 
     def __init__(
@@ -99,76 +95,51 @@ class AlsTrainer:
         self.settings = settings
         self.iterations = iterations_done
         ranks = [each.rank for each in settings]
-        self.width = sum(ranks)
         self.components = [slice(end - rank, end) for rank, end in zip(ranks, accumulate(ranks))]
         model_of = np.repeat(np.arange(len(settings)), ranks)
         self._same_model = model_of[:, None] == model_of
         self._reg = np.repeat([each.reg for each in settings], ranks)
 
-        by_user = spread(ratings.select("user_id", "movie_id", "rating"), "user_id")
-        self.ratings = by_user.sortWithinPartitions("user_id").persist()
-        self._set_users(self._start(init, seed_missing))
-
-    def __enter__(self) -> AlsTrainer:
-        return self
-
-    def __exit__(self, *exception: object) -> None:
-        self.users.unpersist()
-        self.ratings.unpersist()
+        self._matrix = RatingBlocks(_with_start(ratings, settings, init, seed_missing), sum(ranks))
+        self.n_users, self.n_movies = self._matrix.n_users, self._matrix.n_movies
+        self._sums, self._user_gram = self._matrix.first_products()
 
     def step(self) -> None:
         """Fit all movies to the users, then all users to the movies."""
-        rated = self.ratings.join(self.users.hint("merge"), "user_id")
-        sums = rating_sums(rated, "movie_id", self.width)
-        movies = materialize(transformed(sums, self._inverse(self.user_gram, self.n_users)))
-        self.movie_gram, n_movies = gram(movies, self.width)
-        self.movies = Lookup(movies, n_movies, n_bytes=8 * (4 + self.width) * n_movies)
-
+        self._movies = self._sums.times(self._inverse(self._user_gram, self.n_users))
+        self._movie_gram = self._movies.gram()
         # Applying the inverse to the movies first leaves a plain weighted sum for each user.
-        inverse = self._inverse(self.movie_gram, n_movies)
-        weights = self.movies.select("movie_id", matrix_times(inverse, "factors").alias("factors"))
-        self.users.unpersist()
-        self._set_users(rating_sums(weights.attach(self.ratings, ["movie_id"]), "user_id", self.width))
+        self._weights = self._movies.times(self._inverse(self._movie_gram, self.n_movies))
+        self._sums, self._user_gram = self._matrix.products(self._weights)
         self.iterations += 1
 
+    def factors(self) -> tuple[DataFrame, Lookup]:
+        """The user and the movie factors after the latest step, all models side by side."""
+        return self._matrix.user_factors(self._weights), self._matrix.movie_lookup(self._movies)
+
     def progress(self, which: int = 0) -> Progress:
         """How well one of the models fits after the latest step, from the Gram matrices alone."""
         own, reg = self.components[which], self.settings[which].reg
-        n_users, n_movies = self.n_users, self.movies.n_rows
-        user_penalty = reg * n_movies * np.trace(self.user_gram[own, own])
-        movie_penalty = reg * n_users * np.trace(self.movie_gram[own, own])
+        n_users, n_movies = self.n_users, self.n_movies
+        user_penalty = reg * n_movies * np.trace(self._user_gram[own, own])
+        movie_penalty = reg * n_users * np.trace(self._movie_gram[own, own])
         # P solves its normal equations, so the ratings' product with PQ' is |PQ'|^2 + its penalty.
-        error = max(0.0, self._squared_ratings - self.squared_scores(which) - 2 * user_penalty)
+        explained = self.squared_scores(which) + 2 * user_penalty
+        error = max(0.0, self._matrix.squared_ratings - explained)
         rmse = math.sqrt(error / max(1, n_users * n_movies))
         return Progress(self.iterations - 1, rmse, float(error + user_penalty + movie_penalty))
 
     def squared_scores(self, which: int = 0) -> float:
         """``|PQ'|^2`` of one of the models."""
         own = self.components[which]
-        return float(np.sum(self.user_gram[own, own] * self.movie_gram[own, own]))
-
-    def model(self) -> FactorModel:
-        """The first model as it stands, independent of the trainer's cached data."""
-        own = F.slice("factors", 1, self.settings[0].rank).alias("factors")
-        users = materialize(self.users.select("user_id", own))
-        return FactorModel(users, self.movies.select("movie_id", own), self.settings[0], self.iterations)
-
-    @cached_property
-    def _squared_ratings(self) -> float:
-        return self.ratings.agg(total(F.expr("rating * rating"))).collect()[0][0]
-
-    def _start(self, init: DataFrame | None, seed_missing: bool) -> DataFrame:
-        users = self.ratings.select("user_id").distinct()
-        seeded = F.concat(*(start_vector("user_id", s.rank, s.seed) for s in self.settings))
-        default = seeded if seed_missing else F.array_repeat(F.lit(0.0), self.width)
-        if init is None:
-            return users.withColumn("factors", default)
-        given = users.join(usable_vectors(init, self.width).hint("merge"), "user_id", "left")
-        return given.select("user_id", F.coalesce("factors", default).alias("factors"))
-
-    def _set_users(self, users: DataFrame) -> None:
-        self.users = users.persist()
-        self.user_gram, self.n_users = gram(self.users, self.width)
+        return float(np.sum(self._user_gram[own, own] * self._movie_gram[own, own]))
+
+    def model(self, which: int = 0) -> FactorModel:
+        """One of the models after the latest step."""
+        settings, (users, movies) = self.settings[which], self.factors()
+        own = F.slice("factors", self.components[which].start + 1, settings.rank).alias("factors")
+        users, movies = materialize(users.select("user_id", own)), movies.select("movie_id", own)
+        return FactorModel(users, movies, settings, self.iterations)
 
     def _inverse(self, gram_matrix: np.ndarray, n_vectors: int) -> np.ndarray:
         return ridge_inverse(gram_matrix * self._same_model, n_vectors, self._reg)
@@ -183,14 +154,13 @@ def fit_als(
     """Train for a fixed number of iterations, logging the matrix's shape and each one's error."""
     if iterations < 1:
         raise ValueError(f"training needs at least one iteration, not {iterations}")
-    with AlsTrainer(ratings, [settings], init) as trainer:
-        for iteration in range(iterations):
-            trainer.step()
-            if iteration == 0:
-                shape = (trainer.movies.n_rows, trainer.n_users, settings.rank, iterations)
-                log.info("Factorising %d movies by %d users at rank %d in %d iterations", *shape)
-            log.info("Iteration %d: RMSE %.4f over all cells", iteration, trainer.progress().rmse)
-        return trainer.model()
+    trainer = AlsTrainer(ratings, [settings], init)
+    shape = (trainer.n_movies, trainer.n_users, settings.rank, iterations)
+    log.info("Factorising %d movies by %d users at rank %d in %d iterations", *shape)
+    for iteration in range(iterations):
+        trainer.step()
+        log.info("Iteration %d: RMSE %.4f over all cells", iteration, trainer.progress().rmse)
+    return trainer.model()
 
 
 def fit_preferences(
@@ -210,17 +180,17 @@ def fit_until_converged(
 ) -> tuple[FactorModel, list[Progress]]:
     """Train until an iteration lowers the objective by no more than ``tolerance`` of its value."""
     history: list[Progress] = []
-    with AlsTrainer(ratings, [settings]) as trainer:
-        while len(history) < max_iterations:
-            trainer.step()
-            if trainer.n_users == 0:
+    trainer = AlsTrainer(ratings, [settings])
+    for _ in range(max(1, max_iterations)):
+        trainer.step()
+        if trainer.n_users == 0:
+            break
+        history.append(trainer.progress())
+        if len(history) >= max(2, min_iterations):
+            before, after = history[-2].objective, history[-1].objective
+            if before - after <= tolerance * before:
                 break
-            history.append(trainer.progress())
-            if len(history) >= max(2, min_iterations):
-                before, after = history[-2].objective, history[-1].objective
-                if before - after <= tolerance * before:
-                    break
-        return trainer.model(), history
+    return trainer.model(), history
 
 
 def fold_in(model: FactorModel, ratings: DataFrame) -> DataFrame:
@@ -228,3 +198,18 @@ def fold_in(model: FactorModel, ratings: DataFrame) -> DataFrame:
     rank, reg = model.settings.rank, model.settings.reg
     sums = rating_sums(model.movies.attach(ratings, ["movie_id"]), "user_id", rank)
     return transformed(sums, ridge_inverse(*gram(model.movies.table, rank), reg))
+
+
+def _with_start(
+    ratings: DataFrame, settings: Sequence[AlsSettings], init: DataFrame | None, seed_missing: bool
+) -> DataFrame:
+    """The ratings partitioned and sorted by user, each with its user's starting ``factors``."""
+    width = sum(each.rank for each in settings)
+    seeded = F.concat(*(start_vector("user_id", each.rank, each.seed) for each in settings))
+    start = seeded if seed_missing else zeros(width)
+    typed = ratings.selectExpr("bigint(user_id)", "bigint(movie_id)", "double(rating)")
+    rows = spread(typed, "user_id")
+    if init is not None:
+        rows = rows.join(usable_vectors(init, width).hint("merge"), "user_id", "left")
+        start = F.coalesce("factors", start)
+    return rows.sortWithinPartitions("user_id").select(*typed.columns, start.alias("factors"))

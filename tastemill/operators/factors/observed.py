@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastemill.functions.kernels import solve_systems
+from tastemill.functions.kernels.dense import solve_systems
 from tastemill.functions.vectors import dot, start_vector
 from tastemill.operators.factors.algebra import with_factors
 from tastemill.operators.joins import Lookup, spread

@@ -12,7 +12,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastemill.functions.kernels import nearest_rows, to_matrix, z_order_keys
+from tastemill.functions.kernels.batches import even_blocks, to_matrix
+from tastemill.functions.kernels.dense import nearest_rows, z_order_keys
 from tastemill.functions.vectors import distance, dot
 from tastemill.operators.factors.als import FactorModel
 from tastemill.operators.joins import Lookup, task_count
@@ -46,21 +47,11 @@ def approx_factor_neighbors(
                 numbers = pa.array(np.full(len(batch), curve))
                 yield batch.append_column("curve", numbers).append_column("place", places)
 
-    def nearest_within(rows: pa.Table) -> pa.RecordBatch:
-        ids, first = np.unique(rows["user_id"].to_numpy(), return_index=True)
-        own, other, distances = nearest_rows(to_matrix(rows["factors"])[first], k)
-        return pa.record_batch({"user_id": ids[own], "other_id": ids[other], "distance": distances})
-
     def walk_curves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pending: list[pa.RecordBatch] = []
-        for batch in batches:
-            rows = pa.Table.from_batches([*pending, batch])
-            while len(rows) >= 2 * stretch:
-                yield nearest_within(rows[:stretch])
-                rows = rows[stretch:]
-            pending = rows.to_batches()
-        if pending:
-            yield nearest_within(pa.Table.from_batches(pending))
+        for rows in even_blocks(batches, stretch):
+            ids, first = np.unique(rows["user_id"].to_numpy(), return_index=True)
+            own, other, gaps = nearest_rows(to_matrix(rows["factors"])[first], k)
+            yield pa.record_batch({"user_id": ids[own], "other_id": ids[other], "distance": gaps})
 
     placed = model.users.select("user_id", "factors").mapInArrow(
         place_on_curves, "user_id long, factors array<double>, curve long, place binary"

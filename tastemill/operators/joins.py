@@ -5,9 +5,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, StringType, StructField
+from pyspark.sql.types import ArrayType, BinaryType, StringType, StructField, StructType
 
 from tastemill.functions.numbers import hash_bucket
 from tastemill.sources.scratch import materialize
@@ -22,6 +23,9 @@ TILE_ROWS = 2048
 # a join: all rows are joined, whichever keys are taken to be hot.
 SAMPLED_ROWS_PER_TILE = 32
 
+# At most this many keys are cut up, at 16 bytes each. Any other key holds a tiny share of the rows.
+MAX_HOT_KEYS = 200_000
+
 
 def task_count(spark: SparkSession) -> int:
     """Enough tasks to use every core, and no fewer than the session's shuffle partitions."""
@@ -88,57 +92,70 @@ def salted_join(
     A hot key's rows are spread over many tasks, each with a copy of the key's rows in ``table``.
     ``how`` may be inner, left, semi or anti. ``rows`` is read twice, first to find the hot keys.
     """
-    return _join_in_tiles(rows, table, list(on), how, rows.selectExpr(*on, "true AS is_left"))
+    return Tiling.of(rows, on, F.lit(True), F.lit(False)).join(rows, table, how)
 
 
 def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Inner join in which a key may be hot on both sides.
+    """Inner join in which a key may be hot on both sides, which are read twice to find out."""
+    sides = left.selectExpr(*on, "true AS _is_left").union(right.selectExpr(*on, "false"))
+    return Tiling.of(sides, on, F.col("_is_left"), ~F.col("_is_left")).join(left, right, "inner")
 
-    A hot key becomes a grid of tiles that are joined in different tasks, so every pair of rows
-    still meets exactly once. Both sides are read twice, first to find the hot keys.
-    """
-    sides = left.selectExpr(*on, "true AS is_left").union(right.selectExpr(*on, "false"))
-    return _join_in_tiles(left, right, list(on), "inner", sides)
 
+@dataclass(frozen=True)
+class Tiling:
+    """For each hot key, a grid of tiles that are handled by different tasks.
 
-def _join_in_tiles(
-    left: DataFrame, right: DataFrame, keys: list[str], how: str, sides: DataFrame
-) -> DataFrame:
-    hot = _hot_keys(sides, keys)
-    # Spark's size estimates ignore exploded arrays, so they must not decide on a broadcast here.
-    if hot.n_rows == 0:
-        return left.join(right.hint("merge"), keys, how)
-    left = _cut_into_tiles(left, keys, hot, own="_row", every="_column")
-    right = _cut_into_tiles(right, keys, hot, own="_column", every="_row")
-    return left.join(right.hint("merge"), [*keys, "_row", "_column"], how).drop("_row", "_column")
-
-
-def _hot_keys(sides: DataFrame, keys: list[str]) -> Lookup:
-    """The keys that need more than one tile, with the size of their grid."""
-    per_tile = min(SAMPLED_ROWS_PER_TILE, TILE_ROWS)
-    grids = (
-        sides.sample(per_tile / TILE_ROWS, seed=0)
-        .groupBy(*(F.col(key).alias(f"_hot_{key}") for key in keys))
-        .agg(
-            F.expr(f"int(greatest(1, ceil(count_if(is_left) / {per_tile}))) AS _row_count"),
-            F.expr(f"int(greatest(1, ceil(count_if(NOT is_left) / {per_tile}))) AS _column_count"),
-        )
-    )
-    return Lookup.of(grids.where("_row_count > 1 OR _column_count > 1"))
+    A left row goes to one row of its key's grid and to all columns, a right row to one column and
+    all rows, so every pair of them meets in exactly one tile.
+    """
 
+    keys: StructType
+    grids: pa.Table
 
-def _cut_into_tiles(
-    side: DataFrame, keys: list[str], hot: Lookup, own: str, every: str
-) -> DataFrame:
-    """Give each row one place along its side's axis of the grid, and every place on the other."""
-    grids = F.broadcast(hot.table) if hot.is_small else hot.table
-    same_key = F.expr(" AND ".join(f"{key} <=> _hot_{key}" for key in keys))
-    placed = side.join(grids, same_key, "left").select(
-        *side.columns,
-        F.coalesce(hash_bucket(F.col(f"{own}_count"), *side.columns), F.lit(0)).alias(own),
-        F.expr(f"explode(sequence(0, coalesce({every}_count, 1) - 1))").alias(every),
-    )
-    return spread(placed, *keys, "_row", "_column")
+    @classmethod
+    def of(cls, rows: DataFrame, keys: Sequence[str], is_left: Column, is_right: Column) -> Tiling:
+        """Find the keys that have more than a tile's worth of left or of right rows."""
+        per_tile = min(SAMPLED_ROWS_PER_TILE, TILE_ROWS)
+
+        def n_tiles(is_counted: Column) -> Column:
+            return F.greatest(F.ceil(F.count_if(is_counted) / per_tile), F.lit(1)).cast("int")
+
+        n_all_tiles = F.expr("bigint(_row_count) * _column_count")
+        grids = (
+            rows.sample(per_tile / TILE_ROWS, seed=0)
+            .groupBy(F.xxhash64(*keys).alias("_key_hash"))
+            .agg(n_tiles(is_left).alias("_row_count"), n_tiles(is_right).alias("_column_count"))
+            .where(n_all_tiles > 1)
+            .orderBy(n_all_tiles.desc())
+            .limit(MAX_HOT_KEYS)
+        )
+        return cls(rows.select(*keys).schema, grids.toArrow())
+
+    def with_grid(self, rows: DataFrame) -> DataFrame:
+        """Add the ``_row_count`` and ``_column_count`` of each row's key: 1 unless it is hot."""
+        ones = {"_row_count": 1, "_column_count": 1}
+        if not len(self.grids):
+            return rows.withColumns({name: F.lit(one) for name, one in ones.items()})
+        key_hash = F.xxhash64(*(F.col(key.name).cast(key.dataType.simpleString()) for key in self.keys))
+        grids = F.broadcast(rows.sparkSession.createDataFrame(self.grids))
+        return rows.join(grids, key_hash == F.col("_key_hash"), "left").drop("_key_hash").fillna(ones)
+
+    def join(self, left: DataFrame, right: DataFrame, how: str) -> DataFrame:
+        """Join two sides tile by tile."""
+        keys = self.keys.names
+        if len(self.grids):
+            left, right = self._cut(left, "_row", "_column"), self._cut(right, "_column", "_row")
+            keys = [*keys, "_row", "_column"]
+        # Spark's size estimates ignore exploded arrays, so they must not decide on a broadcast.
+        return left.join(right.hint("merge"), keys, how).drop("_row", "_column")
+
+    def _cut(self, side: DataFrame, own: str, every: str) -> DataFrame:
+        placed = self.with_grid(side).select(
+            *side.columns,
+            hash_bucket(F.col(f"{own}_count"), *side.columns).alias(own),
+            F.expr(f"explode(sequence(0, {every}_count - 1))").alias(every),
+        )
+        return spread(placed, *self.keys.names, "_row", "_column")
 
 
 def _field_bytes(field: StructField) -> str:

@@ -6,12 +6,15 @@ hold that movie. With the rarest member as the anchor, popular movies cause no e
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.functions.fingerprints import WORDS, fingerprint, may_contain_other
+from tastemill.functions.kernels.bitmaps import set_supports
 from tastemill.functions.sets import collect_ids, contains_all
 from tastemill.operators.catalogue import movie_supports
 from tastemill.operators.copies import distinct_baskets
@@ -51,8 +54,27 @@ def match_anchored(
 
 
 def itemset_support(baskets: DataFrame, sets: DataFrame, min_support: float = 0) -> DataFrame:
-    """Add the exact ``support`` of each row's ``itemset``; keep those that reach ``min_support``."""
-    matches = baskets_containing(distinct_baskets(baskets), sets.select("itemset"))
-    supports = matches.groupBy("itemset").agg(F.sum("copies").alias("support"))
+    """Add the exact ``support`` of each row's ``itemset``, and keep those from ``min_support`` up."""
+    supports = count_holders(baskets, Lookup.of(sets.select("itemset").distinct()))
     counted = sets.join(supports, "itemset", "left").fillna({"support": 0})
     return counted.where(F.col("support") >= float(min_support))
+
+
+def count_holders(baskets: DataFrame, sets: Lookup) -> DataFrame:
+    """``itemset, support`` for those of the distinct ``sets`` that any basket holds.
+
+    Sets within the broadcast limit are counted where the baskets lie, 64 baskets to a word.
+    """
+    if not sets.is_small:
+        votes = baskets_containing(distinct_baskets(baskets), sets.table)
+        return votes.groupBy("itemset").agg(F.sum("copies").alias("support"))
+    shared = baskets.sparkSession.sparkContext.broadcast(sets.table.toArrow())
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(len(shared.value), dtype=np.int64)
+        for batch in batches:
+            counts += set_supports(batch["movies"], shared.value["itemset"])
+        yield from shared.value.append_column("n", pa.array(counts)).filter(counts > 0).to_batches()
+
+    votes = baskets.select("movies").mapInArrow(count, "itemset array<long>, n long")
+    return votes.groupBy("itemset").agg(F.sum("n").alias("support"))

@@ -1,9 +1,10 @@
-"""Frequent movie sets, grown one movie at a time.
+"""Frequent movie sets, with exact supports.
 
-The baskets stay where they are. For each size, every basket finds the frequent sets it holds and
-votes for their extensions by its other movies, and only the summed votes are shuffled (count
-distribution, Agrawal and Shafer, 1996). A task's memory therefore depends on the number of sets
-being counted, never on the number of baskets or on how popular a movie is.
+Where the threshold allows, mining takes two passes: see ``proposals``. Otherwise sets are grown one
+movie at a time. For each size, every basket finds the frequent sets it holds and votes for their
+extensions by its other movies, and only the summed votes are shuffled (count distribution, Agrawal
+and Shafer, 1996). Either way, a task's memory depends neither on the number of baskets nor on how
+popular a movie is.
 """
 
 from __future__ import annotations
@@ -22,7 +23,8 @@ from tastemill.functions.sets import set_size, subsets_one_smaller
 from tastemill.operators.catalogue import movie_supports
 from tastemill.operators.copies import distinct_baskets
 from tastemill.operators.joins import Lookup, tiled_join
-from tastemill.operators.mining.containment import itemset_support, match_anchored
+from tastemill.operators.mining.containment import count_holders, itemset_support, match_anchored
+from tastemill.operators.mining.proposals import propose_itemsets
 from tastemill.operators.ranking import top_k
 from tastemill.sources.scratch import materialize
 
@@ -65,10 +67,8 @@ def trim_baskets(
     """
     held = baskets.select(*by, "user_id", F.explode("movies").alias("movie_id"))
     place = -F.col("support") if popular_first else F.lit(0)
-    in_order = F.sort_array(F.collect_list(F.struct(place, "movie_id")))["movie_id"]
-    trimmed = kept.attach(held, [*by, "movie_id"]).groupBy(*by, "user_id").agg(
-        in_order.alias("movies")
-    )
+    movies = F.sort_array(F.collect_list(F.struct(place, "movie_id")))["movie_id"].alias("movies")
+    trimmed = kept.attach(held, [*by, "movie_id"]).groupBy(*by, "user_id").agg(movies)
     return distinct_baskets(trimmed.where(F.size("movies") > 1), by)
 
 
@@ -114,6 +114,10 @@ def frequent_itemsets(
 
     With ``by``, each group of baskets is mined on its own, all groups in the same passes.
     """
+    min_support = whole_support(min_support)
+    if not by and (proposed := propose_itemsets(baskets, min_support)) is not None:
+        supports = count_holders(baskets, Lookup.measured(proposed))
+        return materialize(supports.where(F.col("support") >= min_support))
     grower = SetGrower(baskets, Lookup.of(frequent_movies(baskets, min_support, by)), by)
     levels = [grower.singles]
     # A frequent set of size k + 1 needs k + 1 frequent subsets of size k.

@@ -19,7 +19,7 @@ from tastemill.functions.fingerprints import WORDS, overlap_ceiling
 from tastemill.functions.numbers import hash_bucket
 from tastemill.functions.sets import jaccard
 from tastemill.operators.catalogue import movie_supports
-from tastemill.operators.joins import Lookup, as_other, tiled_join
+from tastemill.operators.joins import Lookup, as_other, spread, tiled_join
 from tastemill.operators.similarity.pairs import USER_PAIR
 from tastemill.sources.scratch import materialize
 
@@ -35,7 +35,7 @@ def best_matches(matches: DataFrame, k: int) -> DataFrame:
     Ties go to the larger id.
     """
     order = Window.partitionBy("user_id").orderBy(F.desc("jaccard"), F.desc("other_id"))
-    ranked = matches.select(*USER_PAIR, "jaccard", F.dense_rank().over(order).alias("rank"))
+    ranked = spread(matches, "user_id").withColumn("rank", F.dense_rank().over(order))
     return ranked.where(F.col("rank") <= k).distinct()
 
 

@@ -1,133 +1,150 @@
 """Each user's most similar users, by exact Jaccard similarity, with ties to the larger id.
 
-Both searches start from a few promising matches and then look only at users who might beat them.
-Nobody is dropped for being in a crowd, so the result equals that of comparing all candidates.
-
-Users with equal baskets are searched for once. Their basket's list has ``k + 1`` places, from which
-each of them then leaves out themselves.
+Candidate pairs never become rows. Spark brings a bucket's baskets together, in tiles of bounded
+size, and only each user's best few matches leave the task. In a crowded bucket that is done for a
+fixed number of partners per user; the others are then reached through the user's rare movies, and
+only if they might beat those matches. So the result equals that of comparing all candidates.
+
+Users with equal baskets are searched for once, as one *probe*. Its list has ``k + 1`` places, from
+which each of them then leaves out themselves. Only the ``k + 1`` of them with the largest ids can
+win a tie, so only those are *members* that others may find.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastemill.functions.fingerprints import overlap_ceiling
-from tastemill.operators.joins import Lookup, as_other, salted_join, spread, tiled_join
+from tastemill.functions.kernels.batches import group_starts, whole_groups
+from tastemill.functions.kernels.sets import top_jaccard
+from tastemill.functions.numbers import hash_bucket
+from tastemill.operators.joins import Tiling, salted_join, spread
 from tastemill.operators.ranking import top_k
-from tastemill.operators.similarity.bounds import best_matches, clears_bar, contenders, with_bar
-from tastemill.operators.similarity.lsh import BUCKET, bucket_sizes, lsh_buckets
-from tastemill.operators.similarity.pairs import (
-    USER_PAIR,
-    jaccard_similarity,
-    with_fingerprints,
-    with_jaccard,
-)
+from tastemill.operators.similarity.bounds import best_matches, contenders, with_bar
+from tastemill.operators.similarity.lsh import BUCKET, lsh_buckets
+from tastemill.operators.similarity.pairs import jaccard_similarity, with_fingerprints
 from tastemill.sources.scratch import materialize
 
-# Up to this size, a bucket's members are simply compared with each other.
-QUIET_BUCKET = 24
+# A bucket is crowded if its probes and its members each fill more tiles than this.
+CROWDED_TILES = 16
 
-# Up to this size, a bucket is scanned by fingerprint. Beyond it, it is searched by rare movies.
-CROWDED_BUCKET = 4096
+# In a crowded bucket, the members of this many tiles are compared with every probe. Each later
+# pass searches this many times more of them, behind the bar that the passes before it have raised.
+FIRST_TILES = 4
+PASS_GROWTH = 16
 
-# How many promising matches per bucket or movie set the first bar, per place in the list.
-SEEDS_PER_PLACE = 2
-
-_MATCH = [*USER_PAIR, "jaccard"]
+_MATCH = ["user_id", "other_id", "jaccard"]
+_TILE = [*BUCKET, "_row", "_column"]
+_BATCH_ROWS = 16_384
 
 
 def top_neighbors(index: DataFrame, k: int = 3, queries: DataFrame | None = None) -> DataFrame:
     """The ``k`` most similar users among those who share a bucket; similarity 0 qualifies.
 
-    ``index`` and ``queries`` come from ``lsh_index`` and are read more than once. Without
-    ``queries``, every user of the index is searched for.
+    ``index`` and ``queries`` come from ``lsh_index`` and are read more than once. A user who is in
+    both must have the same basket there. Without ``queries``, the whole index is searched for.
     """
     places = k + 1
-    pool, probes = _pool_and_probes(index, queries, places)
-    members = _by_bucket(pool)
-    busy = Lookup.of(bucket_sizes(pool).where(F.col("bucket_size") > max(QUIET_BUCKET, places)))
-    if busy.n_rows == 0:
-        matches = _by_bucket(probes).join(as_other(members, BUCKET).hint("merge"), BUCKET)
-        best = best_matches(with_jaccard(matches), places)
-    else:
-        best = _search_busy_buckets(probes, pool, busy, places)
-    return _neighbors_per_user(best, probes, index if queries is None else queries, k)
+    users = _probes_and_members(index, queries, places)
+    filed = lsh_buckets(users).drop("buckets")
+    tiling = Tiling.of(filed, BUCKET, F.col("is_probe"), F.col("is_member"))
+    filed = tiling.with_grid(filed).withColumns(
+        {axis: hash_bucket(F.col(f"{axis}_count"), "user_id") for axis in ("_row", "_column")}
+    )
+    best = best_matches(_compare_in_tiles(_send_to_tiles(filed), places), places)
+
+    n_rows, n_columns = (tiling.grids[name].to_numpy() for name in ("_row_count", "_column_count"))
+    widest_crowd = n_columns[np.minimum(n_rows, n_columns) > CROWDED_TILES].max(initial=0)
+    if widest_crowd:
+        crowds = materialize(with_fingerprints(filed.where(_is_crowded())))
+        best = _search_crowds(crowds, widest_crowd, users, best, places)
+    return _neighbors_per_user(best, users, index if queries is None else queries, k)
 
 
 def exact_top_neighbors(
     baskets: DataFrame, k: int = 3, queries: DataFrame | None = None
 ) -> DataFrame:
     """The ``k`` most similar of all users who share a movie, for the baskets in ``queries``."""
-    places = k + 1
-    pool, probes = _pool_and_probes(baskets, queries, places)
-    holders = pool.select("user_id", "size", F.explode("movies").alias("movie_id"))
-    seeds = Lookup.of(as_other(_smallest(holders, ["movie_id"], places), ["movie_id"]))
-    held = probes.select("user_id", F.explode("movies").alias("movie_id"))
-    seeded = seeds.attach(held, ["movie_id"]).select(*USER_PAIR).distinct()
-    first = materialize(best_matches(_measure(seeded, probes, pool), places))
-    better = _measure(contenders(with_bar(probes, first, places), pool), probes, pool)
-    best = best_matches(first.select(*_MATCH).union(better), places)
-    return _neighbors_per_user(best, probes, baskets if queries is None else queries, k)
-
-
-def _pool_and_probes(
-    baskets: DataFrame, queries: DataFrame | None, places: int
-) -> tuple[DataFrame, DataFrame]:
-    """The users who can be somebody's neighbour, and one user per distinct basket to search for.
-
-    Of any number of users with one basket, only the ``places`` with the largest ids can win a tie.
-    """
-
-    def first_copies(rows: DataFrame, n: int) -> DataFrame:
-        kept = top_k(rows, ["movies"], [F.desc("user_id")], n, "copy")
-        return materialize(with_fingerprints(spread(kept, "movies")))
-
-    pool = first_copies(baskets, places)
-    probes = pool.where("copy = 1") if queries is None else first_copies(queries, 1)
-    return pool.drop("copy"), probes.drop("copy")
-
-
-def _search_busy_buckets(probes: DataFrame, pool: DataFrame, busy: Lookup, places: int) -> DataFrame:
-    members = _by_bucket(pool)
-    seeds = Lookup.of(as_other(_smallest(busy.attach(members, BUCKET, "semi"), BUCKET, places), BUCKET))
-    first = materialize(best_matches(with_jaccard(seeds.attach(_by_bucket(probes), BUCKET)), places))
+    one_bucket = F.array(F.lit(""))
+    queries = None if queries is None else queries.withColumn("buckets", one_bucket)
+    return top_neighbors(baskets.withColumn("buckets", one_bucket), k, queries).where("jaccard > 0")
+
+
+def _probes_and_members(index: DataFrame, queries: DataFrame | None, places: int) -> DataFrame:
+    def largest_ids(rows: DataFrame, n: int) -> DataFrame:
+        return top_k(rows.select("user_id", "movies", "buckets"), ["movies"], [F.desc("user_id")], n)
+
+    members = largest_ids(index, places).withColumn("is_member", F.lit(True))
+    if queries is None:
+        return materialize(members.withColumn("is_probe", F.col("rank") == 1).drop("rank"))
+    probes = largest_ids(queries, 1).toDF("user_id", "own_movies", "own_buckets", "probe_rank")
+    return materialize(
+        members.join(probes, "user_id", "full").selectExpr(
+            "user_id",
+            "coalesce(movies, own_movies) AS movies",
+            "coalesce(buckets, own_buckets) AS buckets",
+            "is_member IS NOT NULL AS is_member",
+            "probe_rank IS NOT NULL AS is_probe",
+        )
+    )
 
-    crowded_buckets = busy.table.where(F.col("bucket_size") > CROWDED_BUCKET)
-    if crowded_buckets.isEmpty():
-        return _scan_buckets(probes, members, first, places)
 
-    crowded = Lookup.measured(crowded_buckets)
-    crowd = crowded.attach(members, BUCKET, "semi")
-    # Matches without a common movie all tie at 0, so only a bucket's largest ids can be among them.
-    largest_ids = top_k(crowd, BUCKET, [F.desc("user_id")], places).drop("rank")
-    scanned = crowded.attach(members, BUCKET, "anti").unionByName(largest_ids)
-    so_far = materialize(_scan_buckets(probes, scanned, first, places))
-    visitors = crowded.attach(_by_bucket(with_bar(probes, so_far, places)), BUCKET, "semi")
-    better = _measure(contenders(visitors, crowd, BUCKET), probes, pool)
-    return best_matches(so_far.select(*_MATCH).union(better), places)
+def _is_crowded() -> str:
+    return f"least(_row_count, _column_count) > {CROWDED_TILES}"
 
 
-def _scan_buckets(probes: DataFrame, members: DataFrame, best: DataFrame, places: int) -> DataFrame:
-    """Improve ``best`` with the bucket members whose fingerprint leaves them a chance."""
-    visitors = _by_bucket(with_bar(probes, best, places))
-    met = tiled_join(visitors, as_other(members, BUCKET), BUCKET)
-    better = with_jaccard(met.where(clears_bar(overlap_ceiling())))
-    return best_matches(best.select(*_MATCH).union(better.select(*_MATCH)), places)
+def _send_to_tiles(filed: DataFrame) -> DataFrame:
+    """Copy probes along their row of the bucket's grid and members down their column.
 
+    Step -1 stands for the single tile of an ordinary bucket, which one row enters in both roles.
+    """
+    width = f"if({_is_crowded()}, {FIRST_TILES}, _column_count)"
+    steps = f"""if(_row_count = 1 AND _column_count = 1, array(-1),
+                   sequence(if(is_probe, 0, {width}), {width} + if(is_member, _row_count, 0) - 1))"""
+    return (
+        filed.selectExpr("*", f"{width} AS width", f"explode({steps}) AS step")
+        .where("step < width OR _column < width")
+        .selectExpr(
+            *BUCKET,
+            "if(step < width, _row, step - width) AS _row",
+            "if(step < width, step, _column) AS _column",
+            "user_id",
+            "movies",
+            "is_probe AND step < width AS is_probe",
+            "is_member AND step NOT BETWEEN 0 AND width - 1 AS is_member",
+        )
+    )
 
-def _by_bucket(index: DataFrame) -> DataFrame:
-    return lsh_buckets(index).drop("buckets")
 
+def _compare_in_tiles(tiles: DataFrame, places: int) -> DataFrame:
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in whole_groups(batches, _TILE, _BATCH_ROWS):
+            if found := list(top_jaccard(rows, group_starts(rows, _TILE), places)):
+                yield pa.record_batch([np.concatenate(column) for column in zip(*found)], _MATCH)
 
-def _smallest(members: DataFrame, by: list[str], places: int) -> DataFrame:
-    """A group's smallest baskets: for the same overlap, they are the most similar."""
-    return top_k(members, by, ["size", F.desc("user_id")], SEEDS_PER_PLACE * places).drop("rank")
+    # Leading with a hash lets the sort decide almost every comparison on one number.
+    in_order = spread(tiles, *_TILE).sortWithinPartitions(F.xxhash64(*_TILE), *_TILE, F.desc("user_id"))
+    return in_order.mapInArrow(compare, "user_id long, other_id long, jaccard double")
 
 
-def _measure(pairs: DataFrame, probes: DataFrame, pool: DataFrame) -> DataFrame:
-    baskets = pool.unionByName(probes.join(pool, "user_id", "anti"))
-    return jaccard_similarity(materialize(pairs), baskets).select(*_MATCH)
+def _search_crowds(
+    crowds: DataFrame, n_columns: int, users: DataFrame, best: DataFrame, places: int
+) -> DataFrame:
+    """Improve ``best`` with the members of crowded buckets that the tiles left out."""
+    searched = FIRST_TILES
+    while searched < n_columns:
+        best = materialize(best)
+        probes = with_bar(crowds.where("is_probe"), best, places)
+        in_pass = F.col("_column").between(searched, searched * PASS_GROWTH - 1)
+        pairs = materialize(contenders(probes, crowds.where(F.col("is_member") & in_pass), BUCKET))
+        better = jaccard_similarity(pairs, users).select(*_MATCH)
+        best = best_matches(best.select(*_MATCH).union(better), places)
+        searched *= PASS_GROWTH
+    return best
 
 
 def _neighbors_per_user(best: DataFrame, probes: DataFrame, users: DataFrame, k: int) -> DataFrame:

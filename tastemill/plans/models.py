@@ -50,10 +50,10 @@ def train_resumably(
     done = store.notes.get("iterations", 0)
     if done < iterations:
         start = store.read("user_factors") if done else init
-        with AlsTrainer(ratings, [settings], start, init is None, done) as trainer:
-            while trainer.iterations < iterations:
-                trainer.step()
-                save_model(store, FactorModel(trainer.users, trainer.movies, settings, trainer.iterations))
+        trainer = AlsTrainer(ratings, [settings], start, init is None, iterations_done=done)
+        while trainer.iterations < iterations:
+            trainer.step()
+            save_model(store, FactorModel(*trainer.factors(), settings, trainer.iterations))
     return load_model(store)
 
 

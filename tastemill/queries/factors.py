@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastemill.functions.numbers import ranking_score
+from tastemill.functions.numbers import constant, ranking_score
 from tastemill.operators import blending, evaluation
 from tastemill.operators.changes import latest_changes
 from tastemill.operators.factors import algebra, als, observed, scoring, space
@@ -65,7 +65,8 @@ def als_fit_factors(spark: SparkSession, data_dir: str) -> DataFrame:
 def als_training_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The error and the objective after each iteration, until the fit stops improving."""
     _, history = als.fit_until_converged(inputs.ratings(spark, data_dir))
-    return spark.createDataFrame(history, "iteration long, rmse double, objective double")
+    schema = "array<struct<iteration long, rmse double, objective double>>"
+    return spark.range(1).select(F.inline(constant([line._asdict() for line in history], schema)))
 
 
 def als_resume_fit(spark: SparkSession, data_dir: str) -> DataFrame:

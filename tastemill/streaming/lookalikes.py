@@ -21,8 +21,9 @@ def track_signatures(
     """
     signatures = (
         ratings.where(has_ids())
+        .withColumn("residue", banding.family.residue("movie_id"))
         .groupBy("user_id")
-        .agg(banding.family.group_signature("movie_id").alias("signature"))
+        .agg(banding.family.group_signature("residue").alias("signature"))
         .withColumn("buckets", banding.buckets("signature"))
     )
     return start_stream(
