@@ -99,3 +99,4 @@ def wide_family(n_hashes: int = 50) -> HashFamily:
 # The default hashes ((3x + 11i) mod 100) + 1 for i = 1..50, cut into ten bands of five.
 COMPACT_FAMILY = HashFamily(tuple((3, 11 * i) for i in range(1, 51)), modulus=100, offset=1)
 DEFAULT_BANDING = Banding(COMPACT_FAMILY, bands=10)
+WIDE_BANDING = Banding(wide_family(50), bands=10)

@@ -6,7 +6,7 @@ from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tastemill.functions.minhash import DEFAULT_BANDING, Banding, wide_family
+from tastemill.functions.minhash import DEFAULT_BANDING, WIDE_BANDING, Banding
 from tastemill.functions.sets import id_list
 from tastemill.operators import catalogue, evaluation
 from tastemill.operators.changes import added_ratings
@@ -69,7 +69,7 @@ def top_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def wide_hash_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     """``top_neighbors`` with 31-bit hashes, whose buckets stay small on large data."""
-    return neighbors.top_neighbors(_index(spark, data_dir, Banding(wide_family(50), bands=10)), k=3)
+    return neighbors.top_neighbors(_index(spark, data_dir, WIDE_BANDING), k=3)
 
 
 def exact_top_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,7 +103,8 @@ def similar_user_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_similar_user_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nearly all pairs of similar users, found through MinHash bands and then checked exactly."""
-    return near_copies.approx_similar_user_pairs(inputs.stored_baskets(spark, data_dir), SIMILAR)
+    baskets = inputs.stored_baskets(spark, data_dir)
+    return near_copies.approx_similar_user_pairs(baskets, SIMILAR).drop("n_common")
 
 
 def lookalike_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """DuckDB statements of what the queries in ``streams`` hold once everything has arrived."""
 
+from tastemill.queries import mining_sql
 from tastemill.queries.inputs_sql import ADDED, HELD, LATEST, LINES, banded, baskets, mined
-from tastemill.queries.mining_sql import FREQUENT_PAIRS
 
 STREAM_LOAD_CSV = f"""
 WITH {LINES}
@@ -23,7 +23,7 @@ SELECT week_start, movie_id, count(*) AS support, n_users FROM weekly JOIN weeks
 GROUP BY ALL HAVING support >= greatest(2, n_users / 200)
 """
 
-STREAM_PAIR_SUPPORT = FREQUENT_PAIRS
+STREAM_PAIR_SUPPORT = mining_sql.FREQUENT_PAIRS
 
 STREAM_LSH_INDEX = f"""
 WITH {HELD}, {banded("held")}

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tastemill.functions.minhash import DEFAULT_BANDING, Banding
 from tastemill.operators.ratings import has_ids
 from tastemill.sources.store import TableStore
-from tastemill.streaming.sink import start_stream
+from tastemill.streaming.sink import start_upserts
 
 
 def track_signatures(
@@ -26,6 +26,4 @@ def track_signatures(
         .agg(banding.family.group_signature("residue").alias("signature"))
         .withColumn("buckets", banding.buckets("signature"))
     )
-    return start_stream(
-        signatures, store, lambda batch: store.upsert("signatures", batch, ["user_id"]), every
-    )
+    return start_upserts(signatures, store, "signatures", ["user_id"], every)

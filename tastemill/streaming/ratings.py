@@ -12,7 +12,7 @@ from tastemill.sources.outputs import check_apart
 from tastemill.sources.rating_csv import is_readable, is_unreadable, parse_lines, read_lines
 from tastemill.sources.scratch import materialize
 from tastemill.sources.store import TableStore
-from tastemill.streaming.sink import start_stream
+from tastemill.streaming.sink import start_stream, start_upserts
 
 
 def watch_csv_folder(folder: str, store: TableStore, every: str | None = None) -> StreamingQuery:
@@ -28,12 +28,16 @@ def watch_csv_folder(folder: str, store: TableStore, every: str | None = None) -
         .agg(F.max("rating").alias("rating"), F.count("*").alias("n_lines"))
     )
 
+    def ratings_in(rows: DataFrame) -> DataFrame:
+        return rows.where(is_readable()).select(*PAIR, "rating", "n_lines")
+
     def write_batch(batch: DataFrame) -> None:
         batch = materialize(batch)
-        store.upsert("ratings", batch.where(is_readable()).select(*PAIR, "rating", "n_lines"), PAIR)
+        store.upsert("ratings", ratings_in(batch), PAIR)
         unreadable = batch.where(is_unreadable()).select(*bad_line, "reason", "n_lines")
         store.upsert("quarantine", unreadable, bad_line)
 
+    store.declare("ratings", ratings_in(counted).schema)
     return start_stream(counted, store, write_batch, every)
 
 
@@ -41,6 +45,4 @@ def track_latest_changes(
     changes: DataFrame, store: TableStore, every: str | None = None
 ) -> StreamingQuery:
     """Keep each pair's deciding change in ``latest_changes``, however late or often one arrives."""
-    return start_stream(
-        latest_changes(changes), store, lambda batch: store.upsert("latest_changes", batch, PAIR), every
-    )
+    return start_upserts(latest_changes(changes), store, "latest_changes", PAIR, every)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,8 +38,12 @@ def start_stream(
             # Spark saves a batch's state only when its rows are computed.
             batch.write.format("noop").mode("append").save()
             return
-        write_batch(batch)
-        store.commit(batch=number)
+        try:
+            write_batch(batch)
+            store.commit(batch=number)
+        except BaseException:
+            store.reload()
+            raise
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = updates.writeStream.outputMode("update").foreachBatch(commit_batch).trigger(**trigger)
@@ -47,6 +51,14 @@ def start_stream(
         return writer.option("checkpointLocation", f"{store.path}/stream").start()
 
 
+def start_upserts(
+    updates: DataFrame, store: TableStore, name: str, keys: Sequence[str], every: str | None = None
+) -> StreamingQuery:
+    """Keep a running aggregation in the table ``name``, writing only the rows a batch changed."""
+    store.declare(name, updates.schema)
+    return start_stream(updates, store, lambda batch: store.upsert(name, batch, keys), every)
+
+
 @contextmanager
 def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Fill in settings that the session leaves open. A stream keeps those it was started with."""

@@ -13,7 +13,7 @@ from tastemill.operators.mining.itemsets import SupportRule
 from tastemill.operators.mining.pairs import pair_supports
 from tastemill.operators.ratings import PAIR, has_ids
 from tastemill.sources.store import TableStore
-from tastemill.streaming.sink import start_stream
+from tastemill.streaming.sink import start_stream, start_upserts
 
 # Every rating also counts for the null movie, whose support is then the number of users.
 _MOVIE_AND_TOTAL = "explode(array(movie_id, NULL)) AS movie_id"
@@ -34,9 +34,7 @@ def track_weekly_supports(
         .groupBy(*_WEEKLY_KEY)
         .agg(F.count("*").alias("support"))
     )
-    return start_stream(
-        supports, store, lambda batch: store.upsert("weekly_supports", batch, _WEEKLY_KEY), every
-    )
+    return start_upserts(supports, store, "weekly_supports", _WEEKLY_KEY, every)
 
 
 def weekly_frequent_movies(store: TableStore, rule: SupportRule) -> DataFrame:

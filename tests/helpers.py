@@ -73,6 +73,12 @@ def assert_same_table(actual, expected):
             assert actual[name].equals(expected[name]), name
 
 
+def assert_close(actual, expected, tolerance=1e-9):
+    """Two dictionaries with the same keys and nearly the same numbers."""
+    assert actual.keys() == expected.keys()
+    np.testing.assert_allclose([actual[key] for key in expected], [*expected.values()], 1e-12, tolerance)
+
+
 def plan_of(rows):
     """The physical plan as text."""
     return rows._jdf.queryExecution().executedPlan().toString()
