@@ -32,8 +32,6 @@ def top_jaccard(
     ``rows`` has ``user_id, movies, is_probe, is_member``. Ties go to the earlier row.
     """
     group_sizes = np.diff(group_starts, append=len(rows))
-    rows = rows.filter(np.repeat(group_sizes > 1, group_sizes))
-    group_sizes = group_sizes[group_sizes > 1]
     group = np.repeat(np.arange(len(group_sizes)), group_sizes)
     ids, is_probe, is_member = (np.asarray(rows[c]) for c in ("user_id", "is_probe", "is_member"))
     movies, sizes = flatten(rows["movies"])

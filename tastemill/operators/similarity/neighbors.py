@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tastemill.functions.kernels.batches import group_starts, whole_groups
 from tastemill.functions.kernels.sets import top_jaccard
 from tastemill.functions.numbers import hash_bucket
-from tastemill.operators.joins import Tiling, salted_join, spread
+from tastemill.operators.joins import Lookup, Tiling, salted_join, spread
 from tastemill.operators.ranking import top_k
 from tastemill.operators.similarity.bounds import best_matches, contenders, with_bar
 from tastemill.operators.similarity.lsh import BUCKET, lsh_buckets
@@ -123,7 +123,9 @@ def _send_to_tiles(filed: DataFrame) -> DataFrame:
 def _compare_in_tiles(tiles: DataFrame, places: int) -> DataFrame:
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in whole_groups(batches, _TILE, _BATCH_ROWS):
-            if found := list(top_jaccard(rows, group_starts(rows, _TILE), places)):
+            tile_sizes = np.diff(group_starts(rows, _TILE), append=len(rows))
+            shared = rows.filter(np.repeat(tile_sizes > 1, tile_sizes))
+            if found := list(top_jaccard(shared, group_starts(shared, _TILE), places)):
                 yield pa.record_batch([np.concatenate(column) for column in zip(*found)], _MATCH)
 
     # Leading with a hash lets the sort decide almost every comparison on one number.
@@ -135,13 +137,18 @@ def _search_crowds(
     crowds: DataFrame, n_columns: int, users: DataFrame, best: DataFrame, places: int
 ) -> DataFrame:
     """Improve ``best`` with the members of crowded buckets that the tiles left out."""
+    members = crowds.where("is_member")
+    # Members who share no movie all tie at 0, so of them only a bucket's largest ids can be listed.
+    largest = top_k(members.selectExpr(*BUCKET, "user_id AS other_id"), BUCKET, [F.desc("other_id")], places)
+    largest_ids = Lookup.of(largest)
     searched = FIRST_TILES
     while searched < n_columns:
         best = materialize(best)
         probes = with_bar(crowds.where("is_probe"), best, places)
         in_pass = F.col("_column").between(searched, searched * PASS_GROWTH - 1)
-        pairs = materialize(contenders(probes, crowds.where(F.col("is_member") & in_pass), BUCKET))
-        better = jaccard_similarity(pairs, users).select(*_MATCH)
+        pairs = contenders(probes, members.where(in_pass), BUCKET)
+        tying = largest_ids.attach(probes.where("bar_jaccard <= 0"), BUCKET).select(pairs.columns)
+        better = jaccard_similarity(materialize(pairs.union(tying)), users).select(*_MATCH)
         best = best_matches(best.select(*_MATCH).union(better), places)
         searched *= PASS_GROWTH
     return best

@@ -1,6 +1,7 @@
 """One Spark session for all tests, and the fixtures that most of them share."""
 
 import os
+from contextlib import contextmanager
 
 import pytest
 
@@ -49,3 +50,31 @@ def no_broadcast(spark):
 def tiny_tiles(monkeypatch):
     """Treat every join key with more than a few rows as hot."""
     monkeypatch.setattr(joins, "TILE_ROWS", 5)
+
+
+@pytest.fixture(params=["small", "at_scale"])
+def any_scale(request):
+    """Run a test as small data would, and again through the paths that large, skewed data takes."""
+    if request.param == "at_scale":
+        request.getfixturevalue("no_broadcast")
+        request.getfixturevalue("tiny_tiles")
+
+
+@pytest.fixture
+def failing_commit(monkeypatch):
+    """A context in which a store stops dead after writing its data, just before committing it."""
+
+    @contextmanager
+    def failing(after=0):
+        commit, allowed = TableStore.commit, iter(range(after))
+
+        def commit_or_stop(self, **notes):
+            if next(allowed, None) is None:
+                raise InterruptedError("stopped before the commit")
+            commit(self, **notes)
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped before"):
+            patch.setattr(TableStore, "commit", commit_or_stop)
+            yield
+
+    return failing

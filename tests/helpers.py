@@ -1,11 +1,13 @@
 """Building small DataFrames, and comparing results."""
 
+import random
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 
+from tastemill.queries.factors import model_rows
 from tastemill.sources.tables import SCHEMAS
 
 SMALLEST_ID, LARGEST_ID = -(2**63), 2**63 - 1
@@ -18,6 +20,23 @@ def frame(spark, rows, schema):
     return spark.createDataFrame(pa.Table.from_pylist(records, empty.schema), schema)
 
 
+def random_baskets(seed, n_users, movies, mean_size):
+    """Baskets in which the earlier of ``movies`` are the more popular."""
+    chance = random.Random(seed)
+    weights = [1 / (place + 1) for place in range(len(movies))]
+    return {
+        user: set(chance.choices(movies, weights, k=chance.randint(1, 2 * mean_size)))
+        for user in range(-3, n_users - 3)
+    }
+
+
+def random_ratings(seed, n_users=40, n_movies=30):
+    """Ratings of random baskets, a few of them zero or negative."""
+    chance, baskets = random.Random(seed), random_baskets(seed, n_users, range(-2, n_movies), 8)
+    stars = [0, -1, *range(1, 6), *range(1, 6)]
+    return {(user, movie): chance.choice(stars) for user in baskets for movie in baskets[user]}
+
+
 def basket_frame(spark, baskets):
     """Baskets from ``{user: movies}``."""
     rows = [(user, sorted(movies)) for user, movies in baskets.items()]
@@ -48,6 +67,11 @@ def mapping(rows, n_keys=1):
     return result
 
 
+def components_of(model):
+    """``{(side, id, k): value}`` for a factor model."""
+    return mapping(model_rows(model), 3)
+
+
 def run_sql(data_dir, statement):
     """The result of a DuckDB statement over a folder of tables."""
     with duckdb.connect() as connection:
