@@ -41,9 +41,13 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
         banding = WIDE_BANDING if options.wide_hashes else DEFAULT_BANDING
         csv_jobs.predict_from_neighbors(spark, *paths, k=options.k, banding=banding, **common)
     else:
-        settings = AlsSettings(options.rank, options.reg, options.seed)
         csv_jobs.predict_from_factors(
-            spark, *paths, settings=settings, iterations=options.iterations, **common
+            spark,
+            *paths,
+            settings=AlsSettings(options.rank, options.reg, options.seed),
+            iterations=options.iterations,
+            numpy_start=options.numpy_start,
+            **common,
         )
 
 
@@ -72,5 +76,6 @@ def _parser() -> argparse.ArgumentParser:
     als.add_argument("--reg", type=float, default=DEFAULT_SETTINGS.reg)
     als.add_argument("--seed", type=int, default=DEFAULT_SETTINGS.seed)
     als.add_argument("--iterations", type=int, default=DEFAULT_ITERATIONS)
+    als.add_argument("--numpy-start", action="store_true", help="start from NumPy's seeded stream")
     jobs.add_parser("all", parents=[mining], help="run all three, resuming an interrupted run")
     return parser

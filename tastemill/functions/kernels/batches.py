@@ -58,7 +58,7 @@ def group_starts(rows: pa.Table, keys: Sequence[str]) -> np.ndarray:
 def whole_groups(
     batches: Iterator[pa.RecordBatch], keys: Sequence[str], n_rows: int
 ) -> Iterator[pa.Table]:
-    """Recut batches that are sorted by ``keys`` into tables of about ``n_rows`` that split no key."""
+    """Recut batches sorted by ``keys`` into tables of about ``n_rows`` that split no key."""
     waiting: list[pa.RecordBatch] = []
     for batch in batches:
         waiting.append(batch)

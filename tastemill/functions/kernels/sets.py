@@ -3,20 +3,23 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import pairwise
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
 
 from tastemill.functions.kernels.batches import flatten, to_vectors
 
-# Small groups are compared about this many rows at a time, and probes this many movies at a time.
-_PACK_ROWS = 128
-_CHUNK_MOVIES = 4096
+# Small groups are compared about this many rows at a time.
+_PACK_ROWS = 256
+
+# Probes are taken in runs of about this many movies, and scored in chunks that fit a CPU cache.
+_RUN_MOVIES = 8192
+_CHUNK_CELLS = 100_000
 
 
 def min_hashes(baskets: pa.Array, coefficients: np.ndarray, modulus: int, offset: int) -> pa.Array:
-    """Per non-empty basket, the minimum of ``(a * x + b) % modulus + offset`` for each ``(a, b)``."""
+    """Per non-empty basket, the minimum of ``(a * x + b) % modulus + offset`` per ``(a, b)``."""
     movies, sizes = flatten(baskets)
     residues, slots = np.unique(movies.astype(np.int64) % modulus, return_inverse=True)
     starts = np.cumsum(sizes) - sizes
@@ -37,41 +40,53 @@ def top_jaccard(
     movies, sizes = flatten(rows["movies"])
     starts = np.cumsum(sizes) - sizes
 
+    def baskets(chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return movies[_ranges(starts[chosen], sizes[chosen])], sizes[chosen]
+
     for groups in _runs(group_sizes, _PACK_ROWS):
         pack = np.arange(*np.searchsorted(group, [groups.start, groups.stop]))
         members, all_probes = pack[is_member[pack]], pack[is_probe[pack]]
         all_probes = all_probes[np.argsort(-sizes[all_probes])]
-        member_movies = movies[_ranges(starts[members], sizes[members])]
-        for chunk in _runs(sizes[all_probes], _CHUNK_MOVIES):
+        # Single precision tells apart all fractions whose denominators are at most 2048.
+        exact = np.float32 if sizes[pack].max() <= 1024 else np.float64
+        for chunk, common in _overlaps(*baskets(all_probes), *baskets(members)):
             probes = all_probes[chunk]
-            probe_movies = movies[_ranges(starts[probes], sizes[probes])]
-            common = _overlaps(probe_movies, sizes[probes], member_movies, sizes[members])
-            similarity = common / (sizes[probes, None] + sizes[members] - common)
-            similarity[group[probes, None] != group[members]] = -1
+            # This ratio grows with the Jaccard similarity, and is cheaper.
+            score = np.add.outer(sizes[probes].astype(exact), sizes[members].astype(exact))
+            np.divide(common, score, out=score)
+            if groups.stop - groups.start > 1:
+                score[group[probes, None] != group[members]] = -1
             for _ in range(min(k, len(members))):
-                best = np.arange(len(probes)), similarity.argmax(axis=1)
-                found = similarity[best] >= 0
-                yield ids[probes[found]], ids[members[best[1][found]]], similarity[best][found]
-                similarity[best] = -1
+                best = np.arange(len(probes)), score.argmax(axis=1)
+                found, score[best] = score[best] >= 0, -1
+                own, other, shared = probes[found], members[best[1][found]], common[best][found]
+                yield ids[own], ids[other], shared / (sizes[own] + sizes[other] - shared)
 
 
 def _overlaps(
     movies: np.ndarray, sizes: np.ndarray, other_movies: np.ndarray, other_sizes: np.ndarray
-) -> np.ndarray:
-    """The number of movies that each basket, longest first, shares with each other basket."""
-    slots = np.asarray(pa.array(np.concatenate([movies, other_movies])).dictionary_encode().indices)
-    own_slots, other_slots = np.split(slots, [len(movies)])
-    # Slots are numbered as they first appear. Movies of the other baskets alone share a last row.
-    n_slots = own_slots.max() + 1
-    holders = np.zeros((n_slots + 1, len(other_sizes)), np.min_scalar_type(sizes[0]))
-    holders[np.minimum(other_slots, n_slots), np.repeat(np.arange(len(other_sizes)), other_sizes)] = 1
-
-    common = np.zeros((len(sizes), len(other_sizes)), holders.dtype)
+) -> Iterator[tuple[slice, np.ndarray]]:
+    """Runs of baskets, the longest first, with the movies each shares with each other basket."""
+    encoded = pa.array(np.concatenate([movies, other_movies])).dictionary_encode()
+    slots, other_slots = np.split(np.asarray(encoded.indices), [len(movies)])
+    others = np.repeat(np.arange(len(other_sizes)), other_sizes)
     starts = np.cumsum(sizes) - sizes
-    for size, first, n_baskets in zip(*np.unique(sizes, return_index=True, return_counts=True)):
-        alike = own_slots[starts[first] :][: size * n_baskets].reshape(n_baskets, size)
-        common[first : first + n_baskets] = holders[alike.T].sum(axis=0, dtype=common.dtype)
-    return common
+    for run in _runs(sizes, _RUN_MOVIES):
+        run_slots = slots[starts[run.start] :][: sizes[run].sum()]
+        wanted, lines = np.unique(run_slots, return_inverse=True)
+        # One line of zeros and ones per wanted movie, and a last one that takes all the others.
+        line_of = np.full(len(encoded.dictionary), len(wanted))
+        line_of[wanted] = np.arange(len(wanted))
+        count_type = np.min_scalar_type(sizes[run].max())
+        holders = np.zeros((len(wanted) + 1, len(other_sizes)), count_type)
+        holders[line_of[other_slots], others] = 1
+        for chunk in _runs(np.full(len(sizes[run]), len(other_sizes)), _CHUNK_CELLS):
+            common = []
+            for size, alike in groupby(sizes[run][chunk].tolist()):
+                taken = lines[: size * len(list(alike))].reshape(-1, size)
+                lines = lines[taken.size :]
+                common.append(holders[taken.T].sum(axis=0, dtype=count_type))
+            yield slice(run.start + chunk.start, run.start + chunk.stop), np.vstack(common)
 
 
 def _runs(weights: np.ndarray, limit: int) -> list[slice]:

@@ -21,6 +21,11 @@ def collect_ids(value: Column | str) -> Column:
     return F.sort_array(F.collect_set(value))
 
 
+def collect_in_order(column: str, order: Column | str) -> Column:
+    """Aggregate a group's values into an array by ascending ``order``, then by value."""
+    return F.sort_array(F.collect_list(F.struct(order, column)))[column]
+
+
 def or_empty(ids: Column | str) -> Column:
     """The ids, or an empty set in place of null."""
     return F.coalesce(ids, F.array().cast("array<long>"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tastemill.functions.numbers import hash_bucket
 from tastemill.functions.vectors import dot
 from tastemill.operators.factors.algebra import gram, with_factors
-from tastemill.operators.factors.als import fit_als
+from tastemill.operators.factors.als import FactorModel, fit_als
 from tastemill.operators.factors.observed import RatingScale
 from tastemill.operators.joins import Lookup
 from tastemill.operators.ratings import PAIR
@@ -24,38 +24,50 @@ INGREDIENTS = ("constant", "movie_offset", "user_offset", "neighbor_offset", "fa
 DAMPING = 3
 
 
+@dataclass(frozen=True)
 class Ingredients:
-    """The simple predictors, fitted to one set of ratings. Each is 0 where it knows nothing."""
+    """The simple predictors, fitted to one set of ratings. Each is 0 where it knows nothing.
+
+    ``centred`` holds those ratings less their overall mean.
+    """
 
-    def __init__(self, ratings: DataFrame, mean: float) -> None:
-        self._ratings, self._mean = ratings, mean
-        self._movie_offsets = Lookup.of(
-            ratings.groupBy("movie_id").agg(_damped(F.col("rating") - mean).alias("movie_offset"))
+    centred: DataFrame
+    user_offsets: DataFrame
+    neighbors: DataFrame
+    movie_offsets: Lookup
+    model: FactorModel
+
+    @classmethod
+    def fit(cls, ratings: DataFrame, mean: float) -> Ingredients:
+        """Fit damped offsets from ``mean``, the neighbour table and the factor model."""
+        centred = ratings.withColumn("rating", F.col("rating") - mean)
+        movie_offsets = Lookup.of(
+            centred.groupBy("movie_id").agg(_damped("rating", "movie_offset"))
         )
-        self._user_offsets = materialize(
-            self._movie_offsets.attach(ratings, ["movie_id"])
+        user_offsets = materialize(
+            movie_offsets.attach(centred, ["movie_id"])
             .groupBy("user_id")
-            .agg(_damped(F.col("rating") - mean - F.col("movie_offset")).alias("user_offset"))
+            .agg(_damped("rating - movie_offset", "user_offset"))
         )
-        self._neighbors = Neighborhood(ratings).neighbors()
-        self._model = fit_als(ratings)
+        neighbors = Neighborhood(ratings).neighbors()
+        return cls(centred, user_offsets, neighbors, movie_offsets, fit_als(ratings))
 
     def add_to(self, pairs: DataFrame) -> DataFrame:
         """Add the columns named in ``INGREDIENTS`` to distinct user-movie pairs."""
         votes = (
-            neighbor_votes(pairs, self._neighbors, self._ratings)
+            neighbor_votes(pairs, self.neighbors, self.centred)
             .groupBy(*PAIR)
             .agg(F.avg("vote").alias("vote"))
         )
-        joined = pairs.join(votes, PAIR, "left").join(self._user_offsets, "user_id", "left")
-        joined = with_factors(joined, self._model.users, self._model.movies, "left")
-        described = self._movie_offsets.attach(joined, ["movie_id"], "left").select(
+        joined = pairs.join(votes, PAIR, "left").join(self.user_offsets, "user_id", "left")
+        joined = with_factors(joined, self.model.users, self.model.movies, "left")
+        described = self.movie_offsets.attach(joined, ["movie_id"], "left").select(
             *pairs.columns,
             F.lit(1.0).alias("constant"),
             "movie_offset",
             "user_offset",
-            (F.col("vote") - self._mean - F.col("movie_offset")).alias("neighbor_offset"),
-            dot("user_factors", "movie_factors", self._model.settings.rank).alias("factor_score"),
+            (F.col("vote") - F.col("movie_offset")).alias("neighbor_offset"),
+            dot("user_factors", "movie_factors", self.model.settings.rank).alias("factor_score"),
         )
         return described.fillna(0.0, INGREDIENTS)
 
@@ -89,9 +101,10 @@ def fit_blend(ratings: DataFrame, n_folds: int = 10, penalty: float = 1.0) -> Bl
         F.array(*INGREDIENTS, F.col("rating") - mean).alias("example")
     )
     moments, _ = gram(examples, len(INGREDIENTS) + 1, "example")
-    weights = np.linalg.solve(moments[:-1, :-1] + penalty * np.eye(len(INGREDIENTS)), moments[:-1, -1])
+    penalised = moments[:-1, :-1] + penalty * np.eye(len(INGREDIENTS))
+    weights = np.linalg.solve(penalised, moments[:-1, -1])
     return Blend(ingredients, dict(zip(INGREDIENTS, weights.tolist())), scale)
 
 
-def _damped(deviation: Column) -> Column:
-    return F.sum(deviation) / (F.count("*") + DAMPING)
+def _damped(deviation: str, name: str) -> Column:
+    return F.expr(f"sum({deviation}) / (count(*) + {DAMPING}) AS {name}")

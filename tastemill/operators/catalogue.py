@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.functions.numbers import hash_bucket
-from tastemill.functions.sets import or_empty
+from tastemill.functions.sets import collect_in_order, or_empty
 from tastemill.operators.joins import Lookup, spread
 from tastemill.operators.ranking import number_rows, top_k
 from tastemill.operators.ratings import PAIR, distinct_ids, user_baskets
@@ -18,7 +19,7 @@ SHELF_MOVIES = 4096
 PAGE_MOVIES = 32
 
 
-def movie_supports(baskets: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+def movie_supports(baskets: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``movie_id, support``: the number of baskets holding each movie, per group of ``by``."""
     held = baskets.select(*by, F.explode("movies").alias("movie_id"))
     return held.groupBy(*by, "movie_id").agg(F.count("*").alias("support"))
@@ -43,7 +44,7 @@ def unrated_cells(baskets: DataFrame, catalogue: Lookup) -> DataFrame:
 
 
 def unrated_pairs(ratings: DataFrame, users: DataFrame | None = None) -> DataFrame:
-    """Every known user, or those of them in ``users``, with each known movie they have not rated."""
+    """Every known user, or those in ``users``, with each known movie they have not rated."""
     own = ratings if users is None else ratings.join(users, "user_id", "semi")
     catalogue = Lookup.of(distinct_ids(ratings, "movie_id"))
     return unrated_cells(user_baskets(own), catalogue).select(*PAIR)
@@ -55,16 +56,14 @@ def popular_picks(baskets: DataFrame, supports: DataFrame, k: int = 10) -> DataF
     Ties go to the smaller id. A basket of n movies needs only the chart's first ``n + k`` places.
     """
     chart = number_rows(supports, [F.desc("support"), "movie_id"], "place")
-    pages = Lookup.of(
-        chart.groupBy(F.expr(f"place DIV {PAGE_MOVIES}").alias("page")).agg(
-            F.sort_array(F.collect_list(F.struct("place", "movie_id")))["movie_id"].alias("listed")
-        )
-    )
+    page = F.expr(f"place DIV {PAGE_MOVIES} AS page")
+    listed = collect_in_order("movie_id", "place").alias("listed")
+    pages = Lookup.of(chart.groupBy(page).agg(listed))
     needed = F.expr(f"explode(sequence(0L, (size(movies) + {k - 1}) DIV {PAGE_MOVIES}))")
     unseen = pages.attach(baskets.withColumn("page", needed), ["page"]).select(
         "user_id", "page", F.slice(F.array_except("listed", "movies"), 1, k).alias("unseen")
     )
-    in_order = F.flatten(F.sort_array(F.collect_list(F.struct("page", "unseen")))["unseen"])
+    in_order = F.flatten(collect_in_order("unseen", "page"))
     return (
         unseen.groupBy("user_id")
         .agg(F.slice(in_order, 1, k).alias("picks"))

@@ -85,7 +85,7 @@ def factor_errors(
 def compare_recommenders(
     train: DataFrame, test: DataFrame, support: SupportRule, k: int = 10
 ) -> DataFrame:
-    """Judge the top-``k`` lists of popularity, rules, neighbours and factors; see ``judge_lists``."""
+    """``judge_lists`` for the top ``k`` by popularity, rules, neighbours and factors."""
     neighborhood = Neighborhood(train)
     baskets = neighborhood.baskets
     judged = materialize(baskets.join(distinct_ids(test, "user_id"), "user_id", "semi"))

@@ -40,7 +40,8 @@ def ridge_inverse(gram_matrix: np.ndarray, n_vectors: int, reg: float | np.ndarr
 
 def rating_sums(rated_vectors: DataFrame, side: str, length: int) -> DataFrame:
     """Per id of the column ``side``, the sum of ``rating`` times ``factors``."""
-    return rated_vectors.groupBy(side).agg(weighted_sum("rating", "factors", length).alias("factors"))
+    sums = weighted_sum("rating", "factors", length).alias("factors")
+    return rated_vectors.groupBy(side).agg(sums)
 
 
 def transformed(vectors: DataFrame, matrix: np.ndarray) -> DataFrame:
@@ -64,7 +65,8 @@ def solve_factors(
     known = _rated_vectors(fixed, ratings, OPPOSITE[side], rank)
     partners = known.attach(ratings, [OPPOSITE[side]], "left" if known.n_rows else "inner")
     filled = partners.withColumn("factors", F.coalesce("factors", zeros(rank)))
-    return transformed(rating_sums(filled, side, rank), ridge_inverse(*gram(known.table, rank), reg))
+    inverse = ridge_inverse(*gram(known.table, rank), reg)
+    return transformed(rating_sums(filled, side, rank), inverse)
 
 
 def reconstruction_rmse(
@@ -93,7 +95,9 @@ def reconstruction_rmse(
     )
 
 
-def with_factors(cells: DataFrame, users: DataFrame, movies: Lookup, how: str = "inner") -> DataFrame:
+def with_factors(
+    cells: DataFrame, users: DataFrame, movies: Lookup, how: str = "inner"
+) -> DataFrame:
     """Add ``user_factors`` and ``movie_factors`` to rows with distinct user-movie pairs."""
     with_user = cells.join(users.selectExpr("user_id", "factors AS user_factors"), "user_id", how)
     return movies.select("movie_id", F.col("factors").alias("movie_factors")).attach(

@@ -9,16 +9,19 @@ from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tastemill.functions.kernels.batches import to_vectors
 from tastemill.functions.vectors import start_vector, zeros
+from tastemill.operators.encoding import dense_index
 from tastemill.operators.factors.algebra import (
     gram,
     rating_sums,
@@ -27,7 +30,7 @@ from tastemill.operators.factors.algebra import (
     usable_vectors,
 )
 from tastemill.operators.factors.blocks import RatingBlocks
-from tastemill.operators.joins import Lookup, spread
+from tastemill.operators.joins import Lookup
 from tastemill.operators.ratings import distinct_ids
 from tastemill.sources.scratch import materialize
 
@@ -35,6 +38,8 @@ log = logging.getLogger(__name__)
 
 DEFAULT_ITERATIONS = 5
 
+_DRAWS_AT_ONCE = 1_000_000
+
 
 @dataclass(frozen=True)
 class AlsSettings:
@@ -76,6 +81,30 @@ def init_factors(ratings: DataFrame, settings: AlsSettings = DEFAULT_SETTINGS) -
     return distinct_ids(ratings, "user_id").withColumn("factors", start)
 
 
+def numpy_start_factors(ratings: DataFrame, settings: AlsSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Starting factors from NumPy's seeded stream: all movies draw first, then users by id.
+
+    This reproduces models trained that way on one machine. Each task must skip to its users' place
+    in the stream, and one new user moves all later ones, so prefer ``init_factors`` for new work.
+    """
+    rank, seed = settings.rank, settings.seed
+    n_movies = distinct_ids(ratings, "movie_id").count()
+
+    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        stream, n_drawn = np.random.RandomState(seed), 0
+        for batch in batches:
+            turns, vectors = n_movies + batch["user_idx"].to_numpy(), []
+            while n_drawn <= turns[-1]:
+                drawn = stream.rand(min(_DRAWS_AT_ONCE, turns[-1] + 1 - n_drawn), rank)
+                due = turns[(turns >= n_drawn) & (turns < n_drawn + len(drawn))]
+                vectors.append(drawn[due - n_drawn])
+                n_drawn += len(drawn)
+            yield batch.set_column(1, "factors", to_vectors(np.vstack(vectors)))
+
+    in_turn = dense_index(ratings, "user").sortWithinPartitions("user_idx")
+    return in_turn.mapInArrow(draw, "user_id long, factors array<double>")
+
+
 class AlsTrainer:
     """Runs iterations, each of which is one pass over the packed ratings.
 
@@ -166,7 +195,7 @@ def fit_als(
 def fit_preferences(
     baskets: DataFrame, settings: AlsSettings, iterations: int = DEFAULT_ITERATIONS
 ) -> FactorModel:
-    """Train on who rated what: 1 in every cell of a basket, whatever the rating, and 0 elsewhere."""
+    """Train on who rated what: 1 for every movie in a basket, and 0 elsewhere."""
     ones = baskets.selectExpr("user_id", "explode(movies) AS movie_id", "1D AS rating")
     return fit_als(ones, settings, iterations)
 
@@ -194,7 +223,7 @@ def fit_until_converged(
 
 
 def fold_in(model: FactorModel, ratings: DataFrame) -> DataFrame:
-    """Factors for the users in ``ratings`` who rated any of the model's movies, which stay fixed."""
+    """Factors for the users in ``ratings`` who rated any of the model's movies."""
     rank, reg = model.settings.rank, model.settings.reg
     sums = rating_sums(model.movies.attach(ratings, ["movie_id"]), "user_id", rank)
     return transformed(sums, ridge_inverse(*gram(model.movies.table, rank), reg))
@@ -208,7 +237,7 @@ def _with_start(
     seeded = F.concat(*(start_vector("user_id", each.rank, each.seed) for each in settings))
     start = seeded if seed_missing else zeros(width)
     typed = ratings.selectExpr("bigint(user_id)", "bigint(movie_id)", "double(rating)")
-    rows = spread(typed, "user_id")
+    rows = typed.repartition("user_id")
     if init is not None:
         rows = rows.join(usable_vectors(init, width).hint("merge"), "user_id", "left")
         start = F.coalesce("factors", start)

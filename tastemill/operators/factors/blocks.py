@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemill.functions.kernels.batches import flatten, group_starts, to_vectors, whole_groups
+from tastemill.functions.sets import collect_in_order
 from tastemill.functions.vectors import weighted_sum
 from tastemill.operators.factors.algebra import gram, transformed
 from tastemill.operators.joins import Lookup
@@ -106,12 +107,11 @@ class JoinedVectors:
     def deliver(self, blocks: DataFrame) -> tuple[DataFrame, BlockMatrix]:
         """The blocks with their movies' vectors in a column, and how a task gets at them."""
         named = blocks.withColumn("block", F.col("user_ids")[0])
-        in_order = F.sort_array(F.collect_list(F.struct("movie_id", "factors")))["factors"]
         parcels = (
             named.select("block", F.explode("movie_ids").alias("movie_id"))
             .join(self.rows.hint("merge"), "movie_id")
             .groupBy("block")
-            .agg(F.flatten(in_order).alias("vectors"))
+            .agg(F.flatten(collect_in_order("factors", "movie_id")).alias("vectors"))
         )
         supplied = named.join(parcels.hint("merge"), "block").drop("block")
         return supplied, lambda block: block["vectors"].reshape(len(block["movie_ids"]), -1)

@@ -89,6 +89,5 @@ def taste_clusters(model: FactorModel, n_clusters: int = 8, max_iterations: int
         assigned = model.users.withColumn("cluster", F.lit(0))
     mean = F.array(*(F.avg(F.col("factors")[k]) for k in range(rank)))
     means = Lookup.of(assigned.groupBy("cluster").agg(mean.alias("mean")))
-    return means.attach(assigned, ["cluster"]).select(
-        "user_id", F.col("cluster").cast("long"), distance("factors", "mean", rank).alias("distance")
-    )
+    gap = distance("factors", "mean", rank).alias("distance")
+    return means.attach(assigned, ["cluster"]).select("user_id", F.col("cluster").cast("long"), gap)

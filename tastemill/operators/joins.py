@@ -26,11 +26,18 @@ SAMPLED_ROWS_PER_TILE = 32
 # At most this many keys are cut up, at 16 bytes each. Any other key holds a tiny share of the rows.
 MAX_HOT_KEYS = 200_000
 
+_SINGLE_TILE = {"_row_count": 1, "_column_count": 1}
+
 
 def task_count(spark: SparkSession) -> int:
-    """Enough tasks to use every core, and no fewer than the session's shuffle partitions."""
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(spark.sparkContext.defaultParallelism, shuffle_partitions)
+    """Enough tasks to use every core, and no fewer than the session's shuffle partitions.
+
+    Spark's default of 200 partitions is meant for a cluster, so a single machine ignores it.
+    """
+    context, setting = spark.sparkContext, "spark.sql.shuffle.partitions"
+    if context.master.startswith("local") and spark.conf.get(setting, None) is None:
+        return context.defaultParallelism
+    return max(context.defaultParallelism, int(spark.conf.get(setting)))
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
@@ -85,20 +92,26 @@ class Lookup:
 
 
 def salted_join(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    keys_from: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows``, whose keys may be hot, to a ``table`` with few rows per key.
 
     A hot key's rows are spread over many tasks, each with a copy of the key's rows in ``table``.
-    ``how`` may be inner, left, semi or anti. ``rows`` is read twice, first to find the hot keys.
+    ``how`` may be inner, left, semi or anti. The hot keys are found at once, in ``rows`` or in a
+    cheaper table ``keys_from`` that has the same keys.
     """
-    return Tiling.of(rows, on, F.lit(True), F.lit(False)).join(rows, table, how)
+    keys = rows if keys_from is None else keys_from
+    return Tiling.of(keys, on, "true", "false", TILE_ROWS).join(rows, table, how)
 
 
 def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
     """Inner join in which a key may be hot on both sides, which are read twice to find out."""
     sides = left.selectExpr(*on, "true AS _is_left").union(right.selectExpr(*on, "false"))
-    return Tiling.of(sides, on, F.col("_is_left"), ~F.col("_is_left")).join(left, right, "inner")
+    return Tiling.of(sides, on, "_is_left", "NOT _is_left", TILE_ROWS).join(left, right, "inner")
 
 
 @dataclass(frozen=True)
@@ -113,16 +126,18 @@ class Tiling:
     grids: pa.Table
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], is_left: Column, is_right: Column) -> Tiling:
-        """Find the keys that have more than a tile's worth of left or of right rows."""
-        per_tile = min(SAMPLED_ROWS_PER_TILE, TILE_ROWS)
+    def of(
+        cls, rows: DataFrame, keys: Sequence[str], is_left: str, is_right: str, tile_rows: int
+    ) -> Tiling:
+        """Find the keys with more than ``tile_rows`` rows that meet either SQL condition."""
+        per_tile = min(SAMPLED_ROWS_PER_TILE, tile_rows)
 
-        def n_tiles(is_counted: Column) -> Column:
-            return F.greatest(F.ceil(F.count_if(is_counted) / per_tile), F.lit(1)).cast("int")
+        def n_tiles(condition: str) -> Column:
+            return F.expr(f"int(greatest(1, ceil(count_if({condition}) / {per_tile})))")
 
         n_all_tiles = F.expr("bigint(_row_count) * _column_count")
         grids = (
-            rows.sample(per_tile / TILE_ROWS, seed=0)
+            rows.sample(per_tile / tile_rows, seed=0)
             .groupBy(F.xxhash64(*keys).alias("_key_hash"))
             .agg(n_tiles(is_left).alias("_row_count"), n_tiles(is_right).alias("_column_count"))
             .where(n_all_tiles > 1)
@@ -131,14 +146,19 @@ class Tiling:
         )
         return cls(rows.select(*keys).schema, grids.toArrow())
 
+    def widest(self, larger_than: int) -> int:
+        """The most columns of any grid with more than so many rows and columns; 0 if none has."""
+        n_rows, n_columns = (self.grids[name].to_numpy() for name in _SINGLE_TILE)
+        return int(n_columns[(n_rows > larger_than) & (n_columns > larger_than)].max(initial=0))
+
     def with_grid(self, rows: DataFrame) -> DataFrame:
         """Add the ``_row_count`` and ``_column_count`` of each row's key: 1 unless it is hot."""
-        ones = {"_row_count": 1, "_column_count": 1}
         if not len(self.grids):
-            return rows.withColumns({name: F.lit(one) for name, one in ones.items()})
-        key_hash = F.xxhash64(*(F.col(key.name).cast(key.dataType.simpleString()) for key in self.keys))
+            return rows.withColumns({name: F.lit(one) for name, one in _SINGLE_TILE.items()})
+        keys = (F.col(key.name).cast(key.dataType.simpleString()) for key in self.keys)
         grids = F.broadcast(rows.sparkSession.createDataFrame(self.grids))
-        return rows.join(grids, key_hash == F.col("_key_hash"), "left").drop("_key_hash").fillna(ones)
+        joined = rows.join(grids, F.xxhash64(*keys) == F.col("_key_hash"), "left")
+        return joined.drop("_key_hash").fillna(_SINGLE_TILE)
 
     def join(self, left: DataFrame, right: DataFrame, how: str) -> DataFrame:
         """Join two sides tile by tile."""

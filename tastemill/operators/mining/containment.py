@@ -54,7 +54,7 @@ def match_anchored(
 
 
 def itemset_support(baskets: DataFrame, sets: DataFrame, min_support: float = 0) -> DataFrame:
-    """Add the exact ``support`` of each row's ``itemset``, and keep those from ``min_support`` up."""
+    """Add the exact ``support`` of each row's ``itemset``; keep those from ``min_support`` up."""
     supports = count_holders(baskets, Lookup.of(sets.select("itemset").distinct()))
     counted = sets.join(supports, "itemset", "left").fillna({"support": 0})
     return counted.where(F.col("support") >= float(min_support))

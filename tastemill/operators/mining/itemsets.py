@@ -10,6 +10,7 @@ popular a movie is.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import reduce
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tastemill.functions.fingerprints import fingerprint
 from tastemill.functions.numbers import hash_bucket
-from tastemill.functions.sets import set_size, subsets_one_smaller
+from tastemill.functions.sets import collect_in_order, set_size, subsets_one_smaller
 from tastemill.operators.catalogue import movie_supports
 from tastemill.operators.copies import distinct_baskets
 from tastemill.operators.joins import Lookup, tiled_join
@@ -52,13 +53,13 @@ def whole_support(min_support: float) -> int:
     return math.ceil(min_support)
 
 
-def frequent_movies(baskets: DataFrame, min_support: float, by: tuple[str, ...] = ()) -> DataFrame:
+def frequent_movies(baskets: DataFrame, min_support: float, by: Sequence[str] = ()) -> DataFrame:
     """``movie_id, support`` for the movies in at least ``min_support`` baskets."""
     return movie_supports(baskets, by).where(F.col("support") >= whole_support(min_support))
 
 
 def trim_baskets(
-    baskets: DataFrame, kept: Lookup, by: tuple[str, ...] = (), popular_first: bool = False
+    baskets: DataFrame, kept: Lookup, by: Sequence[str] = (), popular_first: bool = False
 ) -> DataFrame:
     """The distinct baskets that still hold a pair when cut down to the ``kept`` movies.
 
@@ -67,7 +68,7 @@ def trim_baskets(
     """
     held = baskets.select(*by, "user_id", F.explode("movies").alias("movie_id"))
     place = -F.col("support") if popular_first else F.lit(0)
-    movies = F.sort_array(F.collect_list(F.struct(place, "movie_id")))["movie_id"].alias("movies")
+    movies = collect_in_order("movie_id", place).alias("movies")
     trimmed = kept.attach(held, [*by, "movie_id"]).groupBy(*by, "user_id").agg(movies)
     return distinct_baskets(trimmed.where(F.size("movies") > 1), by)
 
@@ -80,7 +81,11 @@ class SetGrower:
     """
 
     def __init__(
-        self, baskets: DataFrame, movies: Lookup, by: tuple[str, ...] = (), popular_first: bool = True
+        self,
+        baskets: DataFrame,
+        movies: Lookup,
+        by: Sequence[str] = (),
+        popular_first: bool = True,
     ) -> None:
         self._by = by
         trimmed = trim_baskets(baskets, movies, by, popular_first)
@@ -108,7 +113,7 @@ class SetGrower:
 
 
 def frequent_itemsets(
-    baskets: DataFrame, min_support: float, by: tuple[str, ...] = ()
+    baskets: DataFrame, min_support: float, by: Sequence[str] = ()
 ) -> DataFrame:
     """``itemset, support`` for every set, of any size, in at least ``min_support`` baskets.
 
@@ -199,7 +204,7 @@ def sampled_itemsets(
 
 
 def top_itemsets(
-    baskets: DataFrame, k: int, sizes: tuple[int, ...], min_support: int = 2, beam: int = 1024
+    baskets: DataFrame, k: int, sizes: Sequence[int], min_support: int = 2, beam: int = 1024
 ) -> DataFrame:
     """``n_movies, rank, itemset, support``: the ``k`` most common sets of each of ``sizes``.
 
@@ -233,7 +238,7 @@ def _last_if_full(sets: DataFrame, full: int) -> dict[int, tuple]:
 
 
 def _beam_was_wide_enough(
-    last_grown: dict[int, tuple], last_winner: dict[int, tuple], sizes: tuple[int, ...]
+    last_grown: dict[int, tuple], last_winner: dict[int, tuple], sizes: Sequence[int]
 ) -> bool:
     if 1 in last_grown:
         # A movie outside the beam is missing from the baskets, so it must lose on support alone.

@@ -10,19 +10,14 @@ from pyspark.sql import functions as F
 
 from tastemill.functions.fingerprints import fingerprint, may_contain_other
 from tastemill.functions.numbers import total
-from tastemill.functions.sets import (
-    contains_all,
-    or_empty,
-    proper_subsets,
-    set_size,
-    subsets_one_smaller,
-)
+from tastemill.functions.sets import contains_all, proper_subsets, set_size, subsets_one_smaller
+from tastemill.operators.catalogue import with_baskets
 from tastemill.operators.copies import distinct_baskets, share_with_copies
 from tastemill.operators.joins import Lookup, salted_join, spread
 from tastemill.operators.mining.containment import baskets_containing
 from tastemill.operators.mining.itemsets import whole_support
 from tastemill.operators.ranking import top_k
-from tastemill.operators.ratings import PAIR
+from tastemill.operators.ratings import PAIR, restrict_to_users
 from tastemill.sources.scratch import materialize
 
 RULE = ["antecedent", "consequent"]
@@ -136,16 +131,15 @@ def triggered_suggestions(events: DataFrame, baskets: DataFrame, triggers: Looku
     A rule fires if the event's movie is in its antecedent, the user's basket holds the rest of it,
     and the consequent is not in the basket. Events that fire no rule are left out.
     """
-    known = salted_join(events.select(*PAIR).distinct(), baskets, ["user_id"], "left")
-    extended = known.withColumn("movies", F.array_union(or_empty("movies"), F.array("movie_id")))
+    known = with_baskets(events.select(*PAIR).distinct(), *restrict_to_users(events, baskets))
+    extended = known.withColumn("movies", F.array_union("movies", F.array("movie_id")))
     firing = triggers.attach(extended.select("*", *fingerprint("movies")), ["movie_id"]).where(
         may_contain_other()
         & contains_all("movies", "antecedent")
         & ~F.array_contains("movies", F.col("consequent"))
     )
     best = top_k(firing, PAIR, [F.desc("confidence"), "consequent"], 1)
-    suggestions = best.select(*PAIR, "consequent", "confidence")
-    return salted_join(events, suggestions, PAIR).select(*events.columns, "consequent", "confidence")
+    return salted_join(events, best, PAIR).select(*events.columns, "consequent", "confidence")
 
 
 def rule_follow_rates(baskets: DataFrame, rules: DataFrame) -> DataFrame:
@@ -156,7 +150,8 @@ def rule_follow_rates(baskets: DataFrame, rules: DataFrame) -> DataFrame:
     active = spread(baskets.where(F.size("later_movies") > 0), "user_id")
     followed = (
         baskets_containing(active, rules.select(*RULE), "antecedent")
-        .where("array_contains(later_movies, consequent) AND NOT array_contains(movies, consequent)")
+        .where("array_contains(later_movies, consequent)")
+        .where("NOT array_contains(movies, consequent)")
         .groupBy(*RULE)
         .count()
     )

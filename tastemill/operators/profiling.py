@@ -11,7 +11,7 @@ from tastemill.sources.scratch import materialize
 
 
 def matrix_shape(ratings: DataFrame) -> DataFrame:
-    """One row with the numbers of users, movies, ratings, zeros and empty cells, and the density."""
+    """One row: the numbers of users, movies, ratings, zeros and empty cells, and the density."""
     counts = ratings.agg(
         F.count_distinct("user_id").alias("n_users"),
         F.count_distinct("movie_id").alias("n_movies"),

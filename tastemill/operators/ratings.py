@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tastemill.functions.numbers import is_finite
 from tastemill.functions.sets import collect_ids
-from tastemill.operators.joins import salted_join
+from tastemill.operators.joins import Lookup, salted_join
 from tastemill.sources.scratch import materialize
 
 PAIR = ["user_id", "movie_id"]
@@ -50,6 +50,13 @@ def distinct_ids(rows: DataFrame, column: str) -> DataFrame:
     return rows.select(column).where(F.col(column).isNotNull()).distinct()
 
 
+def restrict_to_users(users: DataFrame, *tables: DataFrame) -> list[DataFrame]:
+    """Each table's rows of the ``user_id``s in ``users``. For few users, without a shuffle."""
+    wanted = Lookup.of(distinct_ids(users, "user_id"))
+    ids = F.broadcast(wanted.table) if wanted.is_small else wanted.table.hint("merge")
+    return [table.join(ids, "user_id", "semi") for table in tables]
+
+
 def with_segments(baskets: DataFrame, viewers: DataFrame) -> DataFrame:
     """Add each user's ``segment``; users without one share the segment ``(none)``."""
     labelled = baskets.join(viewers.select("user_id", "segment"), "user_id", "left")

@@ -4,14 +4,11 @@ A user's *bar* is the last place of their best matches so far. A better match mu
 user's rarer movies, and early enough in both baskets (the prefix and position filters of Xiao,
 Wang, Lin and Yu, 2008), so the audiences of popular movies are hardly ever visited.
 
-Baskets here carry the columns of ``with_fingerprints``. A search may be confined to baskets that
-agree on the ``scope`` columns.
+Baskets here carry their bucket and the columns of ``with_fingerprints``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,7 +16,9 @@ from tastemill.functions.fingerprints import WORDS, overlap_ceiling
 from tastemill.functions.numbers import hash_bucket
 from tastemill.functions.sets import jaccard
 from tastemill.operators.catalogue import movie_supports
-from tastemill.operators.joins import Lookup, as_other, spread, tiled_join
+from tastemill.operators.joins import Lookup, as_other, tiled_join
+from tastemill.operators.ranking import top_k
+from tastemill.operators.similarity.lsh import BUCKET
 from tastemill.operators.similarity.pairs import USER_PAIR
 from tastemill.sources.scratch import materialize
 
@@ -28,6 +27,8 @@ PART_USERS = 8192
 
 BAR = ["bar_jaccard", "bar_id"]
 
+_LIST = [*BUCKET, "movie_id", "part"]
+
 
 def best_matches(matches: DataFrame, k: int) -> DataFrame:
     """``user_id, other_id, jaccard, rank``: each user's ``k`` best, however often each was found.
@@ -35,63 +36,64 @@ def best_matches(matches: DataFrame, k: int) -> DataFrame:
     Ties go to the larger id.
     """
     order = Window.partitionBy("user_id").orderBy(F.desc("jaccard"), F.desc("other_id"))
-    ranked = spread(matches, "user_id").withColumn("rank", F.dense_rank().over(order))
+    ranked = matches.repartition("user_id").withColumn("rank", F.dense_rank().over(order))
     return ranked.where(F.col("rank") <= k).distinct()
 
 
-def with_bar(probes: DataFrame, best: DataFrame, k: int) -> DataFrame:
-    """Add each probe's bar. With fewer than ``k`` matches so far, anybody clears it."""
+def contenders(probes: DataFrame, members: DataFrame, best: DataFrame, k: int) -> DataFrame:
+    """The distinct ``user_id, other_id`` within a bucket that may enter the probe's ``k`` best."""
     bars = best.where(F.col("rank") == k).select("user_id", "jaccard", "other_id")
-    barred = probes.join(bars.toDF("user_id", *BAR), "user_id", "left")
-    return barred.fillna({"bar_jaccard": -1.0, "bar_id": 0})
-
-
-def clears_bar(n_common: Column, other_id: str = "other_id") -> Column:
-    """Whether a match with that many common movies and that id would outrank the bar."""
-    similarity, bar = jaccard(n_common, F.col("size"), F.col("other_size")), F.col("bar_jaccard")
-    return (similarity >= bar) & ((F.col(other_id) > F.col("bar_id")) | (similarity > bar))
+    # With fewer than k matches so far, anybody clears the bar.
+    probes = probes.join(bars.toDF("user_id", *BAR), "user_id", "left").fillna(-1, BAR)
+    # Members who share no movie all tie at 0, so of them only a bucket's largest ids can be listed.
+    ids = members.selectExpr(*BUCKET, "user_id AS other_id")
+    largest_ids = Lookup.of(top_k(ids, BUCKET, [F.desc("other_id")], k))
+    tying = largest_ids.attach(probes.where("bar_jaccard <= 0"), BUCKET)
+    return tying.select(*USER_PAIR).union(_sharing_a_rare_movie(probes, members)).distinct()
 
 
-def contenders(probes: DataFrame, pool: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """The distinct ``user_id, other_id`` that share a movie and may clear the probe's bar."""
-    supports = Lookup.of(movie_supports(pool, tuple(scope)))
+def _sharing_a_rare_movie(probes: DataFrame, members: DataFrame) -> DataFrame:
+    supports = Lookup.of(movie_supports(members, BUCKET))
     n_parts = F.ceil(F.col("support") / PART_USERS).cast("int")
-    key = [*scope, "movie_id", "part"]
-
+    described = [*BUCKET, "user_id", "movies", "size", *WORDS]
     visits = materialize(
-        _postings(probes.select(*scope, "user_id", "movies", "size", *WORDS, *BAR), supports, scope)
+        _postings(probes.select(*described, *BAR), supports)
         .where("remaining / size >= bar_jaccard")
         .withColumn("part", F.explode(F.sequence(F.lit(0), n_parts - 1)))
-        .drop("support")
     )
-    holders = _postings(pool.select(*scope, "user_id", "movies", "size", *WORDS), supports, scope)
-    cells = _cells(as_other(holders.withColumn("part", hash_bucket(n_parts, "user_id")), key), key)
+    holders = _postings(members.select(*described), supports)
+    cells = _cells(as_other(holders.withColumn("part", hash_bucket(n_parts, "user_id")), _LIST))
 
     reach = F.least("remaining", "other_remaining")
     return (
-        tiled_join(visits, materialize(cells), key)
-        .where(clears_bar(reach, "largest_id"))
-        .select("user_id", "size", "other_size", reach.alias("reach"), *WORDS, *BAR, F.inline("cell"))
-        .where(clears_bar(F.least("reach", overlap_ceiling())))
+        tiled_join(visits, materialize(cells), _LIST)
+        .where(_clears_bar(reach, "largest_id"))
+        .select("*", F.inline("cell"))
+        .where(_clears_bar(F.least(reach, overlap_ceiling()), "other_id"))
         .select(*USER_PAIR)
-        .distinct()
     )
 
 
-def _postings(baskets: DataFrame, supports: Lookup, scope: Sequence[str]) -> DataFrame:
+def _clears_bar(n_common: Column, other_id: str) -> Column:
+    """Whether a match with that many common movies and that id would outrank the bar."""
+    similarity, bar = jaccard(n_common, F.col("size"), F.col("other_size")), F.col("bar_jaccard")
+    return (similarity >= bar) & ((F.col(other_id) > F.col("bar_id")) | (similarity > bar))
+
+
+def _postings(baskets: DataFrame, supports: Lookup) -> DataFrame:
     """One row per basket and movie, with the number of movies ``remaining`` from the rarest on."""
     held = baskets.withColumn("movie_id", F.explode("movies")).drop("movies")
-    popular_first = Window.partitionBy("user_id", *scope).orderBy(F.desc("support"), "movie_id")
-    known = supports.attach(held, [*scope, "movie_id"])
+    popular_first = Window.partitionBy("user_id", *BUCKET).orderBy(F.desc("support"), "movie_id")
+    known = supports.attach(held, [*BUCKET, "movie_id"])
     return known.withColumn("remaining", F.row_number().over(popular_first))
 
 
-def _cells(holders: DataFrame, key: list[str]) -> DataFrame:
+def _cells(holders: DataFrame) -> DataFrame:
     """Pack holders with equal bounds into one row, so that a single test dismisses them all.
 
     Cells grow eightfold from the largest ids down: a probe that ties opens only the small ones.
     """
-    alike = [*key, "other_size", "other_remaining"]
+    alike = [*_LIST, "other_size", "other_remaining"]
     place = F.row_number().over(Window.partitionBy(*alike).orderBy(F.desc("other_id")))
     member = F.struct("other_id", *(f"other_{word}" for word in WORDS))
     return (

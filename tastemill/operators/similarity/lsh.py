@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.functions.minhash import COMPACT_FAMILY, DEFAULT_BANDING, Banding, HashFamily
-from tastemill.operators.joins import as_other, salted_join, spread, tiled_join
+from tastemill.operators.joins import as_other, salted_join, tiled_join
 from tastemill.sources.scratch import materialize
 
 BUCKET = ["band", "bucket"]
@@ -16,7 +16,7 @@ BUCKET = ["band", "bucket"]
 
 def minhash_signatures(baskets: DataFrame, family: HashFamily = COMPACT_FAMILY) -> DataFrame:
     """Add each basket's ``signature``."""
-    return spread(baskets, "user_id").withColumn("signature", family.signature("movies"))
+    return baskets.withColumn("signature", family.signature("movies"))
 
 
 def lsh_index(baskets: DataFrame, banding: Banding = DEFAULT_BANDING) -> DataFrame:
@@ -101,7 +101,10 @@ def banding_costs(
     widths = baskets.sparkSession.range(1).select(
         F.explode(F.lit(list(band_widths)).cast("array<long>")).alias("band_width")
     )
-    report = widths.join(costs, "band_width", "left").join(unmatched, "band_width", "left").fillna(0)
-    return report.withColumn("n_users_matched", F.expr("n_users - n_alone")).drop(
-        "n_users", "n_alone"
+    return (
+        widths.join(costs, "band_width", "left")
+        .join(unmatched, "band_width", "left")
+        .fillna(0)
+        .withColumn("n_users_matched", F.expr("n_users - n_alone"))
+        .drop("n_users", "n_alone")
     )

@@ -18,8 +18,8 @@ def movie_similarities(baskets: DataFrame) -> DataFrame:
     supports = Lookup.of(movie_supports(baskets))
     pairs = pair_supports(distinct_baskets(baskets)).withColumnRenamed("support", "n_common")
     for end in ("a", "b"):
-        audience = supports.select(F.expr(f"movie_id AS movie_{end}"), F.expr(f"support AS n_{end}"))
-        pairs = audience.attach(pairs, [f"movie_{end}"])
+        renamed = F.col("movie_id").alias(f"movie_{end}"), F.col("support").alias(f"n_{end}")
+        pairs = supports.select(*renamed).attach(pairs, [f"movie_{end}"])
     return pairs.selectExpr(
         "movie_a", "movie_b", "n_common", "n_common / (n_a + n_b - n_common) AS jaccard"
     )
@@ -27,9 +27,8 @@ def movie_similarities(baskets: DataFrame) -> DataFrame:
 
 def similar_movies(baskets: DataFrame, k: int = 10) -> DataFrame:
     """Each movie's ``k`` most similar movies, with ties to the larger id."""
-    both_ways = movie_similarities(baskets).selectExpr(
-        "stack(2, movie_a, movie_b, movie_b, movie_a) AS (movie_id, other_id)", "n_common", "jaccard"
-    )
+    either_way = "stack(2, movie_a, movie_b, movie_b, movie_a) AS (movie_id, other_id)"
+    both_ways = movie_similarities(baskets).selectExpr(either_way, "n_common", "jaccard")
     best = top_k(both_ways, ["movie_id"], [F.desc("jaccard"), F.desc("other_id")], k)
     return best.select("movie_id", "rank", "other_id", "n_common", "jaccard")
 

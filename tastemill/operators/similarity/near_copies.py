@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tastemill.functions.fingerprints import WORDS, overlap_ceiling
 from tastemill.functions.minhash import DEFAULT_BANDING, Banding, wide_family
+from tastemill.functions.sets import collect_in_order
 from tastemill.operators.catalogue import movie_supports
 from tastemill.operators.components import connected_components, relabel
 from tastemill.operators.copies import basket_members, distinct_baskets
@@ -91,7 +92,8 @@ def lookalike_groups(baskets: DataFrame, threshold: Fraction | float) -> DataFra
     groups = members.groupBy("basket_id").agg(
         F.min("user_id").alias("group_id"), F.count("*").alias("group_size")
     )
-    return Lookup.of(groups.where("group_size > 1")).attach(members, ["basket_id"]).drop("basket_id")
+    linked = Lookup.of(groups.where("group_size > 1"))
+    return linked.attach(members, ["basket_id"]).drop("basket_id")
 
 
 def lsh_recall(
@@ -133,8 +135,9 @@ def _keys(distinct: DataFrame, threshold: Fraction) -> tuple[DataFrame, DataFram
     """
     supports = Lookup.of(movie_supports(distinct))
     held = distinct.select("user_id", F.explode("movies").alias("movie_id"))
-    ordered = supports.attach(held, ["movie_id"]).groupBy("user_id").agg(
-        F.sort_array(F.collect_list(F.struct("support", "movie_id")))["movie_id"].alias("movies"),
+    held = supports.attach(held, ["movie_id"])
+    ordered = held.groupBy("user_id").agg(
+        collect_in_order("movie_id", "support").alias("movies"),
         F.count_if(F.col("support") <= COMMON_MOVIE).alias("n_rare"),
     )
     ordered = materialize(with_fingerprints(ordered))

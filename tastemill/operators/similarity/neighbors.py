@@ -1,46 +1,26 @@
 """Each user's most similar users, by exact Jaccard similarity, with ties to the larger id.
 
-Candidate pairs never become rows. Spark brings a bucket's baskets together, in tiles of bounded
-size, and only each user's best few matches leave the task. In a crowded bucket that is done for a
-fixed number of partners per user; the others are then reached through the user's rare movies, and
-only if they might beat those matches. So the result equals that of comparing all candidates.
-
 Users with equal baskets are searched for once, as one *probe*. Its list has ``k + 1`` places, from
 which each of them then leaves out themselves. Only the ``k + 1`` of them with the largest ids can
 win a tie, so only those are *members* that others may find.
+
+Probes meet members in ``tiles``. In a crowded bucket that is done for a fixed number of members;
+the others are then reached through the probe's rare movies, and only if they might beat its matches
+(``bounds``). So the result always equals that of comparing all candidates.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastemill.functions.kernels.batches import group_starts, whole_groups
-from tastemill.functions.kernels.sets import top_jaccard
-from tastemill.functions.numbers import hash_bucket
-from tastemill.operators.joins import Lookup, Tiling, salted_join, spread
+from tastemill.operators.joins import salted_join
 from tastemill.operators.ranking import top_k
-from tastemill.operators.similarity.bounds import best_matches, contenders, with_bar
-from tastemill.operators.similarity.lsh import BUCKET, lsh_buckets
-from tastemill.operators.similarity.pairs import jaccard_similarity, with_fingerprints
+from tastemill.operators.similarity.bounds import best_matches, contenders
+from tastemill.operators.similarity.pairs import MATCH, jaccard_similarity
+from tastemill.operators.similarity.tiles import BucketTiles
 from tastemill.sources.scratch import materialize
 
-# A bucket is crowded if its probes and its members each fill more tiles than this.
-CROWDED_TILES = 16
-
-# In a crowded bucket, the members of this many tiles are compared with every probe. Each later
-# pass searches this many times more of them, behind the bar that the passes before it have raised.
-FIRST_TILES = 4
-PASS_GROWTH = 16
-
-_MATCH = ["user_id", "other_id", "jaccard"]
-_TILE = [*BUCKET, "_row", "_column"]
-_BATCH_ROWS = 16_384
-
 
 def top_neighbors(index: DataFrame, k: int = 3, queries: DataFrame | None = None) -> DataFrame:
     """The ``k`` most similar users among those who share a bucket; similarity 0 qualifies.
@@ -49,19 +29,14 @@ def top_neighbors(index: DataFrame, k: int = 3, queries: DataFrame | None = None
     both must have the same basket there. Without ``queries``, the whole index is searched for.
     """
     places = k + 1
-    users = _probes_and_members(index, queries, places)
-    filed = lsh_buckets(users).drop("buckets")
-    tiling = Tiling.of(filed, BUCKET, F.col("is_probe"), F.col("is_member"))
-    filed = tiling.with_grid(filed).withColumns(
-        {axis: hash_bucket(F.col(f"{axis}_count"), "user_id") for axis in ("_row", "_column")}
-    )
-    best = best_matches(_compare_in_tiles(_send_to_tiles(filed), places), places)
-
-    n_rows, n_columns = (tiling.grids[name].to_numpy() for name in ("_row_count", "_column_count"))
-    widest_crowd = n_columns[np.minimum(n_rows, n_columns) > CROWDED_TILES].max(initial=0)
-    if widest_crowd:
-        crowds = materialize(with_fingerprints(filed.where(_is_crowded())))
-        best = _search_crowds(crowds, widest_crowd, users, best, places)
+    users = materialize(_probes_and_members(index, queries, places))
+    tiles = BucketTiles(users)
+    best = best_matches(tiles.matches(places), places)
+    for probes, members in tiles.left_out():
+        best = materialize(best)
+        pairs = materialize(contenders(probes, members, best, places))
+        better = jaccard_similarity(pairs, users).select(*MATCH)
+        best = best_matches(best.select(*MATCH).union(better), places)
     return _neighbors_per_user(best, users, index if queries is None else queries, k)
 
 
@@ -76,84 +51,22 @@ def exact_top_neighbors(
 
 def _probes_and_members(index: DataFrame, queries: DataFrame | None, places: int) -> DataFrame:
     def largest_ids(rows: DataFrame, n: int) -> DataFrame:
-        return top_k(rows.select("user_id", "movies", "buckets"), ["movies"], [F.desc("user_id")], n)
+        needed = rows.select("user_id", "movies", "buckets")
+        return top_k(needed, ["movies"], [F.desc("user_id")], n)
 
     members = largest_ids(index, places).withColumn("is_member", F.lit(True))
     if queries is None:
-        return materialize(members.withColumn("is_probe", F.col("rank") == 1).drop("rank"))
+        return members.withColumn("is_probe", F.col("rank") == 1).drop("rank")
     probes = largest_ids(queries, 1).toDF("user_id", "own_movies", "own_buckets", "probe_rank")
-    return materialize(
-        members.join(probes, "user_id", "full").selectExpr(
-            "user_id",
-            "coalesce(movies, own_movies) AS movies",
-            "coalesce(buckets, own_buckets) AS buckets",
-            "is_member IS NOT NULL AS is_member",
-            "probe_rank IS NOT NULL AS is_probe",
-        )
+    return members.join(probes, "user_id", "full").selectExpr(
+        "user_id",
+        "coalesce(movies, own_movies) AS movies",
+        "coalesce(buckets, own_buckets) AS buckets",
+        "is_member IS NOT NULL AS is_member",
+        "probe_rank IS NOT NULL AS is_probe",
     )
 
 
-def _is_crowded() -> str:
-    return f"least(_row_count, _column_count) > {CROWDED_TILES}"
-
-
-def _send_to_tiles(filed: DataFrame) -> DataFrame:
-    """Copy probes along their row of the bucket's grid and members down their column.
-
-    Step -1 stands for the single tile of an ordinary bucket, which one row enters in both roles.
-    """
-    width = f"if({_is_crowded()}, {FIRST_TILES}, _column_count)"
-    steps = f"""if(_row_count = 1 AND _column_count = 1, array(-1),
-                   sequence(if(is_probe, 0, {width}), {width} + if(is_member, _row_count, 0) - 1))"""
-    return (
-        filed.selectExpr("*", f"{width} AS width", f"explode({steps}) AS step")
-        .where("step < width OR _column < width")
-        .selectExpr(
-            *BUCKET,
-            "if(step < width, _row, step - width) AS _row",
-            "if(step < width, step, _column) AS _column",
-            "user_id",
-            "movies",
-            "is_probe AND step < width AS is_probe",
-            "is_member AND step NOT BETWEEN 0 AND width - 1 AS is_member",
-        )
-    )
-
-
-def _compare_in_tiles(tiles: DataFrame, places: int) -> DataFrame:
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in whole_groups(batches, _TILE, _BATCH_ROWS):
-            tile_sizes = np.diff(group_starts(rows, _TILE), append=len(rows))
-            shared = rows.filter(np.repeat(tile_sizes > 1, tile_sizes))
-            if found := list(top_jaccard(shared, group_starts(shared, _TILE), places)):
-                yield pa.record_batch([np.concatenate(column) for column in zip(*found)], _MATCH)
-
-    # Leading with a hash lets the sort decide almost every comparison on one number.
-    in_order = spread(tiles, *_TILE).sortWithinPartitions(F.xxhash64(*_TILE), *_TILE, F.desc("user_id"))
-    return in_order.mapInArrow(compare, "user_id long, other_id long, jaccard double")
-
-
-def _search_crowds(
-    crowds: DataFrame, n_columns: int, users: DataFrame, best: DataFrame, places: int
-) -> DataFrame:
-    """Improve ``best`` with the members of crowded buckets that the tiles left out."""
-    members = crowds.where("is_member")
-    # Members who share no movie all tie at 0, so of them only a bucket's largest ids can be listed.
-    largest = top_k(members.selectExpr(*BUCKET, "user_id AS other_id"), BUCKET, [F.desc("other_id")], places)
-    largest_ids = Lookup.of(largest)
-    searched = FIRST_TILES
-    while searched < n_columns:
-        best = materialize(best)
-        probes = with_bar(crowds.where("is_probe"), best, places)
-        in_pass = F.col("_column").between(searched, searched * PASS_GROWTH - 1)
-        pairs = contenders(probes, members.where(in_pass), BUCKET)
-        tying = largest_ids.attach(probes.where("bar_jaccard <= 0"), BUCKET).select(pairs.columns)
-        better = jaccard_similarity(materialize(pairs.union(tying)), users).select(*_MATCH)
-        best = best_matches(best.select(*_MATCH).union(better), places)
-        searched *= PASS_GROWTH
-    return best
-
-
 def _neighbors_per_user(best: DataFrame, probes: DataFrame, users: DataFrame, k: int) -> DataFrame:
     in_order = F.sort_array(F.collect_list(F.struct("jaccard", "other_id")), asc=False)
     lists = best.groupBy("user_id").agg(in_order.alias("matches")).join(probes, "user_id")

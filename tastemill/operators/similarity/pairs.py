@@ -10,6 +10,7 @@ from tastemill.functions.sets import overlap, set_size
 from tastemill.operators.joins import Lookup, as_other, salted_join
 
 USER_PAIR = ["user_id", "other_id"]
+MATCH = [*USER_PAIR, "jaccard"]
 
 # A basket with more movies than this is not copied into the shuffle once per partner.
 LONG_BASKET = 256
@@ -41,8 +42,8 @@ def attach_baskets(pairs: DataFrame, baskets: DataFrame) -> DataFrame:
     )
     first = baskets.withColumnRenamed("user_id", "first_id")
     last = as_other(baskets).withColumnRenamed("other_id", "last_id")
-    joined = salted_join(salted_join(ordered, first, ["first_id"]), last, ["last_id"])
-    return joined.drop("first_id", "last_id")
+    half = salted_join(ordered, first, ["first_id"])
+    return salted_join(half, last, ["last_id"], keys_from=ordered).drop("first_id", "last_id")
 
 
 def with_jaccard(joined: DataFrame) -> DataFrame:

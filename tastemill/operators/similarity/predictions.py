@@ -38,10 +38,11 @@ def neighbor_predictions(neighbors: DataFrame, profiles: DataFrame) -> DataFrame
 
 
 def neighbor_votes(pairs: DataFrame, neighbors: DataFrame, ratings: DataFrame) -> DataFrame:
-    """Join user-movie pairs to the ``rank`` and the ``vote`` of each neighbour who rated the movie."""
+    """Join user-movie pairs to the ``rank`` and ``vote`` of each neighbour who rated the movie."""
     asked = pairs.join(neighbors.select(*USER_PAIR, "rank"), "user_id")
     votes = ratings.selectExpr("user_id AS other_id", "movie_id", "rating AS vote")
-    return salted_join(asked, votes, ["other_id", "movie_id"]).select(*pairs.columns, "rank", "vote")
+    answered = salted_join(asked, votes, ["other_id", "movie_id"])
+    return answered.select(*pairs.columns, "rank", "vote")
 
 
 class Neighborhood:

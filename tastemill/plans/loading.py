@@ -10,7 +10,7 @@ from tastemill.operators.encoding import decode_ratings, dense_index, encode_rat
 from tastemill.operators.joins import Lookup
 from tastemill.operators.ratings import PAIR, clean_ratings
 from tastemill.sources.outputs import check_apart
-from tastemill.sources.rating_csv import is_readable, is_unreadable, parse_lines, read_ratings
+from tastemill.sources.rating_csv import is_readable, is_unreadable, parse_lines, read_delivery
 from tastemill.sources.scratch import materialize
 from tastemill.sources.store import TableStore
 
@@ -18,7 +18,7 @@ from tastemill.sources.store import TableStore
 def load_ratings(store: TableStore, input_path: str) -> DataFrame:
     """Replace the tables ``ratings`` and ``quarantine`` from CSV files; return the ratings."""
     check_apart(store.spark, input_path, store.path)
-    rows, unreadable = read_ratings(store.spark, input_path)
+    rows, unreadable = read_delivery(store.spark, input_path)
     store.replace("quarantine", unreadable)
     return store_ratings(store, clean_ratings(rows))
 
@@ -57,7 +57,7 @@ def merge_changes(store: TableStore, changes: DataFrame) -> None:
 
 
 def ratings_with_origin(store: TableStore) -> DataFrame:
-    """The stored ratings, each ``kept`` as loaded, ``updated`` by a change or ``inserted`` by one."""
+    """The stored ratings, each ``kept`` as loaded, or ``updated`` or ``inserted`` by a change."""
     ratings = store.read("ratings")
     if "edits" not in store:
         return ratings.withColumn("origin", F.lit("kept"))
@@ -97,7 +97,7 @@ def load_whole_files(store: TableStore, lines: DataFrame) -> DataFrame:
 
 
 def export_matrix(store: TableStore, ratings: DataFrame) -> DataFrame:
-    """Store the ratings as ``cells`` with their ``user_index`` and ``movie_index``; return the cells."""
+    """Store the tables ``cells``, ``user_index`` and ``movie_index``, and return the cells."""
     user_index = store.replace("user_index", dense_index(ratings, "user"))
     movie_index = store.replace("movie_index", dense_index(ratings, "movie"))
     cells = store.replace("cells", encode_ratings(ratings, user_index, movie_index))

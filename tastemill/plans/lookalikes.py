@@ -40,7 +40,7 @@ def store_neighbors(store: TableStore, k: int = 3) -> None:
 
 
 def refresh_neighbors(store: TableStore, baskets: DataFrame) -> DataFrame:
-    """Bring ``index`` and ``neighbors`` in line with ``baskets``, as a full rebuild would leave them.
+    """Bring ``index`` and ``neighbors`` in line with ``baskets``, as a full rebuild would.
 
     Only users in a bucket that a changed basket left or entered are searched again. Returns
     ``user_id, rank, old_other_id, new_other_id`` for the places whose neighbour changed.
@@ -49,7 +49,8 @@ def refresh_neighbors(store: TableStore, baskets: DataFrame) -> DataFrame:
     differs = F.expr("movies IS DISTINCT FROM old_movies")
     old_baskets = old_index.selectExpr("user_id", "movies AS old_movies", "buckets")
     changed = materialize(baskets.join(old_baskets, "user_id", "full").where(differs))
-    entered = materialize(lsh_index(changed.select("user_id", "movies").dropna(), _stored_banding(store)))
+    new_baskets = changed.select("user_id", "movies").dropna()
+    entered = materialize(lsh_index(new_baskets, _stored_banding(store)))
     gone = changed.where("movies IS NULL").select("user_id")
     has_changes = not changed.isEmpty()
     if has_changes:

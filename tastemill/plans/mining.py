@@ -89,7 +89,10 @@ def store_itemsets(store: TableStore, baskets: DataFrame, support: SupportRule)
 
 
 def store_rules(
-    store: TableStore, baskets: DataFrame, support: SupportRule, confidence: float = DEFAULT_CONFIDENCE
+    store: TableStore,
+    baskets: DataFrame,
+    support: SupportRule,
+    confidence: float = DEFAULT_CONFIDENCE,
 ) -> None:
     """Keep the tables ``baskets`` and ``rules``, from which a stream can make suggestions."""
     baskets = store.replace("baskets", baskets)

@@ -6,7 +6,7 @@ from dataclasses import asdict, replace
 
 from pyspark.sql import DataFrame
 
-from tastemill.operators.blending import Blend
+from tastemill.operators.blending import Blend, Ingredients
 from tastemill.operators.factors.als import (
     DEFAULT_ITERATIONS,
     DEFAULT_SETTINGS,
@@ -20,6 +20,8 @@ from tastemill.operators.factors.observed import ObservedModel, RatingScale
 from tastemill.operators.joins import Lookup
 from tastemill.sources.store import TableStore
 
+_BLEND_TABLES = ("centred", "user_offsets", "neighbors")
+
 
 def save_model(store: TableStore, model: FactorModel) -> None:
     """Replace both factor tables and their parameters in one commit."""
@@ -87,9 +89,23 @@ def load_observed_model(store: TableStore) -> ObservedModel:
     return ObservedModel(*_factor_tables(store), store.notes["rank"], scale)
 
 
-def save_blend_weights(store: TableStore, blend: Blend) -> None:
-    """Record a blend's learned weights and rating scale in the store's notes."""
-    store.commit(weights=blend.weights, scale=blend.scale._asdict())
+def save_blend(store: TableStore, blend: Blend) -> None:
+    """Replace a blend's learned weights and all its ingredients in one commit."""
+    for name in _BLEND_TABLES:
+        store.replace(name, getattr(blend.ingredients, name))
+    store.replace("movie_offsets", blend.ingredients.movie_offsets.table)
+    store.notes.update(weights=blend.weights, scale=blend.scale._asdict())
+    save_model(store, blend.ingredients.model)
+
+
+def load_blend(store: TableStore) -> Blend:
+    """The blend that ``save_blend`` stored."""
+    ingredients = Ingredients(
+        **{name: store.read(name) for name in _BLEND_TABLES},
+        movie_offsets=Lookup.measured(store.read("movie_offsets")),
+        model=load_model(store),
+    )
+    return Blend(ingredients, store.notes["weights"], RatingScale(**store.notes["scale"]))
 
 
 def _factor_tables(store: TableStore) -> tuple[DataFrame, Lookup]:

@@ -32,7 +32,7 @@ def als_start_factors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def solve_factors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Movies fitted to the supplied user vectors, and users fitted to the supplied movie vectors."""
+    """Movies fitted to the supplied user vectors, and users to the supplied movie vectors."""
     ratings = materialize(inputs.ratings(spark, data_dir))
     user_vectors, movie_vectors = _supplied_vectors(spark, data_dir)
     return both_sides(
@@ -62,6 +62,12 @@ def als_fit_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     return model_rows(models.load_model(store))
 
 
+def als_fit_from_numpy_start(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same model started from NumPy's seeded stream, as a single-machine fit would be."""
+    ratings = materialize(inputs.ratings(spark, data_dir))
+    return model_rows(als.fit_als(ratings, init=als.numpy_start_factors(ratings)))
+
+
 def als_training_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The error and the objective after each iteration, until the fit stops improving."""
     _, history = als.fit_until_converged(inputs.ratings(spark, data_dir))
@@ -127,13 +133,13 @@ def taste_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def als_parameter_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training error and error on later ratings, for three ranks and two penalties."""
     grid = [als.AlsSettings(rank, reg) for rank in (2, 5, 8) for reg in (0.001, 0.01)]
-    return evaluation.factor_errors(*inputs.train_and_test(spark, data_dir), grid).selectExpr(
-        "rank AS n_factors", "bigint(round(reg * 1000)) AS reg_thousandths", "train_rmse", "test_rmse"
-    )
+    errors = evaluation.factor_errors(*inputs.train_and_test(spark, data_dir), grid)
+    thousandths = "bigint(round(reg * 1000)) AS reg_thousandths"
+    return errors.selectExpr("rank AS n_factors", thousandths, "train_rmse", "test_rmse")
 
 
 def recommender_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many later-rated movies the top tens of popularity, rules, neighbours and factors hold."""
+    """Later-rated movies in the top tens of popularity, rules, neighbours and factors."""
     return evaluation.compare_recommenders(*inputs.train_and_test(spark, data_dir), inputs.SUPPORT)
 
 
@@ -154,10 +160,11 @@ def observed_rating_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def blended_rating_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Later ratings beside the movie's mean and a learned blend of means, neighbours and factors."""
+    """Later ratings beside the movie's mean and a blend of means, neighbours and factors."""
     train, test = inputs.train_and_test(spark, data_dir)
-    blend = blending.fit_blend(train)
-    models.save_blend_weights(inputs.new_store(spark, "blend"), blend)
+    store = inputs.new_store(spark, "blend")
+    models.save_blend(store, blending.fit_blend(train))
+    blend = models.load_blend(store)
     means = Lookup.of(train.groupBy("movie_id").agg(F.avg("rating").alias("movie_mean")))
     baseline = F.coalesce("movie_mean", F.lit(blend.scale.mean)).alias("baseline")
     compared = means.attach(blend.predict(test), ["movie_id"], "left")

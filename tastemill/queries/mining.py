@@ -1,4 +1,4 @@
-"""Queries for frequent movie sets and association rules. Sets are returned as text like ``9,10``."""
+"""Queries for frequent movie sets and association rules. Sets come as text like ``9,10``."""
 
 from __future__ import annotations
 
@@ -136,7 +136,8 @@ def rule_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rule_holdout_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often users later rated what each rule mined from earlier ratings offered them."""
-    baskets = materialize(split_baskets(read_table(spark, data_dir, "ratings"), inputs.HOLDOUT_START))
+    raw = read_table(spark, data_dir, "ratings")
+    baskets = materialize(split_baskets(raw, inputs.HOLDOUT_START))
     return _as_text(rules.rule_follow_rates(baskets, materialize(_rules(baskets))), "antecedent")
 
 
@@ -181,4 +182,5 @@ def _as_text(rows: DataFrame, *set_columns: str) -> DataFrame:
 
 def _with_size(sets: DataFrame) -> DataFrame:
     others = (name for name in sets.columns if name != "itemset")
-    return _as_text(sets.select("itemset", set_size("itemset").alias("n_movies"), *others), "itemset")
+    sized = sets.select("itemset", set_size("itemset").alias("n_movies"), *others)
+    return _as_text(sized, "itemset")

@@ -53,7 +53,8 @@ def lsh_recall_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pair_jaccard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact similarity of each user to those whom they follow."""
-    return pairs.jaccard_similarity(_follows(spark, data_dir), inputs.stored_baskets(spark, data_dir))
+    baskets = inputs.stored_baskets(spark, data_dir)
+    return pairs.jaccard_similarity(_follows(spark, data_dir), baskets)
 
 
 def pair_signature_similarity(spark: SparkSession, data_dir: str) -> DataFrame:

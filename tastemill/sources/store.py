@@ -48,13 +48,13 @@ class TableStore:
         if name not in self:
             raise KeyError(f"{self.path} has no table {name!r}")
         table = self._tables[name]
-        rows = self._scan(table["parts"], StructType.fromJson(table["schema"]))
+        schema, keys = StructType.fromJson(table["schema"]), table["keys"]
+        rows = self._scan(table["parts"], schema)
         if not table["upserts"]:
             return rows
-        keys = table["keys"]
-        schema = StructType.fromJson(table["schema"]).add("_gone", "boolean").add("_turn", "integer")
-        upserts = self._scan(table["upserts"], schema)
-        latest = upserts.groupBy(*keys).agg(F.max_by(F.struct(*schema.names), "_turn").alias("row"))
+        marked = schema.add("_gone", "boolean").add("_turn", "integer")
+        upserts = self._scan(table["upserts"], marked)
+        latest = upserts.groupBy(*keys).agg(F.max_by(F.struct("*"), "_turn").alias("row"))
         untouched = rows.join(upserts, [rows[key].eqNullSafe(upserts[key]) for key in keys], "anti")
         return untouched.union(latest.select("row.*").where("NOT _gone").select(rows.columns))
 

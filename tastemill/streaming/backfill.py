@@ -15,7 +15,9 @@ DELIVERIES = 3
 
 
 def backfill(
-    history: DataFrame, start_job: Callable[[DataFrame], StreamingQuery], deliveries: int = DELIVERIES
+    history: DataFrame,
+    start_job: Callable[[DataFrame], StreamingQuery],
+    deliveries: int = DELIVERIES,
 ) -> None:
     """Deliver all of ``history`` to a watched folder in parts, running the job after each.
 

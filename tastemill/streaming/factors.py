@@ -16,15 +16,16 @@ from tastemill.functions.vectors import weighted_sum, zeros
 from tastemill.operators.changes import apply_changes, latest_changes
 from tastemill.operators.factors.algebra import gram, ridge_inverse, transformed
 from tastemill.operators.factors.als import fold_in
-from tastemill.operators.joins import Lookup
-from tastemill.operators.ratings import PAIR, distinct_ids
+from tastemill.operators.ratings import PAIR, distinct_ids, restrict_to_users
 from tastemill.plans.models import load_model
 from tastemill.sources.scratch import materialize
 from tastemill.sources.store import TableStore
 from tastemill.streaming.sink import start_stream
 
 
-def learn_from_changes(changes: DataFrame, store: TableStore, every: str | None = None) -> StreamingQuery:
+def learn_from_changes(
+    changes: DataFrame, store: TableStore, every: str | None = None
+) -> StreamingQuery:
     """Keep the stored factor model, and the table ``ratings`` it was trained on, up with a feed."""
     if "movie_sums" not in store:
         model = load_model(store)
@@ -38,9 +39,8 @@ def learn_from_changes(changes: DataFrame, store: TableStore, every: str | None
 def _learn(store: TableStore, batch: DataFrame) -> None:
     model, changes = load_model(store), materialize(batch)
     rank = model.settings.rank
-    touched = Lookup.of(distinct_ids(changes, "user_id"))
-    old_ratings = materialize(touched.attach(store.read("ratings"), ["user_id"], "semi"))
-    old_users = materialize(touched.attach(model.users, ["user_id"], "semi"))
+    touched = restrict_to_users(changes, store.read("ratings"), model.users)
+    old_ratings, old_users = map(materialize, touched)
     new_ratings = materialize(apply_changes(old_ratings, changes))
     new_users = materialize(
         distinct_ids(new_ratings, "user_id")
@@ -60,8 +60,10 @@ def _learn(store: TableStore, batch: DataFrame) -> None:
         .unionByName(_shares(new_ratings, new_users, 1))
     )
     sums = store.replace("movie_sums", _add_up(shares, rank)).drop("n_raters")
-    store.replace("movie_factors", transformed(sums, ridge_inverse(user_gram, n_users, model.settings.reg)))
-    store.upsert("user_factors", new_users, ["user_id"], old_users.join(new_users, "user_id", "anti"))
+    inverse = ridge_inverse(user_gram, n_users, model.settings.reg)
+    store.replace("movie_factors", transformed(sums, inverse))
+    departed = old_users.join(new_users, "user_id", "anti")
+    store.upsert("user_factors", new_users, ["user_id"], delete=departed)
     rated = changes.where("NOT removed").select(*PAIR, "rating")
     store.upsert("ratings", rated, PAIR, delete=changes.where("removed"))
 
@@ -75,6 +77,7 @@ def _shares(ratings: DataFrame, users: DataFrame, sign: int) -> DataFrame:
 
 def _add_up(shares: DataFrame, rank: int) -> DataFrame:
     sums = shares.groupBy("movie_id").agg(
-        weighted_sum("weight", "factors", rank).alias("factors"), F.sum("n_raters").alias("n_raters")
+        weighted_sum("weight", "factors", rank).alias("factors"),
+        F.sum("n_raters").alias("n_raters"),
     )
     return sums.where("n_raters > 0")

@@ -12,7 +12,10 @@ from tastemill.streaming.sink import start_upserts
 
 
 def track_signatures(
-    ratings: DataFrame, store: TableStore, banding: Banding = DEFAULT_BANDING, every: str | None = None
+    ratings: DataFrame,
+    store: TableStore,
+    banding: Banding = DEFAULT_BANDING,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Keep ``user_id, signature, buckets`` in the table ``signatures``.
 

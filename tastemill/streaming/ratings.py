@@ -16,7 +16,7 @@ from tastemill.streaming.sink import start_stream, start_upserts
 
 
 def watch_csv_folder(folder: str, store: TableStore, every: str | None = None) -> StreamingQuery:
-    """Keep ``ratings`` (each pair's highest rating and its ``n_lines``) and ``quarantine`` current."""
+    """Keep ``ratings`` (each pair's highest rating and ``n_lines``) and ``quarantine`` current."""
     check_apart(store.spark, folder, store.path)
     bad_line = ["file_name", "line"]
     # A readable line is counted under its pair, an unreadable one under its file and text.

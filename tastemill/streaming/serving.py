@@ -20,7 +20,7 @@ def suggest_next_movies(
 ) -> StreamingQuery:
     """Append the best rule that each new rating fires to the table ``suggestions``.
 
-    The store must hold the tables ``rules`` and ``baskets``, which stay fixed while the stream runs.
+    The store must hold the tables ``rules`` and ``baskets``, which stay fixed meanwhile.
     """
     triggers, baskets = rules_by_trigger(store.read("rules")), store.read("baskets")
 
@@ -32,7 +32,9 @@ def suggest_next_movies(
     return start_stream(events, store, write_batch, every)
 
 
-def answer_requests(requests: DataFrame, store: TableStore, every: str | None = None) -> StreamingQuery:
+def answer_requests(
+    requests: DataFrame, store: TableStore, every: str | None = None
+) -> StreamingQuery:
     """Append ``request_id, status, prediction`` for each new request to the table ``answers``.
 
     The store must hold a factor model and the table ``ratings`` that it was trained on.
@@ -40,7 +42,8 @@ def answer_requests(requests: DataFrame, store: TableStore, every: str | None =
     model, ratings = load_model(store), store.read("ratings")
 
     def write_batch(new_requests: DataFrame) -> None:
-        store.append("answers", score_requests(materialize(new_requests), model, ratings).drop(*PAIR))
+        answers = score_requests(materialize(new_requests), model, ratings)
+        store.append("answers", answers.drop(*PAIR))
 
     new_requests = requests.select("request_id", *PAIR).dropDuplicates(["request_id"])
     return start_stream(new_requests, store, write_batch, every)

@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tastemill.operators.joins import task_count
 from tastemill.sources.store import TableStore
 
 # No row is ever too late for these jobs, so their state grows with the keys and belongs on disk.
@@ -47,7 +48,8 @@ def start_stream(
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = updates.writeStream.outputMode("update").foreachBatch(commit_batch).trigger(**trigger)
-    with _defaults(updates.sparkSession, STATE_SETTINGS):
+    state_partitions = {"spark.sql.shuffle.partitions": str(task_count(updates.sparkSession))}
+    with _defaults(updates.sparkSession, STATE_SETTINGS | state_partitions):
         return writer.option("checkpointLocation", f"{store.path}/stream").start()
 
 

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from tastemill.functions.sets import collect_in_order
 from tastemill.operators.changes import added_ratings
 from tastemill.operators.joins import Lookup
 from tastemill.operators.mining.itemsets import SupportRule
 from tastemill.operators.mining.pairs import pair_supports
-from tastemill.operators.ratings import PAIR, has_ids
+from tastemill.operators.ratings import has_ids, restrict_to_users
 from tastemill.sources.store import TableStore
 from tastemill.streaming.sink import start_stream, start_upserts
 
@@ -40,10 +41,10 @@ def track_weekly_supports(
 def weekly_frequent_movies(store: TableStore, rule: SupportRule) -> DataFrame:
     """``week_start, movie_id, support, n_users`` for the movies frequent among a week's users."""
     supports = store.read("weekly_supports")
-    weeks = Lookup.of(supports.where("movie_id IS NULL").selectExpr("week_start", "support AS n_users"))
+    weeks = supports.where("movie_id IS NULL").selectExpr("week_start", "support AS n_users")
     reaches_share = f"support * {rule.share.denominator} >= n_users * {rule.share.numerator}"
     movies = supports.where(f"movie_id IS NOT NULL AND support >= {rule.threshold(0)}")
-    return weeks.attach(movies, ["week_start"]).where(reaches_share)
+    return Lookup.of(weeks).attach(movies, ["week_start"]).where(reaches_share)
 
 
 def track_pair_supports(
@@ -63,8 +64,8 @@ def track_pair_supports(
         tracked = _count_movies(store, added, rule, now)
         _count_pairs(store, tracked, now)
 
-    first_ratings = ratings.where(has_ids()).selectExpr("user_id", _MOVIE_AND_TOTAL).dropDuplicates(PAIR)
-    return start_stream(first_ratings, store, write_batch, every)
+    held = ratings.where(has_ids()).selectExpr("user_id", _MOVIE_AND_TOTAL)
+    return start_stream(held.dropDuplicates(), store, write_batch, every)
 
 
 def current_frequent_pairs(store: TableStore, rule: SupportRule) -> DataFrame:
@@ -94,14 +95,12 @@ def _count_movies(store: TableStore, added: DataFrame, rule: SupportRule, now: i
 def _count_pairs(store: TableStore, tracked: Lookup, now: int) -> None:
     """Add the pairs in which a movie is new to its basket or newly tracked."""
     is_known = F.greatest("added_in", "tracked_since") < now
-    baskets = (
-        tracked.attach(store.read("baskets"), ["movie_id"])
-        .groupBy("user_id")
-        .agg(
-            F.sort_array(F.collect_list(F.struct(is_known, "movie_id")))["movie_id"].alias("movies"),
-            F.count_if(~is_known).cast("int").alias("n_new"),
-            F.lit(1).alias("copies"),
-        )
+    held = tracked.attach(store.read("baskets"), ["movie_id"])
+    (touched,) = restrict_to_users(held.where(~is_known), held)
+    baskets = touched.groupBy("user_id").agg(
+        collect_in_order("movie_id", is_known).alias("movies"),
+        F.count_if(~is_known).cast("int").alias("n_new"),
+        F.lit(1).alias("copies"),
     )
     gains = pair_supports(baskets, n_leading=F.col("n_new"))
     before = store.read("pair_supports").withColumnRenamed("support", "before")

@@ -62,7 +62,7 @@ def buckets(movies, banding):
 
 
 def neighbors(baskets, k=3, banding=DEFAULT_BANDING, queries=None):
-    """``{(user, rank): (other, jaccard)}``. Without a banding, any common movie makes a candidate."""
+    """``{(user, rank): (other, jaccard)}``. Without a banding, one common movie is enough."""
     queries = baskets if queries is None else queries
     keys = {u: buckets(m, banding) if banding else m for u, m in (baskets | queries).items()}
     found = {}
@@ -113,8 +113,8 @@ def best_per_owner(scores, k):
 
 def start_vector(user, rank):
     x = user % 1009
-    residues = ((31 * (k + 1) * x * x + (17 + 101 * k) * x + 42 + 7 * k) % 1009 for k in range(rank))
-    return [(residue + 0.5) / 1009 for residue in residues]
+    values = (31 * (k + 1) * x * x + (17 + 101 * k) * x + 42 + 7 * k for k in range(rank))
+    return [(value % 1009 + 0.5) / 1009 for value in values]
 
 
 def ridge(fixed, targets, reg=0.01):

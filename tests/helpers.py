@@ -77,7 +77,8 @@ def run_sql(data_dir, statement):
     with duckdb.connect() as connection:
         for name in SCHEMAS:
             path = Path(data_dir, f"{name}.parquet")
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(files)).create_view(name)
         return connection.sql(statement).to_arrow_table()
 
 
@@ -100,7 +101,8 @@ def assert_same_table(actual, expected):
 def assert_close(actual, expected, tolerance=1e-9):
     """Two dictionaries with the same keys and nearly the same numbers."""
     assert actual.keys() == expected.keys()
-    np.testing.assert_allclose([actual[key] for key in expected], [*expected.values()], 1e-12, tolerance)
+    in_order = [actual[key] for key in expected]
+    np.testing.assert_allclose(in_order, list(expected.values()), 1e-12, tolerance)
 
 
 def plan_of(rows):

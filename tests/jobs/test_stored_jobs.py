@@ -57,7 +57,8 @@ def test_files_load_whole_and_only_once(spark, store, failing_commit):
     assert load(files) == load(files) == {"a": (3, 0, None, True, 2), "b": (2, 1, 2, False, 0)}
     assert store.version == 1
     assert load(files | {"b": ["2,2,2"]})["b"] == (1, 0, None, True, 1)
-    assert tuples(store.read("rows").select("file_name", "line_no")) == [("a", 2), ("a", 3), ("b", 1)]
+    loaded = store.read("rows").select("file_name", "line_no")
+    assert tuples(loaded) == [("a", 2), ("a", 3), ("b", 1)]
 
 
 def test_feeds_merge_in_any_order_and_any_number_of_times(spark, store, failing_commit):

@@ -1,6 +1,7 @@
 """Streams fed with late and repeated rows, and stopped in the middle of a batch."""
 
 from datetime import date
+from functools import partial
 
 import numpy as np
 import pytest
@@ -95,7 +96,7 @@ def test_late_ratings_count_in_their_own_week(spark, store, deliver):
 
 def test_pairs_of_movies_that_become_frequent_late_are_counted_in_full(spark, store, deliver):
     rule = SupportRule(4)
-    deliver(lambda feed, to: supports.track_pair_supports(feed, to, rule), overlapping_batches(spark))
+    deliver(partial(supports.track_pair_supports, rule=rule), overlapping_batches(spark))
     found = brute_force.itemsets(brute_force.baskets_of(RATINGS), 4, max_size=2)
     expected = {ids: support for ids, support in found.items() if len(ids) == 2}
     assert store.read("movies").select("tracked_since").dropna().distinct().count() == 3

@@ -1,7 +1,6 @@
 """Skew-safe joins, ranking and connected components."""
 
 import random
-from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -16,7 +15,8 @@ from tests.helpers import LARGEST_ID, SMALLEST_ID, frame, mapping, plan_of, tupl
 
 def skewed(spark, name, n_rows):
     keys = [0, 0, 0, None, 1, 2]
-    return frame(spark, [(keys[i % 6] if i % 7 else i, i) for i in range(n_rows)], f"k long, {name} int")
+    rows = [(keys[i % 6] if i % 7 else i, i) for i in range(n_rows)]
+    return frame(spark, rows, f"k long, {name} int")
 
 
 def largest_share(rows):
@@ -70,6 +70,6 @@ def test_components_of_a_long_chain_a_star_and_scattered_edges(spark, any_scale)
     edges += [(LARGEST_ID, node) for node in range(100, 130)] * 2
     edges += [tuple(chance.sample(range(200, 260), 2)) for _ in range(25)]
     labels = mapping(connected_components(frame(spark, edges, "a long, b long")))
-    found = {frozenset(n for n in labels if labels[n] == label) for label in Counter(labels.values())}
+    found = {frozenset(n for n in labels if labels[n] == label) for label in labels.values()}
     assert found == brute_force.components(edges)
     assert all(labels[label] == label for label in labels.values())

@@ -11,7 +11,15 @@ from tests import brute_force
 from tests.helpers import basket_frame, frame, mapping, random_baskets, tuples
 
 SIX = dict(enumerate([{10, 20, 30}] * 2 + [{10, 20}, {10, 30}, {20, 40}, {10, 20, 30, 40}]))
-SIX_SUPPORTS = {(10,): 5, (20,): 5, (30,): 4, (10, 20): 4, (10, 30): 4, (20, 30): 3, (10, 20, 30): 3}
+SIX_SUPPORTS = {
+    (10,): 5,
+    (20,): 5,
+    (30,): 4,
+    (10, 20): 4,
+    (10, 30): 4,
+    (20, 30): 3,
+    (10, 20, 30): 3,
+}
 
 MIXED = random_baskets(3, 90, [7, -5, 2**40, *range(10, 25)], 4) | {500: set(range(-5, 400))}
 MANY = random_baskets(4, 3000, range(60), 5)

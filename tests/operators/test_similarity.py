@@ -8,7 +8,7 @@ import pytest
 
 from tastemill.functions.minhash import DEFAULT_BANDING, Banding, HashFamily, wide_family
 from tastemill.operators.ratings import rating_profiles
-from tastemill.operators.similarity import bounds, lsh, movies, near_copies, neighbors, pairs
+from tastemill.operators.similarity import bounds, lsh, movies, near_copies, neighbors, pairs, tiles
 from tastemill.operators.similarity.predictions import Neighborhood, neighbor_predictions
 from tests import brute_force
 from tests.helpers import (
@@ -63,9 +63,11 @@ NEAR_COPIES = near_copy_baskets()
 def any_crowding(request, monkeypatch):
     if request.param != "one_tile":
         request.getfixturevalue("tiny_tiles")
-        monkeypatch.setattr(neighbors, "CROWDED_TILES", 2 if request.param == "crowded" else 1000)
-        monkeypatch.setattr(neighbors, "FIRST_TILES", 1)
-        monkeypatch.setattr(neighbors, "PASS_GROWTH", 6)
+        monkeypatch.setattr(tiles, "CROWDED_TILES", 2 if request.param == "crowded" else 1000)
+        monkeypatch.setattr(tiles, "TILE_USERS", 5)
+        monkeypatch.setattr(tiles, "FIRST_COLUMNS", 1)
+        monkeypatch.setattr(tiles, "SHORT_BASKET", 4)
+        monkeypatch.setattr(tiles, "PASS_GROWTH", 6)
         monkeypatch.setattr(bounds, "PART_USERS", 20)
 
 
@@ -88,7 +90,8 @@ def test_signatures_of_known_and_extreme_ids(spark):
     compact = mapping(lsh.minhash_signatures(rows).drop("movies"))
     assert compact[1][:5] == (15, 26, 37, 48, 59) and compact[2][0] == 91
     assert mapping(lsh.minhash_signatures(rows, wide_family()).drop("movies"))[3] == tuple(
-        min(950706376**i * (x + 1000003 * i) % (2**31 - 1) for x in baskets[3]) for i in range(1, 51)
+        min(950706376**i * (x + 1000003 * i) % (2**31 - 1) for x in baskets[3])
+        for i in range(1, 51)
     )
 
 
@@ -117,7 +120,8 @@ def test_worked_example_of_neighbors_and_predictions(spark):
 
 
 def test_neighbors_in_a_crowd_equal_brute_force(spark, any_crowding):
-    assert mapping(neighbors.top_neighbors(index_of(spark, CROWD)), 2) == brute_force.neighbors(CROWD)
+    found = neighbors.top_neighbors(index_of(spark, CROWD))
+    assert mapping(found, 2) == brute_force.neighbors(CROWD)
 
 
 def test_neighbors_for_users_inside_and_outside_the_index(spark, any_crowding):
@@ -139,7 +143,9 @@ def test_given_pairs_with_long_baskets_and_a_much_followed_user(spark, any_scale
         frame(spark, given, "user_id long, other_id long"), basket_frame(spark, baskets)
     )
     assert mapping(found.drop("n_common", "n_either"), 2) == {
-        (a, b): float(brute_force.jaccard(baskets[a], baskets[b])) for a, b in given if 99 not in (a, b)
+        (a, b): float(brute_force.jaccard(baskets[a], baskets[b]))
+        for a, b in given
+        if 99 not in (a, b)
     }
 
 

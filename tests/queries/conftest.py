@@ -21,7 +21,7 @@ def data_dir(request, data_root, odd_dir):
 
 @pytest.fixture(scope="module")
 def running_queries(request, spark, data_dir):
-    """The module's selected queries, run side by side because small ones mostly wait on planning."""
+    """The module's selected queries, run side by side: small ones mostly wait on planning."""
     selected = (item for item in request.session.items if item.module is request.module)
     queries = dict.fromkeys(item.callspec.params["query"] for item in selected)
     pool = ThreadPoolExecutor(max_workers=4)

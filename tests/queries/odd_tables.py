@@ -15,16 +15,22 @@ MOVIES = [SMALLEST_ID, -7, 9, 10, LARGEST_ID, 0, 2**33, 109, 110, *range(21, 400
 STARS = [0.5, 1.0, 2.0, 2.5, 3.0, 3.5, 4.0, 4.0, 5.0] * 3 + [0.0, -0.0, -1.0, 10.0]
 NOT_FINITE = [None, math.nan, math.inf, -math.inf]
 SEGMENTS = ["north", "north", "north", "North", "north ", "(none)", None]
+TITLES = [None, ' "A", b ', "Ü"]
 FILES = ["a.csv", "A.csv", "_hidden.csv", "with space/ü=1%.csv", ""]
 
-ODD_LINES = [
-    *(None, "", " \t\r", "userId,movieId,rating", " userId\t", "USERID,MOVIEID,RATING", "userIds,1,1"),
-    *("007,+9,3.50", "-0,10,.5", "1,9,5.", " 2 ,\x0b10\x0c, 1E+0 \r", "3,9,-2.5e-1,,,", "4,9,1e-999"),
-    *(f"{SMALLEST_ID},{LARGEST_ID},1", f"{LARGEST_ID + 1},9,1", f"{'0' * 30}5,9,2", "5,9"),
+SKIPPED_LINES = [None, "", " \t\r", "userId,movieId,rating", " userId\t"]
+READABLE_LINES = [
+    *("007,+9,3.50", "-0,10,.5", "1,9,5.", " 2 ,\v10\f, 1E+0 \r", "3,9,-2.5e-1,,,", "4,9,1e-999"),
+    *(f"{SMALLEST_ID},{LARGEST_ID},1", f"{'0' * 30}5,9,2", '7,9,4,"a, \r8,9,5 ' + "ñ" * 12000),
+]
+UNREADABLE_LINES = [
+    *("USERID,MOVIEID,RATING", "userIds,1,1", f"{LARGEST_ID + 1},9,1", "5,9"),
     *("6", ",,,", "6,,1", "6,9,", "6;9;1", '"6",9,1', "6.0,9,1", "6,9.0,1", "6 6,9,1", "+-6,9,1"),
     *("6,9,NaN", "6,9,inf", "6,9,1e999", "6,9,1d", "6,9,0x1p1", "6,9,.", "6,9,1e", "6,9,1_0"),
-    *("٦,9,1", "6,9,1 ", "6,9,1 ", "6,9,1\x1f", '7,9,4,"a, \r8,9,5 ' + "ñ" * 12000),
+    *("\N{ARABIC-INDIC DIGIT SIX},9,1", "6,9,1\N{NO-BREAK SPACE}", "6,9,1\N{LINE SEPARATOR}"),
+    "6,9,1\N{UNIT SEPARATOR}",
 ]
+ODD_LINES = SKIPPED_LINES + READABLE_LINES + UNREADABLE_LINES
 
 
 def write_odd_tables(spark, folder):
@@ -45,7 +51,8 @@ def write_odd_tables(spark, folder):
 
     def any_vector():
         vector = [chance.uniform(-1, 1) for _ in range(5)]
-        flawed = [None, [], vector[:3], vector * 2, [0.0] * 5, *(vector[1:] + [x] for x in NOT_FINITE)]
+        flawed = [None, [], vector[:3], vector * 2, [0.0] * 5]
+        flawed += [[*vector[1:], value] for value in NOT_FINITE]
         return vector if chance.random() < 0.75 else chance.choice(flawed)
 
     def with_repeats(rows):
@@ -59,22 +66,22 @@ def write_odd_tables(spark, folder):
     pairs = with_repeats([(user, movie) for user, movies in baskets.items() for movie in movies])
     ratings = with_repeats([(*pair, any_stars(), any_time()) for pair in pairs])
     ratings += [(None, 9, 1.0, None), (1, None, 1.0, None), (900, 901, 0.0, datetime(2022, 1, 1))]
-    in_march = datetime(2025, 3, 1)
+    march = datetime(2025, 3, 1)
     lines = [(chance.choice(FILES[:3]), f"{u},{m},{stars},17") for u, m, stars, _ in ratings]
     lines += [(FILES[0], line) for line in ODD_LINES] + [(name, "1,9,2") for name in FILES[3:] * 2]
     tables = {
         "ratings": ratings,
         "rating_lines": [(name, number - 9, line) for number, (name, line) in enumerate(lines)],
         "rating_changes": with_repeats([change(number) for number in range(400)])
-        + [(500 + n, 85, m, None, True, in_march, in_march) for n, m in enumerate(MOVIES + [5000])]
-        + [(700 + n, 1004, m, 4.0, False, in_march, in_march) for n, m in enumerate(baskets[0])],
+        + [(500 + n, 85, m, None, True, march, march) for n, m in enumerate(MOVIES + [5000])]
+        + [(700 + n, 1004, m, 4.0, False, march, march) for n, m in enumerate(baskets[0])],
         "viewers": [(user, chance.choice(SEGMENTS), None) for user in [*USERS[:-5], 1000]],
         "user_pairs": with_repeats([(any_user(), any_user()) for _ in range(200)] + [(1, 1)]),
-        "score_requests": with_repeats([(n, any_user(), any_movie(), in_march) for n in range(200)]),
+        "score_requests": with_repeats([(n, any_user(), any_movie(), march) for n in range(200)]),
         "target_users": with_repeats([(user, None) for user in [*USERS[:30], None, 900, 1000]]),
         "user_vectors": [(user, any_vector()) for user in [*USERS[:-3], 1000]],
         "movie_vectors": [(movie, any_vector()) for movie in [*MOVIES[:-3], 5000]],
-        "movies": [(movie, chance.choice([None, ' "A", b ', "Ü"])) for movie in [*MOVIES[2:], 5000]],
+        "movies": [(movie, chance.choice(TITLES)) for movie in [*MOVIES[2:], 5000]],
         "bundle_movies": with_repeats([(n % 40, any_movie()) for n in range(90)] + [(-1, None)]),
         "orders": [(order, any_user()) for order in range(200)],
         "lineitem": [

@@ -61,6 +61,14 @@ def test_fitted_factors(result, model):
     assert_close(keyed(result, 3), model.components())
 
 
+@checks(factors.als_fit_from_numpy_start)
+def test_numpy_start_equals_drawing_movies_then_users(result, ratings, model):
+    stream = np.random.RandomState(42)
+    stream.rand(len(model.movies), 5)
+    init = dict(zip(model.users, stream.rand(len(model.users), 5)))
+    assert_close(keyed(result, 3), DenseModel(ratings, init=init).components())
+
+
 @checks(factors.solve_factors)
 def test_half_steps(result, model, data_dir):
     def half_step(table, fixed_ids, matrix):
@@ -166,7 +174,8 @@ def test_recommender_comparison(result, train_and_test):
     }
     expected = []
     for method, all_scores in scores.items():
-        offers = {pair: s for pair, s in all_scores.items() if pair[0] in judged and pair not in train}
+        unseen = all_scores.keys() - train.keys()
+        offers = {pair: all_scores[pair] for pair in unseen if pair[0] in judged}
         listed = {(user, movie) for (user, _), movie in best_per_owner(offers, 10).items()}
         expected.append(
             {
