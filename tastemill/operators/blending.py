@@ -96,7 +96,7 @@ def fit_blend(ratings: DataFrame, n_folds: int = 10, penalty: float = 1.0) -> Bl
     scale = RatingScale.of(ratings)
     mean = scale.mean or 0.0
     held_out = hash_bucket(n_folds, *PAIR) == 0
-    ingredients = Ingredients(ratings.where(~held_out), mean)
+    ingredients = Ingredients.fit(ratings.where(~held_out), mean)
     examples = ingredients.add_to(ratings.where(held_out)).select(
         F.array(*INGREDIENTS, F.col("rating") - mean).alias("example")
     )

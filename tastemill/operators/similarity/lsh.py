@@ -53,7 +53,10 @@ def lsh_candidates(index: DataFrame, bands: int = DEFAULT_BANDING.bands) -> Data
     The result is quadratic in the size of a bucket; the neighbour search does not go through it.
     A pair is emitted only in the first band it shares, so the pairs are never shuffled.
     """
-    filed = lsh_buckets(index.select("user_id", "buckets"))
+    # The join is on the full key. A pair's other bands are compared by their 64-bit hashes.
+    hashes = F.array(*(F.xxhash64(F.col("buckets")[b]) for b in range(bands))).alias("hashes")
+    filed = lsh_buckets(index.select("user_id", "buckets", hashes))
+    filed = filed.selectExpr("user_id", *BUCKET, "hashes AS buckets")
     no_earlier_band = " AND ".join(
         f"(band <= {b + 1} OR buckets[{b}] != other_buckets[{b}])" for b in range(bands)
     )
@@ -77,7 +80,9 @@ def banding_costs(
         )
         for width in band_widths
     ]
-    indexes = minhash_signatures(baskets, family).select("user_id", F.inline(F.array(*cuts)))
+    as_text = F.col("signature").cast("array<string>")
+    signed = minhash_signatures(baskets, family).withColumn("signature", as_text)
+    indexes = signed.select("user_id", F.inline(F.array(*cuts)))
     buckets = materialize(
         lsh_buckets(indexes)
         .groupBy("band_width", *BUCKET)

@@ -20,7 +20,7 @@ from tastemill.operators.components import connected_components, relabel
 from tastemill.operators.copies import basket_members, distinct_baskets
 from tastemill.operators.joins import Lookup, as_other, tiled_join
 from tastemill.operators.ranking import top_k
-from tastemill.operators.similarity.lsh import BUCKET, lsh_buckets, lsh_index, shared_bands
+from tastemill.operators.similarity.lsh import lsh_index, minhash_signatures, shared_bands
 from tastemill.operators.similarity.pairs import (
     USER_PAIR,
     attach_baskets,
@@ -36,8 +36,9 @@ COMMON_MOVIE = 4096
 # Baskets that would need more first movies than this keep single keys, which cost them fewer rows.
 PAIRED_PREFIX = 8
 
-# When grouping, a basket first meets at most this many others per key; see `lookalike_groups`.
-FIRST_PARTNERS = 256
+# When grouping, a key with more baskets than this is first tried with a few of them as partners.
+CROWDED_KEY = 1024
+FIRST_PARTNERS = 16
 
 _KEY = ["first_movie", "second_movie"]
 
@@ -62,10 +63,11 @@ def approx_similar_user_pairs(
     agreement = min(float(threshold) ** band_width, 1 - miss_rate)
     bands = math.ceil(math.log(miss_rate) / math.log(1 - agreement))
     distinct = materialize(distinct_baskets(baskets))
-    index = with_fingerprints(lsh_index(distinct, Banding(wide_family(bands * band_width), bands)))
-    filed = lsh_buckets(materialize(index.drop("movies"))).select(
-        "user_id", "size", *WORDS, F.xxhash64(*BUCKET).alias("bucket")
-    )
+    keys = f"""transform(sequence(1, size(signature), {band_width}),
+                         start -> xxhash64(start, slice(signature, start, {band_width})))"""
+    signed = with_fingerprints(minhash_signatures(distinct, wide_family(bands * band_width)))
+    index = materialize(signed.selectExpr("user_id", "size", *WORDS, f"{keys} AS buckets"))
+    filed = index.withColumn("bucket", F.explode("buckets")).drop("buckets")
     met = tiled_join(filed, as_other(filed, ["bucket"]), ["bucket"])
     likely = met.where(F.expr("user_id < other_id") & _reaches(overlap_ceiling(), threshold))
     return _user_pairs(_confirm(likely, distinct, threshold), baskets, distinct)
@@ -74,15 +76,15 @@ def approx_similar_user_pairs(
 def lookalike_groups(baskets: DataFrame, threshold: Fraction | float) -> DataFrame:
     """``user_id, group_id, group_size`` for users linked by chains of similar baskets.
 
-    A group is named after its smallest user. Its links need not all be known: baskets first meet a
-    few partners per key, and then meet the remaining ones only if they are not connected yet. So a
-    crowd of near copies costs a few links per basket, not one per pair, and no link is lost.
+    A group is named after its smallest user. Its links need not all be known: under a crowded key,
+    baskets first meet a few partners, and the remaining ones only if they are not connected yet. So
+    a crowd of near copies costs a few links per basket, not one per pair, and no group is split.
     """
     threshold = _exact(threshold)
     distinct = materialize(distinct_baskets(baskets))
     members = basket_members(baskets, distinct)
     probes, filed = _keys(distinct, threshold)
-    crowded = Lookup.of(filed.groupBy(*_KEY).count().where(F.col("count") > FIRST_PARTNERS))
+    crowded = Lookup.of(filed.groupBy(*_KEY).count().where(F.col("count") > CROWDED_KEY))
     if crowded.n_rows == 0:
         links = _confirm(_meetings(probes, filed, threshold), distinct, threshold)
     else:
@@ -209,7 +211,8 @@ def _spanning_links(
     probes: DataFrame, filed: DataFrame, crowded: Lookup, distinct: DataFrame, threshold: Fraction
 ) -> DataFrame:
     """Enough links to connect the same baskets as all of them would."""
-    partners = top_k(filed, _KEY, ["size", "user_id"], FIRST_PARTNERS).drop("rank")
+    few = top_k(crowded.attach(filed, _KEY, "semi"), _KEY, ["size", "user_id"], FIRST_PARTNERS)
+    partners = crowded.attach(filed, _KEY, "anti").unionByName(few.drop("rank"))
     first = _confirm(_meetings(probes, partners, threshold), distinct, threshold)
     components = Lookup.measured(connected_components(first.select(*USER_PAIR)))
 

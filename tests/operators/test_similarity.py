@@ -77,6 +77,7 @@ def any_popularity(request, monkeypatch):
         request.getfixturevalue("tiny_tiles")
         monkeypatch.setattr(near_copies, "COMMON_MOVIE", 3)
         monkeypatch.setattr(near_copies, "PAIRED_PREFIX", 3)
+        monkeypatch.setattr(near_copies, "CROWDED_KEY", 1)
         monkeypatch.setattr(near_copies, "FIRST_PARTNERS", 1)
 
 
