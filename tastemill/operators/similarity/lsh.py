@@ -48,7 +48,7 @@ def shared_bands(bands: int) -> Column:
 
 
 def lsh_candidates(index: DataFrame, bands: int = DEFAULT_BANDING.bands) -> DataFrame:
-    """``user_id, other_id, shared_bands`` for all users with a bucket in common, both ways round.
+    """``user_id, other_id, shared_bands`` for all ordered pairs with a bucket in common.
 
     The result is quadratic in the size of a bucket; the neighbour search does not go through it.
     A pair is emitted only in the first band it shares, so the pairs are never shuffled.

@@ -19,16 +19,18 @@ def load_ratings(store: TableStore, input_path: str) -> DataFrame:
     """Replace the tables ``ratings`` and ``quarantine`` from CSV files; return the ratings."""
     check_apart(store.spark, input_path, store.path)
     rows, unreadable = read_delivery(store.spark, input_path)
-    store.replace("quarantine", unreadable)
-    return store_ratings(store, clean_ratings(rows))
+    return store_ratings(store, clean_ratings(rows), quarantine=unreadable)
 
 
-def store_ratings(store: TableStore, ratings: DataFrame) -> DataFrame:
+def store_ratings(
+    store: TableStore, ratings: DataFrame, quarantine: DataFrame | None = None
+) -> DataFrame:
     """Make ``ratings`` the store's ratings, forgetting any changes merged into earlier ones."""
-    stored = store.replace("ratings", ratings)
-    store.drop("edits")
-    store.commit()
-    return stored
+    with store.transaction():
+        if quarantine is not None:
+            store.replace("quarantine", quarantine)
+        store.drop("edits")
+        return store.replace("ratings", ratings)
 
 
 def merge_changes(store: TableStore, changes: DataFrame) -> None:
@@ -50,10 +52,10 @@ def merge_changes(store: TableStore, changes: DataFrame) -> None:
     )
     rated = newer.where("NOT removed").select(*PAIR, "rating")
     ignored = changes.withColumn("reason", change_flaw()).where("reason IS NOT NULL")
-    store.upsert("ratings", rated, PAIR, delete=newer.where("removed"))
-    store.upsert("edits", newer, PAIR)
-    store.upsert("ignored_changes", ignored.distinct(), ["change_id"])
-    store.commit()
+    with store.transaction():
+        store.upsert("ratings", rated, PAIR, delete=newer.where("removed"))
+        store.upsert("edits", newer, PAIR)
+        store.upsert("ignored_changes", ignored.distinct(), ["change_id"])
 
 
 def ratings_with_origin(store: TableStore) -> DataFrame:
@@ -90,19 +92,18 @@ def load_whole_files(store: TableStore, lines: DataFrame) -> DataFrame:
     if "files" not in store or not verdicts.isEmpty():
         accepted = Lookup.measured(verdicts.where("accepted").select("file_name"))
         rows = accepted.attach(parsed.where(is_readable()), ["file_name"], "semi")
-        store.append("rows", rows.drop("reason"))
-        store.upsert("files", verdicts, ["file_name"])
-        store.commit()
+        with store.transaction():
+            store.append("rows", rows.drop("reason"))
+            store.upsert("files", verdicts, ["file_name"])
     return store.read("files")
 
 
 def export_matrix(store: TableStore, ratings: DataFrame) -> DataFrame:
     """Store the tables ``cells``, ``user_index`` and ``movie_index``, and return the cells."""
-    user_index = store.replace("user_index", dense_index(ratings, "user"))
-    movie_index = store.replace("movie_index", dense_index(ratings, "movie"))
-    cells = store.replace("cells", encode_ratings(ratings, user_index, movie_index))
-    store.commit()
-    return cells
+    with store.transaction():
+        user_index = store.replace("user_index", dense_index(ratings, "user"))
+        movie_index = store.replace("movie_index", dense_index(ratings, "movie"))
+        return store.replace("cells", encode_ratings(ratings, user_index, movie_index))
 
 
 def import_matrix(store: TableStore) -> DataFrame:

@@ -20,9 +20,9 @@ _PLACE = ["user_id", "rank"]
 
 def store_index(store: TableStore, baskets: DataFrame, banding: Banding = DEFAULT_BANDING) -> None:
     """Write the table ``index``, together with the hashes that later lookups must use."""
-    store.replace("index", lsh_index(baskets, banding))
-    store.drop("neighbors")
-    store.commit(banding=asdict(banding))
+    with store.transaction(banding=asdict(banding)):
+        store.replace("index", lsh_index(baskets, banding))
+        store.drop("neighbors")
 
 
 def newcomer_neighbors(store: TableStore, baskets: DataFrame, k: int = 3) -> DataFrame:
@@ -35,8 +35,8 @@ def newcomer_neighbors(store: TableStore, baskets: DataFrame, k: int = 3) -> Dat
 
 def store_neighbors(store: TableStore, k: int = 3) -> None:
     """Write the table ``neighbors`` for all users of the stored index."""
-    store.replace("neighbors", top_neighbors(store.read("index"), k))
-    store.commit(k=k)
+    with store.transaction(k=k):
+        store.replace("neighbors", top_neighbors(store.read("index"), k))
 
 
 def refresh_neighbors(store: TableStore, baskets: DataFrame) -> DataFrame:
@@ -45,16 +45,25 @@ def refresh_neighbors(store: TableStore, baskets: DataFrame) -> DataFrame:
     Only users in a bucket that a changed basket left or entered are searched again. Returns
     ``user_id, rank, old_other_id, new_other_id`` for the places whose neighbour changed.
     """
-    old_index = store.read("index")
-    differs = F.expr("movies IS DISTINCT FROM old_movies")
-    old_baskets = old_index.selectExpr("user_id", "movies AS old_movies", "buckets")
-    changed = materialize(baskets.join(old_baskets, "user_id", "full").where(differs))
+    old_baskets = store.read("index").selectExpr("user_id", "movies AS old_movies", "buckets")
+    both = baskets.join(old_baskets, "user_id", "full")
+    changed = materialize(both.where("movies IS DISTINCT FROM old_movies"))
+    if changed.isEmpty():
+        places = store.read("neighbors").limit(0).withColumn("old_other_id", F.col("other_id"))
+    else:
+        with store.transaction():
+            places = _apply_changed_baskets(store, changed)
+    return places.where("other_id IS DISTINCT FROM old_other_id").selectExpr(
+        *_PLACE, "old_other_id", "other_id AS new_other_id"
+    )
+
+
+def _apply_changed_baskets(store: TableStore, changed: DataFrame) -> DataFrame:
+    """Update both tables, and return the places whose neighbour or similarity differs."""
     new_baskets = changed.select("user_id", "movies").dropna()
     entered = materialize(lsh_index(new_baskets, _stored_banding(store)))
     gone = changed.where("movies IS NULL").select("user_id")
-    has_changes = not changed.isEmpty()
-    if has_changes:
-        store.upsert("index", entered, ["user_id"], delete=gone)
+    store.upsert("index", entered, ["user_id"], delete=gone)
 
     index = materialize(store.read("index"))
     touched = changed.select("buckets").union(entered.select("buckets"))
@@ -65,13 +74,9 @@ def refresh_neighbors(store: TableStore, baskets: DataFrame) -> DataFrame:
         .join(old.toDF(*_PLACE, "old_other_id", "old_jaccard"), _PLACE, "full")
         .where("other_id IS DISTINCT FROM old_other_id OR jaccard != old_jaccard")
     )
-    if has_changes:
-        filled = places.select(old.columns).dropna()
-        store.upsert("neighbors", filled, _PLACE, delete=places.where("other_id IS NULL"))
-        store.commit()
-    return places.where("other_id IS DISTINCT FROM old_other_id").selectExpr(
-        *_PLACE, "old_other_id", "other_id AS new_other_id"
-    )
+    filled = places.select(old.columns).dropna()
+    store.upsert("neighbors", filled, _PLACE, delete=places.where("other_id IS NULL"))
+    return places
 
 
 def _bucket_mates(index: DataFrame, wanted: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from tastemill.operators.mining.itemsets import (
 )
 from tastemill.operators.mining.rules import DEFAULT_CONFIDENCE, association_rules
 from tastemill.sources.scratch import materialize
-from tastemill.sources.store import TableStore
+from tastemill.sources.store import TableStore, save_table
 
 
 def mine_by_level(
@@ -33,8 +33,9 @@ def mine_by_level(
     store.pin(min_support=whole_support(min_support))
 
     def commit_level(level: DataFrame, **notes: int) -> Lookup:
-        stored = Lookup.measured(store.append("levels", level))
-        store.commit(size=store.notes.get("size", 0) + 1, finished=stored.n_rows == 0, **notes)
+        with store.transaction(size=store.notes.get("size", 0) + 1, **notes):
+            stored = Lookup.measured(store.append("levels", level))
+            store.notes["finished"] = stored.n_rows == 0
         return stored
 
     def stored_level(size: int) -> Lookup:
@@ -84,8 +85,7 @@ def level_report(store: TableStore) -> DataFrame:
 
 def store_itemsets(store: TableStore, baskets: DataFrame, support: SupportRule) -> None:
     """Mine ``baskets`` into the table ``itemsets``."""
-    store.replace("itemsets", frequent_itemsets(baskets, support.threshold(baskets.count())))
-    store.commit()
+    save_table(store, "itemsets", frequent_itemsets(baskets, support.threshold(baskets.count())))
 
 
 def store_rules(
@@ -95,10 +95,10 @@ def store_rules(
     confidence: float = DEFAULT_CONFIDENCE,
 ) -> None:
     """Keep the tables ``baskets`` and ``rules``, from which a stream can make suggestions."""
-    baskets = store.replace("baskets", baskets)
-    itemsets = frequent_itemsets(baskets, support.threshold(baskets.count()))
-    store.replace("rules", association_rules(itemsets, confidence))
-    store.commit()
+    with store.transaction():
+        baskets = store.replace("baskets", baskets)
+        itemsets = frequent_itemsets(baskets, support.threshold(baskets.count()))
+        store.replace("rules", association_rules(itemsets, confidence))
 
 
 def refresh_itemsets(
@@ -119,8 +119,8 @@ def refresh_itemsets(
     changed = both.where("old_support IS DISTINCT FROM new_support")
     if not changed.isEmpty():
         rows = changed.selectExpr("itemset", "new_support AS support").dropna()
-        store.upsert("itemsets", rows, ["itemset"], delete=dropped)
-        store.commit()
+        with store.transaction():
+            store.upsert("itemsets", rows, ["itemset"], delete=dropped)
 
     appeared = itemset_support(old_baskets, appeared).withColumnRenamed("support", "old_support")
     dropped = itemset_support(new_baskets, dropped).withColumnRenamed("support", "new_support")

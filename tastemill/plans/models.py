@@ -20,14 +20,16 @@ from tastemill.operators.factors.observed import ObservedModel, RatingScale
 from tastemill.operators.joins import Lookup
 from tastemill.sources.store import TableStore
 
+# Online learning derives this table from the user factors, so any other change to them drops it.
+MOVIE_SUMS = "movie_sums"
+
 _BLEND_TABLES = ("centred", "user_offsets", "neighbors")
 
 
 def save_model(store: TableStore, model: FactorModel) -> None:
     """Replace both factor tables and their parameters in one commit."""
-    store.replace("user_factors", model.users)
-    store.replace("movie_factors", model.movies.table)
-    store.commit(settings=asdict(model.settings), iterations=model.iterations)
+    with store.transaction():
+        _write_model(store, model)
 
 
 def load_model(store: TableStore) -> FactorModel:
@@ -71,16 +73,16 @@ def add_newcomers(store: TableStore, ratings: DataFrame) -> DataFrame:
     """Append factors for the users in ``ratings`` whom the stored model lacks, and return them."""
     model = load_model(store)
     newcomers = fold_in(model, ratings.join(model.users, "user_id", "anti"))
-    added = store.append("user_factors", newcomers)
-    store.commit()
-    return added
+    with store.transaction():
+        store.drop(MOVIE_SUMS)
+        return store.append("user_factors", newcomers)
 
 
 def save_observed_model(store: TableStore, model: ObservedModel) -> None:
     """Replace a model of the rated cells in one commit."""
-    store.replace("user_factors", model.users)
-    store.replace("movie_factors", model.movies.table)
-    store.commit(rank=model.rank, scale=model.scale._asdict())
+    with store.transaction(rank=model.rank, scale=model.scale._asdict()):
+        store.replace("user_factors", model.users)
+        store.replace("movie_factors", model.movies.table)
 
 
 def load_observed_model(store: TableStore) -> ObservedModel:
@@ -91,11 +93,11 @@ def load_observed_model(store: TableStore) -> ObservedModel:
 
 def save_blend(store: TableStore, blend: Blend) -> None:
     """Replace a blend's learned weights and all its ingredients in one commit."""
-    for name in _BLEND_TABLES:
-        store.replace(name, getattr(blend.ingredients, name))
-    store.replace("movie_offsets", blend.ingredients.movie_offsets.table)
-    store.notes.update(weights=blend.weights, scale=blend.scale._asdict())
-    save_model(store, blend.ingredients.model)
+    with store.transaction(weights=blend.weights, scale=blend.scale._asdict()):
+        for name in _BLEND_TABLES:
+            store.replace(name, getattr(blend.ingredients, name))
+        store.replace("movie_offsets", blend.ingredients.movie_offsets.table)
+        _write_model(store, blend.ingredients.model)
 
 
 def load_blend(store: TableStore) -> Blend:
@@ -108,5 +110,12 @@ def load_blend(store: TableStore) -> Blend:
     return Blend(ingredients, store.notes["weights"], RatingScale(**store.notes["scale"]))
 
 
+def _write_model(store: TableStore, model: FactorModel) -> None:
+    store.replace("user_factors", model.users)
+    store.replace("movie_factors", model.movies.table)
+    store.drop(MOVIE_SUMS)
+    store.notes.update(settings=asdict(model.settings), iterations=model.iterations)
+
+
 def _factor_tables(store: TableStore) -> tuple[DataFrame, Lookup]:
     return store.read("user_factors"), Lookup.measured(store.read("movie_factors"))

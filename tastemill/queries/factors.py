@@ -1,4 +1,4 @@
-"""Queries that train, maintain, apply and judge factor models.
+"""Queries that train, maintain, apply and evaluate factor models.
 
 Factor tables are returned with one row per id and component ``k``.
 """

@@ -52,7 +52,8 @@ def top_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
 def sampled_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The frequent sets with estimated supports, from a random sample of whole baskets."""
     baskets = inputs.stored_baskets(spark, data_dir)
-    return _with_size(itemsets.sampled_itemsets(baskets, _threshold(baskets)))
+    min_support = inputs.SUPPORT.unrounded(baskets.count())
+    return _with_size(itemsets.sampled_itemsets(baskets, min_support))
 
 
 def bundle_support(spark: SparkSession, data_dir: str) -> DataFrame:

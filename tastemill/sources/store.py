@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -105,6 +106,16 @@ class TableStore:
         """Take a table out of the store, if it is there. Its files stay."""
         self._tables.pop(name, None)
 
+    @contextmanager
+    def transaction(self, **notes: Any) -> Iterator[None]:
+        """Commit at the end of a ``with`` block, or forget its writes if it fails."""
+        try:
+            yield
+            self.commit(**notes)
+        except BaseException:
+            self.reload()
+            raise
+
     def commit(self, **notes: Any) -> None:
         """Publish the writes so far, together with new or changed notes."""
         version, notes = self.version + 1, {**self.notes, **notes}
@@ -135,6 +146,5 @@ class TableStore:
 
 def save_table(store: TableStore, name: str, rows: DataFrame) -> DataFrame:
     """Replace one table of a store in a commit of its own, and return it as stored."""
-    stored = store.replace(name, rows)
-    store.commit()
-    return stored
+    with store.transaction():
+        return store.replace(name, rows)

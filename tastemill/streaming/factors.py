@@ -17,7 +17,7 @@ from tastemill.operators.changes import apply_changes, latest_changes
 from tastemill.operators.factors.algebra import gram, ridge_inverse, transformed
 from tastemill.operators.factors.als import fold_in
 from tastemill.operators.ratings import PAIR, distinct_ids, restrict_to_users
-from tastemill.plans.models import load_model
+from tastemill.plans.models import MOVIE_SUMS, load_model
 from tastemill.sources.scratch import materialize
 from tastemill.sources.store import TableStore
 from tastemill.streaming.sink import start_stream
@@ -27,12 +27,13 @@ def learn_from_changes(
     changes: DataFrame, store: TableStore, every: str | None = None
 ) -> StreamingQuery:
     """Keep the stored factor model, and the table ``ratings`` it was trained on, up with a feed."""
-    if "movie_sums" not in store:
+    if MOVIE_SUMS not in store:
         model = load_model(store)
         rank = model.settings.rank
-        store.replace("movie_sums", _add_up(_shares(store.read("ratings"), model.users, 1), rank))
+        sums = _add_up(_shares(store.read("ratings"), model.users, 1), rank)
         user_gram, n_users = gram(model.users, rank)
-        store.commit(user_gram=user_gram.tolist(), n_users=n_users)
+        with store.transaction(user_gram=user_gram.tolist(), n_users=n_users):
+            store.replace(MOVIE_SUMS, sums)
     return start_stream(latest_changes(changes), store, lambda batch: _learn(store, batch), every)
 
 
@@ -54,12 +55,12 @@ def _learn(store: TableStore, batch: DataFrame) -> None:
     store.notes.update(user_gram=user_gram.tolist(), n_users=n_users)
 
     shares = (
-        store.read("movie_sums")
+        store.read(MOVIE_SUMS)
         .withColumn("weight", F.lit(1.0))
         .unionByName(_shares(old_ratings, old_users, -1))
         .unionByName(_shares(new_ratings, new_users, 1))
     )
-    sums = store.replace("movie_sums", _add_up(shares, rank)).drop("n_raters")
+    sums = store.replace(MOVIE_SUMS, _add_up(shares, rank)).drop("n_raters")
     inverse = ridge_inverse(user_gram, n_users, model.settings.reg)
     store.replace("movie_factors", transformed(sums, inverse))
     departed = old_users.join(new_users, "user_id", "anti")

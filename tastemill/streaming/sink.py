@@ -39,12 +39,8 @@ def start_stream(
             # Spark saves a batch's state only when its rows are computed.
             batch.write.format("noop").mode("append").save()
             return
-        try:
+        with store.transaction(batch=number):
             write_batch(batch)
-            store.commit(batch=number)
-        except BaseException:
-            store.reload()
-            raise
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = updates.writeStream.outputMode("update").foreachBatch(commit_batch).trigger(**trigger)

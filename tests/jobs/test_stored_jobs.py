@@ -53,7 +53,6 @@ def test_files_load_whole_and_only_once(spark, store, failing_commit):
     files = {"a": ["userId", "1,1,1", "1,1,1"], "b": ["2,2,2", "2,2"]}
     with failing_commit():
         load(files)
-    store.reload()
     assert load(files) == load(files) == {"a": (3, 0, None, True, 2), "b": (2, 1, 2, False, 0)}
     assert store.version == 1
     assert load(files | {"b": ["2,2,2"]})["b"] == (1, 0, None, True, 1)
@@ -68,7 +67,6 @@ def test_feeds_merge_in_any_order_and_any_number_of_times(spark, store, failing_
     loading.store_ratings(store, rating_frame(spark, loaded))
     with failing_commit():
         loading.merge_changes(store, newer)
-    store.reload()
     assert mapping(store.read("ratings"), 2) == loaded
 
     for feed in (newer, older, older.union(newer)):
@@ -82,7 +80,6 @@ def test_mining_resumes_after_the_last_finished_size(spark, store, failing_commi
     baskets, expected = basket_frame(spark, BEFORE), brute_force.itemsets(BEFORE, 3)
     with failing_commit(after=2):
         mining.mine_by_level(store, baskets, 3)
-    store.reload()
     for _ in range(2):
         mining.mine_by_level(store, baskets, 3)
     assert mapping(store.read("levels").drop("anchor")) == expected
@@ -113,7 +110,6 @@ def test_training_resumes_from_the_last_complete_iteration(spark, store, failing
     ratings = rating_frame(spark, RATINGS)
     with failing_commit(after=2):
         models.train_resumably(store, ratings, iterations=4)
-    store.reload()
     model = models.train_resumably(store, ratings, iterations=4)
     assert store.version == model.iterations == 4
     assert_close(components_of(model), brute_force.DenseModel(RATINGS, iterations=4).components())

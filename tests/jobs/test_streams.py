@@ -147,3 +147,15 @@ def test_online_learning_equals_half_steps_on_the_dense_matrix(spark, store, del
         model.q = brute_force.ridge(model.p, model.r)
     assert mapping(store.read("ratings"), 2) == current
     assert_close(components_of(load_model(store)), model.components())
+
+
+def test_online_learning_continues_from_a_newly_trained_model(spark, store, deliver, trained):
+    deliver(factors.learn_from_changes, [change_frame(spark, [(1, 0, 0, 1.5, 5)])])
+    save_model(store, fit_als(store.read("ratings"), AlsSettings(rank=2, seed=7), iterations=1))
+    deliver(factors.learn_from_changes, [change_frame(spark, [(2, 1, 1, 2.5, 6)])])
+
+    learned = load_model(store)
+    current = mapping(store.read("ratings"), 2)
+    dense = brute_force.DenseModel(current, rank=2, iterations=0, init=mapping(learned.users))
+    dense.q = brute_force.ridge(dense.p, dense.r)
+    assert_close(components_of(learned), dense.components())
