@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -111,7 +112,9 @@ def salted_join(
 def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
     """Inner join in which a key may be hot on both sides, which are read twice to find out."""
     sides = left.selectExpr(*on, "true AS _is_left").union(right.selectExpr(*on, "false"))
-    return Tiling.of(sides, on, "_is_left", "NOT _is_left", TILE_ROWS).join(left, right, "inner")
+    # A tile's work is the product of its sides, so they are kept shorter than in a salted join.
+    tiling = Tiling.of(sides, on, "_is_left", "NOT _is_left", math.ceil(TILE_ROWS / 2))
+    return tiling.join(left, right, "inner")
 
 
 @dataclass(frozen=True)

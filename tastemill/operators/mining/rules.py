@@ -17,7 +17,7 @@ from tastemill.operators.joins import Lookup, salted_join, spread
 from tastemill.operators.mining.containment import baskets_containing
 from tastemill.operators.mining.itemsets import whole_support
 from tastemill.operators.ranking import top_k
-from tastemill.operators.ratings import PAIR, restrict_to_users
+from tastemill.operators.ratings import PAIR, distinct_ids, restrict_to_users
 from tastemill.sources.scratch import materialize
 
 RULE = ["antecedent", "consequent"]
@@ -120,9 +120,11 @@ def rule_recommendations(baskets: DataFrame, rules: DataFrame, k: int = 10) -> D
 
 
 def rules_by_trigger(rules: DataFrame) -> Lookup:
-    """The rules, each filed under every movie of its antecedent."""
-    filed = rules.select(*RULE, "confidence", *fingerprint("antecedent", "other_"))
-    return Lookup.of(filed.withColumn("movie_id", F.explode("antecedent")))
+    """The rules, each filed under every movie of its antecedent along with the ``rest`` of it."""
+    filed = rules.withColumn("movie_id", F.explode("antecedent")).selectExpr(
+        "movie_id", "array_remove(antecedent, movie_id) AS rest", "consequent", "confidence"
+    )
+    return Lookup.of(filed.select("*", *fingerprint("rest", "other_")))
 
 
 def triggered_suggestions(events: DataFrame, baskets: DataFrame, triggers: Lookup) -> DataFrame:
@@ -131,12 +133,13 @@ def triggered_suggestions(events: DataFrame, baskets: DataFrame, triggers: Looku
     A rule fires if the event's movie is in its antecedent, the user's basket holds the rest of it,
     and the consequent is not in the basket. Events that fire no rule are left out.
     """
-    known = with_baskets(events.select(*PAIR).distinct(), *restrict_to_users(events, baskets))
-    extended = known.withColumn("movies", F.array_union("movies", F.array("movie_id")))
-    firing = triggers.attach(extended.select("*", *fingerprint("movies")), ["movie_id"]).where(
+    known = with_baskets(distinct_ids(events, "user_id"), *restrict_to_users(events, baskets))
+    asked = events.select(*PAIR).distinct()
+    asked = salted_join(asked, known.select("*", *fingerprint("movies")), ["user_id"])
+    firing = triggers.attach(asked, ["movie_id"]).where(
         may_contain_other()
-        & contains_all("movies", "antecedent")
         & ~F.array_contains("movies", F.col("consequent"))
+        & contains_all("movies", "rest")
     )
     best = top_k(firing, PAIR, [F.desc("confidence"), "consequent"], 1)
     return salted_join(events, best, PAIR).select(*events.columns, "consequent", "confidence")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.functions.minhash import DEFAULT_BANDING, Banding
-from tastemill.operators.joins import salted_join
+from tastemill.operators.joins import salted_join, tiled_join
 from tastemill.operators.ratings import PAIR, distinct_ids, rating_profiles
 from tastemill.operators.similarity.lsh import lsh_index
 from tastemill.operators.similarity.neighbors import top_neighbors
@@ -20,11 +20,11 @@ def neighbor_predictions(neighbors: DataFrame, profiles: DataFrame) -> DataFrame
     The prediction is the plain mean over the ``n_raters`` neighbours who rated the movie; ratings
     that add up to zero give no row. ``neighbors`` lists each pair once and is read more than once.
     """
-    followed = profiles.selectExpr("user_id AS other_id", "profile")
-    votes = salted_join(neighbors.select(*USER_PAIR), followed, ["other_id"])
+    followed = profiles.selectExpr("user_id AS other_id", "inline(profile)")
+    votes = tiled_join(neighbors.select(*USER_PAIR), followed, ["other_id"])
     own = profiles.join(distinct_ids(neighbors, "user_id"), "user_id", "semi")
     return (
-        votes.selectExpr("user_id", "inline(profile)", "false AS is_own")
+        votes.selectExpr(*PAIR, "rating", "false AS is_own")
         .union(own.selectExpr("user_id", "inline(profile)", "true"))
         .groupBy(*PAIR)
         .agg(
