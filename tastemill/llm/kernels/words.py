@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -95,11 +95,14 @@ class Words:
         """A hash of each word's length and its first and last eight bytes."""
         return self._hashes(*self._heads_and_tails())
 
-    def features(self, affix_bytes: int, bits: int) -> np.ndarray:
-        """Three rows of numbers below ``2**bits``: hashes of each word, its start and its end."""
+    def features(self, prefixes: Sequence[int], suffixes: Sequence[int], bits: int) -> np.ndarray:
+        """Rows of hashes below ``2**bits``: of each word, then of its first and last few bytes."""
         heads, tails = self._heads_and_tails()
-        unused = np.uint64(64 - 8 * affix_bytes)
-        rows = [self._hashes(heads, tails), scramble(heads << unused), scramble(tails >> unused)]
+        rows = [
+            self._hashes(heads, tails),
+            *(scramble(heads << np.uint64(64 - 8 * n_bytes)) for n_bytes in prefixes),
+            *(scramble(tails >> np.uint64(64 - 8 * n_bytes)) for n_bytes in suffixes),
+        ]
         return (scramble(np.stack(rows)) >> np.uint64(64 - bits)).view(np.int64)
 
     def _heads_and_tails(self) -> tuple[np.ndarray, np.ndarray]:
