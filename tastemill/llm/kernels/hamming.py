@@ -28,11 +28,12 @@ def fingerprints(texts: list[bytes], shingle_words: int, seed: int) -> np.ndarra
     starts, ends = bounds[firsts], bounds[firsts + widths[owners]] - 1
     shingles = (data[start:end] for start, end in zip(starts.data, ends.data, strict=True))
     hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(seed)), "<u8", len(owners))
-    votes = [
-        np.bincount(owners * 256 + byte, minlength=len(texts) * 256).reshape(-1, 256) @ _BITS_OF_BYTE
+    byte_counts = (
+        np.bincount(owners * 256 + byte, minlength=len(texts) * 256).reshape(-1, 256)
         for byte in hashes.view(np.uint8).reshape(-1, 8).T
-    ]
-    majority = 2 * np.hstack(votes) > n_shingles[:, None]
+    )
+    votes = np.hstack([counts @ _BITS_OF_BYTE for counts in byte_counts])
+    majority = 2 * votes > n_shingles[:, None]
     return np.packbits(majority, bitorder="little").view("<i8")
 
 

@@ -96,6 +96,7 @@ class Search:
         for done, block in blocks:
             scores = scores + (asked[block, queries] * held[block, candidates]).sum(axis=0)
             self.n_products += len(scores) * len(held[block])
-            alive = scores + asked_left[done, queries] * held_left[done, candidates] >= bars[queries]
+            ceilings = scores + asked_left[done, queries] * held_left[done, candidates]
+            alive = ceilings >= bars[queries]
             queries, candidates, scores = queries[alive], candidates[alive], scores[alive]
         return queries, candidates, scores

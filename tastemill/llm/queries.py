@@ -6,12 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemill.llm.decontamination import find_contamination
+from tastemill.llm.html_text import extract_main_text
+from tastemill.llm.language import declared_language, fit_text_model, identify_languages
 from tastemill.llm.packing import cut_pieces, pack_pieces
 from tastemill.llm.sharding import assign_shards
 from tastemill.llm.simhash import near_copy_groups
 from tastemill.llm.tables import read_table
 from tastemill.llm.token_files import read_token_files, write_token_files
 from tastemill.llm.tokenizer import tokenizer_file
+from tastemill.llm.toxicity import fit_toxicity, score_toxicity
 from tastemill.llm.vector_search import quantize, top_inner_products
 from tastemill.sources.scratch import scratch_path
 
@@ -19,6 +22,21 @@ N_SHARDS = 16
 STREAM_TOKENIZER, STREAM_END_ID = "byte_bpe_50k.json", 2
 SEQUENCE_TOKENIZER, SEQUENCE_END_ID, SEQUENCE_TOKENS = "word_bpe_49k.json", 0, 2048
 VECTOR_SCALE, N_NEIGHBORS, QUERY_SPACING = 1024, 10, 100
+N_FOLDS = 5
+
+
+def text_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every web page and every plain document; a row has one of the two ids.
+
+    A page brings its article, markup and address. A document's source stands in for a host, and its
+    ``lang`` only trains the text model.
+    """
+    docs, pages = (read_table(spark, data_dir, name) for name in ("documents", "pages"))
+    declared = declared_language("html").alias("declared")
+    articles = extract_main_text(pages).select("page_id", "text", "url", declared)
+    plain = docs.select("doc_id", "text", F.col("source").alias("url"))
+    texts, model = plain.unionByName(articles, allowMissingColumns=True), fit_text_model(docs)
+    return identify_languages(texts, model, ["doc_id", "page_id"], F.col("url"), F.col("declared"))
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,6 +74,13 @@ def token_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every page, and how many of the page's blocks are its site's template."""
+    articles = extract_main_text(read_table(spark, data_dir, "pages"))
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    return articles.select("page_id", "url", "text", n_chars, "n_template_blocks")
+
+
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten highest inner products of every hundredth embedding with all the others."""
     embeddings = read_table(spark, data_dir, "embeddings")
@@ -75,3 +100,12 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     pieces = cut_pieces(docs, tokenizer_file(SEQUENCE_TOKENIZER), SEQUENCE_END_ID, SEQUENCE_TOKENS)
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity, by a model that never saw the labels of the held-out fifth."""
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % N_FOLDS == 0
+    scored = score_toxicity(docs, fit_toxicity(docs, labels.where(~held_out)))
+    predicted = F.col("toxic").cast("int").alias("predicted")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)

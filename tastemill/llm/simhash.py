@@ -140,9 +140,9 @@ def _entries_and_probes(nodes: DataFrame, segments: Sequence[Segment]) -> DataFr
     keys = F.array(*(segment.key("node") for segment in segments))
     entries = nodes.select("node", F.posexplode(keys).alias("segment", "own"))
     # Of two neighbouring buckets only the lower probes the other, which finds each pair once.
-    probes = entries.withColumn("flip", F.explode(balls[F.col("segment")])).where("own ^ flip >= own")
+    probes = entries.withColumn("flip", F.explode(balls[F.col("segment")]))
     return entries.selectExpr("node", "own AS key", "false AS is_probe").union(
-        probes.selectExpr("node", "own ^ flip", "true")
+        probes.where("own ^ flip >= own").selectExpr("node", "own ^ flip", "true")
     )
 
 

@@ -10,7 +10,6 @@ from collections.abc import Iterator, Sequence
 from itertools import groupby
 from operator import itemgetter
 
-import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -66,7 +65,8 @@ def write_token_files(
         for number, (doc_ids, ids, lengths) in enumerate(blocks):
             name = f"part-{part:07}-{number:06}.dac"
             folder.publish(name, encode_file(doc_ids, ids, lengths, chunk_bits))
-            yield pa.record_batch({"file": [name], "key": [part << 32 | number], "size": [len(ids)]})
+            entry = {"file": name, "key": part << 32 | number, "size": len(ids)}
+            yield pa.RecordBatch.from_pylist([entry])
 
     in_order = (
         docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
@@ -121,8 +121,9 @@ def tokens_at(positions: DataFrame, path: str) -> DataFrame:
     stretches = F.sequence(F.shiftright(start, _STRETCH_BITS), F.shiftright(end, _STRETCH_BITS))
     files = Lookup.measured(read_manifest(spark, path).withColumn("stretch", F.explode(stretches)))
     wanted = positions.selectExpr("bigint(position) AS position").distinct()
+    wanted = wanted.withColumn("stretch", F.shiftright("position", _STRETCH_BITS))
     return (
-        files.attach(wanted.withColumn("stretch", F.shiftright("position", _STRETCH_BITS)), ["stretch"])
+        files.attach(wanted, ["stretch"])
         .where(F.col("position").between(start, end))
         .selectExpr("position", "file", "position - start AS place")
         .sortWithinPartitions("position")

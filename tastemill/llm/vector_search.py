@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -34,7 +35,7 @@ def top_inner_products(queries: DataFrame, candidates: DataFrame, k: int) -> Dat
 
     Both tables have an integer ``vec_id`` and an integer ``vector``. Ties go to the smaller id, and
     a query with fewer candidates gets them all. Each block of queries meets each block of
-    candidates in one tile, so neither side is broadcast, and only ``k`` rows per query leave a tile.
+    candidates in one tile, so nothing is broadcast, and only ``k`` rows per query leave a tile.
 
     A row takes no part if its id, its vector or a component is null, or if its norm is ``2**31`` or
     more, where scores could overflow. Rows that share an id count once, with the smallest vector.
@@ -50,14 +51,16 @@ def top_inner_products(queries: DataFrame, candidates: DataFrame, k: int) -> Dat
     def search(tile):
         asked = tile.filter(tile["is_query"])
         held = tile.filter(pc.invert(tile["is_query"])).sort_by("id")
-        found = [[], [], []]
+        found = np.empty((3, 0), np.int64)
         if len(asked) and len(held):
             matrices = (vertical(side["vector"], n_dimensions) for side in (asked, held))
             found = Search(*matrices, held["id"].to_numpy()).best(asked["id"].to_numpy(), k)
-        return pa.table([pa.array(row, pa.int64()) for row in found], ["query_id", "vec_id", "score"])
+        return pa.table(list(found), ["query_id", "vec_id", "score"])
 
     tiles = _tiled(sides, n_queries, n_candidates, max(1, TILE_VALUES // n_dimensions))
-    found = tiles.groupBy("task", "tile").applyInArrow(search, "query_id long, vec_id long, score long")
+    found = tiles.groupBy("task", "tile").applyInArrow(
+        search, "query_id long, vec_id long, score long"
+    )
     best = top_k(found, ["query_id"], [F.desc("score"), "vec_id"], k)
     return best.select("query_id", F.col("rank").cast("int"), "vec_id", "score")
 
@@ -81,5 +84,8 @@ def _tiled(sides: DataFrame, n_queries: int, n_candidates: int, tile_rows: int)
         F.sequence(column.cast("long"), F.lit(height * width - 1), F.lit(width))
     )
     n_tasks = max(min(n_tasks, height * width), height * width // TILES_PER_TASK)
-    dealt = sides.withColumn("tile", F.explode(tiles))
-    return dealt.withColumn("task", F.expr(f"int(tile % {n_tasks})")).repartitionById(n_tasks, "task")
+    return (
+        sides.withColumn("tile", F.explode(tiles))
+        .withColumn("task", F.expr(f"int(tile % {n_tasks})"))
+        .repartitionById(n_tasks, "task")
+    )
