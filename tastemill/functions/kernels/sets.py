@@ -32,21 +32,22 @@ def top_jaccard(
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Probe ids, member ids and similarities of each probe's ``k`` best members of its group.
 
-    ``rows`` has ``user_id, movies, is_probe, is_member``. Ties go to the earlier row.
+    ``rows`` has ``user_id, is_probe, is_member``, a basket's ``size``, and those of its ``movies``
+    that may count as common. Ties go to the earlier row.
     """
     group_sizes = np.diff(group_starts, append=len(rows))
     group = np.repeat(np.arange(len(group_sizes)), group_sizes)
     ids, is_probe, is_member = (np.asarray(rows[c]) for c in ("user_id", "is_probe", "is_member"))
-    movies, sizes = flatten(rows["movies"])
-    starts = np.cumsum(sizes) - sizes
+    (movies, lengths), sizes = flatten(rows["movies"]), np.asarray(rows["size"])
+    starts = np.cumsum(lengths) - lengths
 
     def baskets(chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        return movies[_ranges(starts[chosen], sizes[chosen])], sizes[chosen]
+        return movies[_ranges(starts[chosen], lengths[chosen])], lengths[chosen]
 
     for groups in _runs(group_sizes, _PACK_ROWS):
         pack = np.arange(*np.searchsorted(group, [groups.start, groups.stop]))
         members, all_probes = pack[is_member[pack]], pack[is_probe[pack]]
-        all_probes = all_probes[np.argsort(-sizes[all_probes])]
+        all_probes = all_probes[np.argsort(-lengths[all_probes])]
         # Single precision tells apart all fractions whose denominators are at most 2048.
         exact = np.float32 if sizes[pack].max() <= 1024 else np.float64
         for chunk, common in _overlaps(*baskets(all_probes), *baskets(members)):

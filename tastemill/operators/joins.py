@@ -27,6 +27,9 @@ SAMPLED_ROWS_PER_TILE = 32
 # At most this many keys are cut up, at 16 bytes each. Any other key holds a tiny share of the rows.
 MAX_HOT_KEYS = 200_000
 
+# Beyond the session's number of tasks, there is one for every so many tiles of hot keys.
+TILES_PER_TASK = 64
+
 _SINGLE_TILE = {"_row_count": 1, "_column_count": 1}
 
 
@@ -41,9 +44,21 @@ def task_count(spark: SparkSession) -> int:
     return max(context.defaultParallelism, int(spark.conf.get(setting)))
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Partition few but costly rows over all tasks; Spark would pack them by bytes alone."""
-    return rows.repartition(task_count(rows.sparkSession), *keys)
+def spread(rows: DataFrame, *keys: str, n_tiles: int = 0) -> DataFrame:
+    """Partition few but costly rows over all tasks; Spark would pack them by bytes alone.
+
+    If the keys are known to hold ``n_tiles`` full tiles of work, the tasks grow in number with it.
+    """
+    return rows.repartition(max(task_count(rows.sparkSession), n_tiles // TILES_PER_TASK), *keys)
+
+
+def grid_tiles(is_left: str, identity: str, height: Column, width: Column) -> Column:
+    """The tiles that a row goes to: one row of the grid if it ``is_left``, else one column."""
+    width = width.cast("long")
+    first, column = hash_bucket(height, identity) * width, hash_bucket(width, identity)
+    return F.when(F.col(is_left), F.sequence(first, first + width - 1)).otherwise(
+        F.sequence(column, height * width - 1, width)
+    )
 
 
 def as_other(rows: DataFrame, shared: Sequence[str] = ()) -> DataFrame:
@@ -149,10 +164,16 @@ class Tiling:
         )
         return cls(rows.select(*keys).schema, grids.toArrow())
 
-    def widest(self, larger_than: int) -> int:
-        """The most columns of any grid with more than so many rows and columns; 0 if none has."""
-        n_rows, n_columns = (self.grids[name].to_numpy() for name in _SINGLE_TILE)
-        return int(n_columns[(n_rows > larger_than) & (n_columns > larger_than)].max(initial=0))
+    @property
+    def n_tiles(self) -> int:
+        """The number of tiles of all hot keys."""
+        heights, widths = (self.grids[name].to_pylist() for name in _SINGLE_TILE)
+        return sum(map(math.prod, zip(heights, widths, strict=True)))
+
+    def deal(self, rows: DataFrame, is_left: str, identity: str) -> DataFrame:
+        """Copy the rows of both sides into each ``tile`` of their key that they belong to."""
+        tiles = grid_tiles(is_left, identity, *map(F.col, _SINGLE_TILE))
+        return self.with_grid(rows).select(*rows.columns, F.explode(tiles).alias("tile"))
 
     def with_grid(self, rows: DataFrame) -> DataFrame:
         """Add the ``_row_count`` and ``_column_count`` of each row's key: 1 unless it is hot."""
@@ -178,7 +199,7 @@ class Tiling:
             hash_bucket(F.col(f"{own}_count"), *side.columns).alias(own),
             F.expr(f"explode(sequence(0, {every}_count - 1))").alias(every),
         )
-        return spread(placed, *self.keys.names, "_row", "_column")
+        return spread(placed, *self.keys.names, "_row", "_column", n_tiles=self.n_tiles)
 
 
 def _field_bytes(field: StructField) -> str:

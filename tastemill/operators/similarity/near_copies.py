@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 
 from tastemill.functions.fingerprints import WORDS, overlap_ceiling
 from tastemill.functions.minhash import DEFAULT_BANDING, Banding, wide_family
+from tastemill.functions.numbers import hash_bucket
 from tastemill.functions.sets import collect_in_order
 from tastemill.operators.catalogue import movie_supports
 from tastemill.operators.components import connected_components, relabel
 from tastemill.operators.copies import basket_members, distinct_baskets
-from tastemill.operators.joins import Lookup, as_other, tiled_join
+from tastemill.operators.joins import Lookup, as_other, spread, tiled_join
 from tastemill.operators.ranking import top_k
 from tastemill.operators.similarity.lsh import lsh_index, minhash_signatures, shared_bands
 from tastemill.operators.similarity.pairs import (
@@ -40,6 +41,9 @@ PAIRED_PREFIX = 8
 CROWDED_KEY = 1024
 FIRST_PARTNERS = 16
 
+# The users of one basket are listed in rows of about this many, whose pairs are spread over tasks.
+USERS_PER_ROW = 256
+
 _KEY = ["first_movie", "second_movie"]
 
 
@@ -52,7 +56,7 @@ def similar_user_pairs(baskets: DataFrame, threshold: Fraction | float) -> DataF
 
 
 def approx_similar_user_pairs(
-    baskets: DataFrame, threshold: Fraction | float, band_width: int = 4, miss_rate: float = 0.03
+    baskets: DataFrame, threshold: Fraction | float, band_width: int = 4, miss_rate: float = 0.09
 ) -> DataFrame:
     """Like ``similar_user_pairs``, but only pairs that share a MinHash band are compared.
 
@@ -68,6 +72,9 @@ def approx_similar_user_pairs(
     signed = with_fingerprints(minhash_signatures(distinct, wide_family(bands * band_width)))
     index = materialize(signed.selectExpr("user_id", "size", *WORDS, f"{keys} AS buckets"))
     filed = index.withColumn("bucket", F.explode("buckets")).drop("buckets")
+    # Most buckets hold one basket. Counting their bare keys keeps them out of the join.
+    shared = Lookup.of(filed.groupBy("bucket").count().where("count > 1").drop("count"))
+    filed = materialize(shared.attach(filed, ["bucket"], "semi"))
     met = tiled_join(filed, as_other(filed, ["bucket"]), ["bucket"])
     likely = met.where(F.expr("user_id < other_id") & _reaches(overlap_ceiling(), threshold))
     return _user_pairs(_confirm(likely, distinct, threshold), baskets, distinct)
@@ -232,14 +239,22 @@ def _spanning_links(
 
 def _user_pairs(links: DataFrame, baskets: DataFrame, distinct: DataFrame) -> DataFrame:
     """Turn links between distinct baskets into pairs of users, and add users with equal baskets."""
-    equal = distinct.where("copies > 1").selectExpr(
+    repeated = distinct.where("copies > 1")
+    equal = repeated.selectExpr(
         "user_id", "user_id AS other_id", "bigint(size(movies)) AS n_common", "1D AS jaccard"
     )
-    links = materialize(links.union(equal).toDF("basket_id", "other_basket_id", *links.columns[2:]))
-    members = materialize(basket_members(baskets, distinct))
-    half = tiled_join(links, members, ["basket_id"])
+    pairs = links.union(equal).toDF("basket_id", "other_basket_id", *links.columns[2:])
+    names = Lookup.measured(repeated.withColumnRenamed("user_id", "basket_id"))
+    row = hash_bucket(F.ceil(F.col("copies") / USERS_PER_ROW), "user_id")
+    lists = names.attach(baskets, ["movies"]).groupBy("basket_id", row)
+    users = Lookup.of(lists.agg(F.collect_list("user_id").alias("ids")).select("basket_id", "ids"))
+    for side in ("", "other_"):
+        listed = users.select(*(F.col(name).alias(side + name) for name in users.table.columns))
+        pairs = listed.attach(materialize(pairs), [f"{side}basket_id"], "left")
     return (
-        tiled_join(half, as_other(members), ["other_basket_id"])
+        spread(pairs)
+        .withColumn("user_id", F.expr("explode(coalesce(ids, array(basket_id)))"))
+        .withColumn("other_id", F.expr("explode(coalesce(other_ids, array(other_basket_id)))"))
         .where("basket_id != other_basket_id OR user_id < other_id")
         .selectExpr(
             "least(user_id, other_id) AS user_id",

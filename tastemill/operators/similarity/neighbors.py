@@ -4,9 +4,9 @@ Users with equal baskets are searched for once, as one *probe*. Its list has ``k
 which each of them then leaves out themselves. Only the ``k + 1`` of them with the largest ids can
 win a tie, so only those are *members* that others may find.
 
-Probes meet members in ``tiles``. In a crowded bucket that is done for a fixed number of members;
-the others are then reached through the probe's rare movies, and only if they might beat its matches
-(``bounds``). So the result always equals that of comparing all candidates.
+The users of a small bucket are all compared with each other. Everywhere else a probe reaches only
+the members that might beat its matches, through their common movies (``audiences``). So the result
+always equals that of comparing all candidates.
 """
 
 from __future__ import annotations
@@ -14,13 +14,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastemill.operators.joins import salted_join
+from tastemill.operators.joins import Lookup, salted_join
 from tastemill.operators.ranking import top_k
-from tastemill.operators.similarity.bounds import best_matches, contenders
-from tastemill.operators.similarity.pairs import MATCH, jaccard_similarity
-from tastemill.operators.similarity.tiles import BucketTiles
+from tastemill.operators.similarity.audiences import search_audiences
+from tastemill.operators.similarity.lsh import BUCKET, bucket_sizes, lsh_buckets
+from tastemill.operators.similarity.tiles import best_matches, tile_matches
 from tastemill.sources.scratch import materialize
 
+# Up to this many users, comparing everybody in a bucket costs less than filing them by movie.
+SMALL_BUCKET = 1024
+
 
 def top_neighbors(index: DataFrame, k: int = 3, queries: DataFrame | None = None) -> DataFrame:
     """The ``k`` most similar users among those who share a bucket; similarity 0 qualifies.
@@ -29,14 +32,16 @@ def top_neighbors(index: DataFrame, k: int = 3, queries: DataFrame | None = None
     both must have the same basket there. Without ``queries``, the whole index is searched for.
     """
     places = k + 1
-    users = materialize(_probes_and_members(index, queries, places))
-    tiles = BucketTiles(users)
-    best = best_matches(tiles.matches(places), places)
-    for probes, members in tiles.left_out():
-        best = materialize(best)
-        pairs = materialize(contenders(probes, members, best, places))
-        better = jaccard_similarity(pairs, users).select(*MATCH)
-        best = best_matches(best.select(*MATCH).union(better), places)
+    users = materialize(_probes_and_members(index, queries, places, ["movies", "buckets"]))
+    filed = lsh_buckets(users)
+    crowded = Lookup.of(bucket_sizes(users).where(F.col("bucket_size") > SMALL_BUCKET))
+    small = crowded.attach(filed, BUCKET, "anti").withColumn("size", F.size("movies"))
+    matches = tile_matches(small, BUCKET, places)
+    if crowded.n_rows:
+        crowds = materialize(_without_second_meetings(crowded.attach(filed, BUCKET, "semi")))
+        best = search_audiences(crowds, places, BUCKET, matches.union(_strangers(crowds, places)))
+    else:
+        best = best_matches(matches, places)
     return _neighbors_per_user(best, users, index if queries is None else queries, k)
 
 
@@ -44,29 +49,64 @@ def exact_top_neighbors(
     baskets: DataFrame, k: int = 3, queries: DataFrame | None = None
 ) -> DataFrame:
     """The ``k`` most similar of all users who share a movie, for the baskets in ``queries``."""
-    one_bucket = F.array(F.lit(""))
-    queries = None if queries is None else queries.withColumn("buckets", one_bucket)
-    return top_neighbors(baskets.withColumn("buckets", one_bucket), k, queries).where("jaccard > 0")
+    users = materialize(_probes_and_members(baskets, queries, k + 1, ["movies"]))
+    best = search_audiences(users, k + 1)
+    return _neighbors_per_user(best, users, baskets if queries is None else queries, k)
 
 
-def _probes_and_members(index: DataFrame, queries: DataFrame | None, places: int) -> DataFrame:
+def _probes_and_members(
+    index: DataFrame, queries: DataFrame | None, places: int, columns: list[str]
+) -> DataFrame:
     def largest_ids(rows: DataFrame, n: int) -> DataFrame:
-        needed = rows.select("user_id", "movies", "buckets")
-        return top_k(needed, ["movies"], [F.desc("user_id")], n)
+        return top_k(rows.select("user_id", *columns), ["movies"], [F.desc("user_id")], n)
 
     members = largest_ids(index, places).withColumn("is_member", F.lit(True))
     if queries is None:
         return members.withColumn("is_probe", F.col("rank") == 1).drop("rank")
-    probes = largest_ids(queries, 1).toDF("user_id", "own_movies", "own_buckets", "probe_rank")
+    probes = largest_ids(queries, 1).select("user_id", F.struct(*columns).alias("probe"))
     return members.join(probes, "user_id", "full").selectExpr(
         "user_id",
-        "coalesce(movies, own_movies) AS movies",
-        "coalesce(buckets, own_buckets) AS buckets",
+        *(f"coalesce({name}, probe.{name}) AS {name}" for name in columns),
         "is_member IS NOT NULL AS is_member",
-        "probe_rank IS NOT NULL AS is_probe",
+        "probe IS NOT NULL AS is_probe",
     )
 
 
+def _without_second_meetings(filed: DataFrame) -> DataFrame:
+    """Keep a crowd that agrees on several bands from being searched in each of them.
+
+    Users of a bucket who were all together in one earlier bucket have met. They need only meet the
+    rest, which they do under the negated band number. The earlier bucket is that with the most.
+    """
+    earlier = filed.selectExpr(*BUCKET, "posexplode(slice(buckets, 1, int(band) - 1)) AS (at, key)")
+    overlaps = earlier.groupBy(earlier.columns).count().where(F.col("count") > SMALL_BUCKET)
+    largest = Lookup.of(top_k(overlaps, BUCKET, [F.desc("count"), "at", "key"], 1))
+    meetings = (
+        largest.attach(filed, BUCKET, "left")
+        .withColumn("has_met", F.expr("coalesce(get(buckets, at) = key, false)"))
+        .withColumn("sign", F.expr("explode(if(at IS NULL, array(1), array(1, -1)))"))
+        .selectExpr(
+            "user_id",
+            "movies",
+            "sign * band AS band",
+            "bucket",
+            "is_probe AND has_met = (sign < 0) AS is_probe",
+            "is_member AND NOT (has_met AND sign < 0) AS is_member",
+        )
+        .where("is_probe OR is_member")
+    )
+    has_both = F.expr("bool_or(is_probe) AND bool_or(is_member) AS has_both")
+    needed = Lookup.of(meetings.groupBy(*BUCKET).agg(has_both).where("has_both"))
+    return needed.attach(meetings, BUCKET, "semi")
+
+
+def _strangers(crowds: DataFrame, places: int) -> DataFrame:
+    """Members who share no movie with a probe tie at 0, so only the largest ids can be listed."""
+    ids = crowds.where("is_member").selectExpr(*BUCKET, "user_id AS other_id")
+    largest = Lookup.of(top_k(ids, BUCKET, [F.desc("other_id")], places))
+    return largest.attach(crowds.where("is_probe"), BUCKET).selectExpr("user_id", "other_id", "0D")
+
+
 def _neighbors_per_user(best: DataFrame, probes: DataFrame, users: DataFrame, k: int) -> DataFrame:
     in_order = F.sort_array(F.collect_list(F.struct("jaccard", "other_id")), asc=False)
     lists = best.groupBy("user_id").agg(in_order.alias("matches")).join(probes, "user_id")

@@ -1,4 +1,4 @@
-"""Comparing the probes of each bucket with its members, one tile of bounded size at a time.
+"""Comparing the probes of each group with its members, one tile of bounded size at a time.
 
 Candidate pairs never become rows: Spark brings a tile's baskets together, and only each probe's
 best few matches leave the task.
@@ -6,7 +6,7 @@ best few matches leave the task.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -15,131 +15,41 @@ from pyspark.sql import functions as F
 
 from tastemill.functions.kernels.batches import group_starts, whole_groups
 from tastemill.functions.kernels.sets import top_jaccard
-from tastemill.functions.numbers import hash_bucket
-from tastemill.operators.joins import SAMPLED_ROWS_PER_TILE, Lookup, Tiling, spread
+from tastemill.operators.joins import spread
 from tastemill.operators.ranking import top_k
-from tastemill.operators.similarity.lsh import BUCKET, lsh_buckets
-from tastemill.operators.similarity.pairs import MATCH, with_fingerprints
-from tastemill.sources.scratch import materialize
+from tastemill.operators.similarity.pairs import MATCH, USER_PAIR
 
-# A tile holds up to about this many probes and this many members.
-TILE_USERS = 8192
-
-# A bucket is crowded if its grid has more rows and more columns of tiles than this. Its probes are
-# then compared with the first few columns only; see ``BucketTiles.left_out`` for the others.
-CROWDED_TILES = 32
-FIRST_COLUMNS = 4
-PASS_GROWTH = 8
-
-# Fingerprints say too little about a longer probe, so it meets all columns even in a crowd. Such
-# probes are gathered in one of every so many rows.
-SHORT_BASKET = 32
-ROWS_PER_FULL_ROW = 16
-
-_TILE = [*BUCKET, "_row", "_column"]
+_COMPARED = ["user_id", "movies", "size", "is_probe", "is_member"]
 _BATCH_ROWS = 16_384
 
 
-class BucketTiles:
-    """Index rows flagged ``is_probe`` and ``is_member``, placed in the grids of their buckets."""
-
-    def __init__(self, users: DataFrame) -> None:
-        filed = lsh_buckets(users)
-        tiling = Tiling.of(filed, BUCKET, "is_probe", "is_member", TILE_USERS)
-        if tiling.widest(larger_than=1):
-            filed = _without_second_meetings(filed)
-            tiling = Tiling.of(filed, BUCKET, "is_probe", "is_member", TILE_USERS)
-        self._widest_crowd = tiling.widest(larger_than=CROWDED_TILES)
-        self._placed = tiling.with_grid(filed.drop("buckets")).withColumns(
-            {
-                "_row": hash_bucket(F.col("_row_count"), "user_id"),
-                "_column": hash_bucket(F.col("_column_count"), "user_id"),
-                "in_crowd": F.least("_row_count", "_column_count") > CROWDED_TILES,
-                "is_short": F.size("movies") <= SHORT_BASKET,
-            }
-        )
-
-    def matches(self, k: int) -> DataFrame:
-        """``user_id, other_id, jaccard``: each probe's ``k`` best members per tile."""
-
-        def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for rows in whole_groups(batches, _TILE, _BATCH_ROWS):
-                tile_sizes = np.diff(group_starts(rows, _TILE), append=len(rows))
-                shared = rows.filter(np.repeat(tile_sizes > 1, tile_sizes))
-                if found := list(top_jaccard(shared, group_starts(shared, _TILE), k)):
-                    yield pa.record_batch([np.concatenate(column) for column in zip(*found)], MATCH)
-
-        # Leading with a hash lets the sort decide almost every comparison on one number.
-        order = [F.xxhash64(*_TILE), *_TILE, F.desc("user_id")]
-        tiles = spread(self._entries(), *_TILE).sortWithinPartitions(*order)
-        return tiles.mapInArrow(compare, "user_id long, other_id long, jaccard double")
+def tile_matches(rows: DataFrame, tile: Sequence[str], k: int, n_full_tiles: int = 0) -> DataFrame:
+    """``user_id, other_id, jaccard``: each probe's ``k`` best members with the same ``tile``.
 
-    def left_out(self) -> Iterator[tuple[DataFrame, DataFrame]]:
-        """The probes and members of crowded buckets whom ``matches`` does not bring together.
-
-        The members come in growing parts, so that each is searched behind the bar that the smaller
-        parts before it have raised. Both sides carry fingerprints.
-        """
-        searched = FIRST_COLUMNS
-        if searched >= self._widest_crowd:
-            return
-        crowds = materialize(with_fingerprints(self._placed.where("in_crowd")))
-        while searched < self._widest_crowd:
-            in_part = F.col("_column").between(searched, searched * PASS_GROWTH - 1)
-            yield crowds.where("is_probe AND is_short"), crowds.where(F.col("is_member") & in_part)
-            searched *= PASS_GROWTH
-
-    def _entries(self) -> DataFrame:
-        """Copy probes along their row of the grid, and members down their column.
+    Rows are flagged ``is_probe`` and ``is_member``. Their ``movies`` may be only a part of a basket
+    of ``size`` movies, and then the similarity counts only what these parts have in common.
+    """
 
-        Step -1 stands for the single tile of an ordinary bucket, which a row enters in both roles.
-        """
-        full_rows = f"if(in_crowd, int(ceil(_row_count / {ROWS_PER_FULL_ROW})), _row_count)"
-        width = f"if(in_crowd AND is_short, {FIRST_COLUMNS}, _column_count)"
-        height = f"if(_column < {FIRST_COLUMNS}, _row_count, {full_rows})"
-        steps = "if(_row_count + _column_count = 2, array(-1), sequence(0, width + height - 1))"
-        return (
-            self._placed.withColumn("width", F.expr(f"if(is_probe, {width}, 0)"))
-            .withColumn("height", F.expr(f"if(is_member, {height}, 0)"))
-            .withColumn("_row", F.expr(f"if(is_short, _row, _row % {full_rows})"))
-            .withColumn("step", F.explode(F.expr(steps)))
-            .selectExpr(
-                *BUCKET,
-                "if(step < width, _row, step - width) AS _row",
-                "if(step < width, step, _column) AS _column",
-                "user_id",
-                "movies",
-                "is_probe AND step < width AS is_probe",
-                "is_member AND (step >= width OR step = -1) AS is_member",
-            )
-        )
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in whole_groups(batches, tile, _BATCH_ROWS):
+            tile_sizes = np.diff(group_starts(block, tile), append=len(block))
+            shared = block.filter(np.repeat(tile_sizes > 1, tile_sizes))
+            if found := list(top_jaccard(shared, group_starts(shared, tile), k)):
+                yield pa.record_batch([np.concatenate(column) for column in zip(*found)], MATCH)
+
+    # Leading with a hash lets the sort decide almost every comparison on one number.
+    order = [F.xxhash64(*tile), *tile, F.desc("user_id")]
+    tiles = spread(rows.select(*tile, *_COMPARED), *tile, n_tiles=n_full_tiles)
+    return tiles.sortWithinPartitions(*order).mapInArrow(
+        compare, "user_id long, other_id long, jaccard double"
+    )
 
 
-def _without_second_meetings(filed: DataFrame) -> DataFrame:
-    """Keep a crowd that agrees on several bands from being searched in each of them.
+def best_matches(matches: DataFrame, k: int) -> DataFrame:
+    """``user_id, other_id, jaccard, rank``: each user's ``k`` best, with ties to the larger id.
 
-    Users of a bucket who were all together in one earlier bucket have met. They need only meet the
-    rest, which they do under the negated band number. A sample picks the earlier bucket that saves
-    the most; any choice gives the same matches.
+    A pair that was found several times counts with its highest similarity.
     """
-    fraction = min(1.0, SAMPLED_ROWS_PER_TILE / TILE_USERS)
-    earlier = filed.sample(fraction, seed=0).selectExpr(
-        *BUCKET, "posexplode(slice(buckets, 1, int(band) - 1)) AS (at, key)"
-    )
-    fills_half_a_tile = F.col("count") / fraction > TILE_USERS / 2
-    overlaps = earlier.groupBy(earlier.columns).count().where(fills_half_a_tile)
-    largest = Lookup.of(top_k(overlaps, BUCKET, [F.desc("count"), "at", "key"], 1))
-    return (
-        largest.attach(filed, BUCKET, "left")
-        .withColumn("has_met", F.expr("coalesce(get(buckets, at) = key, false)"))
-        .withColumn("sign", F.expr("explode(if(at IS NULL, array(1), array(1, -1)))"))
-        .selectExpr(
-            "user_id",
-            "movies",
-            "sign * band AS band",
-            "bucket",
-            "is_probe AND has_met = (sign < 0) AS is_probe",
-            "is_member AND NOT (has_met AND sign < 0) AS is_member",
-        )
-        .where("is_probe OR is_member")
-    )
+    pairs = matches.repartition("user_id").groupBy(*USER_PAIR)
+    highest = pairs.agg(F.max("jaccard").alias("jaccard"))
+    return top_k(highest, ["user_id"], [F.desc("jaccard"), F.desc("other_id")], k)

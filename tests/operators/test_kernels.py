@@ -63,7 +63,7 @@ def test_top_jaccard_stays_within_groups(seed):
     baskets[3:6] = [set(range(5000)), set(range(300)), set(range(10, 400))]
     group = np.repeat(np.arange(102), [20, *[1, 2, 3, 4] * 25, 430])
     is_probe, is_member = chance.random((2, len(baskets))) < 0.8
-    rows = {"user_id": range(700), "movies": lists_of(baskets)}
+    rows = {"user_id": range(700), "movies": lists_of(baskets), "size": list(map(len, baskets))}
     rows = pa.table({**rows, "is_probe": is_probe, "is_member": is_member, "group": group})
     found = sets.top_jaccard(rows, batches.group_starts(rows, ["group"]), 3)
     expected = []

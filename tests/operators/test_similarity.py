@@ -5,11 +5,15 @@ from fractions import Fraction
 from itertools import permutations
 
 import pytest
+from pyspark.sql import functions as F
 
 from tastemill.functions.minhash import DEFAULT_BANDING, Banding, HashFamily, wide_family
+from tastemill.functions.numbers import total
 from tastemill.operators.ratings import rating_profiles
-from tastemill.operators.similarity import bounds, lsh, movies, near_copies, neighbors, pairs, tiles
+from tastemill.operators.similarity import audiences, lsh, movies, near_copies, neighbors, pairs
 from tastemill.operators.similarity.predictions import Neighborhood, neighbor_predictions
+from tastemill.operators.similarity.tiles import tile_matches
+from tastemill.sources.scratch import materialize
 from tests import brute_force
 from tests.helpers import (
     LARGEST_ID,
@@ -59,16 +63,38 @@ def near_copy_baskets():
 NEAR_COPIES = near_copy_baskets()
 
 
-@pytest.fixture(params=["one_tile", "tiles", "crowded"])
+@pytest.fixture(params=["small_buckets", "crowds", "tiled_crowds"])
 def any_crowding(request, monkeypatch):
-    if request.param != "one_tile":
+    if request.param != "small_buckets":
+        monkeypatch.setattr(neighbors, "SMALL_BUCKET", 6)
+    if request.param == "tiled_crowds":
         request.getfixturevalue("tiny_tiles")
-        monkeypatch.setattr(tiles, "CROWDED_TILES", 2 if request.param == "crowded" else 1000)
-        monkeypatch.setattr(tiles, "TILE_USERS", 5)
-        monkeypatch.setattr(tiles, "FIRST_COLUMNS", 1)
-        monkeypatch.setattr(tiles, "SHORT_BASKET", 4)
-        monkeypatch.setattr(tiles, "PASS_GROWTH", 6)
-        monkeypatch.setattr(bounds, "PART_USERS", 20)
+        monkeypatch.setattr(audiences, "TILE_USERS", 5)
+
+
+@pytest.fixture
+def scored_pairs(monkeypatch):
+    """For every pass of a search, the number of probes and members that its tiles compare."""
+    counts = []
+
+    def counting(rows, tile, *arguments):
+        n_pairs = F.count_if("is_probe") * F.count_if("is_member")
+        counts.append(rows.groupBy(*tile).agg(n_pairs.alias("n")).agg(total("n")).first()[0])
+        return tile_matches(rows, tile, *arguments)
+
+    for module in (audiences, neighbors):
+        monkeypatch.setattr(module, "tile_matches", counting)
+    return counts
+
+
+def fan_clubs(n_clubs):
+    """Clubs of 25 with their own movies, all in one bucket, who also share three blockbusters."""
+    chance, baskets = random.Random(0), {}
+    for user in range(25 * n_clubs):
+        own = range(3 + 60 * (user // 25), 3 + 60 * (user // 25 + 1))
+        held = chance.sample(own, 50 if user % 25 == 0 else 6) + chance.sample(range(3), 2)
+        baskets[user] = {100 * movie + 1 for movie in held}
+    return baskets
 
 
 @pytest.fixture(params=["rare_movies", "common_movies"])
@@ -79,10 +105,11 @@ def any_popularity(request, monkeypatch):
         monkeypatch.setattr(near_copies, "PAIRED_PREFIX", 3)
         monkeypatch.setattr(near_copies, "CROWDED_KEY", 1)
         monkeypatch.setattr(near_copies, "FIRST_PARTNERS", 1)
+        monkeypatch.setattr(near_copies, "USERS_PER_ROW", 1)
 
 
 def index_of(spark, baskets):
-    return lsh.lsh_index(basket_frame(spark, baskets)).checkpoint()
+    return materialize(lsh.lsh_index(basket_frame(spark, baskets)))
 
 
 def test_signatures_of_known_and_extreme_ids(spark):
@@ -137,6 +164,24 @@ def test_exact_neighbors_equal_brute_force(spark, any_crowding):
     assert mapping(found, 2) == brute_force.neighbors(CROWD, banding=None)
 
 
+@pytest.mark.parametrize("search", ["banded", "exact", "exact_for_few"])
+def test_scored_pairs_do_not_grow_with_the_square_of_the_users(spark, scored_pairs, search):
+    def work(n_clubs):
+        scored_pairs.clear()
+        baskets = fan_clubs(n_clubs)
+        index, few = index_of(spark, baskets), {u: baskets[u] for u in range(0, len(baskets), 60)}
+        if search == "banded":
+            found = neighbors.top_neighbors(index)
+        else:
+            queries = basket_frame(spark, few) if search == "exact_for_few" else None
+            found = neighbors.exact_top_neighbors(index, queries=queries)
+        expected = brute_force.neighbors(baskets, banding=None, queries=few)
+        assert mapping(found.where("user_id % 60 = 0"), 2) == expected
+        return sum(scored_pairs)
+
+    assert work(200) < 5 * work(50)
+
+
 def test_given_pairs_with_long_baskets_and_a_much_followed_user(spark, any_scale):
     baskets = random_baskets(1, 20, range(30), 4) | {50: set(range(900)), 51: set(range(9, 500))}
     given = [(a, b) for a in [*baskets, 99] for b in (0, 50, 51)] + [(50, 1), (51, 99)]
