@@ -6,7 +6,6 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -36,11 +35,10 @@ def range_bounds(sizes: DataFrame, range_size: int) -> list[int]:
     size = sizes.agg(total("size")).first()[0]
     n_ranges = max(task_count(sizes.sparkSession), size // range_size)
     size_per_key = size / (n_ranges * SAMPLED_KEYS_PER_RANGE)
-    sample = sizes.where(F.rand(0) * size_per_key < F.col("size")).select("key").dropna()
-    keys = np.sort(sample.toArrow()["key"].to_numpy())
-    if not len(keys):
-        return []
-    return np.unique(keys[np.arange(1, n_ranges) * len(keys) // n_ranges]).tolist()
+    sample = sizes.where(F.rand(0) * size_per_key < F.col("size"))
+    cuts = f"transform(sequence(1L, {n_ranges}), n -> get(keys, int(n * size(keys) / {n_ranges})))"
+    sampled = sample.agg(F.sort_array(F.collect_list("key")).alias("keys"))
+    return sampled.select(F.array_distinct(F.array_compact(F.expr(cuts)))).first()[0]
 
 
 @dataclass(frozen=True)
