@@ -16,8 +16,11 @@ COMPACT_BELOW = 1 / 16
 _QUERIES_AT_ONCE = 64
 _FIRST_STRIPE, _WIDEST_STRIPE = 64, 4096
 
-# Doubles hold every whole number up to here. Rounding moves a bound by far less than the margin.
-_EXACT_IN_DOUBLES = 2.0**52
+# The fastest type that adds exactly, by the largest score that a tile may have.
+_EXACT_TYPES = ((2.0**52, np.float64), (2.0**62, np.int64), (np.inf, object))
+_SCORE_LIMIT = 2**63 - 1
+
+# Rounding moves a bound by far less than this share of the largest score.
 _RELATIVE_MARGIN = 1e-11
 
 
@@ -48,7 +51,7 @@ class Search:
         step = -(-len(order) // N_BLOCKS)
         self._blocks = [slice(first, first + step) for first in range(0, len(order), step)]
         largest = np.prod([np.linalg.norm(side, axis=0).max() for side in (queries, candidates)])
-        dtype = np.float64 if largest < _EXACT_IN_DOUBLES else np.int64
+        dtype = next(dtype for limit, dtype in _EXACT_TYPES if largest < limit)
         self._queries = Columns(queries[order], self._blocks, dtype)
         self._candidates = Columns(np.ascontiguousarray(candidates[order]), self._blocks, dtype)
         self._ids, self._margin = ids, largest * _RELATIVE_MARGIN
@@ -66,12 +69,13 @@ class Search:
         first, width = 0, _FIRST_STRIPE
         while first < len(self._ids):
             queries, candidates, scores = self._survivors(rows, slice(first, first + width), bars)
-            found = np.stack([queries, self._ids[first + candidates], scores.astype(np.int64)])
+            scores = scores.clip(-_SCORE_LIMIT, _SCORE_LIMIT).astype(np.int64)
+            found = np.stack([queries, self._ids[first + candidates], scores])
             best = np.hstack([best, found[:, found[1] != own_ids[queries]]])
             best = best[:, np.lexsort((best[1], -best[2], best[0]))]
             ranks = places_in_runs(np.bincount(best[0]))
             # Later candidates have larger ids and lose ties, so they must score at least one more.
-            bars[best[0, ranks == k - 1]] = best[2, ranks == k - 1] + 1 - self._margin
+            bars[best[0, ranks == k - 1]] = best[2, ranks == k - 1] + (1 - self._margin)
             best, first, width = best[:, ranks < k], first + width, min(2 * width, _WIDEST_STRIPE)
         return np.stack([own_ids[best[0]], best[1], best[2]])
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.functions.kernels.batches import group_starts, whole_groups
-from tastemill.functions.numbers import constant, hash_bucket
+from tastemill.functions.numbers import constant
 from tastemill.llm.frames import boxed, unboxed
 from tastemill.llm.kernels.hamming import fingerprints, spanning_links
 from tastemill.llm.kernels.words import text_blocks
@@ -130,7 +130,9 @@ def _links(nodes: DataFrame, segments: Sequence[Segment], max_distance: int) ->
             links = spanning_links(buckets, *columns, max_distance)
             yield pa.record_batch(list(links), ["node", "other"])
 
-    tiles = spread(_tiled(_entries_and_probes(nodes, segments)), "key", "tile")
+    sides = _entries_and_probes(nodes, segments)
+    tiling = Tiling.of(sides, ["key"], "is_probe", "NOT is_probe", TILE_ROWS)
+    tiles = spread(tiling.deal(sides, "is_probe", "node"), "key", "tile", n_tiles=tiling.n_tiles)
     return tiles.sortWithinPartitions("key", "tile").mapInArrow(verify, "node long, other long")
 
 
@@ -144,14 +146,3 @@ def _entries_and_probes(nodes: DataFrame, segments: Sequence[Segment]) -> DataFr
     return entries.selectExpr("node", "own AS key", "false AS is_probe").union(
         probes.where("own ^ flip >= own").selectExpr("node", "own ^ flip", "true")
     )
-
-
-def _tiled(sides: DataFrame) -> DataFrame:
-    """Add a ``tile``, so that each probe of a crowded bucket meets each entry in exactly one."""
-    tiling = Tiling.of(sides, ["key"], "is_probe", "NOT is_probe", TILE_ROWS)
-    height, width = (F.col(name).cast("long") for name in ("_row_count", "_column_count"))
-    row, column = hash_bucket(height, "node") * width, hash_bucket(width, "node")
-    tiles = F.when(F.col("is_probe"), F.sequence(row, row + width - 1)).otherwise(
-        F.sequence(column, height * width - 1, width)
-    )
-    return tiling.with_grid(sides).select(*sides.columns, F.explode(tiles).alias("tile"))

@@ -10,9 +10,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastemill.functions.numbers import hash_bucket, is_finite
+from tastemill.functions.numbers import is_finite
 from tastemill.llm.kernels.vertical import Search, vertical
-from tastemill.operators.joins import task_count
+from tastemill.operators.joins import grid_tiles, task_count
 from tastemill.operators.ranking import top_k
 from tastemill.sources.scratch import materialize
 
@@ -37,9 +37,9 @@ def top_inner_products(queries: DataFrame, candidates: DataFrame, k: int) -> Dat
     a query with fewer candidates gets them all. Each block of queries meets each block of
     candidates in one tile, so nothing is broadcast, and only ``k`` rows per query leave a tile.
 
-    A row takes no part if its id, its vector or a component is null, or if its norm is ``2**31`` or
-    more, where scores could overflow. Rows that share an id count once, with the smallest vector.
-    Shorter vectors are filled up with zeros. If either table is empty, so is the result.
+    A row takes no part if its id, its vector or a component is null. Rows that share an id count
+    once, with the smallest vector. Shorter vectors are filled up with zeros, and a score beyond 64
+    bits stops at their limit. If either table is empty, so is the result.
     """
     if k < 1:
         raise ValueError("k must be positive")
@@ -67,8 +67,7 @@ def top_inner_products(queries: DataFrame, candidates: DataFrame, k: int) -> Dat
 
 def _usable(vectors: DataFrame, is_query: bool) -> DataFrame:
     rows = vectors.selectExpr("bigint(vec_id) AS id", "CAST(vector AS array<long>) AS vector")
-    squared_norm = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
-    usable = rows.where(F.col("id").isNotNull() & (squared_norm < 2.0**62))
+    usable = rows.where("id IS NOT NULL AND forall(vector, x -> x IS NOT NULL)")
     once = usable.groupBy("id").agg(F.min("vector").alias("vector"))
     return once.withColumn("is_query", F.lit(is_query))
 
@@ -79,10 +78,7 @@ def _tiled(sides: DataFrame, n_queries: int, n_candidates: int, tile_rows: int)
     height = max(1, math.ceil(n_queries / tile_rows))
     for_idle_cores = min(math.ceil(n_tasks / height), n_candidates // MIN_TILE_CANDIDATES)
     width = max(1, math.ceil(n_candidates / tile_rows), for_idle_cores)
-    row, column = hash_bucket(height, "id").cast("long") * width, hash_bucket(width, "id")
-    tiles = F.when(F.col("is_query"), F.sequence(row, row + width - 1)).otherwise(
-        F.sequence(column.cast("long"), F.lit(height * width - 1), F.lit(width))
-    )
+    tiles = grid_tiles("is_query", "id", F.lit(height), F.lit(width))
     n_tasks = max(min(n_tasks, height * width), height * width // TILES_PER_TASK)
     return (
         sides.withColumn("tile", F.explode(tiles))

@@ -51,10 +51,17 @@ def test_bounds_spare_most_of_the_work_on_clustered_vectors():
 
 def test_odd_vectors_take_no_part_or_are_filled_up(spark):
     usable = [(1, [1, 2, 3]), (2, [3, 2]), (3, []), (4, [0, 0, 0]), (5, [-1, 0, 0, 9])]
-    odd = [(6, None), (7, [1, None, 1]), (None, [9, 9, 9]), (8, [2**40]), usable[0], (2, [3, 3])]
+    odd = [(6, None), (7, [1, None, 1]), (None, [9, 9, 9]), usable[0], (2, [3, 3])]
     assert search(spark, usable + odd, usable + odd, 10) == brute_force(usable, usable, 10)
 
 
+def test_scores_are_exact_up_to_64_bits_and_stop_there(spark):
+    query = [(0, [2**40, 2**40, 1])]
+    candidates = [(1, [2**40, -(2**40), 7]), (2, [2**22, 0, 1]), (3, [2**40]), (4, [-(2**62)])]
+    scores = [row[2:] for row in search(spark, query, candidates, 4)]
+    assert scores == [(3, 2**63 - 1), (2, 2**62 + 1), (1, 7), (4, 1 - 2**63)]
+
+
 def test_empty_sides_give_no_rows(spark):
     assert search(spark, [], [(1, [1])], 3) == search(spark, [(1, [1])], [], 3) == []
 
