@@ -38,6 +38,7 @@ _FURNITURE_WORDS = frozenset(
     "navbar navigation newsletter notice pagination popup promo related replies share sidebar "
     "social sponsor sponsored subscribe toolbar widget".split()
 )
+_ARTICLE_WORDS = frozenset("article entry post story".split())
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -82,7 +83,8 @@ class Outline(HTMLParser):
         self.elements, self.blocks = [Element("body", None)], []
         self._top, self._n_open = self.elements[0], Counter()
         self._pieces, self._n_linked, self._in_link, self._after_break = [], 0, False, False
-        self._unseen: list[str] = []
+        # The element whose content is being skipped, and the tags open in it, itself included.
+        self._unseen, self._n_unseen = None, Counter()
         self.feed(html)
         self.close()
         while self._top:
@@ -90,7 +92,7 @@ class Outline(HTMLParser):
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if self._unseen:
-            self._unseen += [tag] * (tag == self._unseen[0])
+            self._n_unseen[tag] += 1
         elif tag in _EMPTY:
             if tag == "hr" or tag == "br" and self._after_break:
                 self._end_block()
@@ -100,19 +102,19 @@ class Outline(HTMLParser):
         elif tag in _BLOCKS:
             self._begin_element(tag, dict(attrs))
         elif tag in _UNSEEN or tag == "span" and _marks(dict(attrs)):
-            self._unseen.append(tag)
+            self._unseen, self._n_unseen = tag, Counter([tag])
         elif tag == "a":
             self._in_link = any(name == "href" for name, _ in attrs)
 
     def handle_endtag(self, tag: str) -> None:
-        if self._unseen[-1:] == [tag]:
-            self._unseen.pop()
-        elif self._unseen and self._unseen[0] != "span":
-            return
+        if self._unseen and self._n_unseen[tag]:
+            self._n_unseen[tag] -= 1
+            if not self._n_unseen[self._unseen]:
+                self._unseen = None
         elif tag == "a":
             self._in_link = False
         elif self._n_open[tag]:
-            self._unseen.clear()
+            self._unseen = None
             while self._end_element() != tag:
                 pass
 
@@ -168,4 +170,5 @@ def _marks(attrs: dict[str, str | None]) -> frozenset[str]:
     if hidden or _HIDING_STYLE.search(attrs.get("style") or ""):
         return frozenset({"hidden"})
     names = " ".join(attrs.get(name) or "" for name in ("class", "id", "role"))
-    return _FURNITURE_WORDS.intersection(map(str.lower, _NAME_WORD.findall(names)))
+    words = set(map(str.lower, _NAME_WORD.findall(names)))
+    return _FURNITURE_WORDS & (words - {"header"} if words & _ARTICLE_WORDS else words)

@@ -54,6 +54,8 @@ def plain_page(number, second=None):
         ('<form><div class="has-sidebar"><h1>Title</h1><p>Body</p></div></form>', "Title\nBody"),
         ('<div><a href="/">Home</a> <a href="/x">News</a></div><div><p>A</p><p>B</div>', "A\nB"),
         ("<h1>Title</h1><p>Hint</p><article><p>The body</p></article>", "Title\nThe body"),
+        ('<div class="post-header"><h1>Title</h1></div><div><p>The body</div>', "Title\nThe body"),
+        ("<div><button><div>Left open</div></div><p>Body", "Body"),
         ("<nav>Only a menu</nav>", ""),
         ("<div>" * 5000 + "Deep", "Deep"),
     ],
