@@ -89,21 +89,22 @@ class Blend:
 
 
 def fit_blend(ratings: DataFrame, n_folds: int = 10, penalty: float = 1.0) -> Blend:
-    """Fit the ingredients to all folds of the ratings but one, and their weights to that one.
+    """Learn the weights on one fold of the ratings, and fit the ingredients to all of them.
 
-    Weights learned on ratings that the ingredients had seen would trust them too much.
+    Weights learned on ratings that the ingredients had seen would trust them too much, so for that
+    step the ingredients are fitted to the other folds only.
     """
     scale = RatingScale.of(ratings)
     mean = scale.mean or 0.0
     held_out = hash_bucket(n_folds, *PAIR) == 0
-    ingredients = Ingredients.fit(ratings.where(~held_out), mean)
-    examples = ingredients.add_to(ratings.where(held_out)).select(
+    rehearsal = Ingredients.fit(ratings.where(~held_out), mean)
+    examples = rehearsal.add_to(ratings.where(held_out)).select(
         F.array(*INGREDIENTS, F.col("rating") - mean).alias("example")
     )
     moments, _ = gram(examples, len(INGREDIENTS) + 1, "example")
     penalised = moments[:-1, :-1] + penalty * np.eye(len(INGREDIENTS))
     weights = np.linalg.solve(penalised, moments[:-1, -1])
-    return Blend(ingredients, dict(zip(INGREDIENTS, weights.tolist())), scale)
+    return Blend(Ingredients.fit(ratings, mean), dict(zip(INGREDIENTS, weights.tolist())), scale)
 
 
 def _damped(deviation: str, name: str) -> Column:

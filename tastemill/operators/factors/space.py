@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -12,14 +13,18 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastemill.functions.kernels.batches import even_blocks, to_matrix
+from tastemill.functions.kernels.batches import group_starts, to_matrix, whole_groups
 from tastemill.functions.kernels.dense import nearest_rows, z_order_keys
 from tastemill.functions.vectors import distance, dot
 from tastemill.operators.factors.als import FactorModel
-from tastemill.operators.joins import Lookup, task_count
-from tastemill.operators.ranking import top_k
+from tastemill.operators.joins import Lookup, spread
+from tastemill.operators.ranking import number_rows, top_k
 from tastemill.sources.scratch import materialize
 
+_STRETCH = ["curve", "stretch"]
+_MATCH = ["user_id", "other_id", "distance"]
+_BATCH_ROWS = 16_384
+
 
 def approx_factor_neighbors(
     model: FactorModel, k: int = 3, n_curves: int = 6, stretch: int = 512
@@ -28,7 +33,8 @@ def approx_factor_neighbors(
 
     Users are sorted along ``n_curves`` randomly turned and shifted Z-order curves, and compared
     within stretches of about ``stretch`` consecutive users. The work per user is constant however
-    the users crowd together; more curves or longer stretches miss fewer of the nearest.
+    the users crowd together; more curves or longer stretches miss fewer of the nearest. A user's
+    stretch follows from their number along the curve, so partitioning has no effect on the result.
     """
     rank, stretch = model.settings.rank, max(stretch, k + 1)
     longest = F.sqrt(F.max(dot("factors", "factors", rank)))
@@ -36,32 +42,35 @@ def approx_factor_neighbors(
     random = np.random.default_rng(model.settings.seed)
     turns = np.linalg.qr(random.normal(size=(n_curves, rank, rank)))[0] / (4 * (radius or 1.0))
     shifts = random.uniform(0.25, 0.75, size=(n_curves, rank))
-    # One stretch of one curve already compares everybody in a small population.
-    curves = range(n_curves if n_users >= 2 * stretch else 1)
 
     def place_on_curves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             points = to_matrix(batch["factors"])
-            for curve in curves:
+            for curve in range(n_curves):
                 places = z_order_keys(points @ turns[curve] + shifts[curve])
                 numbers = pa.array(np.full(len(batch), curve))
                 yield batch.append_column("curve", numbers).append_column("place", places)
 
     def walk_curves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in even_blocks(batches, stretch):
-            ids, first = np.unique(rows["user_id"].to_numpy(), return_index=True)
-            own, other, gaps = nearest_rows(to_matrix(rows["factors"])[first], k)
-            yield pa.record_batch({"user_id": ids[own], "other_id": ids[other], "distance": gaps})
+        for rows in whole_groups(batches, _STRETCH, _BATCH_ROWS):
+            ids, points = rows["user_id"].to_numpy(), to_matrix(rows["factors"])
+            for first, end in pairwise([*group_starts(rows, _STRETCH), len(rows)]):
+                own, other, gaps = nearest_rows(points[first:end], k)
+                yield pa.record_batch([ids[first + own], ids[first + other], gaps], _MATCH)
 
     placed = model.users.select("user_id", "factors").mapInArrow(
         place_on_curves, "user_id long, factors array<double>, curve long, place binary"
     )
-    n_tasks = min(task_count(placed.sparkSession), max(1, len(curves) * n_users // (8 * stretch)))
-    along_curves = ["curve", "place", "user_id"]
+    last = max(0, n_users // stretch - 1)
+    stretches = number_rows(placed, ["curve", "place", "user_id"], "number").selectExpr(
+        "curve",
+        f"least((number - curve * {n_users}) DIV {stretch}, {last}) AS stretch",
+        "user_id",
+        "factors",
+    )
     matches = (
-        placed.repartitionByRange(n_tasks, *along_curves)
-        .sortWithinPartitions(*along_curves)
-        .select("user_id", "factors")
+        spread(stretches, *_STRETCH)
+        .sortWithinPartitions(*_STRETCH, "user_id")
         .mapInArrow(walk_curves, "user_id long, other_id long, distance double")
         .repartition("user_id")
         .dropDuplicates(["user_id", "other_id"])

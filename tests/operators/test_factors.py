@@ -2,6 +2,7 @@
 
 import logging
 import random
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -10,7 +11,8 @@ from pyspark.sql import functions as F
 from tastemill.operators import blending, catalogue
 from tastemill.operators.factors import algebra, als, blocks, observed, scoring, space
 from tastemill.operators.factors.als import AlsSettings, FactorModel
-from tests.brute_force import DenseModel, best_per_owner
+from tastemill.plans.models import load_blend, save_blend
+from tests.brute_force import DenseModel, baskets_of, best_per_owner, neighbors
 from tests.helpers import (
     assert_close,
     components_of,
@@ -113,6 +115,34 @@ def test_factor_neighbors_despite_copies_and_an_outlier(spark):
     assert np.mean(distances[checked].T <= np.add(third, 1e-9)) >= 0.9
 
 
+def test_factor_neighbors_do_not_depend_on_the_run_or_the_partitions(spark):
+    points = np.random.default_rng(1).normal(size=(6000, 5))
+
+    def search(n_partitions):
+        session = spark.newSession()
+        session.conf.set("spark.sql.shuffle.partitions", n_partitions)
+        session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+        model = points_model(session, points)
+        users = model.users.repartition(n_partitions)
+        return tuples(space.approx_factor_neighbors(replace(model, users=users)))
+
+    found = search(2)
+    third = [np.partition(np.linalg.norm(points - point, axis=1), 3)[3] for point in points]
+    assert np.mean([gap <= third[user] + 1e-9 for user, _, _, gap in found]) >= 0.9
+    assert search(2) == search(13) == found
+
+
+def test_a_stored_blend_knows_every_training_pair(spark, store):
+    ratings = RATINGS | {(user, user): 2 for user in range(100, 160)}
+    save_blend(store, blending.fit_blend(rating_frame(spark, ratings)))
+    stored = load_blend(store).ingredients
+    assert mapping(stored.centred, 2).keys() == ratings.keys()
+    assert mapping(stored.user_offsets).keys() == {user for user, _ in ratings}
+    assert mapping(stored.movie_offsets.table).keys() == {movie for _, movie in ratings}
+    assert mapping(stored.neighbors, 2) == neighbors(baskets_of(ratings))
+    assert_close(components_of(stored.model), DenseModel(ratings).components())
+
+
 def test_observed_model_learns_tastes_that_offsets_cannot_explain(spark):
     chance = random.Random(0)
     cells = {(u, m): 3 + 2 * (-1) ** (u + m) for u in range(80) for m in range(60)}
