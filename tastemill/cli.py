@@ -16,6 +16,13 @@ from tastemill.plans import csv_jobs
 from tastemill.session import build_session
 from tastemill.sources.rating_csv import UnreadableLineError
 
+JOBS = {
+    "rules": csv_jobs.mine_rules,
+    "neighbors": csv_jobs.predict_from_neighbors,
+    "als": csv_jobs.predict_from_factors,
+    "all": csv_jobs.run_all,
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name."""
@@ -30,25 +37,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
-    paths = (options.input, options.output)
-    if options.job in ("rules", "all"):
-        job = csv_jobs.mine_rules if options.job == "rules" else csv_jobs.run_all
-        thresholds = (options.support, options.confidence)
-        job(spark, *paths, *thresholds, support_share=options.support_share, strict=options.strict)
-        return
-    common = {"strict": options.strict, "single_file": options.single_file}
-    if options.job == "neighbors":
-        banding = WIDE_BANDING if options.wide_hashes else DEFAULT_BANDING
-        csv_jobs.predict_from_neighbors(spark, *paths, k=options.k, banding=banding, **common)
-    else:
-        csv_jobs.predict_from_factors(
-            spark,
-            *paths,
-            settings=AlsSettings(options.rank, options.reg, options.seed),
-            iterations=options.iterations,
-            numpy_start=options.numpy_start,
-            **common,
-        )
+    """Call the job with its options, most of which are named like its parameters."""
+    given = dict(vars(options))
+    if "rank" in given:
+        given["settings"] = AlsSettings(*map(given.pop, ("rank", "reg", "seed")))
+    JOBS[given.pop("job")](spark, given.pop("input"), given.pop("output"), **given)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -57,25 +50,33 @@ def _parser() -> argparse.ArgumentParser:
     paths.add_argument("output", help="the folder to write")
     paths.add_argument("--strict", action="store_true", help="fail on an unreadable line")
 
-    mining = argparse.ArgumentParser(add_help=False, parents=[paths])
+    mining = argparse.ArgumentParser(add_help=False)
     mining.add_argument("--support", type=float, required=True, help="least number of baskets")
     mining.add_argument("--support-share", type=Fraction, default="0", help="and share, like 1/50")
     mining.add_argument("--confidence", type=float, default=DEFAULT_CONFIDENCE)
 
-    predicting = argparse.ArgumentParser(add_help=False, parents=[paths])
-    predicting.add_argument("--single-file", action="store_true", help="write one sorted file")
-
-    parser = argparse.ArgumentParser(prog="tastemill")
-    jobs = parser.add_subparsers(dest="job", required=True)
-    jobs.add_parser("rules", parents=[mining], help="report frequent sets and association rules")
-    neighbors = jobs.add_parser("neighbors", parents=[predicting], help="predict from look-alikes")
+    neighbors = argparse.ArgumentParser(add_help=False)
     neighbors.add_argument("-k", type=int, default=3, help="neighbours per user")
-    neighbors.add_argument("--wide-hashes", action="store_true", help="31-bit hashes for big data")
-    als = jobs.add_parser("als", parents=[predicting], help="score by alternating least squares")
+    wide = {"action": "store_const", "const": WIDE_BANDING, "default": DEFAULT_BANDING}
+    neighbors.add_argument("--wide-hashes", dest="banding", help="hashes for big data", **wide)
+
+    als = argparse.ArgumentParser(add_help=False)
     als.add_argument("--rank", type=int, default=DEFAULT_SETTINGS.rank)
     als.add_argument("--reg", type=float, default=DEFAULT_SETTINGS.reg)
     als.add_argument("--seed", type=int, default=DEFAULT_SETTINGS.seed)
     als.add_argument("--iterations", type=int, default=DEFAULT_ITERATIONS)
     als.add_argument("--numpy-start", action="store_true", help="start from NumPy's seeded stream")
-    jobs.add_parser("all", parents=[mining], help="run all three, resuming an interrupted run")
+
+    one_csv = argparse.ArgumentParser(add_help=False)
+    one_csv.add_argument("--single-file", action="store_true", help="write one sorted file")
+
+    parser = argparse.ArgumentParser(prog="tastemill")
+    jobs = parser.add_subparsers(dest="job", required=True)
+    for name, groups, purpose in [
+        ("rules", [mining], "report frequent sets and association rules"),
+        ("neighbors", [neighbors, one_csv], "predict from look-alikes"),
+        ("als", [als, one_csv], "score by alternating least squares"),
+        ("all", [mining, neighbors, als], "run all three, resuming an interrupted run"),
+    ]:
+        jobs.add_parser(name, parents=[paths, *groups], help=purpose)
     return parser

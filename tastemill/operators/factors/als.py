@@ -31,7 +31,7 @@ from tastemill.operators.factors.algebra import (
 )
 from tastemill.operators.factors.blocks import RatingBlocks
 from tastemill.operators.joins import Lookup
-from tastemill.operators.ratings import distinct_ids
+from tastemill.operators.ratings import distinct_ids, ratings_by_user
 from tastemill.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -108,6 +108,7 @@ def numpy_start_factors(ratings: DataFrame, settings: AlsSettings = DEFAULT_SETT
 class AlsTrainer:
     """Runs iterations, each of which is one pass over the packed ratings.
 
+    The ratings need not be clean: one shuffle by user both cleans them and brings them together.
     Several ``settings`` are trained in the same passes, side by side in one wide vector. Users
     start from their usable vector in ``init``. The others start from the seeded formula, or from
     zeros if ``seed_missing`` is false.
@@ -142,9 +143,10 @@ class AlsTrainer:
         self._sums, self._user_gram = self._matrix.products(self._weights)
         self.iterations += 1
 
-    def factors(self) -> tuple[DataFrame, Lookup]:
+    def factors(self, keep_baskets: bool = False) -> tuple[DataFrame, Lookup]:
         """The user and the movie factors after the latest step, all models side by side."""
-        return self._matrix.user_factors(self._weights), self._matrix.movie_lookup(self._movies)
+        users = self._matrix.user_factors(self._weights, keep_baskets)
+        return users, self._matrix.movie_lookup(self._movies)
 
     def progress(self, which: int = 0) -> Progress:
         """How well one of the models fits after the latest step, from the Gram matrices alone."""
@@ -163,12 +165,12 @@ class AlsTrainer:
         own = self.components[which]
         return float(np.sum(self._user_gram[own, own] * self._movie_gram[own, own]))
 
-    def model(self, which: int = 0) -> FactorModel:
+    def model(self, which: int = 0, keep_baskets: bool = False) -> FactorModel:
         """One of the models after the latest step."""
-        settings, (users, movies) = self.settings[which], self.factors()
+        settings, (users, movies) = self.settings[which], self.factors(keep_baskets)
         own = F.slice("factors", self.components[which].start + 1, settings.rank).alias("factors")
-        users, movies = materialize(users.select("user_id", own)), movies.select("movie_id", own)
-        return FactorModel(users, movies, settings, self.iterations)
+        users = materialize(users.withColumn("factors", own))
+        return FactorModel(users, movies.select("movie_id", own), settings, self.iterations)
 
     def _inverse(self, gram_matrix: np.ndarray, n_vectors: int) -> np.ndarray:
         return ridge_inverse(gram_matrix * self._same_model, n_vectors, self._reg)
@@ -179,8 +181,13 @@ def fit_als(
     settings: AlsSettings = DEFAULT_SETTINGS,
     iterations: int = DEFAULT_ITERATIONS,
     init: DataFrame | None = None,
+    keep_baskets: bool = False,
 ) -> FactorModel:
-    """Train for a fixed number of iterations, logging the matrix's shape and each one's error."""
+    """Train for a fixed number of iterations, logging the matrix's shape and each one's error.
+
+    With ``keep_baskets`` the users also carry the ``movies`` that they rated other than 0, so that
+    scoring need not read the ratings again.
+    """
     if iterations < 1:
         raise ValueError(f"training needs at least one iteration, not {iterations}")
     trainer = AlsTrainer(ratings, [settings], init)
@@ -189,7 +196,7 @@ def fit_als(
     for iteration in range(iterations):
         trainer.step()
         log.info("Iteration %d: RMSE %.4f over all cells", iteration, trainer.progress().rmse)
-    return trainer.model()
+    return trainer.model(keep_baskets=keep_baskets)
 
 
 def fit_preferences(
@@ -232,13 +239,13 @@ def fold_in(model: FactorModel, ratings: DataFrame) -> DataFrame:
 def _with_start(
     ratings: DataFrame, settings: Sequence[AlsSettings], init: DataFrame | None, seed_missing: bool
 ) -> DataFrame:
-    """The ratings partitioned and sorted by user, each with its user's starting ``factors``."""
+    """The clean ratings, user after user, each with its user's starting ``factors``."""
     width = sum(each.rank for each in settings)
     seeded = F.concat(*(start_vector("user_id", each.rank, each.seed) for each in settings))
     start = seeded if seed_missing else zeros(width)
     typed = ratings.selectExpr("bigint(user_id)", "bigint(movie_id)", "double(rating)")
-    rows = typed.repartition("user_id")
+    rows = ratings_by_user(typed)
     if init is not None:
         rows = rows.join(usable_vectors(init, width).hint("merge"), "user_id", "left")
-        start = F.coalesce("factors", start)
-    return rows.sortWithinPartitions("user_id").select(*typed.columns, start.alias("factors"))
+        rows, start = rows.sortWithinPartitions("user_id"), F.coalesce("factors", start)
+    return rows.select(*typed.columns, start.alias("factors"))

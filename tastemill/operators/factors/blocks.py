@@ -12,9 +12,11 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -68,7 +70,7 @@ class BroadcastVectors:
 
     def deliver(self, blocks: DataFrame) -> tuple[DataFrame, BlockMatrix]:
         """The blocks, and how a task gets the vectors of one block's movies."""
-        shared = self.spark.sparkContext.broadcast((self.ids, self.matrix))
+        shared = self._broadcast
 
         def block_vectors(block: Block) -> np.ndarray:
             ids, matrix = shared.value
@@ -76,6 +78,14 @@ class BroadcastVectors:
 
         return blocks, block_vectors
 
+    def release(self) -> None:
+        """Free the executors' copies. They are sent again if a later pass needs them."""
+        self._broadcast.unpersist()
+
+    @cached_property
+    def _broadcast(self) -> Broadcast:
+        return self.spark.sparkContext.broadcast((self.ids, self.matrix))
+
 
 @dataclass(frozen=True)
 class JoinedVectors:
@@ -116,12 +126,15 @@ class JoinedVectors:
         supplied = named.join(parcels.hint("merge"), "block").drop("block")
         return supplied, lambda block: block["vectors"].reshape(len(block["movie_ids"]), -1)
 
+    def release(self) -> None:
+        """Executors keep nothing of a joined table."""
+
 
 MovieVectors = BroadcastVectors | JoinedVectors
 
 
 class RatingBlocks:
-    """Packs ratings that are partitioned and sorted by user and carry its starting ``factors``."""
+    """Packs ratings that come user after user and carry their user's starting ``factors``."""
 
     def __init__(self, ratings: DataFrame, width: int) -> None:
         self._width = width
@@ -141,15 +154,24 @@ class RatingBlocks:
 
     def products(self, weights: MovieVectors) -> tuple[MovieVectors, np.ndarray]:
         """``R'P`` and ``P'P`` for ``P = RW``, in one pass."""
-        return self._vectors.from_totals(self._totals(*self._weighted(weights)), self._width)
+        products = self._vectors.from_totals(self._totals(*self._weighted(weights)), self._width)
+        weights.release()
+        return products
 
-    def user_factors(self, weights: MovieVectors) -> DataFrame:
-        """``user_id, factors``: the rows of ``RW``."""
+    def user_factors(self, weights: MovieVectors, keep_baskets: bool = False) -> DataFrame:
+        """``user_id, factors``: the rows of ``RW``, and on request the rated ``movies``."""
 
         def users(block: Block, factors: np.ndarray) -> pa.RecordBatch:
-            return pa.record_batch({"user_id": block["user_ids"], "factors": to_vectors(factors)})
-
-        return _map_blocks(*self._weighted(weights), users, "user_id long, factors array<double>")
+            columns = {"user_id": block["user_ids"], "factors": to_vectors(factors)}
+            if keep_baskets:
+                rated = np.flatnonzero(block["ratings"])
+                bounds = np.append(np.searchsorted(rated, block["starts"]), len(rated))
+                movies = block["movie_ids"][block["slots"][rated]]
+                columns["movies"] = pa.ListArray.from_arrays(bounds, movies)
+            return pa.record_batch(columns)
+
+        schema = "user_id long, factors array<double>" + ", movies array<long>" * keep_baskets
+        return _map_blocks(*self._weighted(weights), users, schema)
 
     def movie_lookup(self, vectors: MovieVectors) -> Lookup:
         """Per-movie vectors as a table of known size."""

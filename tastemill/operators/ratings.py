@@ -34,10 +34,20 @@ def user_baskets(raw: DataFrame) -> DataFrame:
     return raw.where(has_ids()).groupBy("user_id").agg(collect_ids("movie_id").alias("movies"))
 
 
-def rating_profiles(ratings: DataFrame) -> DataFrame:
-    """``user_id, profile``: each user's ``(movie_id, rating)`` entries by ascending movie."""
-    entries = F.collect_list(F.struct("movie_id", "rating"))
-    return ratings.groupBy("user_id").agg(F.sort_array(entries).alias("profile"))
+def rating_profiles(raw: DataFrame) -> DataFrame:
+    """``user_id, profile``: each user's clean ``(movie_id, rating)`` entries by ascending movie.
+
+    Cleaning and grouping share one shuffle, so the rows need not go through ``clean_ratings``.
+    """
+    entries = F.sort_array(F.collect_set(F.struct("movie_id", "rating"))).alias("entries")
+    is_highest = "(entry, i) -> entry.movie_id IS DISTINCT FROM get(entries, i + 1).movie_id"
+    grouped = usable_rows(raw).groupBy("user_id").agg(entries)
+    return grouped.selectExpr("user_id", f"filter(entries, {is_highest}) AS profile")
+
+
+def ratings_by_user(raw: DataFrame) -> DataFrame:
+    """The rows of ``clean_ratings``, partitioned by user and with each user's rows in a run."""
+    return rating_profiles(raw).selectExpr("user_id", "inline_outer(profile)")
 
 
 def profile_baskets(profiles: DataFrame) -> DataFrame:

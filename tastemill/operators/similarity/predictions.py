@@ -39,14 +39,17 @@ def neighbor_predictions(neighbors: DataFrame, profiles: DataFrame) -> DataFrame
 
 def neighbor_votes(pairs: DataFrame, neighbors: DataFrame, ratings: DataFrame) -> DataFrame:
     """Join user-movie pairs to the ``rank`` and ``vote`` of each neighbour who rated the movie."""
-    asked = pairs.join(neighbors.select(*USER_PAIR, "rank"), "user_id")
+    asked = materialize(pairs.join(neighbors.select(*USER_PAIR, "rank"), "user_id"))
     votes = ratings.selectExpr("user_id AS other_id", "movie_id", "rating AS vote")
     answered = salted_join(asked, votes, ["other_id", "movie_id"])
     return answered.select(*pairs.columns, "rank", "vote")
 
 
 class Neighborhood:
-    """Rating profiles and their look-alike index, computed once for any number of searches."""
+    """Rating profiles and their look-alike index, computed once for any number of searches.
+
+    The ratings need not be clean.
+    """
 
     def __init__(self, ratings: DataFrame, banding: Banding = DEFAULT_BANDING) -> None:
         profiles = rating_profiles(ratings).withColumn("movies", F.col("profile.movie_id"))

@@ -13,7 +13,13 @@ from tastemill.operators import blending, evaluation
 from tastemill.operators.changes import latest_changes
 from tastemill.operators.factors import algebra, als, observed, scoring, space
 from tastemill.operators.joins import Lookup
-from tastemill.operators.ratings import PAIR, rated_before, usable_rows, user_baskets
+from tastemill.operators.ratings import (
+    PAIR,
+    rated_before,
+    ratings_by_user,
+    usable_rows,
+    user_baskets,
+)
 from tastemill.plans import models
 from tastemill.queries import inputs
 from tastemill.sources.scratch import materialize
@@ -51,14 +57,14 @@ def score_unrated_from_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores of every unrated movie for the campaign users, from the supplied vectors."""
     users, movies = (algebra.usable_vectors(v, RANK) for v in _supplied_vectors(spark, data_dir))
     targets = inputs.target_users(spark, data_dir)
-    ratings = inputs.ratings(spark, data_dir).join(targets, "user_id", "semi")
-    return scoring.score_unrated(users.join(targets, "user_id"), Lookup.of(movies), ratings, RANK)
+    seen = scoring.nonzero_baskets(inputs.ratings(spark, data_dir).join(targets, "user_id", "semi"))
+    return scoring.score_unrated(users.join(targets, "user_id"), Lookup.of(movies), seen, RANK)
 
 
 def als_fit_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rank-5 model after five iterations, as stored for later scoring."""
     store = inputs.new_store(spark, "model")
-    models.save_model(store, als.fit_als(inputs.ratings(spark, data_dir)))
+    models.save_model(store, als.fit_als(inputs.raw_ratings(spark, data_dir)))
     return model_rows(models.load_model(store))
 
 
@@ -70,14 +76,14 @@ def als_fit_from_numpy_start(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def als_training_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The error and the objective after each iteration, until the fit stops improving."""
-    _, history = als.fit_until_converged(inputs.ratings(spark, data_dir))
+    _, history = als.fit_until_converged(inputs.raw_ratings(spark, data_dir))
     schema = "array<struct<iteration long, rmse double, objective double>>"
     return spark.range(1).select(F.inline(constant([line._asdict() for line in history], schema)))
 
 
 def als_resume_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model trained from the supplied user vectors, pausing after two iterations."""
-    ratings, store = inputs.ratings(spark, data_dir), inputs.new_store(spark, "model")
+    ratings, store = inputs.raw_ratings(spark, data_dir), inputs.new_store(spark, "model")
     start = read_table(spark, data_dir, "user_vectors")
     models.train_resumably(store, ratings, iterations=2, init=start)
     store.reload()
@@ -87,7 +93,7 @@ def als_resume_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 def als_fold_in_newcomers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Factors for the change feed's new users, added to the stored model without training again."""
     store = inputs.new_store(spark, "model")
-    models.save_model(store, als.fit_als(inputs.ratings(spark, data_dir)))
+    models.save_model(store, als.fit_als(inputs.raw_ratings(spark, data_dir)))
     changes = latest_changes(read_table(spark, data_dir, "rating_changes"))
     return _components(models.add_newcomers(store, changes.where(~F.col("removed"))))
 
@@ -102,32 +108,38 @@ def als_refit_after_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def als_top_picks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored list of each user's ten highest-scoring unrated movies."""
-    ratings = inputs.ratings(spark, data_dir)
-    model = als.fit_als(ratings)
-    picks = scoring.top_picks(model.users, model.movies, scoring.nonzero_baskets(ratings), k=10)
+    model = als.fit_als(inputs.raw_ratings(spark, data_dir), keep_baskets=True)
+    picks = scoring.top_picks(model.users, model.movies, k=10)
     return save_table(inputs.new_store(spark, "picks"), "picks", picks)
 
 
+def als_pick_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each of a user's ten picks, the three movies they rated that add most to its score."""
+    raw = inputs.raw_ratings(spark, data_dir)
+    model = als.fit_als(raw, keep_baskets=True)
+    picks = materialize(scoring.top_picks(model.users, model.movies, k=10))
+    return scoring.pick_reasons(model, picks, ratings_by_user(raw), k=3)
+
+
 def als_movie_audiences(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each movie, the twenty highest-scoring users who have not rated it."""
-    ratings = inputs.ratings(spark, data_dir)
-    model = als.fit_als(ratings)
-    return scoring.top_audiences(model.users, model.movies, scoring.nonzero_baskets(ratings), k=20)
+    model = als.fit_als(inputs.raw_ratings(spark, data_dir), keep_baskets=True)
+    return scoring.top_audiences(model.users, model.movies, k=20)
 
 
 def als_similar_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each movie, the five closest in factor space, even without common raters."""
-    return scoring.closest_movies(als.fit_als(inputs.ratings(spark, data_dir)), k=5)
+    return scoring.closest_movies(als.fit_als(inputs.raw_ratings(spark, data_dir)), k=5)
 
 
 def approx_factor_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three close users in factor space for every user."""
-    return space.approx_factor_neighbors(als.fit_als(inputs.ratings(spark, data_dir)), k=3)
+    return space.approx_factor_neighbors(als.fit_als(inputs.raw_ratings(spark, data_dir)), k=3)
 
 
 def taste_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The users in eight taste groups, by their fitted factors."""
-    return space.taste_clusters(als.fit_als(inputs.ratings(spark, data_dir)), n_clusters=8)
+    return space.taste_clusters(als.fit_als(inputs.raw_ratings(spark, data_dir)), n_clusters=8)
 
 
 def als_parameter_search(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,9 +20,14 @@ SUPPORT = SupportRule(8, Fraction(1, 200))
 HOLDOUT_START = "2024-07-01"
 
 
+def raw_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ratings as delivered, for operators that clean them while grouping them by user."""
+    return read_table(spark, data_dir, "ratings")
+
+
 def ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean ratings."""
-    return clean_ratings(read_table(spark, data_dir, "ratings"))
+    return clean_ratings(raw_ratings(spark, data_dir))
 
 
 def changed_ratings(spark: SparkSession, data_dir: str, before: DataFrame) -> DataFrame:
@@ -32,7 +37,7 @@ def changed_ratings(spark: SparkSession, data_dir: str, before: DataFrame) -> Da
 
 def baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's basket, for a single pass."""
-    return user_baskets(read_table(spark, data_dir, "ratings"))
+    return user_baskets(raw_ratings(spark, data_dir))
 
 
 def stored_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +52,7 @@ def target_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_and_test(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The clean ratings before ``HOLDOUT_START``, and the pairs first rated from then on."""
-    return split_ratings(read_table(spark, data_dir, "ratings"), HOLDOUT_START)
+    return split_ratings(raw_ratings(spark, data_dir), HOLDOUT_START)
 
 
 def new_store(spark: SparkSession, label: str) -> TableStore:

@@ -24,7 +24,7 @@ def user_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rating_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's movies and ratings as two parallel lists, by ascending movie."""
-    return rating_views.rating_profiles(inputs.ratings(spark, data_dir)).select(
+    return rating_views.rating_profiles(inputs.raw_ratings(spark, data_dir)).select(
         "user_id",
         set_size("profile").alias("n_movies"),
         F.col("profile.movie_id").alias("movie_ids"),

@@ -140,7 +140,7 @@ def purchase_neighbor_offers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recommendations_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten stored movies for every registered user: neighbours' picks first, then popular ones."""
-    neighborhood = Neighborhood(inputs.ratings(spark, data_dir))
+    neighborhood = Neighborhood(inputs.raw_ratings(spark, data_dir))
     viewers = read_table(spark, data_dir, "viewers").select("user_id")
     popular = catalogue.popular_picks(
         catalogue.with_baskets(viewers, neighborhood.baskets),
@@ -161,7 +161,7 @@ def _index(spark: SparkSession, data_dir: str, banding: Banding = DEFAULT_BANDIN
 
 
 def _profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialize(rating_profiles(inputs.ratings(spark, data_dir)))
+    return materialize(rating_profiles(inputs.raw_ratings(spark, data_dir)))
 
 
 def _follows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,10 @@ import re
 
 import pytest
 
+from tastemill.operators.factors.als import fit_als
+from tastemill.operators.factors.scoring import als_predictions
 from tastemill.operators.ratings import user_baskets
+from tastemill.operators.similarity.predictions import Neighborhood
 from tastemill.queries import deliveries, factors, mining, ratings, similarity
 from tastemill.sources.tables import read_table
 from tests.helpers import plan_of
@@ -38,6 +41,17 @@ def test_baskets_read_only_the_ids_and_push_their_filter_down(spark, data_dir):
     assert plan.count("Exchange") == 1
 
 
+def test_one_shuffle_of_the_ratings_serves_cleaning_training_and_seen_movies(
+    spark, data_dir, checkpointed_plans
+):
+    raw = read_table(spark, data_dir, "ratings")
+    scoring = plan_of(als_predictions(fit_als(raw, keep_baskets=True)))
+    voting = plan_of(Neighborhood(raw).predictions())
+    reading = [plan for plan in [*checkpointed_plans, scoring, voting] if "FileScan" in plan]
+    assert [plan.count("Exchange") for plan in reading] == [1, 1]
+    assert not re.search(r"Join \[user_id", scoring)
+
+
 def test_a_line_is_split_once_however_it_is_filtered(spark, data_dir):
     assert plan_of(deliveries.validate_ratings_csv(spark, data_dir)).count("split(") == 1
 

@@ -119,6 +119,22 @@ def test_top_picks(result, model):
     assert_best(result, model.predictions(), 10)
 
 
+@checks(factors.als_pick_reasons)
+def test_reasons_are_the_largest_terms_of_each_prediction(result, model):
+    predictions, terms = model.predictions(), {}
+    pulls = model.q @ ridge(model.q, np.eye(len(model.movies))).T
+    for (user, _), movie in best_per_owner(predictions, 10).items():
+        rated = model.r[model.users.index(user)]
+        parts = rated * pulls[model.movies.index(movie)]
+        assert parts.sum() == pytest.approx(predictions[user, movie])
+        terms |= {((user, movie), model.movies[at]): parts[at] for at in np.flatnonzero(rated)}
+    reasons = {(*pair, rank): reason for (pair, rank), reason in best_per_owner(terms, 3).items()}
+    assert keyed(result, 3, "reason_id") == reasons
+    contributions = {key: terms[key[:2], reason] for key, reason in reasons.items()}
+    assert_close(keyed(result, 3, "contribution"), contributions)
+    assert_close(keyed(result, 3, "prediction"), {key: predictions[key[:2]] for key in reasons})
+
+
 @checks(factors.als_movie_audiences)
 def test_movie_audiences(result, model):
     assert columns_of(result) == "movie_id int64, rank int64, user_id int64, prediction double"
