@@ -9,16 +9,22 @@ from tastemill.operators.changes import change_flaw, latest_changes
 from tastemill.operators.encoding import decode_ratings, dense_index, encode_ratings
 from tastemill.operators.joins import Lookup
 from tastemill.operators.ratings import PAIR, clean_ratings
+from tastemill.sources.archive import with_archived_names
 from tastemill.sources.outputs import check_apart
 from tastemill.sources.rating_csv import is_readable, is_unreadable, parse_lines, read_delivery
 from tastemill.sources.scratch import materialize
 from tastemill.sources.store import TableStore
 
 
-def load_ratings(store: TableStore, input_path: str) -> DataFrame:
-    """Replace the tables ``ratings`` and ``quarantine`` from CSV files; return the ratings."""
+def load_ratings(store: TableStore, input_path: str, archive: DataFrame | None = None) -> DataFrame:
+    """Replace the tables ``ratings`` and ``quarantine`` from CSV files; return the ratings.
+
+    If the files were restored from an ``archive`` of lines, the quarantine has their names in it.
+    """
     check_apart(store.spark, input_path, store.path)
     rows, unreadable = read_delivery(store.spark, input_path)
+    if archive is not None:
+        unreadable = with_archived_names(unreadable, archive)
     return store_ratings(store, clean_ratings(rows), quarantine=unreadable)
 
 

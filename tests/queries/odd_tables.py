@@ -16,7 +16,8 @@ STARS = [0.5, 1.0, 2.0, 2.5, 3.0, 3.5, 4.0, 4.0, 5.0] * 3 + [0.0, -0.0, -1.0, 10
 NOT_FINITE = [None, math.nan, math.inf, -math.inf]
 SEGMENTS = ["north", "north", "north", "North", "north ", "(none)", None]
 TITLES = [None, ' "A", b ', "Ü"]
-FILES = ["a.csv", "A.csv", "_hidden.csv", "with space/ü=1%.csv", ""]
+FILES = ["a.csv", "A.csv", "_hidden.csv", "with space/ü=1%.csv", "", "long/" * 60]
+MARKED_LINE = "\N{ZERO WIDTH NO-BREAK SPACE}777,9,3.0"
 
 SKIPPED_LINES = [None, "", " \t\r", "userId,movieId,rating", " userId\t"]
 READABLE_LINES = [
@@ -69,6 +70,7 @@ def write_odd_tables(spark, folder):
     march = datetime(2025, 3, 1)
     lines = [(chance.choice(FILES[:3]), f"{u},{m},{stars},17") for u, m, stars, _ in ratings]
     lines += [(FILES[0], line) for line in ODD_LINES] + [(name, "1,9,2") for name in FILES[3:] * 2]
+    lines = [(FILES[1], MARKED_LINE), *lines, (FILES[1], MARKED_LINE), ("!first", MARKED_LINE)]
     tables = {
         "ratings": ratings,
         "rating_lines": [(name, number - 9, line) for number, (name, line) in enumerate(lines)],
