@@ -9,17 +9,18 @@ popular a movie is.
 
 from __future__ import annotations
 
+import logging
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.functions.fingerprints import fingerprint
-from tastemill.functions.numbers import hash_bucket
+from tastemill.functions.numbers import constant, hash_bucket
 from tastemill.functions.sets import collect_in_order, set_size, subsets_one_smaller
 from tastemill.operators.catalogue import movie_supports
 from tastemill.operators.copies import distinct_baskets
@@ -29,6 +30,8 @@ from tastemill.operators.mining.proposals import propose_itemsets
 from tastemill.operators.ranking import top_k
 from tastemill.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class SupportRule:
@@ -121,8 +124,10 @@ def frequent_itemsets(
     """
     min_support = whole_support(min_support)
     if not by and (proposed := propose_itemsets(baskets, min_support)) is not None:
+        log.info("Counting the sets that blocks of baskets proposed for support %d", min_support)
         supports = count_holders(baskets, Lookup.measured(proposed))
         return materialize(supports.where(F.col("support") >= min_support))
+    log.info("Growing sets size by size, as blocks cannot propose those of support %d", min_support)
     grower = SetGrower(baskets, Lookup.of(frequent_movies(baskets, min_support, by)), by)
     levels = [grower.singles]
     # A frequent set of size k + 1 needs k + 1 frequent subsets of size k.
@@ -208,44 +213,67 @@ def top_itemsets(
 ) -> DataFrame:
     """``n_movies, rank, itemset, support``: the ``k`` most common sets of each of ``sizes``.
 
-    Ties go to the smaller id list. Only the best ``beam`` sets of a size are grown. Sets grow by
-    ascending id, so no descendant ranks above its ancestor, and the answer is exact once the last
-    set in every full beam ranks below all winners of larger size. Until then the beam is widened.
+    Ties go to the smaller id list. Sets grow by ascending id, so no set ranks above one that it
+    grew from. A first pass grows only the best ``beam`` sets of each size, and its winners stand if
+    they outrank all that it left out. Otherwise its last winner is a floor, and a second pass grows
+    every set above that, in the baskets that are long enough.
     """
     supports = materialize(frequent_movies(baskets, min_support))
-    order = [F.desc("support"), F.col("itemset")]
     beam = max(beam, k)
-    while True:
-        movies = Lookup.of(supports.orderBy(F.desc("support"), "movie_id").limit(beam))
-        grower = SetGrower(baskets, movies, popular_first=False)
-        levels = [grower.singles]
-        while len(levels) < max(sizes):
-            grown = grower.grow(levels[-1], min_support)
-            levels.append(Lookup.of(grown.orderBy(*order).limit(beam)))
-        found = reduce(DataFrame.union, (level.table for level in levels))
-        found = found.withColumn("n_movies", set_size("itemset"))
-        winners = top_k(found.where(F.col("n_movies").isin(*sizes)), ["n_movies"], order, k)
-        if _beam_was_wide_enough(_last_if_full(found, beam), _last_if_full(winners, k), sizes):
-            return winners.select("n_movies", "rank", "itemset", "support")
-        beam *= 8
-
-
-def _last_if_full(sets: DataFrame, full: int) -> dict[int, tuple]:
-    """Per size with ``full`` sets, the sort key ``(-support, ids)`` of the lowest-ranking one."""
-    last = F.max(F.struct(-F.col("support"), "itemset"))
-    per_size = sets.groupBy("n_movies").agg(F.count("*"), last).collect()
-    return {size: tuple(key) for size, count, key in per_size if count == full}
-
-
-def _beam_was_wide_enough(
-    last_grown: dict[int, tuple], last_winner: dict[int, tuple], sizes: Sequence[int]
-) -> bool:
-    if 1 in last_grown:
-        # A movie outside the beam is missing from the baskets, so it must lose on support alone.
-        last_grown = {**last_grown, 1: (last_grown[1][0], [])}
-    return all(
-        size in last_winner and last_winner[size] <= cut
-        for size in sizes
-        for smaller, cut in last_grown.items()
-        if smaller < size
+    movies = Lookup.of(supports.orderBy(F.desc("support"), "movie_id").limit(beam))
+    levels = _grow_best(
+        baskets, movies, max(sizes), min_support, lambda sets: sets.orderBy(_standing()).limit(beam)
     )
+    cuts = [_last_of_first(level.table, beam) for level in levels[:-1]]
+    if cuts and cuts[0]:
+        # A movie outside the beam is missing from the baskets, so it must lose on support alone.
+        cuts[0] = (cuts[0][0], [])
+
+    def contenders(size: int) -> DataFrame:
+        floor = _last_of_first(levels[size - 1].table, k)
+        if all(cut is None or floor and floor <= cut for cut in cuts[: size - 1]):
+            return levels[size - 1].table
+        return _sets_down_to(floor, baskets.where(F.size("movies") >= size), size, min_support)
+
+    found = reduce(DataFrame.union, map(contenders, sizes))
+    sized = found.withColumn("n_movies", set_size("itemset"))
+    winners = top_k(sized, ["n_movies"], [_standing()], k)
+    return winners.select("n_movies", "rank", "itemset", "support")
+
+
+def _standing() -> Column:
+    """Sorts the most common sets first, and equally common ones by their ids."""
+    return F.struct((-F.col("support")).alias("rarity"), "itemset")
+
+
+def _last_of_first(sets: DataFrame, n: int) -> tuple | None:
+    """The standing of the set in place ``n``, or None if there are fewer."""
+    first = sets.select(_standing().alias("standing")).orderBy("standing").limit(n).collect()
+    return tuple(first[-1].standing) if len(first) == n else None
+
+
+def _grow_best(
+    baskets: DataFrame,
+    movies: Lookup,
+    size: int,
+    min_support: int,
+    choose: Callable[[DataFrame], DataFrame],
+) -> list[Lookup]:
+    """The levels up to ``size``, each grown by ascending id from the chosen sets of the last."""
+    grower = SetGrower(baskets, movies, popular_first=False)
+    levels = [grower.singles]
+    while len(levels) < size:
+        levels.append(Lookup.of(choose(grower.grow(levels[-1], min_support))))
+    return levels
+
+
+def _sets_down_to(
+    floor: tuple | None, baskets: DataFrame, size: int, min_support: int
+) -> DataFrame:
+    """All sets of one size whose standing is ``floor`` or better; without one, all that count."""
+    above = F.lit(True)
+    if floor:
+        min_support, last_ids = -floor[0], constant(floor[1], "array<long>")
+        above = (F.col("support") > min_support) | (F.col("itemset") <= last_ids)
+    movies = Lookup.of(frequent_movies(baskets, min_support))
+    return _grow_best(baskets, movies, size, min_support, lambda sets: sets.where(above))[-1].table

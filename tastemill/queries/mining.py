@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemill.functions.sets import id_list, set_size
-from tastemill.operators.mining import containment, itemsets, pairs, rules
-from tastemill.operators.ratings import split_baskets, user_baskets, with_segments
+from tastemill.operators.mining import containment, itemsets, pairs, rules, sequences
+from tastemill.operators.ratings import distinct_ids, split_baskets, user_baskets, with_segments
 from tastemill.plans import mining as stored
 from tastemill.queries import inputs
 from tastemill.sources.scratch import materialize
@@ -56,6 +56,15 @@ def sampled_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     return _with_size(itemsets.sampled_itemsets(baskets, min_support))
 
 
+def frequent_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The paths from movie to movie that many users take, and how often each last step follows."""
+    firsts = materialize(sequences.first_ratings(inputs.raw_ratings(spark, data_dir)))
+    n_users = distinct_ids(firsts, "user_id").count()
+    found = sequences.frequent_sequences(firsts, inputs.SUPPORT.threshold(n_users))
+    n_movies = set_size("sequence").alias("n_movies")
+    return _as_text(found.select("sequence", n_movies, "support", "confidence"), "sequence")
+
+
 def bundle_support(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many users rated all movies of each bundle, and whether that makes it frequent."""
     baskets = inputs.stored_baskets(spark, data_dir)

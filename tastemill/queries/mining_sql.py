@@ -184,3 +184,20 @@ SELECT * REPLACE (array_to_string(antecedent, ',') AS antecedent),
        support / antecedent_support AS confidence, confidence > 0.5 AS holds
 FROM counted
 """
+
+FREQUENT_SEQUENCES = """
+WITH RECURSIVE firsts AS MATERIALIZED (
+    SELECT user_id, movie_id, min(rated_at) AS rated_at FROM ratings
+    WHERE user_id IS NOT NULL AND movie_id IS NOT NULL AND rated_at IS NOT NULL GROUP BY ALL),
+needed AS (SELECT greatest(8, count(DISTINCT user_id) / 200) FROM firsts),
+followers(user_id, ids, rated_at, before, support) AS (
+    SELECT user_id, [movie_id], rated_at, NULL::BIGINT, count(*) OVER (PARTITION BY movie_id) AS n
+    FROM firsts QUALIFY n >= (FROM needed)
+    UNION ALL
+    SELECT user_id, ids || [movie_id], firsts.rated_at, support,
+           count(*) OVER (PARTITION BY ids, movie_id) AS n
+    FROM followers JOIN firsts USING (user_id)
+    WHERE firsts.rated_at > followers.rated_at QUALIFY n >= (FROM needed))
+SELECT DISTINCT array_to_string(ids, ',') AS sequence, len(ids) AS n_movies, support,
+       support / before AS confidence
+FROM followers WHERE len(ids) > 1"""

@@ -1,14 +1,27 @@
 """Frequent sets and association rules."""
 
+import logging
+import random
+from collections import Counter
+from datetime import datetime
 from fractions import Fraction
-from itertools import combinations
+from itertools import combinations, pairwise, permutations
 
 import pytest
 from pyspark.sql import functions as F
 
-from tastemill.operators.mining import containment, itemsets, pairs, proposals, rules
+from tastemill.operators.mining import containment, itemsets, pairs, proposals, rules, sequences
+from tastemill.queries import mining, mining_sql
 from tests import brute_force
-from tests.helpers import basket_frame, frame, mapping, random_baskets, tuples
+from tests.helpers import (
+    assert_same_table,
+    basket_frame,
+    frame,
+    mapping,
+    random_baskets,
+    run_sql,
+    tuples,
+)
 
 SIX = dict(enumerate([{10, 20, 30}] * 2 + [{10, 20}, {10, 30}, {20, 40}, {10, 20, 30, 40}]))
 SIX_SUPPORTS = {
@@ -103,19 +116,54 @@ def test_two_passes_over_segments_find_exactly_the_frequent_sets(spark):
     assert not found.where("NOT is_frequent").isEmpty()
 
 
-def test_a_narrow_beam_is_widened_until_the_top_sets_are_exact(spark):
-    # The most common triples consist of movies that are not among the most common ones.
-    baskets = {user: {user % 5, 5 + user % 2} for user in range(60)}
-    baskets |= {user: {20, 21, 22, 23, 24} for user in range(60, 63)}
-    supports = brute_force.itemsets(baskets, 2)
+TOP_SET_CASES = {
+    "common triples of uncommon movies": {user: {user % 5, 5 + user % 2} for user in range(60)}
+    | {user: {20, 21, 22, 23, 24} for user in range(60, 63)},
+    "all tied": {user: set(range(user // 2 * 6, user // 2 * 6 + 6)) for user in range(40)},
+    "one quadruple": {user: {user // 3, user // 3 + 1} for user in range(600)}
+    | {user: {900, 901, 902, 903} for user in (-1, -2)},
+}
+
+
+@pytest.mark.parametrize("case", TOP_SET_CASES)
+def test_top_sets_beyond_the_beam_are_exact_and_no_limit_grows(spark, monkeypatch, case):
+    baskets, limits = basket_frame(spark, TOP_SET_CASES[case]), set()
+    limit = type(baskets).limit
+    monkeypatch.setattr(type(baskets), "limit", lambda rows, n: limits.add(n) or limit(rows, n))
+    supports = brute_force.itemsets(TOP_SET_CASES[case], 2)
     in_order = sorted(supports, key=lambda ids: (-supports[ids], ids))
     expected = [
         (size, rank, ids, supports[ids])
-        for size in (2, 3)
+        for size in (2, 3, 4)
         for rank, ids in enumerate([ids for ids in in_order if len(ids) == size][:3], start=1)
     ]
-    found = itemsets.top_itemsets(basket_frame(spark, baskets), k=3, sizes=(2, 3), beam=3)
-    assert tuples(found) == expected
+    assert tuples(itemsets.top_itemsets(baskets, k=3, sizes=(2, 3, 4), beam=5)) == expected
+    assert max(limits) == 5
+
+
+@pytest.mark.parametrize("scale, miner", [("sf0.01", "size by size"), ("sf0.1", "proposed")])
+def test_the_query_is_exact_with_either_miner(spark, data_root, caplog, scale, miner):
+    with caplog.at_level(logging.INFO, "tastemill"):
+        found = mining.frequent_itemsets(spark, f"{data_root}/{scale}").toArrow()
+    assert miner in caplog.text
+    assert_same_table(found, run_sql(f"{data_root}/{scale}", mining_sql.FREQUENT_ITEMSETS))
+
+
+def test_sequences_need_strictly_later_first_ratings(spark, any_scale):
+    chance = random.Random(0)
+    days = {(u, m): m + chance.randrange(3) for u in range(30) for m in chance.sample(range(7), 5)}
+    rows = [(*pair, datetime(2024, n, day + 1)) for pair, day in days.items() for n in (1, 2)]
+    raw = frame(spark, [*rows, (1, 9, None)], "user_id long, movie_id long, rated_at timestamp_ntz")
+    supports = Counter(
+        path
+        for user, movies in brute_force.baskets_of(days).items()
+        for length in range(1, 6)
+        for path in permutations(movies, length)
+        if all(days[user, one] < days[user, two] for one, two in pairwise(path))
+    )
+    expected = {p: (n, n / supports[p[:-1]]) for p, n in supports.items() if n >= 2 and len(p) > 1}
+    assert mapping(sequences.frequent_sequences(sequences.first_ratings(raw), 2)) == expected
+    assert max(map(len, expected)) >= 4
 
 
 def test_a_sample_estimates_supports_repeatably(spark):
