@@ -23,6 +23,9 @@ from tastemill.sources.store import TableStore
 # Online learning derives this table from the user factors, so any other change to them drops it.
 MOVIE_SUMS = "movie_sums"
 
+# What streams read of a stored model, a few users at a time.
+PER_USER_TABLES = ("ratings", "user_factors")
+
 _BLEND_TABLES = ("centred", "user_offsets", "neighbors")
 
 
@@ -32,10 +35,10 @@ def save_model(store: TableStore, model: FactorModel) -> None:
         _write_model(store, model)
 
 
-def load_model(store: TableStore) -> FactorModel:
-    """The model that ``save_model`` stored."""
+def load_model(store: TableStore, around: DataFrame | None = None) -> FactorModel:
+    """The model that ``save_model`` stored, with all users or at least those in ``around``."""
     settings = AlsSettings(**store.notes["settings"])
-    return FactorModel(*_factor_tables(store), settings, store.notes["iterations"])
+    return FactorModel(*_factor_tables(store, around), settings, store.notes["iterations"])
 
 
 def train_resumably(
@@ -111,11 +114,11 @@ def load_blend(store: TableStore) -> Blend:
 
 
 def _write_model(store: TableStore, model: FactorModel) -> None:
-    store.replace("user_factors", model.users)
+    store.replace("user_factors", model.users.select("user_id", "factors"))
     store.replace("movie_factors", model.movies.table)
     store.drop(MOVIE_SUMS)
     store.notes.update(settings=asdict(model.settings), iterations=model.iterations)
 
 
-def _factor_tables(store: TableStore) -> tuple[DataFrame, Lookup]:
-    return store.read("user_factors"), Lookup.measured(store.read("movie_factors"))
+def _factor_tables(store: TableStore, around: DataFrame | None = None) -> tuple[DataFrame, Lookup]:
+    return store.read("user_factors", around), Lookup.measured(store.read("movie_factors"))

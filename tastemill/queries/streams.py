@@ -11,13 +11,14 @@ from tastemill.operators.mining.itemsets import SupportRule
 from tastemill.operators.ratings import PAIR
 from tastemill.operators.similarity.lsh import BUCKET, lsh_buckets
 from tastemill.plans.mining import store_rules
-from tastemill.plans.models import load_model, save_model
+from tastemill.plans.models import PER_USER_TABLES, load_model, save_model
 from tastemill.queries import inputs
 from tastemill.queries.factors import model_rows
 from tastemill.sources.store import TableStore
 from tastemill.sources.tables import read_table
 from tastemill.streaming import factors, lookalikes, ratings, serving, supports
 from tastemill.streaming.backfill import backfill, backfill_files
+from tastemill.streaming.sink import partition_by_user
 
 # A movie is frequent in a week with at least 2 raters, and at least one in 200 of that week's.
 WEEKLY_SUPPORT = SupportRule(2, Fraction(1, 200))
@@ -61,6 +62,7 @@ def stream_lsh_index(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_rule_triggers(spark: SparkSession, data_dir: str) -> DataFrame:
     """A next movie for each arriving rating, from rules mined beforehand."""
     store = inputs.new_store(spark, "rules")
+    partition_by_user(store, "baskets")
     store_rules(store, inputs.baskets(spark, data_dir), inputs.SUPPORT)
     backfill(_changes(spark, data_dir), lambda feed: serving.suggest_next_movies(feed, store))
     return store.read("suggestions")
@@ -86,5 +88,6 @@ def _changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _trained_store(spark: SparkSession, data_dir: str) -> TableStore:
     store = inputs.new_store(spark, "model")
+    partition_by_user(store, *PER_USER_TABLES)
     save_model(store, fit_als(store.replace("ratings", inputs.ratings(spark, data_dir))))
     return store

@@ -18,7 +18,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         shared = spark.conf.get(CHECKPOINT_SETTING, None)
-        if not shared and not context.master.startswith("local"):
+        if not shared and context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="tastemill-"))
     return context.getCheckpointDir()

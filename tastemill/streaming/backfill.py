@@ -5,11 +5,12 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tastemill.functions.numbers import hash_bucket
 from tastemill.sources.archive import restore_files
-from tastemill.sources.scratch import scratch_path
+from tastemill.sources.scratch import materialize, scratch_path
 
 DELIVERIES = 3
 
@@ -21,12 +22,17 @@ def backfill(
 ) -> None:
     """Deliver all of ``history`` to a watched folder in parts, running the job after each.
 
-    Every run but the first is a restart from the job's saved progress.
+    Every run but the first is a restart from the job's saved progress. A row's part follows
+    from its values, and each further copy of it goes to the next part, as a redelivery would.
     """
     spark = history.sparkSession
     inbox = scratch_path(spark, "inbox")
+    copies = history.select(F.struct("*").alias("row")).groupBy("row").count()
+    first = hash_bucket(deliveries, "row")
+    turns = F.explode(F.sequence(first, first + F.col("count") - 1)).alias("turn")
+    planned = materialize(copies.select("row", turns))
     for number in range(deliveries):
-        part = history.where(hash_bucket(deliveries, *history.columns) == number)
+        part = planned.where(F.col("turn") % deliveries == number).select("row.*")
         part.write.mode("append").parquet(inbox)
         start_job(spark.readStream.schema(history.schema).parquet(inbox)).awaitTermination()
 

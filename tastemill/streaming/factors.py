@@ -17,16 +17,20 @@ from tastemill.operators.changes import apply_changes, latest_changes
 from tastemill.operators.factors.algebra import gram, ridge_inverse, transformed
 from tastemill.operators.factors.als import fold_in
 from tastemill.operators.ratings import PAIR, distinct_ids, restrict_to_users
-from tastemill.plans.models import MOVIE_SUMS, load_model
+from tastemill.plans.models import MOVIE_SUMS, PER_USER_TABLES, load_model
 from tastemill.sources.scratch import materialize
 from tastemill.sources.store import TableStore
-from tastemill.streaming.sink import start_stream
+from tastemill.streaming.sink import partition_by_user, start_stream
 
 
 def learn_from_changes(
     changes: DataFrame, store: TableStore, every: str | None = None
 ) -> StreamingQuery:
-    """Keep the stored factor model, and the table ``ratings`` it was trained on, up with a feed."""
+    """Keep the stored factor model, and the table ``ratings`` it was trained on, up with a feed.
+
+    A change that leaves its rating as stored, such as a redelivered or a stale one, moves nothing.
+    """
+    partition_by_user(store, *PER_USER_TABLES)
     if MOVIE_SUMS not in store:
         model = load_model(store)
         rank = model.settings.rank
@@ -38,10 +42,15 @@ def learn_from_changes(
 
 
 def _learn(store: TableStore, batch: DataFrame) -> None:
-    model, changes = load_model(store), materialize(batch)
+    batch = materialize(batch)
+    stored = materialize(*restrict_to_users(batch, store.read("ratings", around=batch)))
+    compared = batch.join(stored.withColumnRenamed("rating", "before"), PAIR, "left")
+    changes = materialize(compared.where("rating IS DISTINCT FROM before"))
+    if changes.isEmpty():
+        return
+    model = load_model(store, around=changes)
     rank = model.settings.rank
-    touched = restrict_to_users(changes, store.read("ratings"), model.users)
-    old_ratings, old_users = map(materialize, touched)
+    old_ratings, old_users = map(materialize, restrict_to_users(changes, stored, model.users))
     new_ratings = materialize(apply_changes(old_ratings, changes))
     new_users = materialize(
         distinct_ids(new_ratings, "user_id")

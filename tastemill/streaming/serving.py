@@ -9,10 +9,10 @@ from tastemill.operators.changes import added_ratings
 from tastemill.operators.factors.scoring import score_requests
 from tastemill.operators.mining.rules import rules_by_trigger, triggered_suggestions
 from tastemill.operators.ratings import PAIR
-from tastemill.plans.models import load_model
+from tastemill.plans.models import PER_USER_TABLES, load_model
 from tastemill.sources.scratch import materialize
 from tastemill.sources.store import TableStore
-from tastemill.streaming.sink import start_stream
+from tastemill.streaming.sink import partition_by_user, start_stream
 
 
 def suggest_next_movies(
@@ -22,10 +22,12 @@ def suggest_next_movies(
 
     The store must hold the tables ``rules`` and ``baskets``, which stay fixed meanwhile.
     """
-    triggers, baskets = rules_by_trigger(store.read("rules")), store.read("baskets")
+    partition_by_user(store, "baskets")
+    triggers = rules_by_trigger(store.read("rules"))
 
-    def write_batch(events: DataFrame) -> None:
-        suggestions = triggered_suggestions(materialize(events), baskets, triggers)
+    def write_batch(batch: DataFrame) -> None:
+        batch = materialize(batch)
+        suggestions = triggered_suggestions(batch, store.read("baskets", around=batch), triggers)
         store.append("suggestions", suggestions.drop("movie_id"))
 
     events = added_ratings(changes).select("change_id", *PAIR).dropDuplicates(["change_id"])
@@ -39,10 +41,12 @@ def answer_requests(
 
     The store must hold a factor model and the table ``ratings`` that it was trained on.
     """
-    model, ratings = load_model(store), store.read("ratings")
+    partition_by_user(store, *PER_USER_TABLES)
 
-    def write_batch(new_requests: DataFrame) -> None:
-        answers = score_requests(materialize(new_requests), model, ratings)
+    def write_batch(batch: DataFrame) -> None:
+        batch = materialize(batch)
+        model, ratings = load_model(store, around=batch), store.read("ratings", around=batch)
+        answers = score_requests(batch, model, ratings)
         store.append("answers", answers.drop(*PAIR))
 
     new_requests = requests.select("request_id", *PAIR).dropDuplicates(["request_id"])

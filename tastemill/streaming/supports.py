@@ -12,9 +12,10 @@ from tastemill.operators.changes import added_ratings
 from tastemill.operators.joins import Lookup
 from tastemill.operators.mining.itemsets import SupportRule
 from tastemill.operators.mining.pairs import pair_supports
-from tastemill.operators.ratings import has_ids, restrict_to_users
+from tastemill.operators.ratings import PAIR, has_ids, restrict_to_users
+from tastemill.sources.scratch import materialize
 from tastemill.sources.store import TableStore
-from tastemill.streaming.sink import start_stream, start_upserts
+from tastemill.streaming.sink import partition_by_user, start_stream, start_upserts
 
 # Every rating also counts for the null movie, whose support is then the number of users.
 _MOVIE_AND_TOTAL = "explode(array(movie_id, NULL)) AS movie_id"
@@ -53,19 +54,27 @@ def track_pair_supports(
     """Keep exact supports in ``pair_supports`` for all pairs of movies that were ever frequent.
 
     No other pair can be frequent. When a movie first reaches the threshold, its pairs are counted
-    from the stored baskets; from then on a basket adds only the pairs with its new movies.
+    from all stored baskets. From then on a basket adds only the pairs with its new movies, so any
+    other batch reads just the baskets of its own users. Those also tell which ratings are repeats.
     """
+    partition_by_user(store, "baskets")
+    store.declare("baskets", StructType.fromDDL("user_id long, movie_id long, added_in int"))
     store.declare("movies", StructType.fromDDL("movie_id long, support long, tracked_since int"))
     store.declare("pair_supports", StructType.fromDDL("movie_a long, movie_b long, support long"))
 
-    def write_batch(first_ratings: DataFrame) -> None:
-        now = store.version
+    def write_batch(batch: DataFrame) -> None:
+        now, batch = store.version, materialize(batch.distinct())
+        earlier = materialize(*restrict_to_users(batch, store.read("baskets", around=batch)))
+        is_repeat = [batch[name].eqNullSafe(earlier[name]) for name in PAIR]
+        first_ratings = batch.join(earlier, is_repeat, "anti")
         added = store.append("baskets", first_ratings.withColumn("added_in", F.lit(now)))
         tracked = _count_movies(store, added, rule, now)
-        _count_pairs(store, tracked, now)
+        newly_tracked = tracked.table.where(F.col("tracked_since") == now)
+        baskets = earlier.union(added) if newly_tracked.isEmpty() else store.read("baskets")
+        _count_pairs(store, tracked.attach(baskets, ["movie_id"]), now)
 
     held = ratings.where(has_ids()).selectExpr("user_id", _MOVIE_AND_TOTAL)
-    return start_stream(held.dropDuplicates(), store, write_batch, every)
+    return start_stream(held, store, write_batch, every)
 
 
 def current_frequent_pairs(store: TableStore, rule: SupportRule) -> DataFrame:
@@ -92,10 +101,9 @@ def _count_movies(store: TableStore, added: DataFrame, rule: SupportRule, now: i
     return Lookup.measured(store.replace("movies", movies).drop("support").dropna())
 
 
-def _count_pairs(store: TableStore, tracked: Lookup, now: int) -> None:
+def _count_pairs(store: TableStore, held: DataFrame, now: int) -> None:
     """Add the pairs in which a movie is new to its basket or newly tracked."""
     is_known = F.greatest("added_in", "tracked_since") < now
-    held = tracked.attach(store.read("baskets"), ["movie_id"])
     (touched,) = restrict_to_users(held.where(~is_known), held)
     baskets = touched.groupBy("user_id").agg(
         collect_in_order("movie_id", is_known).alias("movies"),

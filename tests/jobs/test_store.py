@@ -8,7 +8,7 @@ import pytest
 from tastemill.sources import scratch
 from tastemill.sources import store as store_module
 from tastemill.sources.store import TableStore
-from tests.helpers import frame, mapping
+from tests.helpers import frame, mapping, plan_of
 
 
 def table(spark, rows):
@@ -31,7 +31,7 @@ def test_writes_are_invisible_until_committed(spark, store):
 
 
 def test_upserts_deletes_and_appends_apply_in_order_across_compaction(spark, store, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_PENDING_UPSERTS", 2)
+    monkeypatch.setattr(store_module, "PARTS_PER_MERGE", 2)
     expected = {1: "a", 2: "a", None: "a"}
     store.replace("t", table(spark, expected))
     for rows, gone in [({None: "b", 3: "b"}, 1), ({1: "c"}, 3), ({2: "d"}, None), ({3: "e"}, 2)]:
@@ -42,6 +42,34 @@ def test_upserts_deletes_and_appends_apply_in_order_across_compaction(spark, sto
     assert mapping(store.read("t")) == {1: "c", 2: "f", 3: "e"}
 
 
+def test_small_writes_are_merged_and_the_base_is_never_rewritten(spark, store, monkeypatch):
+    monkeypatch.setattr(store_module, "PARTS_PER_MERGE", 3)
+    base = store.replace("kept", table(spark, dict.fromkeys(range(50), "old"))).inputFiles()
+    for key in range(10):
+        store.append("log", table(spark, {key: "new"}))
+        store.upsert("kept", table(spark, {key: "new"}), ["key"])
+
+    def folders(name):
+        return {file.rpartition("/")[0] for file in store.read(name).inputFiles()}
+
+    assert (len(folders("log")), len(folders("kept"))) == (2, 3)
+    assert set(base) < set(store.read("kept").inputFiles())
+    assert mapping(store.read("log")) == dict.fromkeys(range(10), "new")
+    assert mapping(store.read("kept")) == {key: "new" if key < 10 else "old" for key in range(50)}
+
+
+def test_a_partitioned_table_is_read_only_around_the_wanted_keys(spark, store):
+    store.replace("t", table(spark, dict.fromkeys(range(200), "old")))
+    assert store.partition("t", "key", 10) and not store.partition("t", "key", 20)
+    changes = table(spark, dict.fromkeys(range(0, 200, 2), "new"))
+    store.upsert("t", changes, ["key"], delete=table(spark, {7: ""}))
+    near = store.read("t", around=frame(spark, [(6,), (7,), (9,), (None,)], "key int"))
+    assert mapping(near.where("key IN (6, 7, 9)")) == {6: "new", 9: "old"}
+    assert len(near.inputFiles()) <= 6 and len(store.read("t").inputFiles()) == 20
+    assert "GreaterThanOrEqual(key," in plan_of(near)
+    assert store.read("t", around=table(spark, {})).isEmpty()
+
+
 def test_a_second_writer_cannot_overwrite_a_commit(spark, store):
     TableStore(spark, store.path).commit(writer="first")
     with pytest.raises(FileExistsError):
@@ -57,8 +85,9 @@ def test_a_job_cannot_be_resumed_with_other_settings(store):
         store.pin(support=4)
 
 
-def test_a_cluster_must_name_a_shared_checkpoint_folder():
-    context = Mock(master="yarn", **{"getCheckpointDir.return_value": None})
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_a_shared_checkpoint_folder(master):
+    context = Mock(master=master, **{"getCheckpointDir.return_value": None})
     with pytest.raises(RuntimeError, match=scratch.CHECKPOINT_SETTING):
         scratch.checkpoint_root(SimpleNamespace(sparkContext=context, conf={}))
     configured = {scratch.CHECKPOINT_SETTING: "hdfs:///shared"}

@@ -1,5 +1,7 @@
 """Streams fed with late and repeated rows, and stopped in the middle of a batch."""
 
+import re
+from collections import Counter
 from datetime import date
 from functools import partial
 
@@ -12,7 +14,8 @@ from tastemill.operators.mining.itemsets import SupportRule
 from tastemill.plans.mining import store_rules
 from tastemill.plans.models import load_model, save_model
 from tastemill.streaming import factors, lookalikes, ratings, serving, supports
-from tastemill.streaming.sink import STATE_SETTINGS
+from tastemill.streaming.backfill import backfill
+from tastemill.streaming.sink import STATE_SETTINGS, start_stream
 from tests import brute_force
 from tests.helpers import (
     assert_close,
@@ -27,6 +30,7 @@ from tests.helpers import (
 from tests.jobs.feeds import change_frame
 
 RATINGS = random_ratings(6, n_users=25, n_movies=12)
+REQUESTS = "request_id long, user_id long, movie_id long"
 
 
 @pytest.fixture
@@ -123,8 +127,7 @@ def test_a_redelivered_rating_gets_one_suggestion(spark, store, deliver):
 def test_a_redelivered_request_gets_one_answer(spark, store, deliver, trained):
     (unrated, score), rated = trained.predictions().popitem(), max(RATINGS, key=RATINGS.get)
     batches = [[(1, *unrated), (2, None, 0)], [(1, *unrated), (3, *rated), (3, *rated)]]
-    schema = "request_id long, user_id long, movie_id long"
-    deliver(serving.answer_requests, [frame(spark, batch, schema) for batch in batches])
+    deliver(serving.answer_requests, [frame(spark, batch, REQUESTS) for batch in batches])
     expected = [(1, "scored", pytest.approx(score)), (2, "unknown", None), (3, "rated", None)]
     assert tuples(store.read("answers")) == expected
 
@@ -149,6 +152,54 @@ def test_online_learning_equals_half_steps_on_the_dense_matrix(spark, store, del
     assert_close(components_of(load_model(store)), model.components())
 
 
+def test_redelivered_and_stale_changes_move_no_factor(spark, store, deliver, trained):
+    first = [(1, 0, 0, 1.5, 5), (2, 90, 1, 4.0, 5), (3, *max(RATINGS), "x", 5)]
+    deliver(factors.learn_from_changes, [change_frame(spark, first)])
+    learned = components_of(load_model(store))
+    stale = [(4, 0, 0, 5.0, 2), (5, 77, 77, "x", 9)]
+    deliver(factors.learn_from_changes, [change_frame(spark, b) for b in (first, stale)])
+    assert components_of(load_model(store)) == learned
+
+
+@pytest.mark.parametrize("job", ["pairs", "suggestions", "answers", "learning"])
+def test_a_batch_of_one_user_reads_one_bucket(spark, store, deliver, trained, monkeypatch, job):
+    rule = SupportRule(4)
+    track_pairs = partial(supports.track_pair_supports, rule=rule)
+    start, batch = {
+        "pairs": (track_pairs, rating_frame(spark, {(0, 77): 1})),
+        "suggestions": (serving.suggest_next_movies, change_frame(spark, [(1, 0, 3, 1.0, 1)])),
+        "answers": (serving.answer_requests, frame(spark, [(1, 0, 3)], REQUESTS)),
+        "learning": (factors.learn_from_changes, change_frame(spark, [(1, 0, 3, 1.5, 1)])),
+    }[job]
+    if job == "pairs":
+        deliver(start, [rating_frame(spark, RATINGS)])
+    elif job == "suggestions":
+        store_rules(store, basket_frame(spark, brute_force.baskets_of(RATINGS)), rule)
+    deliver(start, [batch.limit(0)])
+
+    read, buckets = store.read, set()
+
+    def recording(name, around=None):
+        rows = read(name, around)
+        buckets.update(re.findall(r"key_bucket=\d+", " ".join(rows.inputFiles())))
+        return rows
+
+    monkeypatch.setattr(store, "read", recording)
+    deliver(start, [batch])
+    assert len(buckets) == 1
+
+
+def test_backfill_delivers_the_copies_of_a_row_in_different_batches(spark, store):
+    rows, batches = [(1, "a")] * 3 + [(None, "b")] * 2 + [(2, None)], []
+
+    def start(feed):
+        return start_stream(feed, store, lambda batch: batches.append(tuples(batch)))
+
+    backfill(frame(spark, rows, "key long, value string"), start)
+    assert Counter(sum(batches, [])) == Counter(rows)
+    assert all(len(set(batch)) == len(batch) for batch in batches)
+
+
 def test_online_learning_continues_from_a_newly_trained_model(spark, store, deliver, trained):
     deliver(factors.learn_from_changes, [change_frame(spark, [(1, 0, 0, 1.5, 5)])])
     save_model(store, fit_als(store.read("ratings"), AlsSettings(rank=2, seed=7), iterations=1))
