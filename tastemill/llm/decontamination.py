@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastemill.llm.kernels.winnow import seeds_by_text
+from tastemill.llm.kernels.winnow import item_seeds, wanted_seeds
 from tastemill.llm.kernels.words import Words, byte_table, text_blocks
 from tastemill.operators.joins import Lookup
 from tastemill.sources.scratch import materialize
@@ -62,8 +61,9 @@ def find_contamination(
     index = _benchmark_index(benchmark, span_words, gram_words)
     spans = [row.span for row in index.table.select("span").distinct().collect()]
     wanted = docs.sparkSession.sparkContext.broadcast(_fingerprint_bitmap(index))
+    scan = _scan(lambda words: wanted_seeds(words, spans, gram_words, wanted.value))
     scanned = materialize(
-        docs.select(F.col(id_col).alias("id"), _scan(spans, gram_words, wanted).alias("scan"))
+        docs.select(F.col(id_col).alias("id"), scan.alias("scan"))
         .select("id", "scan.*")
         .withColumn("row", F.monotonically_increasing_id())
     )
@@ -80,28 +80,23 @@ def find_contamination(
     )
 
 
-def _scan(spans: Sequence[int], gram_words: int, wanted: Broadcast | None = None) -> Column:
-    """The number of words in ``text``, and its fingerprints with the words around them."""
+def _scan(seeds_of: Callable[[Words], list]) -> Column:
+    """The number of words in ``text``, and its seeds: fingerprints with the words around them."""
     word_bytes = byte_table(WORD_CHARACTER)
 
     def scan(texts):
-        bitmap, rows = wanted and wanted.value, []
-        for block in text_blocks(texts):
-            words = Words.of(block, word_bytes)
-            seeds = seeds_by_text(words, spans, gram_words, bitmap)
-            rows.append(pa.array(list(zip(words.counts, seeds, strict=True)), _SCAN))
+        blocks = (Words.of(block, word_bytes) for block in text_blocks(texts))
+        rows = [pa.array(zip(words.counts, seeds_of(words)), _SCAN) for words in blocks]
         return pa.chunked_array(rows, _SCAN).combine_chunks()
 
     return F.arrow_udf(scan, _SCAN_TYPE)("text")
 
 
 def _benchmark_index(benchmark: DataFrame, span_words: int, gram_words: int) -> Lookup:
-    """The fingerprints of every item, for the one span length that applies to it."""
-    scan = _scan(range(1, span_words + 1), gram_words)
-    seeds = benchmark.select("item_id", scan.alias("scan")).select("*", F.inline("scan.seeds"))
-    own = seeds.where(F.col("span") == F.least("scan.n_words", F.lit(span_words)))
+    scan = _scan(lambda words: item_seeds(words, span_words, gram_words))
     names = ["span", "fingerprint", "item_id", "before AS item_before", "after AS item_after"]
-    return Lookup.of(own.selectExpr(*names).distinct())
+    seeds = benchmark.select("item_id", F.inline(scan["seeds"]))
+    return Lookup.of(seeds.selectExpr(*names).distinct())
 
 
 def _fingerprint_bitmap(index: Lookup) -> np.ndarray:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 
@@ -29,22 +29,38 @@ def winnow(words: Words, span: int, gram: int) -> tuple[np.ndarray, np.ndarray]:
     return np.flatnonzero(chosen), grams[chosen].view(np.int64)
 
 
-def seeds_by_text(
-    words: Words, spans: Sequence[int], gram: int, wanted: np.ndarray | None = None
+def item_seeds(words: Words, span: int, gram: int) -> list[list[tuple]]:
+    """The seeds of each text, for runs of ``span`` words or for the whole text if it is shorter."""
+    spans = np.minimum(words.counts, span)
+    present = np.unique(spans[spans > 0]).tolist()
+    return _seeds(words, present, gram, lambda own_span, owners, _: spans[owners] == own_span)
+
+
+def wanted_seeds(
+    words: Words, spans: Sequence[int], gram: int, bitmap: np.ndarray
+) -> list[list[tuple]]:
+    """The seeds of each text for all ``spans``, if a bitmap over their low bits has them."""
+
+    def is_wanted(_span: int, _owners: np.ndarray, prints: np.ndarray) -> np.ndarray:
+        return bitmap[(prints >> 6) % len(bitmap)] >> (prints & 63) & 1 == 1
+
+    return _seeds(words, spans, gram, is_wanted)
+
+
+def _seeds(
+    words: Words, spans: Sequence[int], gram: int, is_kept: Callable[..., np.ndarray]
 ) -> list[list[tuple]]:
     """Each text's ``(span, fingerprint, word position, text before, text from there on)``.
 
-    The two texts reach as far as any ``span`` words around the gram. ``wanted`` is a bitmap over
-    the low bits of fingerprints; those that it lacks are left out.
+    The two texts reach as far as any ``span`` words around the gram.
     """
     seeds: list[list[tuple]] = [[] for _ in words.counts]
     for span in spans:
         length = min(gram, span)
         at, prints = winnow(words, span, length)
-        if wanted is not None:
-            is_wanted = wanted[(prints >> 6) % len(wanted)] >> (prints & 63) & 1 == 1
-            at, prints = at[is_wanted], prints[is_wanted]
         owners = np.searchsorted(words.firsts, at, "right") - 1
+        kept = is_kept(span, owners, prints)
+        at, prints, owners = at[kept], prints[kept], owners[kept]
         first, end = words.firsts[owners], words.firsts[owners + 1]
         lefts = words.starts[np.maximum(at - (span - length), first)]
         rights = words.ends[np.minimum(at + span, end) - 1]
