@@ -16,7 +16,11 @@ _ROW_BITS = 33
 
 
 def top_k(
-    rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], k: int, name: str = "rank"
+    rows: DataFrame,
+    by: Sequence[Column | str],
+    order: Sequence[Column | str],
+    k: int,
+    name: str = "rank",
 ) -> DataFrame:
     """The first ``k`` rows of each group, numbered from 1 in the column ``name``.
 

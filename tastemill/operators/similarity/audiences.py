@@ -20,9 +20,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastemill.functions.sets import collect_in_order
+from tastemill.functions.numbers import total
+from tastemill.functions.sets import collect_in_order, jaccard
 from tastemill.operators.catalogue import movie_supports
-from tastemill.operators.joins import Lookup, Tiling
+from tastemill.operators.joins import Lookup, grid_tiles, spread
 from tastemill.operators.ranking import top_k
 from tastemill.operators.similarity.pairs import MATCH
 from tastemill.operators.similarity.tiles import best_matches, tile_matches
@@ -31,12 +32,8 @@ from tastemill.sources.scratch import materialize
 # A tile holds up to about this many probes and this many members.
 TILE_USERS = 4096
 
-# The movies that each pass visits. Every pass runs behind the bars of those before it.
-_PASSES = (
-    "position = 0",
-    "position > 0 AND 2 * position < size",
-    "position > 0 AND 2 * position >= size",
-)
+# A probe first visits the rarest third of its movies, and the others behind the bar from those.
+_PASSES = ("3 * position < size", "3 * position >= size")
 
 
 def search_audiences(
@@ -48,23 +45,23 @@ def search_audiences(
     ``known`` compete too, and give the first bars.
     """
     ordered = materialize(_rarest_first(users, by))
-    largest = ordered.agg(F.max("size")).first()[0] or 1
-    rests = ordered.select("*", F.posexplode("movies").alias("position", "movie_id")).withColumn(
-        "movies", F.expr("slice(movies, position + 1, size)")
-    )
-    members = top_k(rests.where("is_member"), [*by, "movies"], ["size", F.desc("user_id")], k)
-    members = materialize(members.drop("rank").withColumn("size_class", _size_class(F.col("size"))))
+    members = materialize(_members(ordered, by, k))
+    audience = [*by, "movie_id", "size_class"]
+    sizes = F.min("size").alias("smallest"), F.max("size").alias("largest")
+    audiences = Lookup.of(members.groupBy(*audience).agg(_n_tiles().alias("width"), *sizes))
 
-    if known is None:
-        known = users.limit(0).selectExpr("user_id", "user_id AS other_id", "0D AS jaccard")
-    best = best_matches(known, k)
+    best = None if known is None else best_matches(known, k)
     for in_pass in _PASSES:
-        best = materialize(best)
-        bars = best.where(F.col("rank") == k).selectExpr("user_id", "jaccard AS bar")
-        probes = ordered.where("is_probe").join(bars, "user_id", "left").fillna({"bar": 0})
-        visits = materialize(_visits(probes, in_pass, largest))
-        found = _matches(visits, members, [*by, "movie_id", "size_class"], k)
-        best = best_matches(best.select(*MATCH).union(found), k)
+        probes = ordered.where("is_probe")
+        if best is None:
+            probes = probes.withColumn("bar", F.lit(0.0))
+        else:
+            best = materialize(best)
+            bars = best.where(F.col("rank") == k).selectExpr("user_id", "jaccard AS bar")
+            probes = probes.join(bars, "user_id", "left").fillna({"bar": 0})
+        visits = audiences.attach(_rests(probes).where(in_pass), [*by, "movie_id"])
+        found = _matches(materialize(visits.where(_may_reach_bar())), members, audience, k)
+        best = best_matches(found if best is None else found.union(best.select(*MATCH)), k)
     return best
 
 
@@ -74,32 +71,44 @@ def _rarest_first(users: DataFrame, by: Sequence[str]) -> DataFrame:
     held = users.select(*own, F.explode("movies").alias("movie_id"))
     ordered = supports.attach(held, [*by, "movie_id"]).groupBy(*own)
     ordered = ordered.agg(collect_in_order("movie_id", "support").alias("movies"))
-    return ordered.withColumn("size", F.size("movies"))
+    return spread(ordered, *own).withColumn("size", F.size("movies"))
 
 
-def _size_class(size: Column) -> Column:
-    """Baskets of 1 to 3 movies form a class, those of 4 to 15 the next, and so on."""
-    return F.floor(F.log2(F.greatest(size, F.lit(1)) + 0.5) / 2)
+def _rests(baskets: DataFrame) -> DataFrame:
+    """One row per basket and ``movie_id``, with only the ``movies`` from its ``position`` on."""
+    held = baskets.select("*", F.posexplode("movies").alias("position", "movie_id"))
+    return held.withColumn("movies", F.expr("slice(movies, position + 1, size)"))
 
 
-def _visits(probes: DataFrame, in_pass: str, largest: int) -> DataFrame:
-    """Each probe's rest, for every movie and class of members in which it may reach its bar."""
-    n_rest, size, bar = F.expr("size - position"), F.col("size"), F.col("bar")
-    longest = F.least(F.ceil(F.try_divide(n_rest, bar)) + n_rest - size, F.lit(largest))
-    classes = F.sequence(_size_class(F.floor(bar * size)), _size_class(longest))
-    return (
-        probes.select("*", F.posexplode("movies").alias("position", "movie_id"))
-        .where(F.expr(in_pass) & (n_rest / size >= bar))
-        .withColumn("movies", F.expr("slice(movies, position + 1, size)"))
-        .withColumn("size_class", F.explode(classes))
-    )
+def _members(ordered: DataFrame, by: Sequence[str], k: int) -> DataFrame:
+    """The ``k`` best holders of each rest. Size classes begin at the powers of four."""
+    # Leading with a hash lets the sort decide almost every comparison on one number.
+    same_rest = [F.xxhash64(*by, "movies"), *by, "movies"]
+    best = top_k(_rests(ordered.where("is_member")), same_rest, ["size", F.desc("user_id")], k)
+    return best.withColumn("size_class", F.floor(F.log2(F.col("size") + 0.5) / 2))
+
+
+def _may_reach_bar() -> Column:
+    """Whether a member of the most favourable size in the audience could, by holding the rest."""
+    n_rest = F.size("movies")
+    other_size = F.least(F.greatest(n_rest, "smallest"), "largest")
+    return jaccard(F.least(n_rest, other_size), F.col("size"), other_size) >= F.col("bar")
 
 
 def _matches(visits: DataFrame, members: DataFrame, audience: Sequence[str], k: int) -> DataFrame:
-    lowest_bars = Lookup.of(visits.groupBy(*audience).agg(F.min("bar").alias("bar")))
-    reachable = lowest_bars.attach(members, audience).where("size(movies) / size >= bar")
-    probing = visits.withColumn("is_member", F.lit(False))
-    sides = materialize(probing.unionByName(reachable.withColumn("is_probe", F.lit(False))))
-    tiling = Tiling.of(sides, audience, "is_probe", "is_member", TILE_USERS)
-    dealt = tiling.deal(sides, "is_probe", "user_id")
-    return tile_matches(dealt, [*audience, "tile"], k, tiling.n_tiles)
+    """Cut each visited audience into a grid of tiles, and compare within those."""
+    demands = _n_tiles().alias("height"), F.min("bar").alias("lowest_bar")
+    grids = Lookup.of(visits.groupBy(*audience, "width").agg(*demands))
+    columns = [*audience, "user_id", "movies", "size"]
+    sides = visits.selectExpr(*columns, "true AS is_probe", "false AS is_member").union(
+        members.selectExpr(*columns, "false", "true")
+    )
+    tiles = grid_tiles("is_probe", "user_id", F.col("height"), F.col("width"))
+    reachable = grids.attach(sides, audience).where("size(movies) / size >= lowest_bar")
+    n_cut = grids.table.agg(total(F.expr("height * width - 1"))).first()[0]
+    dealt = reachable.withColumn("tile", F.explode(tiles))
+    return tile_matches(dealt, [*audience, "tile"], k, n_cut)
+
+
+def _n_tiles() -> Column:
+    return F.ceil(F.count("*") / TILE_USERS)
