@@ -8,7 +8,7 @@ from itertools import groupby, pairwise
 import numpy as np
 import pyarrow as pa
 
-from tastemill.functions.kernels.batches import flatten, to_vectors
+from tastemill.functions.kernels.batches import flatten, to_matrix, to_vectors
 
 # Small groups are compared about this many rows at a time.
 _PACK_ROWS = 256
@@ -27,6 +27,13 @@ def min_hashes(baskets: pa.Array, coefficients: np.ndarray, modulus: int, offset
     return to_vectors(np.column_stack([np.minimum.reduceat(h[slots], starts) for h in hashes]))
 
 
+def band_hashes(signatures: pa.Array, bands: int) -> pa.Array:
+    """Per signature and band, a sum of the band's values with fixed random 64-bit weights."""
+    values = to_matrix(signatures).reshape(len(signatures), bands, -1)
+    weights = np.random.RandomState(0).randint(2**63, size=values.shape[1:], dtype=np.int64) | 1
+    return to_vectors((values * weights).sum(axis=2))
+
+
 def top_jaccard(
     rows: pa.Table, group_starts: np.ndarray, k: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:

@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tastemill.functions.kernels.sets import min_hashes
+from tastemill.functions.kernels.sets import band_hashes, min_hashes
 
 # Up to this modulus, a * x + b stays within 64 bits once all three are reduced.
 LARGEST_MODULUS = math.isqrt(2**63 - 1)
@@ -38,14 +40,13 @@ class HashFamily:
 
     def signature(self, ids: str) -> Column:
         """Each hash's minimum over a non-empty array of ids."""
-        modulus, offset = self.modulus, self.offset
-        reduced = np.array([(a % modulus, b % modulus) for a, b in self.coefficients])
+        sign = self.signer()
+        return F.arrow_udf(lambda baskets: sign(baskets), "array<long>")(ids)
 
-        @F.arrow_udf("array<long>")
-        def minima(baskets: pa.Array) -> pa.Array:
-            return min_hashes(baskets, reduced, modulus, offset)
-
-        return minima(ids)
+    def signer(self) -> Callable[[pa.Array], pa.Array]:
+        """``signature`` as a function on a task's batch of baskets."""
+        reduced = np.array([(a % self.modulus, b % self.modulus) for a, b in self.coefficients])
+        return partial(min_hashes, coefficients=reduced, modulus=self.modulus, offset=self.offset)
 
     def residue(self, id_column: str) -> Column:
         """An id reduced to the range in which ``group_signature`` cannot overflow."""
@@ -85,6 +86,11 @@ class Banding:
         )
         return F.expr(f"array({', '.join(keys)})")
 
+    def hashed_buckets(self, ids: str) -> Column:
+        """One number per band, straight from the ids. Different buckets may rarely share theirs."""
+        sign, bands = self.family.signer(), self.bands
+        return F.arrow_udf(lambda baskets: band_hashes(sign(baskets), bands), "array<long>")(ids)
+
 
 def wide_family(n_hashes: int = 50) -> HashFamily:
     """The hashes ``950706376^i * (x + 1000003 i) mod (2^31 - 1)`` for i from 1.

@@ -21,7 +21,7 @@ from tastemill.operators.components import connected_components, relabel
 from tastemill.operators.copies import basket_members, distinct_baskets
 from tastemill.operators.joins import Lookup, as_other, spread, tiled_join
 from tastemill.operators.ranking import top_k
-from tastemill.operators.similarity.lsh import lsh_index, minhash_signatures, shared_bands
+from tastemill.operators.similarity.lsh import lsh_index, shared_bands
 from tastemill.operators.similarity.pairs import (
     USER_PAIR,
     attach_baskets,
@@ -66,18 +66,17 @@ def approx_similar_user_pairs(
     threshold = _exact(threshold)
     agreement = min(float(threshold) ** band_width, 1 - miss_rate)
     bands = math.ceil(math.log(miss_rate) / math.log(1 - agreement))
-    distinct = materialize(distinct_baskets(baskets))
-    keys = f"""transform(sequence(1, size(signature), {band_width}),
-                         start -> xxhash64(start, slice(signature, start, {band_width})))"""
-    signed = with_fingerprints(minhash_signatures(distinct, wide_family(bands * band_width)))
-    index = materialize(signed.selectExpr("user_id", "size", *WORDS, f"{keys} AS buckets"))
-    filed = index.withColumn("bucket", F.explode("buckets")).drop("buckets")
+    buckets = Banding(wide_family(bands * band_width), bands).hashed_buckets("movies")
+    index = materialize(with_fingerprints(distinct_baskets(baskets)).withColumn("buckets", buckets))
+    filed = index.select("user_id", "movies", "size", *WORDS, F.explode("buckets").alias("bucket"))
     # Most buckets hold one basket. Counting their bare keys keeps them out of the join.
     shared = Lookup.of(filed.groupBy("bucket").count().where("count > 1").drop("count"))
     filed = materialize(shared.attach(filed, ["bucket"], "semi"))
     met = tiled_join(filed, as_other(filed, ["bucket"]), ["bucket"])
     likely = met.where(F.expr("user_id < other_id") & _reaches(overlap_ceiling(), threshold))
-    return _user_pairs(_confirm(likely, distinct, threshold), baskets, distinct)
+    similar = with_jaccard(likely).where(_is_similar(threshold))
+    links = similar.select(*USER_PAIR, "n_common", "jaccard").distinct()
+    return _user_pairs(links, baskets, index.select("user_id", "movies", "copies"))
 
 
 def lookalike_groups(baskets: DataFrame, threshold: Fraction | float) -> DataFrame:
