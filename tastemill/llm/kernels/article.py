@@ -9,6 +9,10 @@ from tastemill.llm.kernels.outline import HEADINGS, PROSE, Block, Element, Outli
 
 # Recurring text counts this little when the article is looked for; it wins only if all text recurs.
 _RECURRING_WEIGHT = 0.001
+_BESIDE_TITLE_WEIGHT = 3
+
+# Without a class to go by, a sibling of the article needs this share of its text to be part of it.
+_PLAIN_SIBLING_SHARE = 0.1
 
 # A block is a menu entry from this share of linked text on, outside the article and inside it.
 _LINKED_OUTSIDE, _LINKED_INSIDE = 0.5, 0.9
@@ -59,35 +63,49 @@ def _furniture(page: Outline) -> set[Element]:
 
 
 def _article_roots(page: Outline, blocks: list[Block], shares: Mapping[int, float]) -> set[Element]:
-    """The ``article`` element, or the container with the most text of its own and its like."""
+    """The ``article`` or ``main`` element, or else the container with the most text of its own."""
+    held = _own_text(page, blocks, shares)
+    below = held.copy()
+    for element in reversed(page.elements[1:]):
+        below[element.parent] += below[element]
+
+    for tag in ("article", "main"):
+        named = [element for element in page.elements if element.tag == tag and below[element]]
+        best = max(named, key=lambda element: (element.has_title, below[element]), default=None)
+        if best and (best.has_title or 4 * below[best] >= below[page.elements[0]]):
+            return {best}
+    best = max(held, key=held.get, default=page.elements[0])
+    # An article may go on in siblings that look alike, but not in the next column of a table.
+    least = 0 if best.style or best.tag == "section" else held[best] * _PLAIN_SIBLING_SHARE
+    kind = (best.parent, best.tag, best.style) if best.tag != "td" else None
+    alike = (other for other in held if (other.parent, other.tag, other.style) == kind)
+    return {best, *(other for other in alike if held[other] > least)}
+
+
+def _own_text(page: Outline, blocks: list[Block], shares: Mapping[int, float]) -> Counter[Element]:
+    """How much unlinked text each container holds directly, weighted by how telling it is."""
     share = {None: 0.0}
     for element in page.elements:
         share[element] = max(share[element.parent], shares.get(element.subtree, 0.0))
+    titled = {block.element.parent for block in blocks if block.element.tag == "h1"}
     held: Counter[Element] = Counter()
     for block in blocks:
-        recurs = share[block.element]
+        container, recurs = _container(block.element), share[block.element]
         weight = _RECURRING_WEIGHT * (1 + _RECURRING_WEIGHT - recurs) if recurs else 1
-        held[_container(block.element)] += len(block.text) * (1 - block.linked) * weight
-    below = held.copy()
-    for element in reversed(page.elements[1:]):
-        below[element.parent] += below[element]
-
-    articles = [element for element in page.elements if element.tag == "article" and below[element]]
-    best = max(articles, key=lambda element: (element.has_title, below[element]), default=None)
-    if best and (best.has_title or 4 * below[best] >= below[page.elements[0]]):
-        return {best}
-    best = max(held, key=held.get, default=page.elements[0])
-    kind = (best.parent, best.tag, best.style)
-    return {other for other in page.elements if (other.parent, other.tag, other.style) == kind}
+        if container in titled and block.element.tag != "h1":
+            weight *= _BESIDE_TITLE_WEIGHT
+        held[container] += len(block.text) * (1 - block.linked) * weight
+    return held
 
 
 def _with_lead(blocks: list[Block], roots: set[Element], inside: set[Element]) -> list[Block]:
-    """The blocks inside the article, and a title or lead before it. Comments and teasers follow."""
+    """The blocks inside the article and, if it lacks its title, the title and lead before it."""
     end = max((at + 1 for at, block in enumerate(blocks) if block.element in inside), default=0)
-    root = next(iter(roots))
+    root = max(roots, key=lambda element: element.has_title)
 
     def is_lead(block: Block) -> bool:
-        return root.tag != "article" or block.element.tag == "h1" and not root.has_title
+        is_missing_title = block.element.tag == "h1" and not root.has_title
+        return is_missing_title or not (root.has_title or root.tag in ("article", "main"))
 
     return [block for block in blocks[:end] if block.element in inside or is_lead(block)]
 

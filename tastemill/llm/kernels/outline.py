@@ -39,6 +39,7 @@ _FURNITURE_WORDS = frozenset(
     "social sponsor sponsored subscribe toolbar widget".split()
 )
 _ARTICLE_WORDS = frozenset("article entry post story".split())
+_ABOUT_NEIGHBOURS = re.compile(r"\b(?:has|with|no)[-_]\S+")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -170,5 +171,5 @@ def _marks(attrs: dict[str, str | None]) -> frozenset[str]:
     if hidden or _HIDING_STYLE.search(attrs.get("style") or ""):
         return frozenset({"hidden"})
     names = " ".join(attrs.get(name) or "" for name in ("class", "id", "role"))
-    words = set(map(str.lower, _NAME_WORD.findall(names)))
+    words = set(map(str.lower, _NAME_WORD.findall(_ABOUT_NEIGHBOURS.sub("", names))))
     return _FURNITURE_WORDS & (words - {"header"} if words & _ARTICLE_WORDS else words)

@@ -56,6 +56,10 @@ def plain_page(number, second=None):
         ("<h1>Title</h1><p>Hint</p><article><p>The body</p></article>", "Title\nThe body"),
         ('<div class="post-header"><h1>Title</h1></div><div><p>The body</div>', "Title\nThe body"),
         ("<div><button><div>Left open</div></div><p>Body", "Body"),
+        ('<div class="with-sidebar"><p>A</p><p>B</p></div>', "A\nB"),
+        ("<main><div class=a><p>The first part</div><div class=b><p>B</main>", "The first part\nB"),
+        ("<table><tr><td><p>Main</p><p>column</p><td><p>Side</p><p>bar</table>", "Main\ncolumn"),
+        ("<p>Hi<div><h1>T</h1><p>Short text</div><div class=x><p>A longer reply", "T\nShort text"),
         ("<nav>Only a menu</nav>", ""),
         ("<div>" * 5000 + "Deep", "Deep"),
     ],
