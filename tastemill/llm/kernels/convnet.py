@@ -13,6 +13,10 @@ from tastemill.llm.kernels.words import Words
 FEATURE_BITS = 19
 STEM_BYTES = (4, 6)
 
+# Trained weights are rounded to this step. Sums of their products are then exact in any order, so
+# a text's score does not depend on the texts beside it.
+_WEIGHT_STEP = 2.0**-8
+
 # Responses this close count as one peak, so that repeating the same words makes no further peak.
 _SAME_PEAK = np.float32(1e-4)
 
@@ -149,6 +153,8 @@ def train(texts: Sequence[np.ndarray], labels: np.ndarray, settings: Training) -
         for feature in where:
             np.add.at(by_row, feature, by_vector[touched])
         sparse.step(by_row, rows)
+    for weights in (net.embeddings, *net.dense_weights):
+        weights[:] = np.rint(weights / _WEIGHT_STEP) * _WEIGHT_STEP
     return net
 
 

@@ -60,6 +60,12 @@ def test_insults_are_found_at_the_end_of_a_very_long_text_and_in_any_case(spark,
     assert (found[1][1], found[2][1]) == (False, True)
 
 
+def test_a_score_is_the_same_to_the_last_bit_in_any_block(model):
+    texts = [example(number)[0] for number in range(60)]
+    alone = [model.net.logits(*features_of([text]))[0] for text in texts]
+    assert model.net.logits(*features_of(texts)).tolist() == alone
+
+
 def test_a_text_gets_the_threshold_of_its_own_language(spark, model):
     lenient = ToxicityModel(model.net, {"de": 100.0}, model.default_threshold)
     docs = [(at, f"{prose(0, 20, name)} {insults('en')}") for at, name in enumerate(STEMS)]
