@@ -6,22 +6,25 @@ import json
 import os
 from array import array
 from collections.abc import Iterator
-from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from tokenizers import Tokenizer
 
 from tastemill.llm.kernels.runs import binary_runs, bounds_of
 from tastemill.llm.kernels.words import byte_table, text_blocks
 
-# A worker remembers the ids of this many words, of at most so many bytes: about 100 MB in all.
-MAX_REMEMBERED_WORDS = 600_000
-MAX_REMEMBERED_BYTES = 48
+# A worker remembers words and their ids up to this size, which is about a million words.
+MAX_REMEMBERED_BYTES = 40 << 20
 
+_LONGEST_REMEMBERED = 48
+_MAX_CHUNKS = 256
 _BLOCK_BYTES = 1 << 21
-_WORDS_PER_CALL = 1024
+
+# Short calls keep the tokenizer's result objects in the processor's cache.
+_WORDS_PER_CALL = 16
 
 # Bytes that begin a letter or digit, or at any rate no kind of white space.
 _WORD_START = byte_table(r"[0-9A-Za-z\xC3-\xE0\xE4-\xF4]")
@@ -83,7 +86,7 @@ class TextEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_words = by_words
-        self._known: dict[bytes, bytes] = {}
+        self._known = self._encoded(pa.array([], pa.binary()))
 
     def encode(self, texts: list[bytes], end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, with ``end_id`` after each, and each text's number of ids."""
@@ -92,30 +95,34 @@ class TextEncoder:
         cuts[text_bounds] = True
         word_bounds = np.flatnonzero(cuts)
         words = binary_runs(np.frombuffer(data, np.uint8), word_bounds).dictionary_encode()
-        encoded = self._look_up(words.dictionary.to_numpy(zero_copy_only=False).tolist())
-        lengths = np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4
-        ids = np.frombuffer(b"".join(encoded), np.uint32)
-        in_order = pa.LargeListArray.from_arrays(bounds_of(lengths), ids).take(words.indices)
-        id_bounds = np.asarray(in_order.offsets)[np.searchsorted(word_bounds, text_bounds)]
+        in_order = self._look_up(words.dictionary).take(words.indices)
+        first_words = np.searchsorted(word_bounds, text_bounds)
+        id_bounds = np.asarray(in_order.offsets)[first_words].astype(np.int64)
         return np.insert(np.asarray(in_order.values), id_bounds[1:], end_id), np.diff(id_bounds) + 1
 
-    def _look_up(self, words: list[bytes]) -> list[bytes]:
-        known = self._known
-        if len(known) > MAX_REMEMBERED_WORDS:
+    def _look_up(self, words: pa.Array) -> pa.ListArray:
+        """The ids of distinct words, remembered or new."""
+        if self._known.nbytes > MAX_REMEMBERED_BYTES:
             # The words met last are the rarest.
-            for _ in repeat(None, len(known) // 4):
-                known.popitem()
-        encoded = list(map(known.get, words))
-        missing = [place for place, ids in enumerate(encoded) if ids is None]
-        for first in range(0, len(missing), _WORDS_PER_CALL):
-            places = missing[first : first + _WORDS_PER_CALL]
-            texts = [words[place].decode(errors="replace") for place in places]
-            results = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            for place, result in zip(places, results, strict=True):
-                encoded[place] = array("I", result.ids).tobytes()
-                if len(words[place]) <= MAX_REMEMBERED_BYTES:
-                    known[words[place]] = encoded[place]
-        return encoded
+            self._known = self._known[: len(self._known) * 7 // 8]
+        met = self._known.filter(pc.is_in(self._known["word"], words))
+        new = self._encoded(words.filter(pc.invert(pc.is_in(words, met["word"]))))
+        is_short = pc.less_equal(pc.binary_length(new["word"]), _LONGEST_REMEMBERED)
+        self._known = pa.concat_tables([self._known, new.filter(is_short)])
+        if self._known["word"].num_chunks > _MAX_CHUNKS:
+            self._known = self._known.combine_chunks()
+        both = pa.concat_tables([met, new])
+        return both["ids"].combine_chunks().take(pc.index_in(words, both["word"]))
+
+    def _encoded(self, words: pa.Array) -> pa.Table:
+        texts = [word.decode(errors="replace") for word in words.to_numpy(zero_copy_only=False)]
+        ids, bounds = array("I"), [0]
+        for first in range(0, len(texts), _WORDS_PER_CALL):
+            some = texts[first : first + _WORDS_PER_CALL]
+            for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False):
+                ids.fromlist(encoding.ids)
+                bounds.append(len(ids))
+        return pa.table({"word": words, "ids": pa.ListArray.from_arrays(bounds, np.asarray(ids))})
 
 
 def encoded_blocks(

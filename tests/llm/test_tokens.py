@@ -53,7 +53,7 @@ def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(name, texts):
 
 
 def test_a_full_memory_of_words_changes_no_id(monkeypatch):
-    monkeypatch.setattr(tokens, "MAX_REMEMBERED_WORDS", 20)
+    monkeypatch.setattr(tokens, "MAX_REMEMBERED_BYTES", 500)
     encoder = TextEncoder(Path(tokenizer_file(BYTE_BPE)).read_text(encoding="utf-8"), True)
     for text in (prose(seed, 200) for seed in range(8)):
         assert encoder.encode([text.encode()], 2)[0].tolist() == library_ids(BYTE_BPE, text, 2)
