@@ -9,6 +9,9 @@ Rows are judged by their own content, so null and repeated ids do not affect oth
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +26,24 @@ from tastemill.llm.tokenizer import tokenizer_file
 from tastemill.llm.toxicity import fit_toxicity, score_toxicity
 from tastemill.operators.joins import Lookup
 
+# Spark's default batch of 10,000 texts leaves every Python worker holding hundreds of megabytes.
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
+
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def _in_small_batches(stage: Stage) -> Stage:
+    """Have a stage set the session's batch size first, unless the user has chosen one."""
+
+    @wraps(stage)
+    def configured(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+        spark.conf.set(BATCH_SETTING, spark.conf.get(BATCH_SETTING, None) or BATCH_BYTES)
+        return stage(spark, docs, data_dir)
+
+    return configured
+
 
+@_in_small_batches
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop texts in none of the corpus's labelled languages, and null or letterless ones."""
     model = fit_text_model(read_table(spark, data_dir, "documents"))
@@ -31,12 +51,14 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     return _without(docs, Lookup.of(judged.where("NOT accepted").select("row_key").distinct()))
 
 
+@_in_small_batches
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the texts that the classifier finds toxic. Null and empty texts stay."""
     examples, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
     return unboxed(score_toxicity(_keyed(docs), fit_toxicity(examples, labels)).where("NOT toxic"))
 
 
+@_in_small_batches
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the smallest id of each group of near copies, once if its row is repeated.
 
@@ -50,6 +72,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
     return _without(docs, affected).union(unboxed(once))
 
 
+@_in_small_batches
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop texts with ten words of a benchmark item, or a whole shorter one. Null texts stay."""
     benchmark = read_table(spark, data_dir, "benchmark")
@@ -57,6 +80,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
     return _without(docs, Lookup.of(found.where("contaminated").select("row_key").distinct()))
 
 
+@_in_small_batches
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Each document's pieces with their token ids and places. A null text is one end token."""
     pieces = cut_pieces(docs, tokenizer_file(SEQUENCE_TOKENIZER), SEQUENCE_END_ID, SEQUENCE_TOKENS)
