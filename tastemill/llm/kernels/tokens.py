@@ -24,7 +24,11 @@ _MAX_CHUNKS = 256
 _BLOCK_BYTES = 1 << 21
 
 # Short calls keep the tokenizer's result objects in the processor's cache.
-_WORDS_PER_CALL = 16
+_TEXTS_PER_CALL = 16
+_WORDS_PER_SENTENCE = 32
+
+# A space and Latin-1 letters, whose UTF-8 length no normalizing step changes.
+_PLAIN_WORD = r"^ (?:[0-9A-Za-z]|\xC3[\x80-\xBF])+[,.]?$"
 
 # Bytes that begin a letter or digit, or at any rate no kind of white space.
 _WORD_START = byte_table(r"[0-9A-Za-z\xC3-\xE0\xE4-\xF4]")
@@ -33,8 +37,9 @@ _CLAUSE_END = byte_table(r"[,.;:!?\n]")
 
 # The steps that no cut made by ``word_cuts`` can disturb, as tokenizer files state them.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_TO_BYTES = {"type": "ByteLevel", "add_prefix_space": False}
 _SPLITTING_STEPS = (
-    {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True},
+    _TO_BYTES | {"use_regex": True},
     {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True},
 )
 _NORMALIZING_STEPS = (
@@ -61,11 +66,13 @@ def splits_at_word_cuts(definition: str) -> bool:
     settings = json.loads(definition)
     normalizer, splitter = settings.get("normalizer"), settings.get("pre_tokenizer") or {}
     normalizers = normalizer.get("normalizers", [normalizer]) if normalizer else []
-    first_split = (splitter.get("pretokenizers") or [splitter])[0]
+    splits, model = splitter.get("pretokenizers") or [splitter], settings["model"]
     return (
-        any(step.items() <= first_split.items() for step in _SPLITTING_STEPS)
+        any(step.items() <= splits[0].items() for step in _SPLITTING_STEPS)
+        and (len(splits) <= 2 and _TO_BYTES.items() <= splits[-1].items())
         and all(step in _NORMALIZING_STEPS for step in normalizers)
-        and not settings["model"].get("dropout")
+        and model.get("type") == "BPE"
+        and not any(map(model.get, ("dropout", "unk_token", "continuing_subword_prefix")))
         and all(map(_stays_whole, settings.get("added_tokens", [])))
     )
 
@@ -76,6 +83,15 @@ def _stays_whole(token: dict) -> bool:
     return not (takes_context or b" " in content or word_cuts(b" " + content).any())
 
 
+def _token_widths(tokenizer: Tokenizer) -> np.ndarray:
+    """By id, the number of bytes that a byte-level token stands for."""
+    vocabulary = tokenizer.get_vocab()
+    suffix = getattr(tokenizer.model, "end_of_word_suffix", None) or ""
+    widths = np.zeros(max(vocabulary.values()) + 1, np.int64)
+    widths[list(vocabulary.values())] = [len(token.removesuffix(suffix)) for token in vocabulary]
+    return widths
+
+
 class TextEncoder:
     """Gives the ids that the tokenizer gives. An unfamiliar tokenizer gets whole texts."""
 
@@ -86,7 +102,10 @@ class TextEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_words = by_words
-        self._known = self._encoded(pa.array([], pa.binary()))
+        self._known = self._one_by_one(pa.array([], pa.binary()))
+        self._widths = _token_widths(self._tokenizer)
+        probe = self._tokenizer.encode(" a", add_special_tokens=False).ids
+        self._dropped_spaces = len(" a") - self._widths[probe].sum()
 
     def encode(self, texts: list[bytes], end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, with ``end_id`` after each, and each text's number of ids."""
@@ -115,10 +134,27 @@ class TextEncoder:
         return both["ids"].combine_chunks().take(pc.index_in(words, both["word"]))
 
     def _encoded(self, words: pa.Array) -> pa.Table:
+        is_plain = pc.and_(pc.match_substring_regex(words, _PLAIN_WORD), self._by_words)
+        others = self._one_by_one(words.filter(pc.invert(is_plain)))
+        return pa.concat_tables([self._in_sentences(words.filter(is_plain)), others])
+
+    def _in_sentences(self, words: pa.Array) -> pa.Table:
+        """Encode many words as one text, and part its ids by the bytes that they stand for."""
+        firsts = np.append(np.arange(0, len(words), _WORDS_PER_SENTENCE), len(words))
+        sentences = pc.binary_join(pa.ListArray.from_arrays(firsts, words), b"")
+        ids = pc.list_flatten(self._one_by_one(sentences)["ids"]).to_numpy()
+        token_ends = bounds_of(self._widths[ids])
+        word_ends = bounds_of(np.asarray(pc.binary_length(words)) - self._dropped_spaces)
+        if token_ends[-1] != word_ends[-1]:
+            return self._one_by_one(words)
+        parted = pa.ListArray.from_arrays(np.searchsorted(token_ends, word_ends), ids)
+        return pa.table({"word": words, "ids": parted})
+
+    def _one_by_one(self, words: pa.Array) -> pa.Table:
         texts = [word.decode(errors="replace") for word in words.to_numpy(zero_copy_only=False)]
         ids, bounds = array("I"), [0]
-        for first in range(0, len(texts), _WORDS_PER_CALL):
-            some = texts[first : first + _WORDS_PER_CALL]
+        for first in range(0, len(texts), _TEXTS_PER_CALL):
+            some = texts[first : first + _TEXTS_PER_CALL]
             for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False):
                 ids.fromlist(encoding.ids)
                 bounds.append(len(ids))
