@@ -37,6 +37,18 @@ def test_tiled_join_meets_every_pair_once(spark, tiny_tiles, monkeypatch, max_ho
     assert tuples(tiled_join(left, right, ["k"])) == tuples(left.join(right, "k"))
 
 
+def test_dealt_rows_meet_the_other_side_in_exactly_one_tile(spark):
+    rows = skewed(spark, "a", 90).withColumn("is_left", F.col("a") % 5 < 2)
+    tiling = joins.Tiling.of(rows, ["k"], "is_left", "NOT is_left", tile_rows=5)
+
+    def pairs(sides, on):
+        right = sides.where("NOT is_left").withColumnRenamed("a", "b")
+        return tuples(sides.where("is_left").join(right, on).select("a", "b"))
+
+    assert tiling.n_tiles > 10
+    assert pairs(tiling.deal(rows, "is_left", "a"), ["k", "tile"]) == pairs(rows, ["k"])
+
+
 def test_a_hot_key_is_spread_over_tasks(spark):
     rows = spark.range(300_000).selectExpr("if(id % 2 = 0, 0, id) AS k", "id")
     assert largest_share(salted_join(rows, spark.range(300_000).toDF("k"), ["k"])) < 0.25
