@@ -1,4 +1,4 @@
-"""Ordered ranges of an integer key, and running totals over a whole table."""
+"""Ordered ranges of a key, and running totals over a whole table."""
 
 from __future__ import annotations
 
@@ -12,13 +12,25 @@ from pyspark.sql import functions as F
 from tastemill.functions.numbers import constant, total
 from tastemill.operators.joins import task_count
 
-# The bounds of ranges come from this many sampled keys per range. They steer only the balance.
-SAMPLED_KEYS_PER_RANGE = 64
+# The bounds of ranges come from a sample of keys of this size. They steer only the balance.
+SAMPLED_KEYS_PER_RANGE, MAX_SAMPLED_KEYS = 64, 1 << 21
 
 
-def position_among(value: Column, bounds: Sequence[int]) -> Column:
+def document_order(doc_id: str = "doc_id") -> Column:
+    """A short key that sorts rows by id, nulls first, then by their text's length and CRC-32.
+
+    Ranges of it can cut through the rows of one id, however many share it or have none.
+    """
+    return F.struct(
+        F.col(doc_id).cast("long").alias("id"),
+        F.octet_length("text").alias("n_bytes"),
+        F.crc32(F.col("text").cast("binary")).alias("checksum"),
+    )
+
+
+def position_among(value: Column, bounds: Sequence, data_type: str = "long") -> Column:
     """How many of the sorted ``bounds`` are at most ``value``, by binary search; 0 for null."""
-    table = constant(list(bounds), "array<long>")
+    table = constant(list(bounds), f"array<{data_type}>")
     steps = [1 << bit for bit in reversed(range(len(bounds).bit_length()))]
 
     def advance(found: Column, step: Column) -> Column:
@@ -27,18 +39,20 @@ def position_among(value: Column, bounds: Sequence[int]) -> Column:
     return F.aggregate(constant(steps, "array<int>"), F.lit(0), advance)
 
 
-def range_bounds(sizes: DataFrame, range_size: int) -> list[int]:
+def range_bounds(sizes: DataFrame, range_size: int) -> list:
     """Keys that cut ``key, size`` rows into even ranges of at most about ``range_size``.
 
-    There are at least as many ranges as the session runs tasks, if the keys allow it.
+    A key is an integer or a struct of integers. There are at least as many ranges as the session
+    runs tasks, if the keys allow it.
     """
     size = sizes.agg(total("size")).first()[0]
     n_ranges = max(task_count(sizes.sparkSession), size // range_size)
-    size_per_key = size / (n_ranges * SAMPLED_KEYS_PER_RANGE)
+    size_per_key = size / min(n_ranges * SAMPLED_KEYS_PER_RANGE, MAX_SAMPLED_KEYS)
     sample = sizes.where(F.rand(0) * size_per_key < F.col("size"))
     cuts = f"transform(sequence(1L, {n_ranges}), n -> get(keys, int(n * size(keys) / {n_ranges})))"
     sampled = sample.agg(F.sort_array(F.collect_list("key")).alias("keys"))
-    return sampled.select(F.array_distinct(F.array_compact(F.expr(cuts)))).first()[0]
+    bounds = sampled.select(F.array_distinct(F.array_compact(F.expr(cuts))).alias("bounds"))
+    return bounds.first().asDict(recursive=True)["bounds"]
 
 
 @dataclass(frozen=True)
@@ -48,18 +62,20 @@ class PrefixSums:
     A row's range follows from its key alone, so a task that is run again gives the same sums.
     """
 
-    bounds: list[int]
+    key_type: str
+    bounds: list
     sizes_before: list[int]
     rows_before: list[int]
 
     @classmethod
     def of(cls, sizes: DataFrame, range_size: int) -> PrefixSums:
         """Total a stored table of ``key, size`` by ranges."""
+        key_type = sizes.schema["key"].dataType.simpleString()
         bounds = range_bounds(sizes, range_size)
-        by_range = sizes.groupBy(position_among(F.col("key"), bounds))
+        by_range = sizes.groupBy(position_among(F.col("key"), bounds, key_type))
         totals = {row[0]: row[1:] for row in by_range.agg(F.sum("size"), F.count("*")).collect()}
         columns = zip(*(totals.get(part, (0, 0)) for part in range(len(bounds) + 1)), strict=True)
-        return cls(bounds, *(list(accumulate(column, initial=0)) for column in columns))
+        return cls(key_type, bounds, *(list(accumulate(column, initial=0)) for column in columns))
 
     @property
     def total_size(self) -> int:
@@ -77,7 +93,7 @@ class PrefixSums:
         size_before = constant(self.sizes_before, "array<long>")[part] + running - F.col("size")
         rows_before = constant(self.rows_before, "array<long>")[part] + F.row_number().over(window)
         return (
-            rows.withColumn("part", position_among(F.col("key"), self.bounds))
+            rows.withColumn("part", position_among(F.col("key"), self.bounds, self.key_type))
             .repartitionById(len(self.bounds) + 1, "part")
             .withColumns({"size_before": size_before, "rows_before": rows_before - 1})
             .drop("part")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tastemill.functions.numbers import constant
 from tastemill.llm.frames import boxed, unboxed
-from tastemill.llm.ranges import PrefixSums, position_among
+from tastemill.llm.ranges import PrefixSums, document_order, position_among
 from tastemill.sources.scratch import materialize
 
 # One task sorts about this much text at most, however few shards there are.
@@ -23,12 +23,13 @@ def assign_shards(docs: DataFrame, n_shards: int, id_col: str = "doc_id") -> Dat
     beside a huge row. The texts are shuffled once.
 
     A null text has size 1 and null ids come first. Rows that share an id all stay, ordered by size
-    and then text. An empty table gives an empty result.
+    and then checksum, which spreads them over tasks unless their texts are equal too. An empty
+    table gives an empty result.
     """
     if n_shards < 1:
         raise ValueError("n_shards must be positive")
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 1
-    sized = boxed(docs, key=F.col(id_col).cast("long"), size=size)
+    sized = boxed(docs, key=document_order(id_col), size=size)
     sizes = materialize(sized.select("key", "size"))
     sums = PrefixSums.of(sizes, RANGE_BYTES)
 

@@ -19,7 +19,7 @@ from tastemill.llm.kernels.codes import CodeReader, encode_file
 from tastemill.llm.kernels.folders import SharedFolder
 from tastemill.llm.kernels.runs import binary_runs, bounds_of, slices_within
 from tastemill.llm.kernels.tokens import encoded_blocks, joined_blocks
-from tastemill.llm.ranges import PrefixSums
+from tastemill.llm.ranges import PrefixSums, document_order
 from tastemill.llm.tokenizer import share_tokenizer
 from tastemill.operators.joins import Lookup, spread, task_count
 from tastemill.sources.files import list_names, qualified
@@ -49,8 +49,8 @@ def write_token_files(
     memory. A task that is run again writes the same files again.
 
     A null text is empty and gives the end id alone. Null ids come first. Rows that share an id are
-    all written, ordered by text. An empty table gives an empty manifest. A special token's string
-    in a text becomes that token, as the tokenizer has it.
+    all written, in ``document_order``. An empty table gives an empty manifest. A special token's
+    string in a text becomes that token, as the tokenizer has it.
     """
     if sum(chunk_bits) < 32 or not set(chunk_bits) <= {1, 2, 4, 8}:
         raise ValueError("chunk_bits must be widths of 1, 2, 4 or 8 that add up to at least 32")
@@ -70,8 +70,8 @@ def write_token_files(
 
     in_order = (
         docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-        .repartitionByRange(task_count(spark), "doc_id")
-        .sortWithinPartitions("doc_id", "text")
+        .repartitionByRange(task_count(spark), document_order())
+        .sortWithinPartitions("doc_id", document_order(), "text")
     )
     files = materialize(in_order.mapInArrow(write, "file string, key long, size long"))
     placed = PrefixSums.of(files, _TOKENS_PER_MANIFEST_RANGE).attach(files)

@@ -1,6 +1,7 @@
 """Small corpora for the tests. All texts are made up."""
 
 import random
+import zlib
 
 from pyspark.sql import functions as F
 
@@ -64,5 +65,15 @@ def with_clashes(rows):
 
 
 def in_id_order(rows):
-    """``doc_id, text`` rows by id and then text, nulls first."""
-    return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
+    """``doc_id, text`` rows by id, then by the text's length and checksum, nulls first."""
+
+    def place(row):
+        doc_id, data = row[0], (row[1] or "").encode()
+        return doc_id is not None, doc_id, row[1] is not None, len(data), zlib.crc32(data), data
+
+    return sorted(rows, key=place)
+
+
+def crowded_docs(hot_id):
+    """Texts of one length, of which half have the same id."""
+    return [(hot_id if number % 2 else number, f"text {number:04}") for number in range(2000)]

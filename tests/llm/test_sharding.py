@@ -3,19 +3,20 @@ from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tastemill.llm import sharding
 from tastemill.llm.sharding import assign_shards, write_shards
 from tests.helpers import plan_of
-from tests.llm.samples import ODD_DOCS, documents
+from tests.llm.samples import ODD_DOCS, crowded_docs, documents, in_id_order
 
 RESULT = ["doc_id", "text", "size", "shard", "slot"]
 
 
 def brute_force(docs, n_shards):
-    sized = [(doc_id, len((text or "").encode()) + 1, text) for doc_id, text in docs]
+    sized = [(doc_id, len((text or "").encode()) + 1, text) for doc_id, text in in_id_order(docs)]
     total, before, taken = sum(size for _, size, _ in sized), 0, Counter()
-    for doc_id, size, text in sorted(sized, key=lambda row: [(v is not None, v) for v in row]):
+    for doc_id, size, text in sized:
         shard = (2 * before + size) * n_shards // (2 * total)
         yield doc_id, text, size, shard, taken[shard]
         before += size
@@ -45,6 +46,15 @@ def test_odd_rows_and_no_rows(spark, docs, n_shards):
     assert {"box", "key", "part", "a.b"} < set(sharded.columns)
 
 
+@pytest.mark.parametrize("hot_id", [None, 500])
+def test_the_rows_of_one_id_are_spread_over_tasks(spark, hot_id):
+    docs = crowded_docs(hot_id)
+    sharded = assign_shards(documents(spark, docs), 5)
+    rows = sharded.select(*RESULT, F.spark_partition_id().alias("task")).collect()
+    assert Counter(row[:-1] for row in rows) == Counter(brute_force(docs, 5))
+    assert max(Counter(row.task for row in rows).values()) < len(docs) / 4
+
+
 def test_texts_are_shuffled_once_and_without_python(spark):
     plan = plan_of(assign_shards(documents(spark, random_docs(50)), 1))
     assert plan.count("Exchange") == 1

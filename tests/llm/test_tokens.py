@@ -21,7 +21,7 @@ from tastemill.llm.token_files import (
 )
 from tastemill.llm.tokenizer import tokenizer_file
 from tests.helpers import frame, mapping
-from tests.llm.samples import ODD_DOCS, documents, in_id_order, prose
+from tests.llm.samples import ODD_DOCS, crowded_docs, documents, in_id_order, prose
 
 BYTE_BPE, WORD_BPE = "byte_bpe_50k.json", "word_bpe_49k.json"
 FRAGMENTS = [
@@ -112,6 +112,17 @@ def test_files_round_trip_odd_documents_in_id_order(spark, tmp_path):
     assert mapping(tokens_at(asked, path)) == {at: stream[at] for at in inside}
 
 
+@pytest.mark.parametrize("hot_id", [None, 500])
+def test_the_rows_of_one_id_are_written_by_several_tasks(spark, tmp_path, hot_id):
+    docs, path = crowded_docs(hot_id), str(tmp_path)
+    write_token_files(documents(spark, docs), path, tokenizer_file(BYTE_BPE), 2)
+    rows = read_token_files(spark, path).orderBy("start").collect()
+    expected = [(doc_id, library_ids(BYTE_BPE, text, 2)) for doc_id, text in in_id_order(docs)]
+    assert [(row.doc_id, np.frombuffer(row.ids, "<u4").tolist()) for row in rows] == expected
+    sizes = [file.n_tokens for file in read_manifest(spark, path).collect()]
+    assert max(sizes) < sum(sizes) / 4
+
+
 def test_no_documents_give_an_empty_stream_and_a_used_folder_is_refused(spark, tmp_path):
     arguments = documents(spark, []), str(tmp_path), tokenizer_file(BYTE_BPE), 2
     write_token_files(*arguments)
