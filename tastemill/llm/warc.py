@@ -6,6 +6,8 @@ of the HTTP response in them ``status, headers`` (a list of ``name, value``) and
 
 from __future__ import annotations
 
+import base64
+import hashlib
 import io
 from collections.abc import Callable, Iterator
 from urllib.parse import unquote
@@ -39,6 +41,13 @@ PROTECTED_HEADERS = (
     "upgrade",
 )
 
+# The digests of no bytes in lower case, which some crawlers record for the missing body of a 304.
+_EMPTY_DIGESTS = [
+    f"{algorithm}:{encode(hashlib.new(algorithm).digest()).decode().lower().rstrip('=')}"
+    for algorithm in ("md5", "sha1", "sha256", "sha512")
+    for encode in (base64.b16encode, base64.b32encode)
+]
+
 # The history of an address is searched in periods that hold about this many of all records.
 RECORDS_PER_PERIOD = 1 << 22
 
@@ -68,7 +77,8 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
 
     That is the latest whole 200 response for the same canonical address, fetched strictly earlier;
     of simultaneous ones, that with the larger id. The first validator that both carry decides: the
-    payload digest, the ETag (compared weakly), or Last-Modified. The ``outcome`` is
+    payload digest, the ETag (compared weakly), or Last-Modified. Digests of different algorithms or
+    encodings say nothing, nor does that of a 304's own empty body. The ``outcome`` is
 
     - ``validated`` if it agrees, or ``unvalidated`` if they have none in common. The row then has
       the response's ``status`` and ``payload``, and its ``headers`` as the revisit updates them.
@@ -144,13 +154,12 @@ def _latest_responses(stored: DataFrame) -> DataFrame:
 def _completed(pairs: DataFrame) -> DataFrame:
     """Judge each revisit against its ``original`` and fill it in."""
 
-    def validators(prefix: str) -> list[Column]:
-        tag = F.regexp_replace(header(f"{prefix}headers", "ETag"), "^W/", "")
-        modified = header(f"{prefix}headers", "Last-Modified")
-        return [F.lower(f"{prefix}payload_digest"), tag, modified]
+    def validators(headers: str) -> list[Column]:
+        tag = F.regexp_replace(header(headers, "ETag"), "^W/", "")
+        return [tag, header(headers, "Last-Modified")]
 
-    both = zip(validators(""), validators("original."), strict=True)
-    agrees = F.coalesce(*(ours == theirs for ours, theirs in both))
+    both = zip(validators("headers"), validators("original.headers"), strict=True)
+    agrees = F.coalesce(_digests_agree(), *(ours == theirs for ours, theirs in both))
     outcome = F.when(F.col("original").isNull(), "orphan").when(agrees, "validated")
     judged = pairs.withColumn("outcome", outcome.when(~agrees, "mismatch").otherwise("unvalidated"))
     usable = F.col("outcome").isin("validated", "unvalidated")
@@ -165,6 +174,18 @@ def _completed(pairs: DataFrame) -> DataFrame:
     )
 
 
+def _digests_agree() -> Column:
+    """Whether a revisit has the payload digest of its ``original``; null if they cannot tell."""
+
+    def form(digest: Column) -> Column:
+        return F.concat_ws(":", F.substring_index(digest, ":", 1), F.length(digest))
+
+    names = ("payload_digest", "original.payload_digest")
+    ours, theirs = (F.rtrim(F.lower(name), F.lit("=")) for name in names)
+    of_no_body = F.col("status").eqNullSafe(304) & ours.isin(_EMPTY_DIGESTS)
+    return F.when((form(ours) == form(theirs)) & ~of_no_body, ours == theirs)
+
+
 def _merged_headers(stored: Column, fresh: Column) -> Column:
     """The stored headers, with all those of a permitted name replaced by the fresh ones."""
     connection = F.filter(fresh, lambda one: F.lower(one["name"]) == "connection")["value"]

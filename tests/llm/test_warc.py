@@ -80,6 +80,22 @@ def test_the_strongest_common_validator_decides(spark):
     }
 
 
+def test_digests_that_cannot_be_compared_leave_it_to_the_tag(spark):
+    def fetch(name, second, digest, body=None):
+        fields = [f"WARC-Payload-Digest: {digest}"]
+        return record(name, "http://example.com/", second, ['ETag: "1"'], body, fields=fields)
+
+    silent = {
+        "empty body": "sha1:3I42H3S6NNFQ2MSVX7XZKYAYSCX5QBYJ",
+        "other algorithm": f"md5:{'b' * 32}",
+        "other encoding": f"sha1:{'b' * 40}",
+    }
+    records = [fetch("full", 0, f"sha1:{'A' * 32}", b"x"), fetch("other", 1, f"sha1:{'B' * 32}")]
+    records += [fetch(name, 1, digest) for name, digest in silent.items()]
+    outcomes = {row.record_id: row.outcome for row in resolve(spark, records)}
+    assert outcomes == {"other": "mismatch", **dict.fromkeys(silent, "validated")}
+
+
 def test_only_permitted_headers_are_updated(spark):
     stored = ["Content-Length: 4", "Content-Encoding: br", "Link: a", "Link: b", "X-Hop: old"]
     fresh = ["Content-Length: 0", "LINK: c", "Link: d,", " e"]
