@@ -17,6 +17,7 @@ from tastemill.llm.kernels.convnet import ConvNet, Training, sigmoid, train, wor
 from tastemill.llm.kernels.languages import guess_languages
 from tastemill.llm.kernels.words import Words, text_blocks
 from tastemill.operators.joins import Lookup
+from tastemill.sources.scratch import materialize
 
 # One labelled document in this many is never trained on, so that some are left to calibrate with.
 RESERVED_ONE_IN = 6
@@ -98,16 +99,18 @@ def _training_sample(docs: DataFrame, marked: DataFrame, n_each: int, bytes_each
     eligible = marked.where(hash_bucket(RESERVED_ONE_IN, "doc_id", F.lit("reserve")) != 0)
     lot = [F.xxhash64("doc_id"), "doc_id"]
     clean, toxic = (eligible.where(F.col("label") == k).orderBy(*lot).limit(n_each) for k in (0, 1))
-    texts = (
+    texts = materialize(
         docs.select("doc_id", "text")
         .join(F.broadcast(clean.union(toxic)), "doc_id")
         .where(F.octet_length("text") <= bytes_each)
         .groupBy("doc_id", "label")
         .agg(F.min("text").alias("text"))
     )
-    so_far = F.sum(F.octet_length("text")).over(Window.partitionBy("label").orderBy(*lot))
-    fitting = texts.withColumn("so_far", so_far).where(F.col("so_far") <= bytes_each)
-    return fitting.drop("so_far").toArrow().sort_by("doc_id")
+    # A label's running total is taken in one task, so only the sizes go there.
+    sizes = texts.select("doc_id", "label", F.octet_length("text").alias("size"))
+    so_far = F.sum("size").over(Window.partitionBy("label").orderBy(*lot))
+    fitting = sizes.withColumn("so_far", so_far).where(F.col("so_far") <= bytes_each)
+    return texts.join(F.broadcast(fitting), "doc_id", "semi").toArrow().sort_by("doc_id")
 
 
 def _examples(sample: pa.Table) -> tuple[list[np.ndarray], np.ndarray]:
