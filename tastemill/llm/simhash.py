@@ -12,11 +12,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.functions.kernels.batches import group_starts, whole_groups
-from tastemill.functions.numbers import constant
+from tastemill.functions.numbers import constant, hash_bucket
 from tastemill.llm.frames import boxed, unboxed
 from tastemill.llm.kernels.hamming import fingerprints, spanning_links
 from tastemill.llm.kernels.words import text_blocks
-from tastemill.operators.components import connected_components
+from tastemill.operators.components import connected_components, relabel
 from tastemill.operators.joins import Lookup, Tiling, spread
 from tastemill.sources.scratch import materialize
 
@@ -107,9 +107,9 @@ def group_fingerprints(
     rows = materialize(boxed(prints, id=F.col(id_col), node=F.coalesce("fingerprint", F.lit(0))))
     nodes = materialize(rows.groupBy("node").agg(F.min("id").alias("id"), F.count("*").alias("n")))
     n_segments = n_segments or (3 if nodes.count() < TWO_SEGMENTS_FROM else 2)
-    links = _links(nodes, plan_segments(max_distance, n_segments), max_distance)
+    components = _components(nodes, plan_segments(max_distance, n_segments), max_distance)
     grouped = materialize(
-        nodes.join(connected_components(links), "node", "left")
+        nodes.join(components, "node", "left")
         .where("component IS NOT NULL OR n > 1")
         .select("node", "id", F.coalesce("component", "node").alias("component"))
     )
@@ -119,8 +119,46 @@ def group_fingerprints(
     return unboxed(labelled, component_id=F.coalesce("name", "id"))
 
 
-def _links(nodes: DataFrame, segments: Sequence[Segment], max_distance: int) -> DataFrame:
-    """Few links that connect exactly the fingerprints that chains of close pairs connect."""
+def _components(nodes: DataFrame, segments: Sequence[Segment], max_distance: int) -> DataFrame:
+    """``node, component`` for the fingerprints that chains of close pairs connect.
+
+    A crowded bucket is first cut into lanes that are searched apart, at linear cost. That connects
+    most of a crowd of near copies, and a second search meets only the pairs that may add a link.
+    """
+    sides = _entries_and_probes(nodes, segments)
+    crowded = Tiling.of(sides, ["key"], "is_probe", "NOT is_probe", TILE_ROWS)
+    n_lanes = F.greatest("_row_count", "_column_count")
+    laned = crowded.with_grid(sides).withColumn("tile", hash_bucket(n_lanes, "node", "key"))
+    found = connected_components(_verified_links(laned, max_distance))
+    if not crowded.n_tiles:
+        return found
+
+    known = Lookup.measured(found)
+    crowds = laned.where(n_lanes > 1).select(*sides.columns, F.col("node").alias("component"))
+    rest = _unconnected(materialize(relabel(crowds, "component", known)))
+    tiling = Tiling.of(rest, ["key"], "is_probe", "NOT is_probe", TILE_ROWS)
+    links = _verified_links(tiling.deal(rest, "is_probe", "node"), max_distance, tiling.n_tiles)
+    bridges = relabel(relabel(materialize(links), "node", known), "other", known)
+    merged = Lookup.measured(connected_components(bridges))
+    return relabel(found, "component", merged).union(merged.table).distinct()
+
+
+def _unconnected(crowds: DataFrame) -> DataFrame:
+    """Refile each bucket as two, in which all pairs meet but those inside its largest component.
+
+    In one, the probes from outside that component meet all entries. In the other, the probes from
+    inside meet the entries from outside.
+    """
+    sizes = crowds.groupBy("key", "component").count()
+    largest = Lookup.of(sizes.groupBy("key").agg(F.max_by("component", "count").alias("largest")))
+    buckets = """CASE WHEN is_probe THEN array(int(component = largest))
+                      WHEN component = largest THEN array(0) ELSE array(0, 1) END"""
+    refiled = largest.attach(crowds, ["key"]).withColumn("bucket", F.explode(F.expr(buckets)))
+    return refiled.selectExpr("node", "2 * key + bucket AS key", "is_probe")
+
+
+def _verified_links(tiles: DataFrame, max_distance: int, n_tiles: int = 0) -> DataFrame:
+    """Few links that connect just what the close pairs within each ``key, tile`` connect."""
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in whole_groups(batches, ["key", "tile"], _BLOCK_ROWS):
@@ -130,9 +168,7 @@ def _links(nodes: DataFrame, segments: Sequence[Segment], max_distance: int) ->
             links = spanning_links(buckets, *columns, max_distance)
             yield pa.record_batch(list(links), ["node", "other"])
 
-    sides = _entries_and_probes(nodes, segments)
-    tiling = Tiling.of(sides, ["key"], "is_probe", "NOT is_probe", TILE_ROWS)
-    tiles = spread(tiling.deal(sides, "is_probe", "node"), "key", "tile", n_tiles=tiling.n_tiles)
+    tiles = spread(tiles.select("key", "tile", "is_probe", "node"), "key", "tile", n_tiles=n_tiles)
     return tiles.sortWithinPartitions("key", "tile").mapInArrow(verify, "node long, other long")
 
 

@@ -4,7 +4,9 @@ from collections import Counter
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
+from tastemill.functions.numbers import total
 from tastemill.llm import simhash
 from tastemill.llm.kernels.hamming import spanning_links
 from tastemill.llm.simhash import group_fingerprints, near_copy_groups
@@ -66,6 +68,21 @@ def test_crowded_buckets_lose_no_link_when_cut_into_tiles(spark, monkeypatch, no
     assert Counter(map(tuple, result)) == brute_force(prints, 4)
 
 
+def test_a_crowd_costs_each_fingerprint_a_few_tiles_of_comparisons(spark, monkeypatch):
+    verified_links, comparisons = simhash._verified_links, []
+
+    def counting(tiles, *arguments):
+        pairs = F.expr("count_if(is_probe) * count_if(NOT is_probe) AS pairs")
+        comparisons.append(tiles.groupBy("key", "tile").agg(pairs).agg(total("pairs")).first()[0])
+        return verified_links(tiles, *arguments)
+
+    monkeypatch.setattr(simhash, "_verified_links", counting)
+    crowd = spark.range(20_000).selectExpr("id AS doc_id", "id AS fingerprint")
+    groups = group_fingerprints(crowd, 4).groupBy("component_id").count()
+    assert groups.collect() == [(0, 20_000)]
+    assert sum(comparisons) < 3 * simhash.TILE_ROWS * 20_000
+
+
 def test_a_crowd_gives_one_link_per_fingerprint_and_not_one_per_pair():
     prints = np.tile([1 << one | 1 << other for one in range(40) for other in range(one)], 2)
     is_probe = np.arange(len(prints)) < len(prints) // 2
