@@ -41,14 +41,19 @@ def baskets_containing(baskets: DataFrame, sets: DataFrame, column: str = "items
 
 
 def match_anchored(
-    baskets: DataFrame, sets: Lookup, column: str, by: Sequence[str] = ()
+    baskets: DataFrame,
+    sets: Lookup,
+    column: str,
+    by: Sequence[str] = (),
+    anchors: Column | str = "movies",
 ) -> DataFrame:
     """Join fingerprinted baskets to the sets they hold, given each set's ``anchor``.
 
-    A basket and a set must also agree on the columns ``by``.
+    A basket and a set must also agree on the columns ``by``. A basket looks only under its
+    ``anchors``, which lets several rows share the work of a long one.
     """
     filed = sets.select("*", *fingerprint(column, "other_"))
-    visits = filed.attach(baskets.withColumn("anchor", F.explode("movies")), [*by, "anchor"])
+    visits = filed.attach(baskets.withColumn("anchor", F.explode(anchors)), [*by, "anchor"])
     matches = visits.where(may_contain_other() & contains_all("movies", column))
     return matches.drop(*WORDS, *(f"other_{word}" for word in WORDS))
 

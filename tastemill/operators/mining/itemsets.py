@@ -24,7 +24,7 @@ from tastemill.functions.numbers import constant, hash_bucket
 from tastemill.functions.sets import collect_in_order, set_size, subsets_one_smaller
 from tastemill.operators.catalogue import movie_supports
 from tastemill.operators.copies import distinct_baskets
-from tastemill.operators.joins import Lookup, tiled_join
+from tastemill.operators.joins import Lookup, spread, tiled_join
 from tastemill.operators.mining.containment import count_holders, itemset_support, match_anchored
 from tastemill.operators.mining.proposals import propose_itemsets
 from tastemill.operators.ranking import top_k
@@ -32,6 +32,9 @@ from tastemill.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
+# A long basket is counted in strips of this many movies, which go to different tasks.
+STRIP_MOVIES = 128
+
 
 @dataclass(frozen=True)
 class SupportRule:
@@ -81,6 +84,7 @@ class SetGrower:
 
     A level is a table ``itemset, support, anchor``. The anchor is the set's last movie in the
     baskets' order, and a set grows only by movies after it, so each set is reached in one way.
+    Each strip of a basket grows the sets that are anchored in it.
     """
 
     def __init__(
@@ -92,14 +96,17 @@ class SetGrower:
     ) -> None:
         self._by = by
         trimmed = trim_baskets(baskets, movies, by, popular_first)
-        self._baskets = materialize(trimmed.select(*by, "movies", "copies", *fingerprint("movies")))
+        starts = F.expr(f"explode(sequence(1, size(movies), {STRIP_MOVIES}))")
+        strips = trimmed.select("*", *fingerprint("movies")).withColumn("start", starts)
+        self._strips = materialize(spread(strips, "user_id", "start").drop("user_id"))
         self.singles = movies.select(
             *by, F.array("movie_id").alias("itemset"), "support", F.col("movie_id").alias("anchor")
         )
 
     def grow(self, level: Lookup, min_support: float) -> DataFrame:
         """The next level: the extensions of ``level`` that reach ``min_support``."""
-        matches = match_anchored(self._baskets, level, "itemset", self._by)
+        anchors = F.slice("movies", "start", STRIP_MOVIES)
+        matches = match_anchored(self._strips, level, "itemset", self._by, anchors)
         later = F.expr("explode(slice(movies, array_position(movies, anchor) + 1, size(movies)))")
         return (
             matches.select(*self._by, "itemset", "copies", later.alias("added"))

@@ -6,10 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.operators.joins import Lookup, spread
-from tastemill.operators.mining.itemsets import frequent_movies, trim_baskets, whole_support
-
-# A long basket is counted in strips of this many first movies, which go to different tasks.
-STRIP_MOVIES = 128
+from tastemill.operators.mining.itemsets import (
+    STRIP_MOVIES,
+    frequent_movies,
+    trim_baskets,
+    whole_support,
+)
 
 
 def pair_supports(baskets: DataFrame, n_leading: Column | None = None) -> DataFrame:

@@ -86,6 +86,12 @@ def test_long_baskets_are_counted_in_strips(spark, monkeypatch):
     assert mapping(pairs.frequent_pairs(basket_frame(spark, MIXED), 2), 2) == expected
 
 
+def test_long_baskets_grow_their_sets_in_strips(spark, monkeypatch):
+    monkeypatch.setattr(itemsets, "STRIP_MOVIES", 2)
+    found = itemsets.frequent_itemsets(basket_frame(spark, MIXED), 4)
+    assert mapping(found) == brute_force.itemsets(MIXED, 4)
+
+
 def test_given_sets_are_counted_and_traced_to_their_baskets(spark, any_scale):
     given = dict(enumerate([[7], [-5, 7], [-5, 7], [7, 9999], list(range(250)), [10, 11, 2**40]]))
     sets = frame(spark, list(given.items()), "id long, itemset array<long>")
