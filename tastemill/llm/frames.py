@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,12 +25,12 @@ def unboxed(rows: DataFrame, **results: Column) -> DataFrame:
     )
 
 
-def staged(rows: DataFrame) -> DataFrame:
+def staged(rows: DataFrame, options: Mapping[str, int] | None = None) -> DataFrame:
     """Compute ``rows`` once into a Parquet table in the shared checkpoint folder.
 
     Unlike a checkpoint it is compressed, and a pass that needs few columns reads only those.
     """
     spark = rows.sparkSession
     path = scratch_path(spark, "staged")
-    rows.write.option("compression", "zstd").parquet(path)
+    rows.write.options(compression="zstd", **(options or {})).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
