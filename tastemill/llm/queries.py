@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemill.llm.decontamination import find_contamination
+from tastemill.llm.exact_copies import chunk_documents, copy_groups
 from tastemill.llm.html_text import extract_main_text
+from tastemill.llm.infilling import MIDDLE, PLAIN, PREFIX, Sentinels, fill_in_middle, restore_order
 from tastemill.llm.language import declared_language, fit_text_model, identify_languages
+from tastemill.llm.lexical_search import build_index, search
 from tastemill.llm.packing import cut_pieces, pack_pieces
+from tastemill.llm.pieces import permuted, rendered, streamed_sha256
 from tastemill.llm.sharding import assign_shards
 from tastemill.llm.simhash import near_copy_groups
 from tastemill.llm.tables import read_table
@@ -23,6 +27,7 @@ STREAM_TOKENIZER, STREAM_END_ID = "byte_bpe_50k.json", 2
 SEQUENCE_TOKENIZER, SEQUENCE_END_ID, SEQUENCE_TOKENS = "word_bpe_49k.json", 0, 2048
 VECTOR_SCALE, N_NEIGHBORS, QUERY_SPACING = 1024, 10, 100
 N_FOLDS = 5
+N_HITS = 10
 
 
 def text_languages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,3 +114,36 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = score_toxicity(docs, fit_toxicity(docs, labels.where(~held_out)))
     predicted = F.col("toxic").cast("int").alias("predicted")
     return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, by BM25."""
+    index = build_index(read_table(spark, data_dir, "documents"))
+    hits = search(index, read_table(spark, data_dir, "benchmark"), N_HITS)
+    return hits.withColumnRenamed("query_id", "item_id")
+
+
+def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, the first one with the same text apart from its white space."""
+    return copy_groups(chunk_documents(read_table(spark, data_dir, "documents")))
+
+
+def infill_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's fill-in-the-middle example, and the text restored from it, as checksums."""
+    buffers = Sentinels().buffers(F.col("text"))
+    examples = fill_in_middle(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    restored = restore_order(examples.withColumn("output", rendered(F.col("pieces"), buffers)))
+
+    def n_chars(part: int) -> Column:
+        content = rendered(permuted(F.col("parts"), [part]), buffers)
+        return F.when(F.col("form") != PLAIN, F.length(content).cast("long"))
+
+    return restored.select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        n_chars(PREFIX).alias("prefix_chars"),
+        n_chars(MIDDLE).alias("middle_chars"),
+        streamed_sha256(F.col("pieces"), buffers).alias("output_sha256"),
+        streamed_sha256(F.col("restored"), [F.col("output")]).alias("restored_sha256"),
+    )

@@ -37,7 +37,7 @@ def token_ids(data_dir, tokenizer_name, end_id):
     return {doc_id: np.array([*one.ids, end_id], "<u4") for doc_id, one in zip(texts, encoded)}
 
 
-@pytest.mark.parametrize("name", ["benchmark_overlap", "nearest_vectors"])
+@pytest.mark.parametrize("name", [name.lower() for name in vars(queries_sql) if name.isupper()])
 def test_query_equals_its_sql(spark, data_dir, name):
     with duckdb.connect() as connection:
         for table in ("documents", "benchmark", "embeddings"):
