@@ -82,7 +82,10 @@ def fill_in_middle(
     digest = F.sha2(F.concat_ws("", F.lit(f"{seed}:"), "doc_id"), 256)
     draws = (F.conv(F.substring("digest", 8 * n + 1, 8), 16, 10).cast("long") for n in range(4))
     rows = boxed(docs, digest=digest).withColumn("draws", F.array(*draws))
-    rows = rows.withColumn("units", _find_cuts(F.col("box.text"), F.slice("draws", 1, 2)))
+    # Spark merges the projections between two UDFs into one huge expression, unless a generator
+    # stands between them.
+    units = F.explode(F.array(_find_cuts(F.col("box.text"), F.slice("draws", 1, 2))))
+    rows = rows.withColumn("units", units)
 
     stays = (text == "") | (F.col("draws")[2] % 100 >= percent)
     for mark in astuple(sentinels):

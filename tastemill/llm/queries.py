@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tastemill.llm.decontamination import find_contamination
 from tastemill.llm.exact_copies import chunk_documents, copy_groups
+from tastemill.llm.frames import staged
 from tastemill.llm.html_text import extract_main_text
 from tastemill.llm.infilling import MIDDLE, PLAIN, PREFIX, Sentinels, fill_in_middle, restore_order
 from tastemill.llm.language import declared_language, fit_text_model, identify_languages
@@ -129,9 +130,9 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def infill_examples(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's fill-in-the-middle example, and the text restored from it, as checksums."""
-    buffers = Sentinels().buffers(F.col("text"))
-    examples = fill_in_middle(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    """Checksums of each document's stored infill example, and of the text restored from it."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    examples, buffers = staged(fill_in_middle(docs)), Sentinels().buffers(F.col("text"))
     restored = restore_order(examples.withColumn("output", rendered(F.col("pieces"), buffers)))
 
     def n_chars(part: int) -> Column:
