@@ -1,14 +1,15 @@
-"""MinHash values and Jaccard similarities of a block of baskets."""
+"""MinHash values, pair counts and Jaccard similarities of a block of baskets."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import groupby, pairwise
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 
 from tastemill.functions.kernels.batches import flatten, to_matrix, to_vectors
+from tastemill.functions.kernels.ragged import ranges, runs
 
 # Small groups are compared about this many rows at a time.
 _PACK_ROWS = 256
@@ -34,6 +35,18 @@ def band_hashes(signatures: pa.Array, bands: int) -> pa.Array:
     return to_vectors((values * weights).sum(axis=2))
 
 
+def add_pair_votes(counts: np.ndarray, hashes: pa.Array, widths: pa.Array, votes: pa.Array) -> None:
+    """Pair each list's first ``widths`` hashes with all later ones, and count them by their sum."""
+    (hashes, sizes), widths = flatten(hashes), np.asarray(widths)
+    hashes, ends = hashes.astype(np.int64), np.cumsum(sizes)
+    ones, votes = ranges(ends - sizes, widths), np.repeat(votes, widths)
+    n_later = np.repeat(ends, widths) - ones - 1
+    for run in runs(n_later, _CHUNK_CELLS):
+        own, lengths = ones[run], n_later[run]
+        sums = np.repeat(hashes[own], lengths) + hashes[ranges(own + 1, lengths)]
+        np.add.at(counts, sums % len(counts), np.repeat(votes[run], lengths))
+
+
 def top_jaccard(
     rows: pa.Table, group_starts: np.ndarray, k: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -49,9 +62,9 @@ def top_jaccard(
     starts = np.cumsum(lengths) - lengths
 
     def baskets(chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        return movies[_ranges(starts[chosen], lengths[chosen])], lengths[chosen]
+        return movies[ranges(starts[chosen], lengths[chosen])], lengths[chosen]
 
-    for groups in _runs(group_sizes, _PACK_ROWS):
+    for groups in runs(group_sizes, _PACK_ROWS):
         pack = np.arange(*np.searchsorted(group, [groups.start, groups.stop]))
         members, all_probes = pack[is_member[pack]], pack[is_probe[pack]]
         all_probes = all_probes[np.argsort(-lengths[all_probes])]
@@ -79,7 +92,7 @@ def _overlaps(
     slots, other_slots = np.split(np.asarray(encoded.indices), [len(movies)])
     others = np.repeat(np.arange(len(other_sizes)), other_sizes)
     starts = np.cumsum(sizes) - sizes
-    for run in _runs(sizes, _RUN_MOVIES):
+    for run in runs(sizes, _RUN_MOVIES):
         run_slots = slots[starts[run.start] :][: sizes[run].sum()]
         wanted, lines = np.unique(run_slots, return_inverse=True)
         # One line of zeros and ones per wanted movie, and a last one that takes all the others.
@@ -88,21 +101,10 @@ def _overlaps(
         count_type = np.min_scalar_type(sizes[run].max())
         holders = np.zeros((len(wanted) + 1, len(other_sizes)), count_type)
         holders[line_of[other_slots], others] = 1
-        for chunk in _runs(np.full(len(sizes[run]), len(other_sizes)), _CHUNK_CELLS):
+        for chunk in runs(np.full(len(sizes[run]), len(other_sizes)), _CHUNK_CELLS):
             common = []
             for size, alike in groupby(sizes[run][chunk].tolist()):
                 taken = lines[: size * len(list(alike))].reshape(-1, size)
                 lines = lines[taken.size :]
                 common.append(holders[taken.T].sum(axis=0, dtype=count_type))
             yield slice(run.start + chunk.start, run.start + chunk.stop), np.vstack(common)
-
-
-def _runs(weights: np.ndarray, limit: int) -> list[slice]:
-    """Consecutive runs that each weigh less than ``limit`` without their last item."""
-    firsts = np.unique((np.cumsum(weights) - weights) // limit, return_index=True)[1]
-    return [slice(first, end) for first, end in pairwise([*firsts, len(weights)])]
-
-
-def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """The numbers in all the given ranges, one range after the other."""
-    return np.repeat(starts + lengths - np.cumsum(lengths), lengths) + np.arange(lengths.sum())

@@ -1,39 +1,36 @@
-"""Exact top-k Jaccard search through the audiences of each probe's movies, the rarest first.
+"""Exact top-k Jaccard search through the posting lists of blocks of members.
 
-With all baskets ordered from their rarest movie on, two of them have everything in common from
-their first common movie on. So a basket enters each of its movies' audiences with just the *rest*
-that begins there. A pair gets its true similarity at its first common movie and less at later ones.
+Members are filed by size class, and a large class is dealt into blocks. A task turns one block into
+posting lists, which its probes walk by falling upper bound (``kernels.postings``). The blocks are
+visited in that order too: first one of the probe's own size, which sets its *bar*, the last place
+of its best matches; then only those whose sizes can still reach the bar.
 
-Three bounds keep most pairs from being compared (Xiao, Wang, Lin and Shang, 2009):
-
-- Members with the same rest differ only in size and id, so only the best ``k`` of them stay. That
-  leaves a handful in the audiences of the most popular movies, and of a crowd of near copies.
-- A probe's *bar* is the last place of its best matches so far. It skips a movie whose rest is too
-  short to reach the bar, and members that are too small or too large to.
-- A member stays out of an audience in which its own rest could not reach any probe's bar.
+So a basket is shuffled whole, twice as a member and once for each block that it visits, and never
+once per movie or per candidate. Candidate pairs do not become rows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastemill.functions.numbers import total
-from tastemill.functions.sets import collect_in_order, jaccard
-from tastemill.operators.catalogue import movie_supports
-from tastemill.operators.joins import Lookup, grid_tiles, spread
-from tastemill.operators.ranking import top_k
+from tastemill.functions.kernels.postings import PostingLists
+from tastemill.functions.numbers import hash_bucket
+from tastemill.operators.joins import Lookup, grid_tiles, task_count
 from tastemill.operators.similarity.pairs import MATCH
-from tastemill.operators.similarity.tiles import best_matches, tile_matches
+from tastemill.operators.similarity.tiles import best_matches
 from tastemill.sources.scratch import materialize
 
-# A tile holds up to about this many probes and this many members.
-TILE_USERS = 4096
+# A tile holds up to about this many ratings of its probes, and this many of its members.
+TILE_RATINGS = 1 << 20
 
-# A probe first visits the rarest third of its movies, and the others behind the bar from those.
-_PASSES = ("3 * position < size", "3 * position >= size")
+_SMALLEST_BLOCK, _VISITORS_PER_OWN_PROBE, _BLOCKS_PER_TASK = 1 << 16, 4, 8
+_MATCH_SCHEMA = "user_id long, other_id long, jaccard double"
+_LARGEST_BASKET = 2**31 - 1
 
 
 def search_audiences(
@@ -42,73 +39,71 @@ def search_audiences(
     """``best_matches`` of each probe, among the members that share a movie and the columns ``by``.
 
     ``users`` is a stored table of baskets flagged ``is_probe`` and ``is_member``. The matches in
-    ``known`` compete too, and give the first bars.
+    ``known`` compete too, and raise the bars.
+    """
+    size, bar, size_class = F.size("movies"), F.col("bar"), [*by, "size_class"]
+    sized = users.withColumn("size_class", _size_class(size))
+    classes = Lookup.of(_classes(sized, size_class))
+    own_block = hash_bucket(F.col("width"), F.hash("user_id"))
+    at_home = classes.attach(sized, size_class).withColumns({"block": own_block, "bar": F.lit(0.0)})
+    members, block = at_home.where("is_member"), [*size_class, "block"]
+
+    first = _matches(at_home.where("is_probe"), members, block, k)
+    best = materialize(best_matches(first if known is None else first.union(known), k))
+
+    bars = best.where(F.col("rank") == k).selectExpr("user_id", "jaccard AS bar")
+    probes = users.where("is_probe").join(bars, "user_id", "left").fillna({"bar": 0})
+    reach = size * bar, F.least(F.try_divide(size, bar), F.lit(_LARGEST_BASKET))
+    wishes = probes.withColumn("size_class", F.explode(F.sequence(*map(_size_class, reach))))
+    visits = (
+        classes.attach(wishes, size_class)
+        .where(F.least(F.col("largest") / size, size / F.col("smallest")) >= bar)
+        .withColumn("block", F.expr("explode(sequence(0, int(width) - 1))"))
+        .where((F.col("size_class") != _size_class(size)) | (F.col("block") != own_block))
+    )
+    return best_matches(_matches(visits, members, block, k).union(best.select(*MATCH)), k)
+
+
+def walk_tiles(rows: DataFrame, tile: Sequence[str], k: int, n_blocks: int) -> DataFrame:
+    """``user_id, other_id, jaccard``: each probe's ``k`` best members with the same ``tile``."""
+
+    def walk(sides: pa.Table) -> pa.Table:
+        lists = PostingLists(sides.filter(pc.invert(sides["is_probe"])), k)
+        return pa.table(lists.search(sides.filter(sides["is_probe"])), MATCH)
+
+    # Tiles are few and long, so those of one class take the tasks in turn instead of by chance.
+    n_tasks = max(task_count(rows.sparkSession), n_blocks // _BLOCKS_PER_TASK)
+    task = (hash_bucket(n_tasks, *tile[:-2]) + F.col(tile[-2]) + F.col(tile[-1])) % n_tasks
+    tiles = rows.withColumn("task", task.cast("int")).repartitionById(n_tasks, "task")
+    return tiles.groupBy("task", *tile).applyInArrow(walk, _MATCH_SCHEMA)
+
+
+def _classes(users: DataFrame, size_class: Sequence[str]) -> DataFrame:
+    """Each class's ``smallest`` and ``largest`` member, and its ``width`` in blocks.
+
+    A class with few probes is cut finer, to use idle cores: their copies then cost little.
     """
-    ordered = materialize(_rarest_first(users, by))
-    members = materialize(_members(ordered, by, k))
-    audience = [*by, "movie_id", "size_class"]
-    sizes = F.min("size").alias("smallest"), F.max("size").alias("largest")
-    audiences = Lookup.of(members.groupBy(*audience).agg(_n_tiles().alias("width"), *sizes))
-
-    best = None if known is None else best_matches(known, k)
-    for in_pass in _PASSES:
-        probes = ordered.where("is_probe")
-        if best is None:
-            probes = probes.withColumn("bar", F.lit(0.0))
-        else:
-            best = materialize(best)
-            bars = best.where(F.col("rank") == k).selectExpr("user_id", "jaccard AS bar")
-            probes = probes.join(bars, "user_id", "left").fillna({"bar": 0})
-        visits = audiences.attach(_rests(probes).where(in_pass), [*by, "movie_id"])
-        found = _matches(materialize(visits.where(_may_reach_bar())), members, audience, k)
-        best = best_matches(found if best is None else found.union(best.select(*MATCH)), k)
-    return best
-
-
-def _rarest_first(users: DataFrame, by: Sequence[str]) -> DataFrame:
-    supports = Lookup.of(movie_supports(users, by))
-    own = [*by, "user_id", "is_probe", "is_member"]
-    held = users.select(*own, F.explode("movies").alias("movie_id"))
-    ordered = supports.attach(held, [*by, "movie_id"]).groupBy(*own)
-    ordered = ordered.agg(collect_in_order("movie_id", "support").alias("movies"))
-    return spread(ordered, *own).withColumn("size", F.size("movies"))
-
-
-def _rests(baskets: DataFrame) -> DataFrame:
-    """One row per basket and ``movie_id``, with only the ``movies`` from its ``position`` on."""
-    held = baskets.select("*", F.posexplode("movies").alias("position", "movie_id"))
-    return held.withColumn("movies", F.expr("slice(movies, position + 1, size)"))
-
-
-def _members(ordered: DataFrame, by: Sequence[str], k: int) -> DataFrame:
-    """The ``k`` best holders of each rest. Size classes begin at the powers of four."""
-    # Leading with a hash lets the sort decide almost every comparison on one number.
-    same_rest = [F.xxhash64(*by, "movies"), *by, "movies"]
-    best = top_k(_rests(ordered.where("is_member")), same_rest, ["size", F.desc("user_id")], k)
-    return best.withColumn("size_class", F.floor(F.log2(F.col("size") + 0.5) / 2))
-
-
-def _may_reach_bar() -> Column:
-    """Whether a member of the most favourable size in the audience could, by holding the rest."""
-    n_rest = F.size("movies")
-    other_size = F.least(F.greatest(n_rest, "smallest"), "largest")
-    return jaccard(F.least(n_rest, other_size), F.col("size"), other_size) >= F.col("bar")
-
-
-def _matches(visits: DataFrame, members: DataFrame, audience: Sequence[str], k: int) -> DataFrame:
-    """Cut each visited audience into a grid of tiles, and compare within those."""
-    demands = _n_tiles().alias("height"), F.min("bar").alias("lowest_bar")
-    grids = Lookup.of(visits.groupBy(*audience, "width").agg(*demands))
-    columns = [*audience, "user_id", "movies", "size"]
-    sides = visits.selectExpr(*columns, "true AS is_probe", "false AS is_member").union(
-        members.selectExpr(*columns, "false", "true")
+    held, asking = (F.when(F.col(role), F.size("movies")) for role in ("is_member", "is_probe"))
+    finest = F.greatest(_VISITORS_PER_OWN_PROBE * F.sum(asking), F.lit(_SMALLEST_BLOCK))
+    for_idle_cores = F.least(F.floor(F.sum(held) / finest), F.lit(task_count(users.sparkSession)))
+    width = F.greatest(F.ceil(F.sum(held) / TILE_RATINGS), for_idle_cores).alias("width")
+    sizes = F.min(held).alias("smallest"), F.max(held).alias("largest")
+    return users.groupBy(*size_class).agg(width, *sizes).where("largest IS NOT NULL")
+
+
+def _matches(visits: DataFrame, members: DataFrame, block: Sequence[str], k: int) -> DataFrame:
+    """Bring each visited block together with its visitors, in several tiles if they are many."""
+    height = F.ceil(F.sum(F.size("movies")) / TILE_RATINGS).alias("height")
+    visited = Lookup.of(visits.groupBy(*block).agg(height))
+    columns = [*block, "bigint(user_id)", "movies", "bar"]
+    sides = visits.selectExpr(*columns, "true AS is_probe").union(
+        members.selectExpr(*columns, "false")
     )
-    tiles = grid_tiles("is_probe", "user_id", F.col("height"), F.col("width"))
-    reachable = grids.attach(sides, audience).where("size(movies) / size >= lowest_bar")
-    n_cut = grids.table.agg(total(F.expr("height * width - 1"))).first()[0]
-    dealt = reachable.withColumn("tile", F.explode(tiles))
-    return tile_matches(dealt, [*audience, "tile"], k, n_cut)
+    tiles = grid_tiles("is_probe", "user_id", F.col("height"), F.lit(1))
+    dealt = visited.attach(sides, block).withColumn("tile", F.explode(tiles)).drop("height")
+    return walk_tiles(dealt, [*block, "tile"], k, visited.n_rows)
 
 
-def _n_tiles() -> Column:
-    return F.ceil(F.count("*") / TILE_USERS)
+def _size_class(size: Column) -> Column:
+    """Size classes begin at the powers of four."""
+    return F.floor(F.log2(F.greatest(size, F.lit(1)) + 0.5) / 2)

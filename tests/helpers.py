@@ -1,6 +1,7 @@
 """Building small DataFrames, and comparing results."""
 
 import random
+from itertools import accumulate
 from pathlib import Path
 
 import duckdb
@@ -23,9 +24,9 @@ def frame(spark, rows, schema):
 def random_baskets(seed, n_users, movies, mean_size):
     """Baskets in which the earlier of ``movies`` are the more popular."""
     chance = random.Random(seed)
-    weights = [1 / (place + 1) for place in range(len(movies))]
+    weights = list(accumulate(1 / (place + 1) for place in range(len(movies))))
     return {
-        user: set(chance.choices(movies, weights, k=chance.randint(1, 2 * mean_size)))
+        user: set(chance.choices(movies, cum_weights=weights, k=chance.randint(1, 2 * mean_size)))
         for user in range(-3, n_users - 3)
     }
 
