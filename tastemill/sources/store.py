@@ -6,26 +6,18 @@ import json
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from functools import reduce
-from operator import or_
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tastemill.functions.numbers import hash_bucket
 from tastemill.sources.files import list_names, publish_text, read_text
 
 # This many appends or upserts of one generation are merged into one of the next. So a table's
 # folders grow with the logarithm of its writes, and what ``replace`` wrote is never written again.
 PARTS_PER_MERGE = 8
 
-# A scan of at most this many buckets is also told each one's range of keys, to skip row groups by.
-MAX_PUSHED_RANGES = 32
-
-_BUCKET = "key_bucket"
-
 
 class TableStore:
     """A folder of named tables, with notes such as parameters or the last finished step.
@@ -49,42 +41,28 @@ class TableStore:
         self.version: int = state.get("version", 0)
         self.notes: dict[str, Any] = state.get("notes", {})
         self._tables: dict[str, dict[str, Any]] = state.get("tables", {})
-        self._partitions: dict[str, list] = state.get("partitions", {})
 
     def __contains__(self, name: str) -> bool:
         return name in self._tables
 
-    def read(self, name: str, around: DataFrame | None = None) -> DataFrame:
-        """The table as it is now. Later writes do not change the returned DataFrame.
-
-        Of a table with a ``partition``, ``around`` asks only for what may match its keys.
-        """
+    def read(self, name: str) -> DataFrame:
+        """The table as it is now. Later writes do not change the returned DataFrame."""
         if name not in self:
             raise KeyError(f"{self.path} has no table {name!r}")
         table = self._tables[name]
         schema, keys = StructType.fromJson(table["schema"]), table["keys"]
-        buckets, is_near = None, F.lit(True)
-        if around is not None and name in self._partitions:
-            buckets, is_near = _surroundings(around, schema, *self._partitions[name])
-        rows = self._scan(table["parts"], schema, buckets).where(is_near)
+        rows = self._scan(table["parts"], schema)
         if not table["upserts"]:
             return rows
         marked = schema.add("_gone", "boolean").add("_turn", "integer")
-        upserts = self._scan(table["upserts"], marked, buckets).where(is_near)
+        upserts = self._scan(table["upserts"], marked)
         untouched = rows.join(upserts, [rows[key].eqNullSafe(upserts[key]) for key in keys], "anti")
         return untouched.union(_latest(upserts, keys).where("NOT _gone").select(rows.columns))
 
-    def partition(self, name: str, column: str, n_buckets: int) -> bool:
-        """Keep a table in folders by a hash of ``column``, sorted by it, unless it is partitioned.
-
-        Returns whether the table had rows, which are then written again this once.
-        """
-        if name in self._partitions:
-            return False
-        self._partitions[name] = [column, n_buckets]
-        if name in self:
-            self.compact(name)
-        return name in self
+    def revision(self, names: Sequence[str]) -> list[str]:
+        """A value that changes with every write to one of these tables."""
+        tables = (self._tables[name] for name in names)
+        return [part for table in tables for part in table["parts"][-1:] + table["upserts"][-1:]]
 
     def declare(self, name: str, schema: StructType) -> None:
         """Create an empty table, unless the store has one of that name."""
@@ -141,7 +119,7 @@ class TableStore:
     def commit(self, **notes: Any) -> None:
         """Publish the writes so far, together with new or changed notes."""
         version, notes = self.version + 1, {**self.notes, **notes}
-        state = dict(version=version, notes=notes, tables=self._tables, partitions=self._partitions)
+        state = dict(version=version, notes=notes, tables=self._tables)
         publish_text(self.spark, f"{self.path}/commits/{version:012d}.json", json.dumps(state))
         self.version, self.notes = version, notes
 
@@ -174,23 +152,13 @@ class TableStore:
         return part
 
     def _write(self, name: str, rows: DataFrame, suffix: str = "") -> str:
-        part, writer = f"{name}-{uuid.uuid4().hex}{suffix}", rows.write
-        if name in self._partitions:
-            column, n_buckets = self._partitions[name]
-            dealt = rows.withColumn(_BUCKET, hash_bucket(n_buckets, column))
-            dealt = dealt.repartitionById(n_buckets, _BUCKET).sortWithinPartitions(_BUCKET, column)
-            writer = dealt.write.partitionBy(_BUCKET)
-        writer.parquet(f"{self.path}/data/{part}")
+        part = f"{name}-{uuid.uuid4().hex}{suffix}"
+        rows.write.parquet(f"{self.path}/data/{part}")
         return part
 
-    def _scan(
-        self, parts: Sequence[str], schema: StructType, buckets: set[str] | None = None
-    ) -> DataFrame:
+    def _scan(self, parts: Sequence[str], schema: StructType) -> DataFrame:
         folders = [f"{self.path}/data/{part}" for part in parts]
-        if buckets is not None:
-            present = ((folder, list_names(self.spark, folder)) for folder in folders)
-            folders = [f"{at}/{name}" for at, names in present for name in names if name in buckets]
-        return self.spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
+        return self.spark.read.schema(schema).parquet(*folders)
 
 
 def save_table(store: TableStore, name: str, rows: DataFrame) -> DataFrame:
@@ -201,17 +169,3 @@ def save_table(store: TableStore, name: str, rows: DataFrame) -> DataFrame:
 
 def _latest(upserts: DataFrame, keys: Sequence[str]) -> DataFrame:
     return upserts.groupBy(*keys).agg(F.max_by(F.struct("*"), "_turn").alias("row")).select("row.*")
-
-
-def _surroundings(
-    rows: DataFrame, schema: StructType, column: str, n_buckets: int
-) -> tuple[set[str] | None, Column]:
-    """The folders that hold the keys of ``rows``, or None for all, and a filter that they pass."""
-    key = F.col(column).cast(schema[column].dataType)
-    by_bucket = rows.where(key.isNotNull()).groupBy(hash_bucket(n_buckets, key))
-    spans = by_bucket.agg(F.min(key), F.max(key)).collect()
-    folders = {f"{_BUCKET}={bucket}" for bucket, _, _ in spans} if len(spans) < n_buckets else None
-    if len(spans) > MAX_PUSHED_RANGES:
-        return folders, F.lit(True)
-    ranges = (F.col(column).between(low, high) for _, low, high in spans)
-    return folders, reduce(or_, ranges, F.lit(False))

@@ -2,11 +2,14 @@
 
 Each batch refits the users it touches to the current movies, and then all movies to all users. The
 second step is exact without reading the other users' ratings: a movie's factors follow from its sum
-of rating times user factors, and the store keeps those sums, corrected for the touched users.
+of rating times user factors, and the store keeps those sums, corrected for the touched users. Their
+earlier ratings and factors come from keyed state.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,11 +19,11 @@ from tastemill.functions.vectors import weighted_sum, zeros
 from tastemill.operators.changes import apply_changes, latest_changes
 from tastemill.operators.factors.algebra import gram, ridge_inverse, transformed
 from tastemill.operators.factors.als import fold_in
-from tastemill.operators.ratings import PAIR, distinct_ids, restrict_to_users
-from tastemill.plans.models import MOVIE_SUMS, PER_USER_TABLES, load_model
+from tastemill.operators.ratings import PAIR, distinct_ids, rating_profiles, restrict_to_users
+from tastemill.plans.models import MOVIE_SUMS, load_model
 from tastemill.sources.scratch import materialize
 from tastemill.sources.store import TableStore
-from tastemill.streaming.sink import partition_by_user, start_stream
+from tastemill.streaming.users import UserRecords
 
 
 def learn_from_changes(
@@ -30,7 +33,6 @@ def learn_from_changes(
 
     A change that leaves its rating as stored, such as a redelivered or a stale one, moves nothing.
     """
-    partition_by_user(store, *PER_USER_TABLES)
     if MOVIE_SUMS not in store:
         model = load_model(store)
         rank = model.settings.rank
@@ -38,19 +40,35 @@ def learn_from_changes(
         user_gram, n_users = gram(model.users, rank)
         with store.transaction(user_gram=user_gram.tolist(), n_users=n_users):
             store.replace(MOVIE_SUMS, sums)
-    return start_stream(latest_changes(changes), store, lambda batch: _learn(store, batch), every)
+    state = model_records(store)
+    return state.start(changes, latest_changes(changes), partial(_learn, store, state), every)
+
+
+def model_records(store: TableStore) -> UserRecords:
+    """The stored ``ratings`` and ``user_factors`` as keyed state."""
+    tables = ("ratings", "user_factors")
+    return UserRecords(store, tables, _records(*map(store.read, tables)))
+
+
+def ratings_and_factors(records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of those two tables that some users' records hold."""
+    ratings = records.select("user_id", F.inline("profile"))
+    return ratings, records.select("user_id", "factors").dropna()
+
+
+def _records(ratings: DataFrame, users: DataFrame) -> DataFrame:
+    return rating_profiles(ratings).join(users, "user_id", "full")
 
 
-def _learn(store: TableStore, batch: DataFrame) -> None:
-    batch = materialize(batch)
-    stored = materialize(*restrict_to_users(batch, store.read("ratings", around=batch)))
-    compared = batch.join(stored.withColumnRenamed("rating", "before"), PAIR, "left")
+def _learn(store: TableStore, state: UserRecords, batch: DataFrame, records: DataFrame) -> None:
+    stored = ratings_and_factors(records)[0].withColumnRenamed("rating", "before")
+    compared = batch.join(stored.hint("merge"), PAIR, "left")
     changes = materialize(compared.where("rating IS DISTINCT FROM before"))
     if changes.isEmpty():
         return
-    model = load_model(store, around=changes)
+    model = load_model(store)
     rank = model.settings.rank
-    old_ratings, old_users = map(materialize, restrict_to_users(changes, stored, model.users))
+    old_ratings, old_users = ratings_and_factors(materialize(*restrict_to_users(changes, records)))
     new_ratings = materialize(apply_changes(old_ratings, changes))
     new_users = materialize(
         distinct_ids(new_ratings, "user_id")
@@ -76,6 +94,8 @@ def _learn(store: TableStore, batch: DataFrame) -> None:
     store.upsert("user_factors", new_users, ["user_id"], delete=departed)
     rated = changes.where("NOT removed").select(*PAIR, "rating")
     store.upsert("ratings", rated, PAIR, delete=changes.where("removed"))
+    emptied = departed.select("user_id")
+    state.update(_records(new_ratings, new_users).unionByName(emptied, allowMissingColumns=True))
 
 
 def _shares(ratings: DataFrame, users: DataFrame, sign: int) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -9,10 +11,10 @@ from tastemill.operators.changes import added_ratings
 from tastemill.operators.factors.scoring import score_requests
 from tastemill.operators.mining.rules import rules_by_trigger, triggered_suggestions
 from tastemill.operators.ratings import PAIR
-from tastemill.plans.models import PER_USER_TABLES, load_model
-from tastemill.sources.scratch import materialize
+from tastemill.plans.models import load_model
 from tastemill.sources.store import TableStore
-from tastemill.streaming.sink import partition_by_user, start_stream
+from tastemill.streaming.factors import model_records, ratings_and_factors
+from tastemill.streaming.users import UserRecords
 
 
 def suggest_next_movies(
@@ -22,16 +24,15 @@ def suggest_next_movies(
 
     The store must hold the tables ``rules`` and ``baskets``, which stay fixed meanwhile.
     """
-    partition_by_user(store, "baskets")
     triggers = rules_by_trigger(store.read("rules"))
 
-    def write_batch(batch: DataFrame) -> None:
-        batch = materialize(batch)
-        suggestions = triggered_suggestions(batch, store.read("baskets", around=batch), triggers)
+    def write_batch(batch: DataFrame, baskets: DataFrame) -> None:
+        suggestions = triggered_suggestions(batch, baskets, triggers)
         store.append("suggestions", suggestions.drop("movie_id"))
 
-    events = added_ratings(changes).select("change_id", *PAIR).dropDuplicates(["change_id"])
-    return start_stream(events, store, write_batch, every)
+    state = UserRecords(store, ["baskets"], store.read("baskets"))
+    events = added_ratings(changes).select("change_id", *PAIR)
+    return state.start(events, events.dropDuplicates(["change_id"]), write_batch, every)
 
 
 def answer_requests(
@@ -41,13 +42,12 @@ def answer_requests(
 
     The store must hold a factor model and the table ``ratings`` that it was trained on.
     """
-    partition_by_user(store, *PER_USER_TABLES)
+    model = load_model(store)
 
-    def write_batch(batch: DataFrame) -> None:
-        batch = materialize(batch)
-        model, ratings = load_model(store, around=batch), store.read("ratings", around=batch)
-        answers = score_requests(batch, model, ratings)
+    def write_batch(batch: DataFrame, records: DataFrame) -> None:
+        ratings, users = ratings_and_factors(records)
+        answers = score_requests(batch, replace(model, users=users), ratings)
         store.append("answers", answers.drop(*PAIR))
 
     new_requests = requests.select("request_id", *PAIR).dropDuplicates(["request_id"])
-    return start_stream(new_requests, store, write_batch, every)
+    return model_records(store).start(requests, new_requests, write_batch, every)

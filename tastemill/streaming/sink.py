@@ -57,16 +57,6 @@ def start_upserts(
     return start_stream(updates, store, lambda batch: store.upsert(name, batch, keys), every)
 
 
-def partition_by_user(store: TableStore, *names: str) -> None:
-    """Lay tables out so that a batch reads only the files around its users.
-
-    Best called before they are written; tables that have rows already are rewritten and committed.
-    """
-    rewritten = [store.partition(name, "user_id", task_count(store.spark)) for name in names]
-    if any(rewritten):
-        store.commit()
-
-
 @contextmanager
 def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Fill in settings that the session leaves open. A stream keeps those it was started with."""

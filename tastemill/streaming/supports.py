@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -12,10 +14,14 @@ from tastemill.operators.changes import added_ratings
 from tastemill.operators.joins import Lookup
 from tastemill.operators.mining.itemsets import SupportRule
 from tastemill.operators.mining.pairs import pair_supports
-from tastemill.operators.ratings import PAIR, has_ids, restrict_to_users
+from tastemill.operators.ratings import PAIR, has_ids, restrict_to_users, user_baskets
 from tastemill.sources.scratch import materialize
 from tastemill.sources.store import TableStore
-from tastemill.streaming.sink import partition_by_user, start_stream, start_upserts
+from tastemill.streaming.sink import start_upserts
+from tastemill.streaming.users import start_with_users
+
+# The addends of pair supports are summed up once there are this many for every possible pair.
+ADDENDS_PER_PAIR = 2
 
 # Every rating also counts for the null movie, whose support is then the number of users.
 _MOVIE_AND_TOTAL = "explode(array(movie_id, NULL)) AS movie_id"
@@ -49,70 +55,76 @@ def weekly_frequent_movies(store: TableStore, rule: SupportRule) -> DataFrame:
 
 
 def track_pair_supports(
-    ratings: DataFrame, store: TableStore, rule: SupportRule, every: str | None = None
+    ratings: DataFrame,
+    store: TableStore,
+    rule: SupportRule,
+    every: str | None = None,
+    head_start: float = 0.5,
 ) -> StreamingQuery:
-    """Keep exact supports in ``pair_supports`` for all pairs of movies that were ever frequent.
+    """Keep the exact supports of all pairs of *tracked* movies, as addends in ``pair_supports``.
 
-    No other pair can be frequent. When a movie first reaches the threshold, its pairs are counted
-    from all stored baskets. From then on a basket adds only the pairs with its new movies, so any
-    other batch reads just the baskets of its own users. Those also tell which ratings are repeats.
+    Baskets are keyed state, and a batch adds only the pairs with their new movies. A pair can be
+    frequent only if its movies are, so the log ``baskets`` is read only when an untracked movie
+    reaches the threshold. All movies within a share ``head_start`` of it are tracked from then on,
+    which puts off the next such batch until a movie gains that much (Hong, Wang and Tao, 2001).
     """
-    partition_by_user(store, "baskets")
+    if not 0 <= head_start <= 1:
+        raise ValueError(f"head_start must be from 0 to 1, not {head_start}")
     store.declare("baskets", StructType.fromDDL("user_id long, movie_id long, added_in int"))
     store.declare("movies", StructType.fromDDL("movie_id long, support long, tracked_since int"))
     store.declare("pair_supports", StructType.fromDDL("movie_a long, movie_b long, support long"))
 
-    def write_batch(batch: DataFrame) -> None:
-        now, batch = store.version, materialize(batch.distinct())
-        earlier = materialize(*restrict_to_users(batch, store.read("baskets", around=batch)))
-        is_repeat = [batch[name].eqNullSafe(earlier[name]) for name in PAIR]
-        first_ratings = batch.join(earlier, is_repeat, "anti")
-        added = store.append("baskets", first_ratings.withColumn("added_in", F.lit(now)))
-        tracked = _count_movies(store, added, rule, now)
-        newly_tracked = tracked.table.where(F.col("tracked_since") == now)
-        baskets = earlier.union(added) if newly_tracked.isEmpty() else store.read("baskets")
-        _count_pairs(store, tracked.attach(baskets, ["movie_id"]), now)
-
-    held = ratings.where(has_ids()).selectExpr("user_id", _MOVIE_AND_TOTAL)
-    return start_stream(held, store, write_batch, every)
+    def write_batch(added: DataFrame, baskets: DataFrame) -> None:
+        now = store.version
+        store.append("baskets", added.withColumn("added_in", F.lit(now)))
+        grown = materialize(user_baskets(added).toDF("user_id", "added").join(baskets, "user_id"))
+        n_newcomers = grown.where("size(added) = size(movies)").count()
+        n_baskets = store.notes["n_baskets"] = store.notes.get("n_baskets", 0) + n_newcomers
+
+        threshold, movies = rule.threshold(n_baskets), _counted(store.read("movies"), added)
+        if movies.where(f"tracked_since IS NULL AND support >= {threshold}").isEmpty():
+            ordered = grown.selectExpr("*", "posexplode(array_union(added, movies)) AS (at, id)")
+            held = ordered.selectExpr("user_id", "id AS movie_id", "at < size(added) AS is_new")
+        else:
+            is_close = F.col("support") >= threshold * (1 - head_start)
+            since = F.coalesce("tracked_since", F.when(is_close, now))
+            movies = movies.withColumn("tracked_since", since)
+            held = store.read("baskets").withColumn("is_new", F.col("added_in") == now)
+        store.replace("movies", movies)
+        _count_pairs(store, held, Lookup.measured(movies.drop("support").dropna()), now)
+
+    pairs = ratings.where(has_ids()).select(*PAIR)
+    return start_with_users(pairs.dropDuplicates(), user_baskets(pairs), store, write_batch, every)
 
 
 def current_frequent_pairs(store: TableStore, rule: SupportRule) -> DataFrame:
     """The pairs that are frequent over all that ``track_pair_supports`` has seen with ``rule``."""
     threshold = rule.threshold(store.notes.get("n_baskets", 0))
-    return store.read("pair_supports").where(F.col("support") >= threshold)
-
-
-def _count_movies(store: TableStore, added: DataFrame, rule: SupportRule, now: int) -> Lookup:
-    """Add a batch to the movies' supports, and return the movies whose pairs are tracked."""
-    n_baskets = store.notes.get("n_baskets", 0) + added.where("movie_id IS NULL").count()
-    store.notes["n_baskets"] = n_baskets
-    votes = added.selectExpr("movie_id", "1L", "NULL").where("movie_id IS NOT NULL")
-    reached_now = F.when(F.sum("support") >= rule.threshold(n_baskets), now)
-    movies = (
-        store.read("movies")
-        .union(votes)
-        .groupBy("movie_id")
-        .agg(
-            F.sum("support").alias("support"),
-            F.coalesce(F.min("tracked_since"), reached_now).alias("tracked_since"),
-        )
-    )
-    return Lookup.measured(store.replace("movies", movies).drop("support").dropna())
+    return _summed_supports(store).where(F.col("support") >= threshold)
+
 
+def _counted(movies: DataFrame, added: DataFrame) -> DataFrame:
+    votes = movies.union(added.selectExpr("movie_id", "1L", "NULL")).groupBy("movie_id")
+    since = F.min("tracked_since").alias("tracked_since")
+    return materialize(votes.agg(F.sum("support").alias("support"), since))
 
-def _count_pairs(store: TableStore, held: DataFrame, now: int) -> None:
-    """Add the pairs in which a movie is new to its basket or newly tracked."""
-    is_known = F.greatest("added_in", "tracked_since") < now
-    (touched,) = restrict_to_users(held.where(~is_known), held)
+
+def _count_pairs(store: TableStore, held: DataFrame, tracked: Lookup, now: int) -> None:
+    """Append the pairs in which a movie is new to its basket or newly tracked."""
+    held = tracked.attach(held, ["movie_id"])
+    is_new = F.col("is_new") | (F.col("tracked_since") == now)
+    (touched,) = restrict_to_users(held.where(is_new), held)
     baskets = touched.groupBy("user_id").agg(
-        collect_in_order("movie_id", is_known).alias("movies"),
-        F.count_if(~is_known).cast("int").alias("n_new"),
+        collect_in_order("movie_id", ~is_new).alias("movies"),
+        F.count_if(is_new).cast("int").alias("n_new"),
         F.lit(1).alias("copies"),
     )
-    gains = pair_supports(baskets, n_leading=F.col("n_new"))
-    before = store.read("pair_supports").withColumnRenamed("support", "before")
-    after = gains.join(before, _MOVIE_PAIR, "left").selectExpr(
-        *_MOVIE_PAIR, "support + coalesce(before, 0) AS support"
-    )
-    store.upsert("pair_supports", after, _MOVIE_PAIR)
+    gains = store.append("pair_supports", pair_supports(baskets, n_leading=F.col("n_new")))
+    store.notes["n_addends"] = store.notes.get("n_addends", 0) + gains.count()
+    if store.notes["n_addends"] > ADDENDS_PER_PAIR * math.comb(tracked.n_rows, 2):
+        store.replace("pair_supports", _summed_supports(store))
+        store.notes["n_addends"] = 0
+
+
+def _summed_supports(store: TableStore) -> DataFrame:
+    return store.read("pair_supports").groupBy(*_MOVIE_PAIR).agg(F.sum("support").alias("support"))

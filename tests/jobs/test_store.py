@@ -1,5 +1,6 @@
 """Tables that change together, and the shared folder for intermediate results."""
 
+from functools import partial
 from types import SimpleNamespace
 from unittest.mock import Mock
 
@@ -8,7 +9,7 @@ import pytest
 from tastemill.sources import scratch
 from tastemill.sources import store as store_module
 from tastemill.sources.store import TableStore
-from tests.helpers import frame, mapping, plan_of
+from tests.helpers import frame, mapping
 
 
 def table(spark, rows):
@@ -58,16 +59,13 @@ def test_small_writes_are_merged_and_the_base_is_never_rewritten(spark, store, m
     assert mapping(store.read("kept")) == {key: "new" if key < 10 else "old" for key in range(50)}
 
 
-def test_a_partitioned_table_is_read_only_around_the_wanted_keys(spark, store):
-    store.replace("t", table(spark, dict.fromkeys(range(200), "old")))
-    assert store.partition("t", "key", 10) and not store.partition("t", "key", 20)
-    changes = table(spark, dict.fromkeys(range(0, 200, 2), "new"))
-    store.upsert("t", changes, ["key"], delete=table(spark, {7: ""}))
-    near = store.read("t", around=frame(spark, [(6,), (7,), (9,), (None,)], "key int"))
-    assert mapping(near.where("key IN (6, 7, 9)")) == {6: "new", 9: "old"}
-    assert len(near.inputFiles()) <= 6 and len(store.read("t").inputFiles()) == 20
-    assert "GreaterThanOrEqual(key," in plan_of(near)
-    assert store.read("t", around=table(spark, {})).isEmpty()
+def test_the_revision_follows_every_write_to_its_tables(spark, store):
+    rows, revisions = table(spark, {1: "a"}), set()
+    for write in (store.replace, store.append, partial(store.upsert, keys=["key"]), store.replace):
+        for name in ("watched", "other"):
+            write(name, rows)
+            revisions.add(tuple(store.revision(["watched"])))
+    assert len(revisions) == 4
 
 
 def test_a_second_writer_cannot_overwrite_a_commit(spark, store):

@@ -1,9 +1,9 @@
 """Streams fed with late and repeated rows, and stopped in the middle of a batch."""
 
-import re
 from collections import Counter
 from datetime import date
 from functools import partial
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -23,6 +23,7 @@ from tests.helpers import (
     components_of,
     frame,
     mapping,
+    random_baskets,
     random_ratings,
     rating_frame,
     tuples,
@@ -51,6 +52,22 @@ def deliver(spark, store, tmp_path, failing_commit):
     return run
 
 
+@pytest.fixture
+def deliver_in_one_run(spark, store, tmp_path):
+    """Let a single run of a job find all batches waiting, and take them one by one."""
+
+    def run(start_job, batches):
+        inbox = str(tmp_path / "inbox")
+        for batch in batches:
+            batch.coalesce(1).write.mode("append").parquet(inbox)
+        feed = spark.readStream.schema(batch.schema).option("maxFilesPerTrigger", 1).parquet(inbox)
+        query = start_job(feed, store)
+        query.awaitTermination()
+        return query.lastProgress
+
+    return run
+
+
 @pytest.fixture
 def trained(spark, store):
     stored = store.replace("ratings", rating_frame(spark, RATINGS))
@@ -98,12 +115,17 @@ def test_late_ratings_count_in_their_own_week(spark, store, deliver):
     assert tuples(frequent) == [(date(2024, 12, 30), 7, 2, 3)]
 
 
-def test_pairs_of_movies_that_become_frequent_late_are_counted_in_full(spark, store, deliver):
+@pytest.mark.parametrize("head_start, n_recounts", [(0, 3), (0.5, 2)])
+def test_pairs_of_movies_that_become_frequent_late_are_counted_in_full(
+    spark, store, deliver, monkeypatch, head_start, n_recounts
+):
+    monkeypatch.setattr(supports, "ADDENDS_PER_PAIR", 1)
     rule = SupportRule(4)
-    deliver(partial(supports.track_pair_supports, rule=rule), overlapping_batches(spark))
+    job = partial(supports.track_pair_supports, rule=rule, head_start=head_start)
+    deliver(job, overlapping_batches(spark))
     found = brute_force.itemsets(brute_force.baskets_of(RATINGS), 4, max_size=2)
     expected = {ids: support for ids, support in found.items() if len(ids) == 2}
-    assert store.read("movies").select("tracked_since").dropna().distinct().count() == 3
+    assert store.read("movies").select("tracked_since").dropna().distinct().count() == n_recounts
     assert mapping(supports.current_frequent_pairs(store, rule), 2) == expected
 
 
@@ -132,7 +154,11 @@ def test_a_redelivered_request_gets_one_answer(spark, store, deliver, trained):
     assert tuples(store.read("answers")) == expected
 
 
-def test_online_learning_equals_half_steps_on_the_dense_matrix(spark, store, deliver, trained):
+@pytest.mark.parametrize("feeding", ["deliver", "deliver_in_one_run"])
+def test_online_learning_equals_half_steps_on_the_dense_matrix(
+    spark, store, trained, request, feeding
+):
+    deliver = request.getfixturevalue(feeding)
     leaving = [(100 + n, *pair, "x", 5) for n, pair in enumerate(RATINGS) if pair[0] == 2]
     first = [(1, 0, 0, 1.5, 5), (2, 90, 1, 4.0, 5), (3, 91, 77, 4.0, 5), (4, 1, 78, 2.0, 5)]
     second = [(5, 90, 77, 5.0, 6), (6, 1, 78, "x", 6), *leaving]
@@ -162,31 +188,50 @@ def test_redelivered_and_stale_changes_move_no_factor(spark, store, deliver, tra
 
 
 @pytest.mark.parametrize("job", ["pairs", "suggestions", "answers", "learning"])
-def test_a_batch_of_one_user_reads_one_bucket(spark, store, deliver, trained, monkeypatch, job):
-    rule = SupportRule(4)
-    track_pairs = partial(supports.track_pair_supports, rule=rule)
+def test_a_batch_of_500_users_reads_only_their_history(spark, store, deliver_in_one_run, job):
+    baskets, rule = random_baskets(0, 10_000, range(300), 4), SupportRule(200)
+    history = rating_frame(spark, {(user, m): 3 for user in baskets for m in baskets[user]})
+    news = [(user, user, user // 20 % 300) for user in range(0, 10_000, 20)]
+    changes = change_frame(spark, [(*new, 1.5, 1) for new in news])
     start, batch = {
-        "pairs": (track_pairs, rating_frame(spark, {(0, 77): 1})),
-        "suggestions": (serving.suggest_next_movies, change_frame(spark, [(1, 0, 3, 1.0, 1)])),
-        "answers": (serving.answer_requests, frame(spark, [(1, 0, 3)], REQUESTS)),
-        "learning": (factors.learn_from_changes, change_frame(spark, [(1, 0, 3, 1.5, 1)])),
+        "pairs": (partial(supports.track_pair_supports, rule=rule), changes[history.columns]),
+        "suggestions": (serving.suggest_next_movies, changes),
+        "answers": (serving.answer_requests, frame(spark, news, REQUESTS)),
+        "learning": (factors.learn_from_changes, changes),
     }[job]
-    if job == "pairs":
-        deliver(start, [rating_frame(spark, RATINGS)])
-    elif job == "suggestions":
-        store_rules(store, basket_frame(spark, brute_force.baskets_of(RATINGS)), rule)
-    deliver(start, [batch.limit(0)])
-
-    read, buckets = store.read, set()
-
-    def recording(name, around=None):
-        rows = read(name, around)
-        buckets.update(re.findall(r"key_bucket=\d+", " ".join(rows.inputFiles())))
-        return rows
-
-    monkeypatch.setattr(store, "read", recording)
-    deliver(start, [batch])
-    assert len(buckets) == 1
+    if job == "suggestions":
+        store_rules(store, basket_frame(spark, baskets), rule)
+    elif job != "pairs":
+        save_model(store, fit_als(store.replace("ratings", history), iterations=1))
+    deliver_in_one_run(start, [history if job == "pairs" else batch.limit(0)])
+
+    # Any later attempt to read the history from its files fails, for they are emptied on purpose.
+    for table in ("data/baskets-", "data/ratings-", "data/user_factors-", "user_records/"):
+        for file in Path(store.path).glob(f"{table}*/*.parquet"):
+            file.write_bytes(b"emptied")
+    version, progress = store.version, deliver_in_one_run(start, [batch])
+    assert store.version == version + 1
+    assert max(state.numRowsTotal for state in progress.stateOperators) >= len(baskets)
+    assert max(state.numRowsUpdated for state in progress.stateOperators) == len(news) == 500
+
+
+def test_requests_are_answered_from_a_newly_stored_model(
+    spark, store, deliver_in_one_run, trained, failing_commit
+):
+    leaver = trained.users[0]
+    remaining = {pair: rating for pair, rating in RATINGS.items() if pair[0] != leaver}
+    unrated, score = brute_force.DenseModel(remaining, rank=3, iterations=1).predictions().popitem()
+    first, second = ([(n, *unrated), (n + 1, leaver, 0)] for n in (1, 3))
+    deliver_in_one_run(serving.answer_requests, [frame(spark, first, REQUESTS)])
+    with failing_commit():
+        deliver_in_one_run(serving.answer_requests, [frame(spark, second, REQUESTS)])
+
+    stored = store.replace("ratings", rating_frame(spark, remaining))
+    save_model(store, fit_als(stored, AlsSettings(rank=3), iterations=1))
+    third = [(5, *unrated), (6, leaver, 0)]
+    deliver_in_one_run(serving.answer_requests, [frame(spark, third, REQUESTS)])
+    later = [answer[1:] for answer in tuples(store.read("answers"))[2:]]
+    assert later == [("scored", pytest.approx(score)), ("unknown", None)] * 2
 
 
 def test_backfill_delivers_the_copies_of_a_row_in_different_batches(spark, store):
