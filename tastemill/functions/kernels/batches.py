@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -26,27 +27,14 @@ def to_vectors(matrix: np.ndarray) -> pa.Array:
 
 
 def listed_cells(
-    lists: pa.Array | pa.ChunkedArray, sorted_ids: np.ndarray
+    lists: pa.Array | pa.ChunkedArray, known_ids: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Each list's row paired with the positions in ``sorted_ids`` of the ids that it holds."""
+    """Each list's row paired with the positions in ``known_ids`` of the ids that it holds."""
     ids, lengths = flatten(lists)
-    positions = np.asarray(pc.index_in(ids, pa.array(sorted_ids)).fill_null(-1))
+    positions = np.asarray(pc.index_in(ids, pa.array(known_ids)).fill_null(-1))
     return np.repeat(np.arange(len(lists)), lengths)[positions >= 0], positions[positions >= 0]
 
 
-def even_blocks(batches: Iterator[pa.RecordBatch], n_rows: int) -> Iterator[pa.Table]:
-    """Recut batches into tables of ``n_rows``. The last one also takes what is left over."""
-    waiting: list[pa.RecordBatch] = []
-    for batch in batches:
-        rows = pa.Table.from_batches([*waiting, batch])
-        while len(rows) >= 2 * n_rows:
-            yield rows[:n_rows]
-            rows = rows[n_rows:]
-        waiting = rows.to_batches()
-    if sum(map(len, waiting)):
-        yield pa.Table.from_batches(waiting)
-
-
 def group_starts(rows: pa.Table, keys: Sequence[str]) -> np.ndarray:
     """The rows at which a new run of equal, non-null keys begins."""
     is_new = np.arange(len(rows)) == 0
@@ -69,3 +57,28 @@ def whole_groups(
                 waiting = rows[last_start:].to_batches()
     if sum(map(len, waiting)):
         yield pa.Table.from_batches(waiting)
+
+
+def each_group(batches: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.Table]:
+    """The rows of each key, from batches sorted by ``keys``."""
+    waiting: list[pa.Table] = []
+    for batch in batches:
+        rows = pa.Table.from_batches([batch])
+        for first, end in pairwise([*group_starts(rows, keys), len(rows)]):
+            if waiting and (first or first_key(waiting[0], keys) != first_key(rows, keys)):
+                yield pa.concat_tables(waiting)
+                waiting = []
+            waiting.append(rows[first:end])
+    if waiting:
+        yield pa.concat_tables(waiting)
+
+
+def by_key(rows: pa.Table, keys: Sequence[str]) -> dict[tuple, pa.Table]:
+    """The rows of each key, from a table in any order."""
+    in_order = rows.sort_by([(key, "ascending") for key in keys]) if keys else rows
+    return {first_key(group, keys): group for group in each_group(in_order.to_batches(), keys)}
+
+
+def first_key(rows: pa.Table, keys: Sequence[str]) -> tuple:
+    """The key of the first row."""
+    return tuple(rows[key][0].as_py() for key in keys)

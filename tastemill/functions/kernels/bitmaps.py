@@ -1,37 +1,75 @@
-"""Supports within a block of baskets, from one bit per movie and basket (Zaki, 2000)."""
+"""Supports within a block of baskets, from one bit per movie and basket (Zaki, 2000).
+
+A basket counts as often as its ``copies`` say. Baskets with equal copies share words, so a support
+is a weighted sum of bit counts.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
 from tastemill.functions.kernels.batches import flatten, listed_cells
+from tastemill.functions.kernels.ragged import ranges
 
 _CHUNK_SETS = 1024
 
+# Sets with their supports, or None where they were too many to take on.
+Found = list[tuple[list[int], int]] | None
+
+
+class Miner(NamedTuple):
+    """Depth-first mining that gives up beyond so many frequent movies or sets."""
+
+    max_movies: int
+    max_sets: int
 
-def frequent_sets(baskets: pa.ChunkedArray, movies: np.ndarray, min_support: int) -> Iterator[list]:
-    """Every set of the ascending, frequent ``movies`` that ``min_support`` baskets hold."""
+    def frequent_sets(self, baskets: pa.Array, copies: np.ndarray, min_support: int) -> Found:
+        """Every set that ``min_support`` baskets hold, with its ids in ascending order."""
+        movies, sizes = flatten(baskets)
+        movies, slots = np.unique(movies, return_inverse=True)
+        supports = np.bincount(slots, np.repeat(copies, sizes)).astype(np.int64)
+        rarest_first = np.argsort(supports)[np.count_nonzero(supports < min_support) :]
+        if len(rarest_first) > self.max_movies:
+            return None
+        holders, weights = _holders(baskets, movies[rarest_first], copies)
 
-    def grow(stem: list[int], tails: np.ndarray, holders: np.ndarray) -> Iterator[list]:
-        for after, movie in enumerate(tails.tolist(), start=1):
-            yield sorted([*stem, movie])
-            shared = holders[after:] & holders[after - 1]
-            kept = _count(shared) >= min_support
-            yield from grow([*stem, movie], tails[after:][kept], shared[kept])
+        def grow(stem: list, tails: np.ndarray, words: np.ndarray, counts: np.ndarray) -> Iterator:
+            for at, (movie, support) in enumerate(zip(tails.tolist(), counts.tolist())):
+                yield sorted([*stem, movie]), support
+                shared = words[at + 1 :] & words[at]
+                together = np.bitwise_count(shared) @ weights
+                if (kept := together >= min_support).any():
+                    yield from grow([*stem, movie], tails[at + 1 :][kept], shared[kept], together[kept])
 
-    holders = _holders(baskets, movies)
-    rarest_first = np.argsort(_count(holders))
-    return grow([], movies[rarest_first], holders[rarest_first])
+        found = []
+        for entry in grow([], movies[rarest_first], holders, supports[rarest_first]):
+            found.append(entry)
+            if max(len(found), 2 ** len(entry[0]) - 1) > self.max_sets:
+                return None
+        return found
 
+    def extensions(self, lot: pa.Table, min_support: int) -> Iterator[tuple[int, Found]]:
+        """Each lead with the frequent sets of what follows it; ``leads`` point into ``movies``."""
+        (movies, sizes), (places, n_leads) = flatten(lot["movies"]), flatten(lot["leads"])
+        owners = np.repeat(np.arange(len(lot)), n_leads)
+        starts, copies = (np.cumsum(sizes) - sizes)[owners] + places, np.asarray(lot["copies"])
+        leads, n_holders = np.unique(movies[starts], return_counts=True)
+        for lead, own in zip(leads, np.split(np.argsort(movies[starts]), np.cumsum(n_holders))):
+            lengths = sizes[owners[own]] - places[own] - 1
+            rests = movies[ranges(starts[own] + 1, lengths)]
+            projected = pa.ListArray.from_arrays(np.append(0, np.cumsum(lengths)), rests)
+            yield int(lead), self.frequent_sets(projected, copies[owners[own]], min_support)
 
-def set_supports(baskets: pa.Array, sets: pa.ChunkedArray) -> np.ndarray:
+
+def set_supports(baskets: pa.Array, sets: pa.ChunkedArray, copies: np.ndarray) -> np.ndarray:
     """How many of the baskets hold each of the non-empty sets."""
     members, sizes = flatten(sets)
     movies = np.intersect1d(members, flatten(baskets)[0])
-    holders = _holders(baskets, movies)
+    holders, weights = _holders(baskets, movies, copies)
     owners, slots = listed_cells(sets, movies)
     possible = np.flatnonzero(np.bincount(owners, minlength=len(sets)) == sizes)
     supports = np.zeros(len(sets), dtype=np.int64)
@@ -42,17 +80,18 @@ def set_supports(baskets: pa.Array, sets: pa.ChunkedArray) -> np.ndarray:
         for position in range(1, sizes[chunk].max()):
             longer = sizes[chunk] > position
             shared[longer] &= holders[slots[firsts[longer] + position]]
-        supports[chunk] = _count(shared)
+        supports[chunk] = np.bitwise_count(shared) @ weights
     return supports
 
 
-def _holders(baskets: pa.Array | pa.ChunkedArray, movies: np.ndarray) -> np.ndarray:
-    """One row of 64-bit words per movie, with the bits of the baskets that hold it."""
+def _holders(
+    baskets: pa.Array, movies: np.ndarray, copies: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """One row of 64-bit words per movie, with the bits of its baskets; and each word's weight."""
+    weights, counts = np.unique(copies, return_counts=True)
+    n_words, bits = -(-counts // 64), np.empty(len(copies), np.int64)
+    bits[np.argsort(copies, kind="stable")] = ranges(64 * (np.cumsum(n_words) - n_words), counts)
     rows, slots = listed_cells(baskets, movies)
-    words = np.zeros((len(movies), len(baskets) // 64 + 1), dtype=np.uint64)
-    np.add.at(words, (slots, rows // 64), np.uint64(1) << (rows % 64).astype(np.uint64))
-    return words
-
-
-def _count(words: np.ndarray) -> np.ndarray:
-    return np.bitwise_count(words).sum(axis=1, dtype=np.int64)
+    words = np.zeros((len(movies), n_words.sum()), dtype=np.int64)
+    np.add.at(words.ravel(), slots * n_words.sum() + (bits[rows] >> 6), 1 << (bits[rows] & 63))
+    return words.view(np.uint64), np.repeat(weights, n_words)

@@ -6,6 +6,7 @@ hold that movie. With the rarest member as the anchor, popular movies cause no e
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -14,11 +15,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.functions.fingerprints import WORDS, fingerprint, may_contain_other
+from tastemill.functions.kernels.batches import by_key
 from tastemill.functions.kernels.bitmaps import set_supports
 from tastemill.functions.sets import collect_ids, contains_all
 from tastemill.operators.catalogue import movie_supports
-from tastemill.operators.copies import distinct_baskets
-from tastemill.operators.joins import Lookup
+from tastemill.operators.joins import Lookup, spread
 
 
 def bundle_sets(bundle_movies: DataFrame) -> DataFrame:
@@ -27,7 +28,9 @@ def bundle_sets(bundle_movies: DataFrame) -> DataFrame:
     return members.groupBy("bundle_id").agg(collect_ids("movie_id").alias("itemset"))
 
 
-def baskets_containing(baskets: DataFrame, sets: DataFrame, column: str = "itemset") -> DataFrame:
+def baskets_containing(
+    baskets: DataFrame, sets: DataFrame, column: str = "itemset", by: Sequence[str] = ()
+) -> DataFrame:
     """Join each basket to the rows of ``sets`` whose non-empty set ``column`` it holds in full."""
     supports = Lookup.of(movie_supports(baskets).toDF("anchor", "anchor_support"))
     members = supports.attach(sets.withColumn("anchor", F.explode(column)), ["anchor"])
@@ -35,9 +38,9 @@ def baskets_containing(baskets: DataFrame, sets: DataFrame, column: str = "items
         F.min(F.struct("anchor_support", "anchor"))["anchor"].alias("anchor")
     )
     matches = match_anchored(
-        baskets.select("*", *fingerprint("movies")), Lookup.of(anchored), column
+        baskets.select("*", *fingerprint("movies")), Lookup.of(anchored), column, by
     )
-    return matches.select(*baskets.columns, *sets.columns)
+    return matches.select(*baskets.columns, *sets.drop(*by).columns)
 
 
 def match_anchored(
@@ -65,21 +68,30 @@ def itemset_support(baskets: DataFrame, sets: DataFrame, min_support: float = 0)
     return counted.where(F.col("support") >= float(min_support))
 
 
-def count_holders(baskets: DataFrame, sets: Lookup) -> DataFrame:
-    """``itemset, support`` for those of the distinct ``sets`` that any basket holds.
+def count_holders(
+    baskets: DataFrame, sets: Lookup, by: Sequence[str] = (), copies: Column | None = None
+) -> DataFrame:
+    """``itemset, support`` for those of the distinct ``sets`` that any basket of their group holds.
 
-    Sets within the broadcast limit are counted where the baskets lie, 64 baskets to a word.
+    A basket counts as its ``copies``, or once. Sets within the broadcast limit are counted where the
+    baskets lie, 64 baskets to a word.
     """
+    baskets = baskets.select(*by, "movies", F.lit(1 if copies is None else copies).alias("n"))
     if not sets.is_small:
-        votes = baskets_containing(distinct_baskets(baskets), sets.table)
-        return votes.groupBy("itemset").agg(F.sum("copies").alias("support"))
+        distinct = spread(baskets.groupBy(*by, "movies").agg(F.sum("n").alias("n")), "movies")
+        votes = baskets_containing(distinct, sets.table, by=by)
+        return votes.groupBy(*by, "itemset").agg(F.sum("n").alias("support"))
     shared = baskets.sparkSession.sparkContext.broadcast(sets.table.toArrow())
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(len(shared.value), dtype=np.int64)
+        wanted, counts = by_key(shared.value, by), defaultdict(int)
         for batch in batches:
-            counts += set_supports(batch["movies"], shared.value["itemset"])
-        yield from shared.value.append_column("n", pa.array(counts)).filter(counts > 0).to_batches()
-
-    votes = baskets.select("movies").mapInArrow(count, "itemset array<long>, n long")
-    return votes.groupBy("itemset").agg(F.sum("n").alias("support"))
+            for key, own in by_key(pa.table(batch), by).items():
+                if key in wanted:
+                    weights = np.asarray(own["n"], np.int64)
+                    counts[key] += set_supports(own["movies"], wanted[key]["itemset"], weights)
+        for key, n in counts.items():
+            yield from wanted[key].append_column("n", pa.array(n)).filter(n != 0).to_batches()
+
+    votes = baskets.mapInArrow(count, sets.table.withColumn("n", F.expr("0L")).schema.toNullable())
+    return votes.groupBy(*by, "itemset").agg(F.sum("n").alias("support"))

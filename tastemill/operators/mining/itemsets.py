@@ -1,15 +1,13 @@
 """Frequent movie sets, with exact supports.
 
-Where the threshold allows, mining takes two passes: see ``proposals``. Otherwise sets are grown one
-movie at a time. For each size, every basket finds the frequent sets it holds and votes for their
-extensions by its other movies, and only the summed votes are shuffled (count distribution, Agrawal
-and Shafer, 1996). Either way, a task's memory depends neither on the number of baskets nor on how
-popular a movie is.
+All frequent sets come from one depth-first miner: see ``projections``. Jobs that need one size at a
+time, to store it or to keep only its best sets, use ``SetGrower``: every basket finds the sets it
+holds and votes for their extensions by its other movies, and only the summed votes are shuffled
+(count distribution, Agrawal and Shafer, 1996).
 """
 
 from __future__ import annotations
 
-import logging
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -26,12 +24,10 @@ from tastemill.operators.catalogue import movie_supports
 from tastemill.operators.copies import distinct_baskets
 from tastemill.operators.joins import Lookup, spread, tiled_join
 from tastemill.operators.mining.containment import count_holders, itemset_support, match_anchored
-from tastemill.operators.mining.proposals import propose_itemsets
+from tastemill.operators.mining.projections import mine_depth_first
 from tastemill.operators.ranking import top_k
 from tastemill.sources.scratch import materialize
 
-log = logging.getLogger(__name__)
-
 # A long basket is counted in strips of this many movies, which go to different tasks.
 STRIP_MOVIES = 128
 
@@ -129,18 +125,8 @@ def frequent_itemsets(
 
     With ``by``, each group of baskets is mined on its own, all groups in the same passes.
     """
-    min_support = whole_support(min_support)
-    if not by and (proposed := propose_itemsets(baskets, min_support)) is not None:
-        log.info("Counting the sets that blocks of baskets proposed for support %d", min_support)
-        supports = count_holders(baskets, Lookup.measured(proposed))
-        return materialize(supports.where(F.col("support") >= min_support))
-    log.info("Growing sets size by size, as blocks cannot propose those of support %d", min_support)
-    grower = SetGrower(baskets, Lookup.of(frequent_movies(baskets, min_support, by)), by)
-    levels = [grower.singles]
-    # A frequent set of size k + 1 needs k + 1 frequent subsets of size k.
-    while levels[-1].n_rows > len(levels):
-        levels.append(Lookup.of(grower.grow(levels[-1], min_support)))
-    return reduce(DataFrame.union, (level.table for level in levels)).drop("anchor")
+    counted_once = baskets.selectExpr(*by, "user_id", "movies", "1L AS copies")
+    return mine_depth_first(counted_once, whole_support(min_support), by)
 
 
 def extend_itemsets(itemsets: DataFrame) -> DataFrame:

@@ -1,23 +1,25 @@
-"""A short list that holds every frequent set, from mining blocks of baskets one by one.
+"""Mining a group of baskets in blocks, where its threshold can be shared out among them.
 
-A set that is frequent overall is frequent, in proportion, in at least one block (Savasere,
-Omiecinski and Navathe, 1995). Counting the list then finishes the mining in a second pass.
+A set that is frequent overall has its share of the threshold in at least one block (Savasere,
+Omiecinski and Navathe, 1995). Counting what the blocks propose finishes the mining in a second pass.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
-from fractions import Fraction
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tastemill.functions.kernels.batches import even_blocks, flatten
-from tastemill.functions.kernels.bitmaps import frequent_sets
-from tastemill.operators.joins import task_count
+from tastemill.functions.kernels.batches import each_group
+from tastemill.functions.kernels.bitmaps import Miner
+from tastemill.functions.numbers import hash_bucket
+from tastemill.operators.joins import Lookup, task_count
+from tastemill.operators.mining.containment import count_holders
 from tastemill.sources.scratch import materialize
 
 BLOCK_BASKETS = 65_536
@@ -25,43 +27,77 @@ BLOCK_BASKETS = 65_536
 # With a lower threshold than this, a block would mostly propose sets that met by chance.
 MIN_BLOCK_SUPPORT = 24
 
-# What one task takes on. Beyond either limit it gives up, and nothing is proposed at all.
+# What one task takes on for one prefix. Beyond either limit it hands the prefix back to be split.
 MAX_BLOCK_MOVIES = 4096
 MAX_BLOCK_SETS = 131_072
 
 
-def propose_itemsets(baskets: DataFrame, min_support: int) -> DataFrame | None:
-    """Distinct ``itemset``s that include all frequent ones, or None if blocks cannot tell.
+def mine_in_blocks(
+    baskets: DataFrame, min_support: int, by: Sequence[str] = ()
+) -> tuple[DataFrame | None, DataFrame | None]:
+    """The frequent sets of the groups that blocks can mine, and the baskets of all other groups.
 
-    That happens when the threshold is too low to be shared out among blocks of bounded size, and
-    when a block has too many frequent sets.
+    Either is None if there is no such group. Blocks fail where the threshold is too low to be
+    shared out among blocks of bounded size, and where one has too many frequent sets.
     """
-    n_tasks = min(task_count(baskets.sparkSession), min_support // MIN_BLOCK_SUPPORT)
-    if n_tasks < 2:
-        return None
-    share = Fraction(min_support, max(1, baskets.count()))
-    if share * BLOCK_BASKETS < MIN_BLOCK_SUPPORT:
-        return None
-
-    def mine_block(block: pa.ChunkedArray) -> list:
-        """The block's frequent sets, or a single null for giving up."""
-        block_support = math.ceil(share * len(block))
-        movies, supports = np.unique(flatten(block)[0], return_counts=True)
-        movies = movies[supports >= block_support]
-        if len(movies) > MAX_BLOCK_MOVIES:
-            return [None]
-        found = []
-        for itemset in frequent_sets(block, movies, block_support):
-            found.append(itemset)
-            if max(len(found), 2 ** len(itemset) - 1) > MAX_BLOCK_SETS:
-                return [None]
-        return found
-
-    def mine_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in even_blocks(batches, BLOCK_BASKETS):
-            found = pa.array(mine_block(block["movies"]), pa.list_(pa.int64()))
-            yield pa.record_batch({"itemset": found})
-
-    mixed = baskets.repartition(n_tasks, F.xxhash64("user_id")).select("movies")
-    proposed = materialize(mixed.mapInArrow(mine_blocks, "itemset array<long>").distinct())
-    return proposed if proposed.where("itemset IS NULL").isEmpty() else None
+    if min_support < 2 * MIN_BLOCK_SUPPORT:
+        return None, baskets
+    proposed, left = materialize(_proposals(baskets, min_support, by).distinct()), None
+    mined = proposed.groupBy(*by).agg(F.bool_and(F.isnotnull("itemset")).alias("is_whole"))
+    if by:
+        groups = Lookup.of(mined.where("is_whole"))
+        left = groups.attach(baskets, by, "anti")
+        baskets, proposed = (groups.attach(rows, by, "semi") for rows in (baskets, proposed))
+    elif not mined.first().is_whole:
+        return None, baskets
+    sets = Lookup.measured(proposed.where(F.size("itemset") > 0))
+    supports = count_holders(baskets, sets, by, F.col("copies"))
+    return materialize(supports.where(F.col("support") >= min_support)), left
+
+
+def block_miner() -> Miner:
+    """The miner that a task runs."""
+    return Miner(MAX_BLOCK_MOVIES, MAX_BLOCK_SETS)
+
+
+def map_blocks(
+    rows: DataFrame,
+    by: Sequence[str],
+    n_tasks: int,
+    work: Callable[[pa.Table], Iterator[dict[str, pa.Array]]],
+    schema: str,
+) -> DataFrame:
+    """Run ``work`` on each numbered ``block`` of each group. Tasks take the blocks in turn."""
+
+    def each_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in each_group(batches, [*by, "block"]):
+            for found in work(block):
+                first = np.zeros(len(found["itemset"]), np.int64)
+                yield from pa.table({key: block[key].take(first) for key in by} | found).to_batches()
+
+    task = (hash_bucket(n_tasks, F.lit(0), *by) + F.col("block")) % n_tasks
+    blocks = rows.repartitionById(n_tasks, task).sortWithinPartitions("block", *by)
+    fields = [*rows.select(*by).schema, *StructType.fromDDL(schema)]
+    return blocks.mapInArrow(each_block, StructType(fields))
+
+
+def _proposals(baskets: DataFrame, min_support: int, by: Sequence[str]) -> DataFrame:
+    """Each block's frequent ``itemset``s, the empty one included, or a null for giving up."""
+    most_blocks, miner = min_support // MIN_BLOCK_SUPPORT, block_miner()
+    n_tasks = task_count(baskets.sparkSession)
+    if by:
+        sized = Lookup.of(baskets.groupBy(*by).count()).attach(baskets, by)
+    else:
+        sized, n_tasks = baskets.withColumn("count", F.lit(baskets.count())), min(n_tasks, most_blocks)
+    n_blocks = F.greatest(F.ceil(F.col("count") / BLOCK_BASKETS), F.lit(min(n_tasks, most_blocks)))
+    dealt = sized.where(n_blocks <= most_blocks).select(
+        *by, "movies", "copies", n_blocks.alias("of"), hash_bucket(n_blocks, "user_id").alias("block")
+    )
+
+    def propose(block: pa.Table) -> Iterator[dict[str, pa.Array]]:
+        share = math.ceil(min_support / block["of"][0].as_py())
+        found = miner.frequent_sets(block["movies"], np.asarray(block["copies"]), share)
+        sets = [None] if found is None else [[], *(ids for ids, _ in found)]
+        yield {"itemset": pa.array(sets, pa.list_(pa.int64()))}
+
+    return map_blocks(dealt, by, n_tasks, propose, "itemset array<long>")

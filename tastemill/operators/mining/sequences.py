@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tastemill.functions.fingerprints import fingerprint
 from tastemill.operators.joins import Lookup, spread
 from tastemill.operators.mining.containment import match_anchored
-from tastemill.operators.mining.itemsets import whole_support
+from tastemill.operators.mining.itemsets import STRIP_MOVIES, whole_support
 from tastemill.operators.ratings import PAIR, has_ids
 from tastemill.sources.scratch import materialize
 
@@ -44,7 +44,10 @@ def frequent_sequences(firsts: DataFrame, min_support: float) -> DataFrame:
 
 
 def _distinct_histories(firsts: DataFrame) -> DataFrame:
-    """``movies`` by time, for each how many of them are ``no_later``, and the number of users."""
+    """``movies`` by time, for each how many of them are ``no_later``, and the number of users.
+
+    A long history has a row for each strip from a ``start``, which grows the sequences that end there.
+    """
     no_later = F.count("*").over(Window.partitionBy("user_id").orderBy("rated_at")).cast("int")
     steps = F.sort_array(F.collect_list(F.struct("no_later", "movie_id"))).alias("steps")
     distinct = (
@@ -55,7 +58,9 @@ def _distinct_histories(firsts: DataFrame) -> DataFrame:
         .groupBy(F.col("steps.movie_id").alias("movies"), "steps.no_later")
         .agg(F.count("*").alias("copies"))
     )
-    return spread(distinct, "movies").select("*", *fingerprint("movies"))
+    starts = F.expr(f"explode(sequence(1, size(movies), {STRIP_MOVIES}))")
+    strips = distinct.select("*", *fingerprint("movies")).withColumn("start", starts)
+    return spread(strips, "movies", "start")
 
 
 def _grown(histories: DataFrame, level: Lookup, length: int) -> DataFrame:
@@ -63,8 +68,9 @@ def _grown(histories: DataFrame, level: Lookup, length: int) -> DataFrame:
     turns = [f"no_later[array_position(movies, sequence[{step}]) - 1]" for step in range(length)]
     in_order = " AND ".join(f"{one} < {two}" for one, two in zip(["0", *turns], turns))
     later = f"explode(slice(movies, {turns[-1]} + 1, size(movies))) AS anchor"
+    strip = F.slice("movies", "start", STRIP_MOVIES)
     return (
-        match_anchored(histories, level, "sequence")
+        match_anchored(histories, level, "sequence", anchors=strip)
         .where(in_order)
         .selectExpr("sequence", "support AS before", "copies", later)
         .groupBy("sequence", "before", "anchor")
