@@ -2,9 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tastemill.functions.kernels.batches import flatten, to_matrix, to_vectors
+from tastemill.functions.kernels.sets import add_pair_votes
+from tastemill.functions.numbers import constant, total
 from tastemill.operators.joins import Lookup, spread
 from tastemill.operators.mining.itemsets import (
     STRIP_MOVIES,
@@ -12,6 +19,13 @@ from tastemill.operators.mining.itemsets import (
     trim_baskets,
     whole_support,
 )
+from tastemill.sources.scratch import materialize
+
+# There are enough pair buckets for an average one to stay this many times below the threshold.
+BUCKET_HEADROOM = 4
+
+# Bucket counts are summed in pages. Their number bounds a task's counts and the bitmap of 512 KiB.
+_PAGE_BUCKETS, _MAX_PAGES = 1024, 4096
 
 
 def pair_supports(baskets: DataFrame, n_leading: Column | None = None) -> DataFrame:
@@ -20,9 +34,32 @@ def pair_supports(baskets: DataFrame, n_leading: Column | None = None) -> DataFr
     Votes are summed inside each task, so at most one row per pair of the catalogue leaves it. With
     ``n_leading``, a basket votes only for pairs that include one of its first so many movies.
     """
-    leading = baskets.withColumn("n_leading", F.size("movies") if n_leading is None else n_leading)
+    return sum_votes(_votes(_strips(baskets, F.size("movies") if n_leading is None else n_leading)))
+
+
+def frequent_pairs(baskets: DataFrame, min_support: float) -> DataFrame:
+    """The pairs in at least ``min_support`` baskets. Only frequent movies are paired.
+
+    A first pass counts pairs in hashed buckets. A pair cannot be frequent unless its bucket is, so
+    the second pass shuffles no other (Park, Chen and Yu, 1995).
+    """
+    min_support = whole_support(min_support)
+    trimmed = trim_baskets(baskets, Lookup.of(frequent_movies(baskets, min_support)))
+    strips = materialize(_strips(trimmed, F.size("movies")))
+    likely = _votes(strips).where(_in_frequent_bucket(strips, min_support))
+    return sum_votes(likely).where(F.col("support") >= min_support)
+
+
+def sum_votes(votes: DataFrame) -> DataFrame:
+    """Add up the ``copies`` that vote for each pair ``movie_a, movie_b``."""
+    return votes.groupBy("movie_a", "movie_b").agg(F.sum("copies").alias("support"))
+
+
+def _strips(baskets: DataFrame, n_leading: Column) -> DataFrame:
+    """Rows for different tasks, each pairing the first ``width`` of a ``rest`` with what follows."""
     strips = (
-        leading.where("n_leading > 0")
+        baskets.withColumn("n_leading", n_leading)
+        .where("n_leading > 0")
         .withColumn("start", F.expr(f"explode(sequence(0, n_leading - 1, {STRIP_MOVIES}))"))
         .selectExpr(
             "user_id",
@@ -32,16 +69,35 @@ def pair_supports(baskets: DataFrame, n_leading: Column | None = None) -> DataFr
             f"least(n_leading - start, {STRIP_MOVIES}) AS width",
         )
     )
+    return spread(strips, "user_id", "start")
+
+
+def _votes(strips: DataFrame) -> DataFrame:
     return (
-        spread(strips, "user_id", "start")
-        .selectExpr("copies", "rest", "posexplode(slice(rest, 1, width)) AS (position, one)")
+        strips.selectExpr("copies", "rest", "posexplode(slice(rest, 1, width)) AS (position, one)")
         .selectExpr("copies", "one", "explode(slice(rest, position + 2, size(rest))) AS two")
-        .groupBy(F.least("one", "two").alias("movie_a"), F.greatest("one", "two").alias("movie_b"))
-        .agg(F.sum("copies").alias("support"))
+        .selectExpr("least(one, two) AS movie_a", "greatest(one, two) AS movie_b", "copies")
     )
 
 
-def frequent_pairs(baskets: DataFrame, min_support: float) -> DataFrame:
-    """The pairs in at least ``min_support`` baskets. Only frequent movies are paired."""
-    trimmed = trim_baskets(baskets, Lookup.of(frequent_movies(baskets, min_support)))
-    return pair_supports(trimmed).where(F.col("support") >= whole_support(min_support))
+def _in_frequent_bucket(strips: DataFrame, min_support: int) -> Column:
+    """Whether enough votes fall into a pair's bucket, which is the sum of its movies' hashes."""
+    n_votes = strips.agg(total(F.expr("copies * width * (size(rest) - (width + 1) / 2)"))).first()[0]
+    n_pages = min(int(BUCKET_HEADROOM * n_votes / min_support / _PAGE_BUCKETS) + 1, _MAX_PAGES)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros((n_pages, _PAGE_BUCKETS), np.int64)
+        for batch in batches:
+            add_pair_votes(counts.ravel(), *batch.columns)
+        yield pa.record_batch({"page": np.arange(n_pages), "counts": to_vectors(counts)})
+
+    def mark(page: pa.Table) -> pa.Table:
+        bits = np.packbits(to_matrix(page["counts"]).sum(axis=0) >= min_support, bitorder="little")
+        return pa.table({"page": page["page"][:1], "words": to_vectors(bits.view("<i8")[None])})
+
+    hashed = strips.select(F.transform("rest", lambda movie: F.hash(movie)), "width", "copies")
+    pages = hashed.mapInArrow(count, "page long, counts array<long>").groupBy("page")
+    marked = pages.applyInArrow(mark, "page long, words array<long>").toArrow().sort_by("page")
+    bitmap = constant(flatten(marked["words"])[0].tolist(), "array<long>")
+    bucket = F.pmod(F.hash("movie_a").cast("long") + F.hash("movie_b"), n_pages * _PAGE_BUCKETS)
+    return F.bit_get(F.get(bitmap, F.shiftright(bucket, 6).cast("int")), bucket % 64) == 1

@@ -5,12 +5,13 @@ import random
 from collections import Counter
 from datetime import datetime
 from fractions import Fraction
-from itertools import combinations, pairwise, permutations
+from itertools import combinations, pairwise, permutations, product
 
 import pytest
 from pyspark.sql import functions as F
 
 from tastemill.operators.mining import containment, itemsets, pairs, proposals, rules, sequences
+from tastemill.plans.mining import mine_by_level
 from tastemill.queries import mining, mining_sql
 from tests import brute_force
 from tests.helpers import (
@@ -68,7 +69,7 @@ def test_mining_by_blocks_equals_brute_force(spark, any_scale, monkeypatch):
     monkeypatch.setattr(proposals, "BLOCK_BASKETS", 150)
     monkeypatch.setattr(proposals, "MIN_BLOCK_SUPPORT", 3)
     baskets = basket_frame(spark, MANY)
-    assert proposals.propose_itemsets(baskets, 61) is not None
+    assert proposals.mine_in_blocks(baskets.withColumn("copies", F.lit(1)), 61)[1] is None
     assert mapping(itemsets.frequent_itemsets(baskets, 61)) == brute_force.itemsets(MANY, 61)
 
 
@@ -76,7 +77,7 @@ def test_mining_by_blocks_equals_brute_force(spark, any_scale, monkeypatch):
 def test_blocks_that_cannot_cope_lose_no_set(spark, monkeypatch, limit):
     monkeypatch.setattr(proposals, limit, 5)
     baskets = basket_frame(spark, MANY)
-    assert proposals.propose_itemsets(baskets, 200) is None
+    assert proposals.mine_in_blocks(baskets.withColumn("copies", F.lit(1)), 200)[0] is None
     assert mapping(itemsets.frequent_itemsets(baskets, 200)) == brute_force.itemsets(MANY, 200)
 
 
@@ -86,10 +87,50 @@ def test_long_baskets_are_counted_in_strips(spark, monkeypatch):
     assert mapping(pairs.frequent_pairs(basket_frame(spark, MIXED), 2), 2) == expected
 
 
-def test_long_baskets_grow_their_sets_in_strips(spark, monkeypatch):
+def test_long_baskets_grow_their_sets_in_strips(spark, store, monkeypatch):
     monkeypatch.setattr(itemsets, "STRIP_MOVIES", 2)
-    found = itemsets.frequent_itemsets(basket_frame(spark, MIXED), 4)
-    assert mapping(found) == brute_force.itemsets(MIXED, 4)
+    mine_by_level(store, basket_frame(spark, MIXED), 4)
+    assert mapping(store.read("levels").drop("anchor")) == brute_force.itemsets(MIXED, 4)
+
+
+def test_larger_sets_take_no_more_passes(spark):
+    def n_jobs(size):
+        baskets = MIXED | {user: set(range(1000, 1000 + size)) for user in range(600, 612)}
+        spark.sparkContext.setJobGroup(f"sets of {size}", "")
+        found = mapping(itemsets.frequent_itemsets(basket_frame(spark, baskets), 12))
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        assert found == brute_force.itemsets(baskets, 12)
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"sets of {size}"))
+
+    assert n_jobs(13) == n_jobs(3)
+
+
+def test_hot_prefixes_of_every_group_are_split_both_ways(spark, any_scale, monkeypatch, caplog):
+    monkeypatch.setattr(proposals, "BLOCK_BASKETS", 300)
+    monkeypatch.setattr(proposals, "MIN_BLOCK_SUPPORT", 5)
+    baskets = MANY | {user: {1, 5, 9, 30, 59} for user in range(5000, 6500)}
+    groups = {"few": {u: baskets[u] for u in baskets if u < 200}}
+    groups["many"] = {u: baskets[u] for u in baskets if u >= 200}
+    rows = basket_frame(spark, baskets).withColumn("kind", F.expr("if(user_id < 200, 'few', 'many')"))
+    with caplog.at_level(logging.INFO, "tastemill"):
+        found = mapping(itemsets.frequent_itemsets(rows, 15, by=["kind"]), 2)
+    assert "['kind', 'lead_1']" in caplog.text
+    assert found == {
+        (kind, ids): support
+        for kind in groups
+        for ids, support in brute_force.itemsets(groups[kind], 15).items()
+    }
+
+
+def test_buckets_keep_most_pairs_out_of_the_shuffle(spark, monkeypatch):
+    baskets, summed, sum_votes = random_baskets(6, 4000, range(-500, 500), 10), [], pairs.sum_votes
+    monkeypatch.setattr(pairs, "sum_votes", lambda votes: summed.append(votes) or sum_votes(votes))
+    found = mapping(pairs.frequent_pairs(basket_frame(spark, baskets), 20), 2)
+    frequent = {ids[0] for ids in brute_force.itemsets(baskets, 20, 1)}
+    votes = (combinations(sorted(movies & frequent), 2) for movies in baskets.values())
+    supports = Counter(pair for own in votes for pair in own)
+    assert found == {pair: support for pair, support in supports.items() if support >= 20}
+    assert 8 * sum_votes(*summed).count() < len(supports)
 
 
 def test_given_sets_are_counted_and_traced_to_their_baskets(spark, any_scale):
@@ -147,15 +188,16 @@ def test_top_sets_beyond_the_beam_are_exact_and_no_limit_grows(spark, monkeypatc
     assert max(limits) == 5
 
 
-@pytest.mark.parametrize("scale, miner", [("sf0.01", "size by size"), ("sf0.1", "proposed")])
-def test_the_query_is_exact_with_either_miner(spark, data_root, caplog, scale, miner):
+@pytest.mark.parametrize("scale, split", [("sf0.01", "by lead"), ("sf0.1", "by baskets")])
+def test_the_query_is_exact_with_either_split(spark, data_root, caplog, scale, split):
     with caplog.at_level(logging.INFO, "tastemill"):
         found = mining.frequent_itemsets(spark, f"{data_root}/{scale}").toArrow()
-    assert miner in caplog.text
+    assert split in caplog.text
     assert_same_table(found, run_sql(f"{data_root}/{scale}", mining_sql.FREQUENT_ITEMSETS))
 
 
-def test_sequences_need_strictly_later_first_ratings(spark, any_scale):
+def test_sequences_need_strictly_later_first_ratings(spark, any_scale, monkeypatch):
+    monkeypatch.setattr(sequences, "STRIP_MOVIES", 2)
     chance = random.Random(0)
     days = {(u, m): m + chance.randrange(3) for u in range(30) for m in chance.sample(range(7), 5)}
     rows = [(*pair, datetime(2024, n, day + 1)) for pair, day in days.items() for n in (1, 2)]
@@ -182,6 +224,40 @@ def test_a_sample_estimates_supports_repeatably(spark):
     assert mapping(itemsets.sampled_itemsets(rows.repartition(3), 1000)) == estimates
 
 
+def test_closed_sets_of_a_worked_example(spark):
+    closed = mapping(itemsets.closed_itemsets(support_frame(spark, SIX_SUPPORTS)))
+    # Whoever has 30 also has 10, so no set with 30 but without 10 is closed.
+    assert closed == {
+        (10,): (5, False),
+        (20,): (5, False),
+        (10, 20): (4, False),
+        (10, 30): (4, False),
+        (10, 20, 30): (3, True),
+    }
+
+
+def test_a_sweep_equals_mining_at_each_threshold(spark):
+    mined = support_frame(spark, brute_force.itemsets(MIXED, 3))
+    expected = {}
+    for factor, pct in product((1, 3, 99), (50, 75)):
+        sets = brute_force.itemsets(MIXED, 2.5 * factor)
+        n_rules = len(brute_force.rules(sets, pct / 100))
+        expected[factor, pct] = (len(sets), max(map(len, sets), default=0), n_rules)
+    assert mapping(rules.threshold_sweep(mined, 2.5, (1, 3, 99), (50, 75)), 2) == expected
+
+
+def test_a_rule_is_judged_in_each_segment_where_its_antecedent_occurs(spark):
+    market = F.lit(["a", "a", "b", "c", "b", "b"])[F.col("user_id")]
+    baskets = basket_frame(spark, SIX).withColumn("market", market)
+    given = frame(spark, [([20], 30), ([10, 20], 30)], "antecedent array<long>, consequent long")
+    assert tuples(rules.rules_by_segment(baskets, given, "market")) == [
+        ((10, 20), 30, "a", 2, 2, 1.0, True),
+        ((10, 20), 30, "b", 2, 1, 0.5, False),
+        ((20,), 30, "a", 2, 2, 1.0, True),
+        ((20,), 30, "b", 3, 1, 1 / 3, False),
+    ]
+
+
 def test_confidence_must_be_strictly_above_the_threshold(spark):
     found = rules.association_rules(support_frame(spark, SIX_SUPPORTS), 0.75)
     assert mapping(found.select(*rules.RULE, "confidence"), 2) == {
