@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 from tastemill.functions.sets import set_size
 from tastemill.operators.catalogue import movie_supports
 from tastemill.operators.joins import Lookup
-from tastemill.operators.mining.containment import itemset_support
+from tastemill.operators.mining.border import (
+    candidate_supports,
+    negative_border,
+    recount,
+    signed_baskets,
+)
+from tastemill.operators.mining.containment import count_holders
 from tastemill.operators.mining.itemsets import (
     SetGrower,
     SupportRule,
@@ -20,7 +26,7 @@ from tastemill.operators.mining.itemsets import (
 )
 from tastemill.operators.mining.rules import DEFAULT_CONFIDENCE, association_rules
 from tastemill.sources.scratch import materialize
-from tastemill.sources.store import TableStore, save_table
+from tastemill.sources.store import TableStore
 
 
 def mine_by_level(
@@ -84,8 +90,14 @@ def level_report(store: TableStore) -> DataFrame:
 
 
 def store_itemsets(store: TableStore, baskets: DataFrame, support: SupportRule) -> None:
-    """Mine ``baskets`` into the table ``itemsets``."""
-    save_table(store, "itemsets", frequent_itemsets(baskets, support.threshold(baskets.count())))
+    """Keep the ``baskets``, their frequent ``itemsets`` and the negative ``border`` of those."""
+    with store.transaction():
+        baskets = store.replace("baskets", baskets.select("user_id", "movies"))
+        store.notes["n_baskets"] = baskets.count()
+        min_support = store.notes["min_support"] = support.threshold(store.notes["n_baskets"])
+        frequent = store.replace("itemsets", frequent_itemsets(baskets, min_support))
+        counted = candidate_supports(baskets.withColumn("copies", F.lit(1)), frequent)
+        store.replace("border", counted.where(F.col("support") < min_support))
 
 
 def store_rules(
@@ -101,31 +113,42 @@ def store_rules(
         store.replace("rules", association_rules(itemsets, confidence))
 
 
-def refresh_itemsets(
-    store: TableStore, old_baskets: DataFrame, new_baskets: DataFrame, support: SupportRule
-) -> DataFrame:
-    """Update the table ``itemsets`` to the new baskets, writing only the sets that differ.
+def refresh_itemsets(store: TableStore, baskets: DataFrame, support: SupportRule) -> DataFrame:
+    """``apply_basket_changes`` for the users whose stored basket is not the one in ``baskets``."""
+    both = baskets.join(store.read("baskets").toDF("user_id", "old_movies"), "user_id", "full")
+    return apply_basket_changes(store, both.where("movies IS DISTINCT FROM old_movies"), support)
+
+
+def apply_basket_changes(store: TableStore, changes: DataFrame, support: SupportRule) -> DataFrame:
+    """Bring the tables of ``store_itemsets`` to what a rebuild gives, by counting the changes.
+
+    ``changes`` has each changed user's stored ``old_movies`` and new ``movies``, null for none. The
+    ``support`` need not be the earlier one. Other baskets are read only if the border is crossed.
 
     Returns ``itemset, old_support, new_support, status`` for the sets that ``stayed`` in the table,
     ``appeared`` in it or were ``dropped``. Supports below the threshold are exact too.
     """
-    old = store.read("itemsets").toDF("itemset", "old_support")
-    new = frequent_itemsets(new_baskets, support.threshold(new_baskets.count()))
-    both = materialize(old.join(new.toDF("itemset", "new_support"), "itemset", "full"))
-    stayed = both.dropna()
-    appeared = both.where("old_support IS NULL").drop("old_support")
-    dropped = both.where("new_support IS NULL").drop("new_support")
-
-    changed = both.where("old_support IS DISTINCT FROM new_support")
-    if not changed.isEmpty():
-        rows = changed.selectExpr("itemset", "new_support AS support").dropna()
-        with store.transaction():
-            store.upsert("itemsets", rows, ["itemset"], delete=dropped)
-
-    appeared = itemset_support(old_baskets, appeared).withColumnRenamed("support", "old_support")
-    dropped = itemset_support(new_baskets, dropped).withColumnRenamed("support", "new_support")
-    return (
-        stayed.withColumn("status", F.lit("stayed"))
-        .unionByName(appeared.withColumn("status", F.lit("appeared")))
-        .unionByName(dropped.withColumn("status", F.lit("dropped")))
+    changes, old = materialize(changes), store.read("itemsets")
+    n_changes, growth = changes.selectExpr("count(*)", "count(movies) - count(old_movies)").first()
+    n_baskets = store.notes["n_baskets"] + growth
+    min_support, counted = support.threshold(n_baskets), old
+    if n_changes or min_support != store.notes["min_support"]:
+        with store.transaction(n_baskets=n_baskets, min_support=min_support):
+            present, gone = changes.select("user_id", "movies").dropna(), changes.where("movies IS NULL")
+            store.upsert("baskets", present, ["user_id"], delete=gone)
+            counted = recount(old, store.read("border"), changes, store.read("baskets"), min_support)
+            store.replace("itemsets", counted.where(F.col("support") >= min_support))
+            store.replace("border", negative_border(counted, min_support))
+
+    was_frequent, is_frequent = F.col("before").isNotNull(), F.col("support") >= min_support
+    listed = counted.join(old.toDF("itemset", "before"), "itemset", "left")
+    listed = materialize(listed.where(was_frequent | is_frequent))
+    appeared = Lookup.measured(listed.where(~was_frequent).select("itemset"))
+    gains = count_holders(signed_baskets(changes), appeared, copies=F.col("copies"))
+    status = F.when(~was_frequent, "appeared").when(is_frequent, "stayed").otherwise("dropped")
+    return listed.join(gains.toDF("itemset", "gain"), "itemset", "left").select(
+        "itemset",
+        F.expr("coalesce(before, support - gain, support) AS old_support"),
+        F.col("support").alias("new_support"),
+        status.alias("status"),
     )

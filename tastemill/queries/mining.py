@@ -109,11 +109,10 @@ def levelwise_itemset_mining(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored frequent sets that stayed, appeared or dropped out with the rating changes."""
     before = materialize(inputs.ratings(spark, data_dir))
-    old_baskets = materialize(user_baskets(before))
-    new_baskets = materialize(user_baskets(inputs.changed_ratings(spark, data_dir, before)))
+    new_baskets = user_baskets(inputs.changed_ratings(spark, data_dir, before))
     store = inputs.new_store(spark, "itemsets")
-    stored.store_itemsets(store, old_baskets, inputs.SUPPORT)
-    changes = stored.refresh_itemsets(store, old_baskets, new_baskets, inputs.SUPPORT)
+    stored.store_itemsets(store, user_baskets(before), inputs.SUPPORT)
+    changes = stored.refresh_itemsets(store, new_baskets, inputs.SUPPORT)
     return _as_text(changes, "itemset")
 
 
