@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 from dataclasses import asdict
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.functions.minhash import DEFAULT_BANDING, Banding, HashFamily
 from tastemill.operators.joins import Lookup
-from tastemill.operators.ratings import distinct_ids
+from tastemill.operators.ratings import distinct_ids, restrict_to_users
 from tastemill.operators.similarity.lsh import BUCKET, lsh_buckets, lsh_index
 from tastemill.operators.similarity.neighbors import top_neighbors
+from tastemill.operators.similarity.pairs import MATCH
+from tastemill.operators.similarity.tiles import best_matches
 from tastemill.sources.scratch import materialize
 from tastemill.sources.store import TableStore
 
@@ -39,10 +42,17 @@ def store_neighbors(store: TableStore, k: int = 3) -> None:
         store.replace("neighbors", top_neighbors(store.read("index"), k))
 
 
+def reverse_neighbors(store: TableStore, users: DataFrame) -> DataFrame:
+    """The rows of the table ``neighbors`` that list any ``user_id`` of ``users`` as a neighbour."""
+    stored, listed = store.read("neighbors"), distinct_ids(users, "user_id").toDF("other_id")
+    return Lookup.of(listed).attach(stored, ["other_id"], "semi").select(stored.columns)
+
+
 def refresh_neighbors(store: TableStore, baskets: DataFrame) -> DataFrame:
     """Bring ``index`` and ``neighbors`` in line with ``baskets``, as a full rebuild would.
 
-    Only users in a bucket that a changed basket left or entered are searched again. Returns
+    Users whose basket changed are searched in full. Their bucket mates meet only the changed
+    baskets, unless they lose a listed neighbour and none of those makes up for it. Returns
     ``user_id, rank, old_other_id, new_other_id`` for the places whose neighbour changed.
     """
     old_baskets = store.read("index").selectExpr("user_id", "movies AS old_movies", "buckets")
@@ -65,12 +75,19 @@ def _apply_changed_baskets(store: TableStore, changed: DataFrame) -> DataFrame:
     gone = changed.where("movies IS NULL").select("user_id")
     store.upsert("index", entered, ["user_id"], delete=gone)
 
-    index = materialize(store.read("index"))
-    touched = changed.select("buckets").union(entered.select("buckets"))
-    affected = materialize(_bucket_mates(index, touched))
-    old = store.read("neighbors").join(affected.select("user_id").union(gone), "user_id", "semi")
+    index, k, stored = materialize(store.read("index")), store.notes["k"], store.read("neighbors")
+    mates = materialize(_bucket_mates(index, entered).join(changed, "user_id", "anti"))
+    outdated = materialize(reverse_neighbors(store, changed))
+    affected = reduce(DataFrame.union, (rows.select("user_id") for rows in (changed, mates, outdated)))
+    old = materialize(*restrict_to_users(affected, stored))
+    standing = old.join(changed, "user_id", "anti")
+    contenders = standing.join(outdated, _PLACE, "anti").union(top_neighbors(entered, k, mates))
+    merged = materialize(best_matches(contenders.select(*MATCH), k))
+
+    searched = materialize(_unsure(standing, merged, k).union(entered.select("user_id")))
+    found = top_neighbors(index, k, materialize(index.join(searched, "user_id", "semi")))
     places = materialize(
-        top_neighbors(index, store.notes["k"], affected)
+        found.unionByName(merged.join(searched, "user_id", "anti"))
         .join(old.toDF(*_PLACE, "old_other_id", "old_jaccard"), _PLACE, "full")
         .where("other_id IS DISTINCT FROM old_other_id OR jaccard != old_jaccard")
     )
@@ -79,6 +96,15 @@ def _apply_changed_baskets(store: TableStore, changed: DataFrame) -> DataFrame:
     return places
 
 
+def _unsure(old: DataFrame, merged: DataFrame, k: int) -> DataFrame:
+    """The users whose full list now ends lower. Only they may have unlisted users to move up."""
+    last = "struct(jaccard, other_id)"
+    before = old.where(f"rank = {k}").selectExpr("user_id", f"{last} AS before")
+    after = merged.where(f"rank = {k}").selectExpr("user_id", f"{last} AS after")
+    compared = before.join(after, "user_id", "left")
+    return compared.where("after IS NULL OR after < before").select("user_id")
+
+
 def _bucket_mates(index: DataFrame, wanted: DataFrame) -> DataFrame:
     """The rows of ``index`` that share any of the ``buckets`` in ``wanted``."""
     buckets = Lookup.of(lsh_buckets(wanted).select(*BUCKET).distinct())

@@ -1,5 +1,8 @@
 """Jobs that keep tables in a store: they survive a stop, and repeating them changes nothing."""
 
+from itertools import combinations
+from pathlib import Path
+
 import pytest
 
 from tastemill.functions.minhash import Banding, wide_family
@@ -90,11 +93,71 @@ def test_refreshed_sets_equal_a_fresh_mining(spark, store):
     before, after = basket_frame(spark, BEFORE), basket_frame(spark, AFTER)
     mining.store_itemsets(store, before, SupportRule(5))
     for _ in range(2):
-        mining.refresh_itemsets(store, before, after, SupportRule(5))
+        mining.refresh_itemsets(store, after, SupportRule(5))
         assert store.version == 2
     assert mapping(store.read("itemsets")) == brute_force.itemsets(AFTER, 5)
 
 
+def border_of(baskets, min_support):
+    """The sets that some basket holds, and that are not frequent though all their subsets are."""
+    frequent = {(), *brute_force.itemsets(baskets, min_support)}
+    return {
+        ids: support
+        for ids, support in brute_force.itemsets(baskets, 1).items()
+        if ids not in frequent and frequent.issuperset(combinations(ids, len(ids) - 1))
+    }
+
+
+def test_changes_that_cross_the_border_both_ways_equal_a_rebuild(spark, store):
+    craze = AFTER | {user: {0, 9, 50, 51, 52, user} for user in range(100, 105)}
+    mining.store_itemsets(store, basket_frame(spark, BEFORE), SupportRule(5))
+    assert mapping(store.read("border")) == border_of(BEFORE, 5)
+    report = mapping(mining.refresh_itemsets(store, basket_frame(spark, craze), SupportRule(4)))
+
+    old, new = brute_force.itemsets(BEFORE, 5), brute_force.itemsets(craze, 4)
+    assert mapping(store.read("itemsets")) == new and old.keys() - new.keys()
+    assert mapping(store.read("border")) == border_of(craze, 4)
+    assert {ids: row[:2] for ids, row in report.items()} == {
+        ids: tuple(sum(movies >= set(ids) for movies in each.values()) for each in (BEFORE, craze))
+        for ids in old | new
+    }
+
+
+def test_changes_within_the_border_read_no_other_basket(spark, store):
+    baskets = {user + 100 * n: movies for user, movies in BEFORE.items() for n in range(3)}
+    mining.store_itemsets(store, basket_frame(spark, baskets), SupportRule(14))
+    # The stored baskets are emptied on purpose, so that reading them would fail.
+    for file in Path(store.path).glob("data/baskets-*/*.parquet"):
+        file.write_bytes(b"emptied")
+    rows = [(1, sorted(baskets.pop(1)), None), (999, None, [0, 1, 2, 77])]
+    changes = frame(spark, rows, "user_id long, old_movies array<long>, movies array<long>")
+    mining.apply_basket_changes(store, changes, SupportRule(14))
+    baskets[999] = {0, 1, 2, 77}
+    assert mapping(store.read("itemsets")) == brute_force.itemsets(baskets, 14)
+    assert mapping(store.read("border")) == border_of(baskets, 14)
+
+
+def test_only_changed_users_and_those_who_list_them_are_searched_in_full(spark, store, monkeypatch):
+    before = random_baskets(1, 300, range(1, 4000, 100), 4)
+    news = {5: before[6], 7: {1, 3901}, 900: before[8] | {101}}
+    after, changed = {u: m for u, m in (before | news).items() if u != 9}, {*news, 9}
+    lookalikes.store_index(store, basket_frame(spark, before))
+    lookalikes.store_neighbors(store)
+    listing = {user for (user, _), row in brute_force.neighbors(before).items() if row[0] in changed}
+    searches, search = [], lookalikes.top_neighbors
+
+    def recording(index, k, queries):
+        searches.append((index.count(), {row.user_id for row in queries.collect()}))
+        return search(index, k, queries)
+
+    monkeypatch.setattr(lookalikes, "top_neighbors", recording)
+    lookalikes.refresh_neighbors(store, basket_frame(spark, after))
+    assert mapping(store.read("neighbors"), 2) == brute_force.neighbors(after)
+    (n_changed, mates), (n_all, searched) = searches
+    assert (n_changed, mates, n_all) == (len(news), after.keys() - changed, len(after))
+    assert news.keys() < searched <= changed | listing and len(searched) < 30
+
+
 def test_refreshed_neighbors_equal_a_rebuild_with_the_stored_hashes(spark, store):
     banding = Banding(wide_family(12), bands=4)
     lookalikes.store_index(store, basket_frame(spark, BEFORE), banding)
