@@ -15,8 +15,6 @@ from pyspark.sql import functions as F
 from tastemill.functions.fingerprints import WORDS, overlap_ceiling
 from tastemill.functions.minhash import DEFAULT_BANDING, Banding, wide_family
 from tastemill.functions.numbers import hash_bucket
-from tastemill.functions.sets import collect_in_order
-from tastemill.operators.catalogue import movie_supports
 from tastemill.operators.components import connected_components, relabel
 from tastemill.operators.copies import basket_members, distinct_baskets
 from tastemill.operators.joins import Lookup, as_other, spread, tiled_join
@@ -29,14 +27,9 @@ from tastemill.operators.similarity.pairs import (
     with_fingerprints,
     with_jaccard,
 )
+from tastemill.operators.similarity.signatures import partition_keys
 from tastemill.sources.scratch import materialize
 
-# A movie in more baskets than this is too common to be a key alone; it is paired with a second.
-COMMON_MOVIE = 4096
-
-# Baskets that would need more first movies than this keep single keys, which cost them fewer rows.
-PAIRED_PREFIX = 8
-
 # When grouping, a key with more baskets than this is first tried with a few of them as partners.
 CROWDED_KEY = 1024
 FIRST_PARTNERS = 16
@@ -44,15 +37,15 @@ FIRST_PARTNERS = 16
 # The users of one basket are listed in rows of about this many, whose pairs are spread over tasks.
 USERS_PER_ROW = 256
 
-_KEY = ["first_movie", "second_movie"]
+_KEY = ["key"]
 
 
 def similar_user_pairs(baskets: DataFrame, threshold: Fraction | float) -> DataFrame:
     """``user_id < other_id, n_common, jaccard`` for every pair at or above ``threshold``."""
     threshold = _exact(threshold)
     distinct = materialize(distinct_baskets(baskets))
-    links = _confirm(_meetings(*_keys(distinct, threshold), threshold), distinct, threshold)
-    return _user_pairs(links, baskets, distinct)
+    met = _meetings(*partition_keys(distinct, threshold), threshold)
+    return _user_pairs(_confirm(met, distinct, threshold), baskets, distinct)
 
 
 def approx_similar_user_pairs(
@@ -89,7 +82,7 @@ def lookalike_groups(baskets: DataFrame, threshold: Fraction | float) -> DataFra
     threshold = _exact(threshold)
     distinct = materialize(distinct_baskets(baskets))
     members = basket_members(baskets, distinct)
-    probes, filed = _keys(distinct, threshold)
+    probes, filed = partition_keys(distinct, threshold)
     crowded = Lookup.of(filed.groupBy(*_KEY).count().where(F.col("count") > CROWDED_KEY))
     if crowded.n_rows == 0:
         links = _confirm(_meetings(probes, filed, threshold), distinct, threshold)
@@ -110,7 +103,7 @@ def lsh_recall(
     """Per ``tenth`` of similarity from ``threshold`` up: how many user pairs share a band."""
     threshold = _exact(threshold)
     index = materialize(lsh_index(distinct_baskets(baskets), banding))
-    met = _meetings(*_keys(index, threshold), threshold).select(*USER_PAIR).distinct()
+    met = _meetings(*partition_keys(index, threshold), threshold).select(*USER_PAIR).distinct()
     measured = with_jaccard(attach_baskets(materialize(met), index))
     different = measured.where(_is_similar(threshold)).select(
         F.expr("10 * n_common DIV n_either AS tenth"),
@@ -133,62 +126,6 @@ def _exact(threshold: Fraction | float) -> Fraction:
     return Fraction(threshold).limit_denominator(1_000_000)
 
 
-def _keys(distinct: DataFrame, threshold: Fraction) -> tuple[DataFrame, DataFrame]:
-    """The keys that a basket looks up to find smaller partners, and those it is filed under.
-
-    With movies ordered rarest first, two baskets that share n movies have their first common movie
-    before the last n - 1 of each, and their second before the last n - 2 (prefix filtering, as
-    generalised by Wang, Li and Feng, 2012). A key is such a first movie alone if it is rare, and
-    otherwise the first two.
-    """
-    supports = Lookup.of(movie_supports(distinct))
-    held = distinct.select("user_id", F.explode("movies").alias("movie_id"))
-    held = supports.attach(held, ["movie_id"])
-    ordered = held.groupBy("user_id").agg(
-        collect_in_order("movie_id", "support").alias("movies"),
-        F.count_if(F.col("support") <= COMMON_MOVIE).alias("n_rare"),
-    )
-    ordered = materialize(with_fingerprints(ordered))
-
-    # A basket shares this much of itself with a similar one that is at least as large.
-    filed_share = 2 * threshold / (1 + threshold)
-    smallest_paired = math.floor(1 / filed_share) + 1
-    largest_paired = math.floor(PAIRED_PREFIX / max(1 - filed_share, Fraction(1, 1000)))
-
-    size, is_common = F.col("size"), F.expr("position >= n_rare")
-    files_pairs = is_common & size.between(smallest_paired, largest_paired)
-    filed = _prefix_keys(ordered, filed_share, alone=~files_pairs, paired=files_pairs)
-
-    smallest_partner = _share_of(size, threshold)
-    some_paired = is_common & (size >= smallest_paired) & (smallest_partner <= largest_paired)
-    all_paired = is_common & (smallest_partner >= smallest_paired) & (size <= largest_paired)
-    return _prefix_keys(ordered, threshold, alone=~all_paired, paired=some_paired), filed
-
-
-def _prefix_keys(ordered: DataFrame, share: Fraction, alone: Column, paired: Column) -> DataFrame:
-    n_first = (F.col("size") - _share_of(F.col("size"), share) + 1).cast("int")
-    firsts = ordered.withColumn("n_first", n_first).select(
-        "*", F.posexplode(F.slice("movies", 1, "n_first")).alias("position", "first_movie")
-    )
-    # A movie that stands alone is written as a pair with itself.
-    start = F.col("position") + F.when(alone, 1).otherwise(2)
-    end = F.when(paired, F.col("n_first")).otherwise(F.col("position")) + 1
-    return firsts.select(
-        "user_id",
-        "size",
-        *WORDS,
-        F.expr("size - position AS remaining"),
-        "first_movie",
-        F.explode(F.slice("movies", start, end - start + 1)).alias("second_movie"),
-    )
-
-
-def _share_of(size: Column, share: Fraction) -> Column:
-    """``ceil(size * share)`` in whole numbers."""
-    rounded_up = size * share.numerator + (share.denominator - 1)
-    return F.call_function("div", rounded_up, F.lit(share.denominator))
-
-
 def _reaches(n_common: Column, threshold: Fraction) -> Column:
     n_either = F.col("size") + F.col("other_size") - n_common
     return n_common * threshold.denominator >= n_either * threshold.numerator
@@ -249,7 +186,9 @@ def _user_pairs(links: DataFrame, baskets: DataFrame, distinct: DataFrame) -> Da
     users = Lookup.of(lists.agg(F.collect_list("user_id").alias("ids")).select("basket_id", "ids"))
     for side in ("", "other_"):
         listed = users.select(*(F.col(name).alias(side + name) for name in users.table.columns))
-        pairs = listed.attach(materialize(pairs), [f"{side}basket_id"], "left")
+        # A salted join reads its left side twice.
+        pairs = pairs if listed.is_small else materialize(pairs)
+        pairs = listed.attach(pairs, [f"{side}basket_id"], "left")
     return (
         spread(pairs)
         .withColumn("user_id", F.expr("explode(coalesce(ids, array(basket_id)))"))

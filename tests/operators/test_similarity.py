@@ -1,18 +1,32 @@
 """Signatures, neighbours, near copies and the predictions that follow from them."""
 
 import random
+from collections import Counter
 from fractions import Fraction
-from itertools import permutations
+from itertools import pairwise, permutations
 
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
+from tastemill.functions.kernels.batches import flatten, group_starts
+from tastemill.functions.kernels.postings import PostingLists
 from tastemill.functions.minhash import DEFAULT_BANDING, Banding, HashFamily, wide_family
 from tastemill.functions.numbers import total
+from tastemill.operators.copies import distinct_baskets
 from tastemill.operators.ratings import rating_profiles
-from tastemill.operators.similarity import audiences, lsh, movies, near_copies, neighbors, pairs
+from tastemill.operators.similarity import (
+    audiences,
+    lsh,
+    movies,
+    near_copies,
+    neighbors,
+    pairs,
+    signatures,
+)
 from tastemill.operators.similarity.predictions import Neighborhood, neighbor_predictions
 from tastemill.operators.similarity.tiles import tile_matches
+from tastemill.queries import inputs
 from tastemill.sources.scratch import materialize
 from tests import brute_force
 from tests.helpers import (
@@ -69,21 +83,30 @@ def any_crowding(request, monkeypatch):
         monkeypatch.setattr(neighbors, "SMALL_BUCKET", 6)
     if request.param == "tiled_crowds":
         request.getfixturevalue("tiny_tiles")
-        monkeypatch.setattr(audiences, "TILE_USERS", 5)
+        monkeypatch.setattr(audiences, "TILE_RATINGS", 15)
 
 
 @pytest.fixture
-def scored_pairs(monkeypatch):
-    """For every pass of a search, the number of probes and members that its tiles compare."""
-    counts = []
+def effort(monkeypatch):
+    """The ``pairs`` that the tiles of a search score, and the movie ``ids`` shuffled to them."""
+    counts, walk_tiles = Counter(), audiences.walk_tiles
 
-    def counting(rows, tile, *arguments):
+    def compared(rows, tile, *arguments):
         n_pairs = F.count_if("is_probe") * F.count_if("is_member")
-        counts.append(rows.groupBy(*tile).agg(n_pairs.alias("n")).agg(total("n")).first()[0])
+        counts["pairs"] += rows.groupBy(*tile).agg(n_pairs.alias("n")).agg(total("n")).first()[0]
         return tile_matches(rows, tile, *arguments)
 
-    for module in (audiences, neighbors):
-        monkeypatch.setattr(module, "tile_matches", counting)
+    def walked(rows, tile, k, n_tiles):
+        table = rows.toArrow().sort_by([(name, "ascending") for name in tile])
+        counts["ids"] += flatten(table["movies"])[1].sum()
+        for first, end in pairwise([*group_starts(table, tile), len(table)]):
+            lists = PostingLists(table[first:end].filter(~pc.field("is_probe")), k)
+            lists.search(table[first:end].filter(pc.field("is_probe")))
+            counts["pairs"] += lists.n_scored
+        return walk_tiles(rows, tile, k, n_tiles)
+
+    monkeypatch.setattr(neighbors, "tile_matches", compared)
+    monkeypatch.setattr(audiences, "walk_tiles", walked)
     return counts
 
 
@@ -101,8 +124,7 @@ def fan_clubs(n_clubs):
 def any_popularity(request, monkeypatch):
     if request.param == "common_movies":
         request.getfixturevalue("tiny_tiles")
-        monkeypatch.setattr(near_copies, "COMMON_MOVIE", 3)
-        monkeypatch.setattr(near_copies, "PAIRED_PREFIX", 3)
+        monkeypatch.setattr(signatures, "DIFFERENCES_PER_PART", 1)
         monkeypatch.setattr(near_copies, "CROWDED_KEY", 1)
         monkeypatch.setattr(near_copies, "FIRST_PARTNERS", 1)
         monkeypatch.setattr(near_copies, "USERS_PER_ROW", 1)
@@ -165,9 +187,9 @@ def test_exact_neighbors_equal_brute_force(spark, any_crowding):
 
 
 @pytest.mark.parametrize("search", ["banded", "exact", "exact_for_few"])
-def test_scored_pairs_do_not_grow_with_the_square_of_the_users(spark, scored_pairs, search):
+def test_scored_pairs_do_not_grow_with_the_square_of_the_users(spark, effort, search):
     def work(n_clubs):
-        scored_pairs.clear()
+        effort.clear()
         baskets = fan_clubs(n_clubs)
         index, few = index_of(spark, baskets), {u: baskets[u] for u in range(0, len(baskets), 60)}
         if search == "banded":
@@ -177,11 +199,27 @@ def test_scored_pairs_do_not_grow_with_the_square_of_the_users(spark, scored_pai
             found = neighbors.exact_top_neighbors(index, queries=queries)
         expected = brute_force.neighbors(baskets, banding=None, queries=few)
         assert mapping(found.where("user_id % 60 = 0"), 2) == expected
-        return sum(scored_pairs)
+        return effort["pairs"]
 
     assert work(200) < 5 * work(50)
 
 
+def test_shuffled_ids_grow_like_the_ratings_on_a_fixed_catalogue(spark, effort):
+    def work(n_users):
+        effort.clear()
+        baskets = random_baskets(3, n_users, range(6000), 10)
+        baskets |= {0: set(range(5000)), 1: set(range(500, 5600)), 2: set(range(0, 6000, 9))}
+        few = {user: baskets[user] for user in range(20)}
+        found = neighbors.exact_top_neighbors(basket_frame(spark, baskets))
+        expected = brute_force.neighbors(baskets, banding=None, queries=few)
+        assert mapping(found.where(F.col("user_id").isin(*few)), 2) == expected
+        return effort["ids"] / sum(map(len, baskets.values())), effort["pairs"] / n_users**2
+
+    (copies, scored_share), (later_copies, later_share) = work(1000), work(10_000)
+    assert copies < 7 and later_copies < 1.2 * copies
+    assert later_share < min(0.8 * scored_share, 0.1)
+
+
 def test_given_pairs_with_long_baskets_and_a_much_followed_user(spark, any_scale):
     baskets = random_baskets(1, 20, range(30), 4) | {50: set(range(900)), 51: set(range(9, 500))}
     given = [(a, b) for a in [*baskets, 99] for b in (0, 50, 51)] + [(50, 1), (51, 99)]
@@ -210,6 +248,16 @@ def test_no_similar_pair_is_missed(spark, any_popularity, threshold):
     assert mapping(found, 2) == brute_force.similar_pairs(NEAR_COPIES, Fraction(threshold))
 
 
+def test_ten_times_the_users_meet_under_keys_at_most_twenty_times_as_often(spark, data_root):
+    def n_meetings(scale):
+        baskets = materialize(distinct_baskets(inputs.baskets(spark, f"{data_root}/{scale}")))
+        probes, filed = signatures.partition_keys(baskets, Fraction(3, 5))
+        met = probes.join(filed.selectExpr("key", "user_id AS other_id"), "key")
+        return met.where("user_id != other_id").count()
+
+    assert n_meetings("sf0.1") < 20 * n_meetings("sf0.01")
+
+
 def test_groups_follow_chains_of_links(spark, any_popularity):
     groups = brute_force.components(brute_force.similar_pairs(NEAR_COPIES, Fraction(3, 4)))
     expected = {user: (min(group), len(group)) for group in groups for user in group}
