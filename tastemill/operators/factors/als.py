@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.functions.kernels.batches import to_vectors
+from tastemill.functions.kernels.twister import recurrence, stream_after
 from tastemill.functions.vectors import start_vector, zeros
 from tastemill.operators.encoding import dense_index
 from tastemill.operators.factors.algebra import (
@@ -38,8 +39,6 @@ log = logging.getLogger(__name__)
 
 DEFAULT_ITERATIONS = 5
 
-_DRAWS_AT_ONCE = 1_000_000
-
 
 @dataclass(frozen=True)
 class AlsSettings:
@@ -84,21 +83,21 @@ def init_factors(ratings: DataFrame, settings: AlsSettings = DEFAULT_SETTINGS) -
 def numpy_start_factors(ratings: DataFrame, settings: AlsSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Starting factors from NumPy's seeded stream: all movies draw first, then users by id.
 
-    This reproduces models trained that way on one machine. Each task must skip to its users' place
-    in the stream, and one new user moves all later ones, so prefer ``init_factors`` for new work.
+    This reproduces models trained that way on one machine. Each task jumps to its users' place in
+    the stream. One new user moves all later ones, so prefer ``init_factors`` for new work.
     """
-    rank, seed = settings.rank, settings.seed
+    rank, seed, polynomial = settings.rank, settings.seed, recurrence()
     n_movies = distinct_ids(ratings, "movie_id").count()
 
     def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        stream, n_drawn = np.random.RandomState(seed), 0
+        stream, next_turn = None, None
         for batch in batches:
             turns, vectors = n_movies + batch["user_idx"].to_numpy(), []
-            while n_drawn <= turns[-1]:
-                drawn = stream.rand(min(_DRAWS_AT_ONCE, turns[-1] + 1 - n_drawn), rank)
-                due = turns[(turns >= n_drawn) & (turns < n_drawn + len(drawn))]
-                vectors.append(drawn[due - n_drawn])
-                n_drawn += len(drawn)
+            for run in np.split(turns, np.flatnonzero(np.diff(turns) != 1) + 1):
+                if run[0] != next_turn:
+                    stream = stream_after(seed, int(run[0]) * rank, polynomial)
+                vectors.append(stream.rand(len(run), rank))
+                next_turn = run[-1] + 1
             yield batch.set_column(1, "factors", to_vectors(np.vstack(vectors)))
 
     in_turn = dense_index(ratings, "user").sortWithinPartitions("user_idx")

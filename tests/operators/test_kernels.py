@@ -1,12 +1,14 @@
 """The NumPy helpers, on generated blocks."""
 
+from unittest.mock import patch
+
 import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tastemill.functions.kernels import batches, bitmaps, dense, sets
+from tastemill.functions.kernels import batches, bitmaps, dense, postings, sets, twister
 from tastemill.functions.minhash import LARGEST_MODULUS, HashFamily
 from tests import brute_force
 from tests.helpers import LARGEST_ID, SMALLEST_ID, random_baskets
@@ -30,11 +32,11 @@ def test_recutting_loses_no_row_and_splits_no_group(keys, batch_size, n_rows):
     keys.sort()
     groups = batches.whole_groups(in_batches(keys, batch_size), ["key"], n_rows)
     groups = [table["key"].to_pylist() for table in groups]
-    blocks = batches.even_blocks(in_batches(keys, batch_size), n_rows)
+    blocks = batches.each_group(in_batches(keys, batch_size), ["key"])
     blocks = [table["key"].to_pylist() for table in blocks]
     assert sum(groups, []) == sum(blocks, []) == keys
     assert sum(len(set(group)) for group in groups) == len(set(keys))
-    assert all(min(n_rows, len(keys)) <= len(block) < 2 * n_rows for block in blocks)
+    assert [set(block) for block in blocks] == [{key} for key in sorted(set(keys))]
 
 
 @unhurried
@@ -46,14 +48,15 @@ def test_min_hashes_are_exact_for_any_id(baskets, modulus):
 
 
 @unhurried
-@given(some_sets, some_sets, st.integers(1, 9))
-def test_bitmaps_find_and_count_sets(baskets, wanted, min_support):
-    expected = brute_force.itemsets(dict(enumerate(baskets)), min_support)
-    movies = np.array(sorted(ids[0] for ids in expected if len(ids) == 1), dtype=np.int64)
-    found = bitmaps.frequent_sets(lists_of(baskets), movies, min_support)
-    assert sorted(map(tuple, found)) == sorted(expected)
-    supports = bitmaps.set_supports(lists_of(baskets), lists_of(wanted))
-    assert supports.tolist() == [sum(ids <= movies for movies in baskets) for ids in wanted]
+@given(some_sets, some_sets, st.integers(1, 9), st.integers(1, 3))
+def test_bitmaps_find_and_count_sets(baskets, wanted, min_support, most_copies):
+    copies = 1 + np.arange(len(baskets)) % most_copies
+    repeated = [movies for movies, n in zip(baskets, copies) for _ in range(n)]
+    expected = brute_force.itemsets(dict(enumerate(repeated)), min_support)
+    found = bitmaps.Miner(9, 511).frequent_sets(lists_of(baskets), copies, min_support)
+    assert sorted((tuple(ids), support) for ids, support in found) == sorted(expected.items())
+    supports = bitmaps.set_supports(lists_of(baskets), lists_of(wanted), copies)
+    assert supports.tolist() == [sum(ids <= movies for movies in repeated) for ids in wanted]
 
 
 @pytest.mark.parametrize("seed", range(3))
@@ -74,6 +77,30 @@ def test_top_jaccard_stays_within_groups(seed):
     assert sorted(match for columns in found for match in zip(*columns)) == sorted(expected)
 
 
+@unhurried
+@given(some_sets, some_sets, st.integers(1, 4), st.integers(1, 9), st.sampled_from([0, 1 / 3, 0.6]))
+def test_posting_lists_give_the_best_members_from_the_bar_up(members, probes, k, n_popular, bar):
+    ids = [SMALLEST_ID, LARGEST_ID, *range(78)][: len(members)]
+    asked = {"user_id": range(len(probes)), "movies": lists_of(probes)}
+    with patch.object(postings, "POPULAR_MOVIES", n_popular):
+        lists = postings.PostingLists(pa.table({"user_id": ids, "movies": lists_of(members)}), k)
+        found = lists.search(pa.table(asked | {"bar": np.full(len(probes), float(bar))}))
+    expected = []
+    for probe, movies in enumerate(probes):
+        scores = (float(brute_force.jaccard(movies, other)) for other in members)
+        best = sorted(zip(scores, ids), reverse=True)[:k]
+        expected += [(probe, member, score) for score, member in best if score and score >= bar]
+    assert list(zip(*found)) == expected
+
+
+def test_a_crowd_of_near_copies_costs_a_few_pairs_each():
+    crowd = [{*range(12), 100 + user // 2} for user in range(20_000)]
+    rows = pa.table({"user_id": range(20_000), "movies": lists_of(crowd), "bar": np.zeros(20_000)})
+    lists = postings.PostingLists(rows, 3)
+    assert lists.search(rows)[1][:3].tolist() == [1, 0, 19_999]
+    assert lists.n_scored < 10 * len(crowd)
+
+
 @pytest.mark.parametrize("keep_zeros", [False, True])
 @pytest.mark.parametrize("n_targets", [2, 700])
 def test_top_products_with_ties_zeros_and_skipped_cells(n_targets, keep_zeros):
@@ -91,6 +118,31 @@ def test_top_products_with_ties_zeros_and_skipped_cells(n_targets, keep_zeros):
     assert sorted(zip(rows, columns)) == sorted((row, to) for (row, _), to in expected.items())
 
 
+def test_top_products_stop_before_most_cells():
+    class Counted(np.ndarray):
+        n_cells = 0
+
+        def __matmul__(self, other):
+            Counted.n_cells += len(self) * other.shape[1]
+            return np.asarray(self) @ other
+
+    chance, nothing = np.random.default_rng(0), np.empty(0, int)
+    queries, targets = chance.random((200, 5)), chance.random((6000, 5)) * chance.pareto(2, (6000, 1))
+    rows, columns, _ = dense.top_products(queries.view(Counted), targets, [nothing] * 2, 10, 9, False)
+    best = np.sort(np.argsort(-queries @ targets.T)[:, :10])
+    assert columns[np.lexsort((columns, rows))].tolist() == best.ravel().tolist()
+    assert 0 < Counted.n_cells < 0.05 * len(queries) * len(targets)
+
+
+def test_a_jump_lands_where_drawing_would():
+    polynomial = twister.recurrence()
+    for seed, n_draws in [(42, 0), (42, 1), (0, 311), (7, 312), (42, 9969), (2**32 - 1, 3_000_001)]:
+        expected = np.random.RandomState(seed).rand(n_draws + 700)[n_draws:]
+        assert twister.stream_after(seed, n_draws, polynomial).rand(700).tolist() == expected.tolist()
+    near, far = (twister.stream_after(42, 10**15 + n, polynomial) for n in (0, 1000))
+    assert near.rand(1005)[1000:].tolist() == far.rand(5).tolist()
+
+
 def test_z_order_visits_the_quadrants_in_turn():
     points = np.array([[0.1, 0.1], [0.4, 0.4], [0.1, 0.9], [0.9, 0.1], [0.6, 0.6], [1.0, 1.0]])
     keys = dense.z_order_keys(points).to_pylist()
