@@ -59,6 +59,10 @@ class BroadcastVectors:
         """Every vector multiplied by a matrix."""
         return BroadcastVectors(self.spark, self.ids, self.matrix @ matrix.T)
 
+    def beside(self, other: BroadcastVectors) -> BroadcastVectors:
+        """Every vector followed by the same movie's other one."""
+        return BroadcastVectors(self.spark, self.ids, np.hstack([self.matrix, other.matrix]))
+
     def gram(self) -> np.ndarray:
         """The sum of the vectors' outer products."""
         return self.matrix.T @ self.matrix
@@ -104,7 +108,13 @@ class JoinedVectors:
 
     def times(self, matrix: np.ndarray) -> JoinedVectors:
         """Every vector multiplied by a matrix."""
-        return JoinedVectors(materialize(transformed(self.rows, matrix)), self.width)
+        return JoinedVectors(materialize(transformed(self.rows, matrix)), len(matrix))
+
+    def beside(self, other: JoinedVectors) -> JoinedVectors:
+        """Every vector followed by the same movie's other one."""
+        joined = self.rows.join(other.rows.toDF("movie_id", "more").hint("merge"), "movie_id")
+        rows = joined.select("movie_id", F.concat("factors", "more").alias("factors"))
+        return JoinedVectors(materialize(rows), self.width + other.width)
 
     def gram(self) -> np.ndarray:
         """The sum of the vectors' outer products."""

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tastemill.functions.numbers import constant, ranking_score
 from tastemill.operators import blending, evaluation
 from tastemill.operators.changes import latest_changes
-from tastemill.operators.factors import algebra, als, observed, scoring, space
+from tastemill.operators.factors import algebra, als, observed, scoring, space, spectrum
 from tastemill.operators.joins import Lookup
 from tastemill.operators.ratings import (
     PAIR,
@@ -53,6 +53,11 @@ def reconstruction_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     return algebra.reconstruction_rmse(ratings, *_supplied_vectors(spark, data_dir))
 
 
+def rating_matrix_spectrum(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of the rating matrix one to ten factors explain at best, and the error they leave."""
+    return spectrum.rating_spectrum(inputs.raw_ratings(spark, data_dir), n_factors=10)
+
+
 def score_unrated_from_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores of every unrated movie for the campaign users, from the supplied vectors."""
     users, movies = (algebra.usable_vectors(v, RANK) for v in _supplied_vectors(spark, data_dir))

@@ -123,6 +123,16 @@ def ridge(fixed, targets, reg=0.01):
     return np.linalg.solve(fixed.T @ fixed + penalty, fixed.T @ targets).T
 
 
+def spectrum(matrix, n_factors=10):
+    """Rows of the rank, its singular value, the share explained and the error left."""
+    values = np.linalg.svd(matrix, compute_uv=False)
+    left = [(values[rank:] ** 2).sum() for rank in range(len(values) + 1)]
+    return [
+        (rank, value, 1 - left[rank] / left[0], (left[rank] / matrix.size) ** 0.5)
+        for rank, value in enumerate(values[:n_factors], start=1)
+    ]
+
+
 class DenseModel:
     """Alternating least squares on the full matrix."""
 

@@ -9,12 +9,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from tastemill.operators import blending, catalogue
-from tastemill.operators.factors import algebra, als, blocks, observed, scoring, space
+from tastemill.operators.factors import algebra, als, blocks, observed, scoring, space, top_cells
 from tastemill.operators.factors.als import AlsSettings, FactorModel
+from tastemill.operators.factors.spectrum import rating_spectrum
+from tastemill.operators.joins import Lookup
 from tastemill.plans.models import load_blend, save_blend
-from tests.brute_force import DenseModel, baskets_of, best_per_owner, neighbors
+from tests.brute_force import DenseModel, baskets_of, best_per_owner, neighbors, spectrum
 from tests.helpers import (
     assert_close,
+    basket_frame,
     components_of,
     frame,
     mapping,
@@ -86,7 +89,7 @@ def test_a_half_step_without_usable_vectors_has_no_rows(spark):
 
 
 def test_scoring_a_catalogue_that_spans_many_tiles(spark, no_broadcast, monkeypatch):
-    monkeypatch.setattr(scoring, "BLOCK_ROWS", 4)
+    monkeypatch.setattr(top_cells, "BLOCK_ROWS", 4)
     monkeypatch.setattr(catalogue, "SHELF_MOVIES", 4)
     ratings, scores = rating_frame(spark, RATINGS), DenseModel(RATINGS, iterations=1).predictions()
     model = als.fit_als(ratings, iterations=1)
@@ -98,6 +101,51 @@ def test_scoring_a_catalogue_that_spans_many_tiles(spark, no_broadcast, monkeypa
     assert mapping(audiences, 2) == best_per_owner(by_movie, 3)
 
 
+def test_top_picks_leave_most_shelves_of_a_large_catalogue_unvisited(spark, monkeypatch):
+    chance, n_cells, multiply = np.random.default_rng(0), [], top_cells.multiply_tiles
+    p, q = chance.normal(size=(60, 3)), chance.normal(size=(2000, 3)) * chance.lognormal(size=(2000, 1))
+    p[0] = 0
+
+    def counting(askers, targets, *arguments):
+        n_cells.append(askers.join(targets, ["group", "shelf"]).count())
+        return multiply(askers, targets, *arguments)
+
+    monkeypatch.setattr(top_cells, "BLOCK_ROWS", 100)
+    monkeypatch.setattr(top_cells, "multiply_tiles", counting)
+    users, movies = (frame(spark, list(enumerate(side.tolist())), VECTORS) for side in (p, q))
+    movies, seen = Lookup.of(movies.toDF("movie_id", "factors")), {1: range(1990)}
+    picks = scoring.top_picks(users, movies, basket_frame(spark, seen))
+    scores = {(u, m): x for (u, m), x in np.ndenumerate(p @ q.T) if x and m not in seen.get(u, ())}
+    assert mapping(picks.drop("prediction"), 2) == best_per_owner(scores, 10)
+    assert sum(n_cells) < 0.15 * len(p) * len(q)
+
+
+SPECTRA = {
+    "close values": np.random.default_rng(0).normal(size=(300, 120)),
+    "equal values": np.kron(np.eye(40), [[5, 1], [2, 0]]),
+    "rank two": np.outer(range(50), range(30)) + 1.0,
+    "one huge rating": np.diag([1e6, *range(1, 30)]) + 0.5,
+    "three users": np.arange(60).reshape(3, 20) % 7,
+}
+
+
+@pytest.mark.parametrize("case", SPECTRA)
+def test_the_spectrum_equals_a_dense_decomposition(spark, case):
+    found = rating_spectrum(rating_frame(spark, dict(np.ndenumerate(SPECTRA[case]))))
+    np.testing.assert_allclose(tuples(found), spectrum(SPECTRA[case]), 1e-5, 1e-5)
+
+
+def test_the_spectrum_of_a_catalogue_too_large_to_broadcast(spark, no_broadcast):
+    matrix = np.random.default_rng(0).integers(0, 5, (30, 12))
+    found = rating_spectrum(rating_frame(spark, dict(np.ndenumerate(matrix))), 2)
+    np.testing.assert_allclose(tuples(found), spectrum(matrix, 2), 1e-6)
+
+
+def test_the_spectrum_of_zeros_and_of_nothing(spark):
+    assert tuples(rating_spectrum(rating_frame(spark, {(1, 1): 0, (2, 1): 0}))) == [(1, 0, None, 0)]
+    assert rating_spectrum(rating_frame(spark, {})).isEmpty()
+
+
 @pytest.mark.parametrize("n_users", [1, 3, 5])
 def test_few_equal_users_get_all_the_neighbors_there_are(spark, n_users):
     found = space.approx_factor_neighbors(points_model(spark, [[1, 2]] * n_users))

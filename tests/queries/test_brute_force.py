@@ -69,6 +69,13 @@ def test_numpy_start_equals_drawing_movies_then_users(result, ratings, model):
     assert_close(keyed(result, 3), DenseModel(ratings, init=init).components())
 
 
+@checks(factors.rating_matrix_spectrum)
+def test_spectrum_equals_a_dense_decomposition(result, model):
+    columns = "n_factors int64, singular_value double, explained_share double, best_rmse double"
+    assert columns_of(result) == columns
+    np.testing.assert_allclose(np.column_stack(result.columns), brute_force.spectrum(model.r), 1e-6)
+
+
 @checks(factors.solve_factors)
 def test_half_steps(result, model, data_dir):
     def half_step(table, fixed_ids, matrix):
