@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.operators.changes import change_flaw, latest_changes
+from tastemill.operators.core import well_rated_core
 from tastemill.operators.encoding import decode_ratings, dense_index, encode_ratings
 from tastemill.operators.joins import Lookup
 from tastemill.operators.ratings import PAIR, clean_ratings
@@ -15,6 +18,9 @@ from tastemill.sources.rating_csv import is_readable, is_unreadable, parse_lines
 from tastemill.sources.scratch import materialize
 from tastemill.sources.store import TableStore
 
+# The header of a ratings file.
+RATINGS_HEADER = ("userId", "movieId", "rating")
+
 
 def load_ratings(store: TableStore, input_path: str, archive: DataFrame | None = None) -> DataFrame:
     """Replace the tables ``ratings`` and ``quarantine`` from CSV files; return the ratings.
@@ -115,3 +121,15 @@ def export_matrix(store: TableStore, ratings: DataFrame) -> DataFrame:
 def import_matrix(store: TableStore) -> DataFrame:
     """The ratings that ``export_matrix`` stored, under their own ids again."""
     return decode_ratings(store.read("cells"), store.read("user_index"), store.read("movie_index"))
+
+
+def export_core(store: TableStore, ratings: DataFrame, min_movies: int, min_users: int) -> DataFrame:
+    """Write the ``well_rated_core`` of clean ratings as CSV files for the whole jobs, and return it.
+
+    The store's note ``core_folder`` names the files. A new export takes the place of the earlier one
+    in a single commit, so a job that is still reading that one is not disturbed.
+    """
+    core, folder = well_rated_core(ratings, min_movies, min_users), f"{store.path}/core-{uuid4().hex}"
+    with store.transaction(core_folder=folder):
+        core.select(*PAIR, "rating").toDF(*RATINGS_HEADER).write.csv(folder, header=True)
+    return core

@@ -78,6 +78,12 @@ def merge_rating_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return loading.ratings_with_origin(store)
 
 
+def well_rated_core(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ratings among users and movies that have five each there, also written as CSV files."""
+    store = inputs.new_store(spark, "core")
+    return loading.export_core(store, inputs.ratings(spark, data_dir), min_movies=5, min_users=5)
+
+
 def approx_matrix_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated users, movies and pairs per year and overall, from stored yearly summaries."""
     summaries = sketches.yearly_summaries(read_table(spark, data_dir, "ratings"))

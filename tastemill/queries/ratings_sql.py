@@ -73,3 +73,16 @@ SELECT changed.*,
             WHEN clean.rating IS NULL THEN 'inserted' ELSE 'updated' END AS origin
 FROM changed LEFT JOIN latest USING (user_id, movie_id) LEFT JOIN clean USING (user_id, movie_id)
 """
+
+_COUNTED = """user_id, movie_id, rating, count(*) OVER (PARTITION BY user_id) AS n_movies,
+               count(*) OVER (PARTITION BY movie_id) AS n_users"""
+
+WELL_RATED_CORE = f"""
+WITH RECURSIVE {CLEAN}, passes AS (
+    SELECT *, min(least(n_movies, n_users)) OVER () AS fewest FROM (SELECT {_COUNTED} FROM clean)
+    UNION ALL
+    SELECT *, min(least(n_movies, n_users)) OVER ()
+    FROM (SELECT {_COUNTED} FROM passes WHERE fewest < 5 AND least(n_movies, n_users) >= 5)
+)
+SELECT * EXCLUDE fewest FROM passes WHERE fewest >= 5
+"""
