@@ -2,86 +2,115 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tastemill.functions.kernels.batches import flatten
+from tastemill.functions.sets import collect_in_order
 from tastemill.llm.addresses import host_of
-from tastemill.llm.frames import boxed, unboxed
+from tastemill.llm.frames import boxed, staged, unboxed
 from tastemill.llm.kernels.article import article_text, subtrees
-from tastemill.llm.kernels.outline import Outline
+from tastemill.llm.kernels.outline import Outline, SavedOutline
 from tastemill.operators.joins import Lookup
 from tastemill.sources.scratch import materialize
 
-_HASHES = pa.struct({"page": pa.int64(), "subtrees": pa.list_(pa.int64())})
+_PARSED = pa.struct({"page": pa.int64(), "subtrees": pa.list_(pa.int64()), "outline": pa.string()})
 _ARTICLE = pa.struct({"text": pa.string(), "n_template_blocks": pa.int64()})
 
 
-def find_templates(pages: DataFrame, min_pages: int = 3, min_share: float = 0.02) -> DataFrame:
-    """Per ``host``, the hashes of the ``subtrees`` that recur on it and their ``shares`` of pages.
+def find_templates(pages: DataFrame, min_pages: int = 3) -> DataFrame:
+    """``host, subtree, n_pages, share`` for every subtree on ``min_pages`` of a host's pages.
 
-    A subtree recurs if it is on ``min_pages`` pages of ``url, html`` and on ``min_share`` of the
-    host's pages. The latter bounds a host's list, to the subtrees of ``1 / min_share`` pages. Pages
-    with the same text count once, so neither repeated rows nor copies of an article make a
-    template. Pages without an address belong to no host.
+    Pages have ``url, html``. Those with the same text count once, so neither repeated rows nor
+    copies of an article make a template. Pages without an address belong to no host.
     """
-
-    def hash_subtrees(htmls):
-        return pa.array([subtrees(Outline(html.as_py() or "")) for html in htmls], _HASHES)
-
-    hashes = F.arrow_udf(hash_subtrees, "page long, subtrees array<long>")("html")
-    distinct = (
-        pages.where(host_of("url") != "")
-        .select(host_of("url").alias("host"), hashes.alias("hashes"))
-        .groupBy("host", "hashes.page")
-        .agg(F.min("hashes.subtrees").alias("subtrees"))
-    )
-    # Every page also counts for the null subtree, which so gives the host's number of pages.
-    counts = materialize(
-        distinct.select("host", F.explode(F.array_append("subtrees", None)).alias("subtree"))
-        .groupBy("host", "subtree")
-        .count()
-        .where(F.col("count") >= min_pages)
-    )
-    sizes = Lookup.measured(counts.where("subtree IS NULL").selectExpr("host", "count AS n_pages"))
-    return (
-        sizes.attach(counts.dropna(), ["host"])
-        .withColumn("share", F.col("count") / F.col("n_pages"))
-        .where(F.col("share") >= min_share)
-        .groupBy("host")
-        .agg(F.collect_list(F.struct("subtree", "share")).alias("found"))
-        .selectExpr("host", "found.subtree AS subtrees", "found.share AS shares")
-    )
+    return _templates(_parsed(pages), min_pages)
 
 
 def extract_main_text(
-    pages: DataFrame, templates: DataFrame | None = None, prose_share: float = 0.5
+    pages: DataFrame,
+    templates: DataFrame | None = None,
+    prose_share: float = 0.5,
+    min_pages: int = 3,
 ) -> DataFrame:
-    """Add the article's ``text``, and ``n_template_blocks`` deleted, to rows of ``url, html``.
+    """Replace the ``html`` of rows with a ``url`` by its article's ``text``; parse each page once.
 
-    ``templates`` come from ``find_templates``, by default on these pages. Their subtrees are
-    deleted, except those that hold the article itself. Writers repeat themselves too, so a plain
-    paragraph of an article goes only if it is on more than ``prose_share`` of its host's pages, and
-    never all of them. What differs on every page cannot recur: adverts, comments and the like also
-    go if their markup names them, if they are mostly links, or if they follow the article.
+    ``templates`` come from ``find_templates``, by default on these pages. Their subtrees go first,
+    which ``n_template_blocks`` counts, except those that hold the article itself. Writers repeat
+    themselves too, so an article keeps its headings, items and cells, and a paragraph goes only if
+    it is on more than ``prose_share`` of its host's pages. What differs on every page cannot recur:
+    adverts, comments and the like also go if their markup clearly names them, if they are bare
+    links, or if they follow the article. Of equally good articles on a page, the first is taken.
 
     Character references are decoded, white space within a block becomes one space, and blocks are
     joined by line feeds. Null, empty or textless markup gives an empty text, and broken markup is
     read as far as it goes. A page without an address is judged by its markup alone. Every input row
-    gives one row. Pages are shuffled only if the templates are too large to broadcast.
+    gives one row. Parsed pages are shuffled only if the templates are too large to broadcast.
     """
+    parsed = staged(_parsed(pages).withColumn("row", F.monotonically_increasing_id()))
+    recurring = _templates(parsed, min_pages) if templates is None else templates
+    known = Lookup.of(recurring.select(F.xxhash64("host", "subtree").alias("key"), "share"))
+    marked, shares_of = _with_marks(parsed, known)
 
-    def extract(htmls, hashes, shares):
-        articles = []
-        for html, *recurring in zip(htmls, hashes, shares, strict=True):
-            lists = (one.values.to_numpy().tolist() if one.is_valid else [] for one in recurring)
-            page, template = Outline(html.as_py() or ""), dict(zip(*lists, strict=True))
-            articles.append(article_text(page, template, prose_share))
+    def extract(outlines, hashes, marks):
+        (hashes, lengths), articles = flatten(hashes), []
+        shares, ends = shares_of(flatten(marks)[0]), np.cumsum(lengths)
+        for outline, first, end in zip(outlines, ends - lengths, ends, strict=True):
+            template = dict(zip(hashes[first:end].tolist(), shares[first:end].tolist()))
+            articles.append(article_text(SavedOutline(outline.as_py()), template, prose_share))
         return pa.array(articles, _ARTICLE)
 
-    known = Lookup.of(find_templates(pages) if templates is None else templates)
     article = F.arrow_udf(extract, "text string, n_template_blocks long")
-    read = known.attach(boxed(pages, host=host_of("url")), ["host"], "left").withColumn(
-        "article", article("box.html", "subtrees", "shares")
-    )
+    read = marked.withColumn("article", article("outline", "subtrees", "marks"))
     return unboxed(read, **{name: F.col("article")[name] for name in _ARTICLE.names})
+
+
+def _parsed(pages: DataFrame) -> DataFrame:
+    """Each page's other columns, ``host``, text hash ``page``, ``subtrees`` and ``outline``."""
+
+    def parse(htmls):
+        outlines = (Outline(html.as_py() or "") for html in htmls)
+        return pa.array([(*subtrees(outline), outline.saved()) for outline in outlines], _PARSED)
+
+    parsed = F.arrow_udf(parse, "page long, subtrees array<long>, outline string")("html")
+    rows = boxed(pages, host=host_of("url"), parsed=parsed)
+    return rows.select(F.col("box").dropFields("html").alias("box"), "host", "parsed.*")
+
+
+def _templates(parsed: DataFrame, min_pages: int) -> DataFrame:
+    hosted = parsed.where(F.col("host") != "")
+    distinct = hosted.groupBy("host", "page").agg(F.min("subtrees").alias("own"))
+    # Every page also counts for the null subtree, which so gives the host's number of pages.
+    counts = materialize(
+        distinct.select("host", F.explode(F.array_append("own", None)).alias("subtree"))
+        .groupBy("host", "subtree")
+        .agg(F.count("*").alias("n_pages"))
+        .where(F.col("n_pages") >= min_pages)
+    )
+    sizes = Lookup.measured(counts.where("subtree IS NULL").selectExpr("host", "n_pages AS n_all"))
+    recurring = sizes.attach(counts.dropna(), ["host"])
+    return recurring.selectExpr(*counts.columns, "n_pages / n_all AS share")
+
+
+def _with_marks(parsed: DataFrame, known: Lookup) -> tuple[DataFrame, Callable]:
+    """The pages with ``marks`` for their subtrees, and how a task turns those into shares."""
+    keys = F.transform("subtrees", lambda subtree: F.xxhash64("host", subtree))
+    if not known.is_small:
+        held = parsed.select("row", F.posexplode(keys).alias("at", "key"))
+        held = known.attach(held, ["key"], "left").fillna({"share": 0})
+        marks = held.groupBy("row").agg(collect_in_order("share", "at").alias("marks"))
+        return parsed.join(marks.hint("merge"), "row", "left"), lambda shares: shares
+
+    table = known.table.toArrow().sort_by("key")
+    shared = parsed.sparkSession.sparkContext.broadcast([np.append(c, 0) for c in table.columns])
+
+    def look_up(wanted: np.ndarray) -> np.ndarray:
+        listed, shares = shared.value
+        at = np.searchsorted(listed[:-1], wanted)
+        return shares[at] * (listed[at] == wanted)
+
+    return parsed.withColumn("marks", keys), look_up

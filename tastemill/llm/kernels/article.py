@@ -5,11 +5,18 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Callable, Mapping
 
-from tastemill.llm.kernels.outline import HEADINGS, PROSE, Block, Element, Outline, text_hash
+from tastemill.llm.kernels.outline import HEADINGS, HINT, PROSE, Block, Element, Page, text_hash
 
-# Recurring text counts this little when the article is looked for; it wins only if all text recurs.
-_RECURRING_WEIGHT = 0.001
-_BESIDE_TITLE_WEIGHT = 3
+# Elements that hold an author's text, and those among them that the articles of a site share.
+_WRITTEN = PROSE | {"td", "th"}
+_LABELS = HEADINGS | {"caption", "dd", "dt", "li", "td", "th", "tr"}
+
+# Marks that sites also put on the container of the whole article.
+_WRAPPING_MARKS = {HINT, "form", "share", "social", "widget"}
+
+# When the article is looked for, text that is on all pages of its host counts this many times less.
+_RECURRENCE_PENALTY = 1000
+_BESIDE_TITLE_WEIGHT, _HINTED_WEIGHT = 3, 0.25
 
 # Without a class to go by, a sibling of the article needs this share of its text to be part of it.
 _PLAIN_SIBLING_SHARE = 0.1
@@ -17,58 +24,82 @@ _PLAIN_SIBLING_SHARE = 0.1
 # A block is a menu entry from this share of linked text on, outside the article and inside it.
 _LINKED_OUTSIDE, _LINKED_INSIDE = 0.5, 0.9
 
+_Weights = dict[Element, float]
 
-def subtrees(page: Outline) -> tuple[int, list[int]]:
+
+def subtrees(page: Page) -> tuple[int, list[int]]:
     """A hash that copies of the page share, and the distinct hashes of its subtrees with text."""
-    furniture = _furniture(page)
+    furniture = _furniture(page, _weights(page, {}))
     own_text = "\n".join(block.text for block in page.blocks if block.element not in furniture)
-    return text_hash(own_text), sorted({part.subtree for part in page.elements[1:] if part.n_chars})
+    return text_hash(own_text), sorted({part.subtree for part in page.elements[1:] if part.n_parts})
 
 
-def article_text(page: Outline, shares: Mapping[int, float], prose_share: float) -> tuple[str, int]:
+def article_text(page: Page, shares: Mapping[int, float], prose_share: float) -> tuple[str, int]:
     """The article's blocks on one line each, and the number of blocks deleted as template.
 
     ``shares`` holds the subtrees that recur on the page's host, with their share of its pages.
     """
-    furniture = _furniture(page)
+    weights = _weights(page, shares)
+    furniture = _furniture(page, weights)
     blocks = [block for block in page.blocks if block.element not in furniture]
-    roots = _article_roots(page, blocks, shares)
+    roots = _article_roots(page, blocks, weights)
     inside = _within(page, roots.__contains__)
     around = roots | _ancestors(next(iter(roots)))
+    has_paragraphs = any(block.element.tag == "p" and block.element in inside for block in blocks)
 
     def is_template(element: Element) -> bool:
-        is_box = element.style and element.tag in ("div", "section")
-        needed = prose_share if element in inside and not is_box else 0
-        return element not in around and shares.get(element.subtree, 0) > needed
+        share = shares.get(element.subtree, 0)
+        if not share or element in around:
+            return False
+        is_box = element.tag in ("div", "section") and (element.style or has_paragraphs)
+        return element not in inside or is_box or element.tag not in _LABELS and share > prose_share
 
     template = _within(page, is_template)
     if all(block.element in template for block in blocks if block.element in inside):
         template -= inside
-    kept = [b for b in blocks if b.element not in template and not _is_menu(b, b.element in inside)]
-    text = "\n".join(block.text for block in _with_lead(kept, roots, inside))
-    return text, sum(block.element in template for block in page.blocks)
+    kept = [block for block in blocks if block.element not in template]
+    kept = _with_lead(_without_menus(kept, roots, inside), roots, inside)
+    # A recurring heading with nothing left below it was that of a part of the template.
+    while len(kept) > 1 and (last := kept[-1].element).tag in HEADINGS and shares.get(last.subtree):
+        template.add(kept.pop().element)
+    return "\n".join(block.text for block in kept), sum(b.element in template for b in page.blocks)
+
+
+def _weights(page: Page, shares: Mapping[int, float]) -> _Weights:
+    """How much each element's text says about where the article is: little, if it recurs."""
+    weights = {None: 1.0}
+    for element in page.elements:
+        own = 1 / (1 + _RECURRENCE_PENALTY * shares.get(element.subtree, 0))
+        weights[element] = min(weights[element.parent], own)
+    return weights
 
 
-def _furniture(page: Outline) -> set[Element]:
-    """What the markup itself sets apart. A wrapper of the title and most text is not meant so."""
+def _furniture(page: Page, weights: _Weights) -> set[Element]:
+    """What the markup itself sets apart, unless the text in it says otherwise."""
     in_article = _within(page, lambda element: element.tag == "article")
-    half = page.elements[0].n_chars / 2
+    text, prose = Counter(), Counter()
+    for block in page.blocks:
+        text[block.element] += len(block.text) * (1 - block.linked) * weights[block.element]
+        prose[block.element] += block.element.tag in _WRITTEN and block.linked < _LINKED_OUTSIDE
+    text, prose = _below(page, text), _below(page, prose)
+    half = text[page.elements[0]] / 2
 
     def is_marked(element: Element) -> bool:
+        if not element.marks:
+            return False
         marks = element.marks - {"header"} if element in in_article else element.marks
-        is_wrapper = element.n_chars > half or element.tag in ("article", "main")
-        return bool(marks) and not (element.has_title and is_wrapper)
+        marks -= {HINT} if prose[element] else set()
+        if text[element] > half:
+            return bool(marks - _WRAPPING_MARKS) and not element.has_title
+        return bool(marks) and not (element.has_title and element.tag in ("article", "main"))
 
     return _within(page, is_marked)
 
 
-def _article_roots(page: Outline, blocks: list[Block], shares: Mapping[int, float]) -> set[Element]:
+def _article_roots(page: Page, blocks: list[Block], weights: _Weights) -> set[Element]:
     """The ``article`` or ``main`` element, or else the container with the most text of its own."""
-    held = _own_text(page, blocks, shares)
-    below = held.copy()
-    for element in reversed(page.elements[1:]):
-        below[element.parent] += below[element]
-
+    held = _own_text(page, blocks, weights)
+    below = _below(page, held)
     for tag in ("article", "main"):
         named = [element for element in page.elements if element.tag == tag and below[element]]
         best = max(named, key=lambda element: (element.has_title, below[element]), default=None)
@@ -82,18 +113,17 @@ def _article_roots(page: Outline, blocks: list[Block], shares: Mapping[int, floa
     return {best, *(other for other in alike if held[other] > least)}
 
 
-def _own_text(page: Outline, blocks: list[Block], shares: Mapping[int, float]) -> Counter[Element]:
+def _own_text(page: Page, blocks: list[Block], weights: _Weights) -> Counter[Element]:
     """How much unlinked text each container holds directly, weighted by how telling it is."""
-    share = {None: 0.0}
-    for element in page.elements:
-        share[element] = max(share[element.parent], shares.get(element.subtree, 0.0))
+    hinted = _within(page, lambda element: HINT in element.marks)
     titled = {block.element.parent for block in blocks if block.element.tag == "h1"}
     held: Counter[Element] = Counter()
     for block in blocks:
-        container, recurs = _container(block.element), share[block.element]
-        weight = _RECURRING_WEIGHT * (1 + _RECURRING_WEIGHT - recurs) if recurs else 1
+        container, weight = _container(block.element), weights[block.element]
         if container in titled and block.element.tag != "h1":
             weight *= _BESIDE_TITLE_WEIGHT
+        if block.element in hinted:
+            weight *= _HINTED_WEIGHT
         held[container] += len(block.text) * (1 - block.linked) * weight
     return held
 
@@ -110,22 +140,43 @@ def _with_lead(blocks: list[Block], roots: set[Element], inside: set[Element]) -
     return [block for block in blocks[:end] if block.element in inside or is_lead(block)]
 
 
-def _is_menu(block: Block, in_article: bool) -> bool:
-    if in_article and (block.element.tag == "p" or block.element.tag in HEADINGS):
-        return False
-    return block.linked >= (_LINKED_INSIDE if in_article else _LINKED_OUTSIDE)
+def _without_menus(blocks: list[Block], roots: set[Element], inside: set[Element]) -> list[Block]:
+    """Drop bare links, but not the article's own sentences, nor its linked items and cells.
+
+    Unless the markup names the article, those must lie between its first and last plain text.
+    """
+    plain = [at for at, b in enumerate(blocks) if b.element in inside and b.linked < _LINKED_INSIDE]
+    is_named = any(root.tag in ("article", "main") for root in roots)
+    body = range(len(blocks)) if is_named else range(min(plain, default=0), max(plain, default=0))
+
+    def is_menu(at: int, block: Block) -> bool:
+        if block.element not in inside:
+            return block.linked >= _LINKED_OUTSIDE
+        tag = block.element.tag
+        is_own = tag == "p" or tag in HEADINGS or tag in _WRITTEN and at in body
+        return block.linked >= _LINKED_INSIDE and not is_own
+
+    return [block for at, block in enumerate(blocks) if not is_menu(at, block)]
+
+
+def _below(page: Page, amounts: Counter[Element]) -> Counter[Element]:
+    """Each element's amount together with those of all elements inside it."""
+    totals = amounts.copy()
+    for element in reversed(page.elements[1:]):
+        totals[element.parent] += totals[element]
+    return totals
 
 
 def _container(element: Element) -> Element:
     """The element that holds a paragraph among others."""
-    if len(element.content) == 1 and element.tag not in ("article", "body", "main", "td"):
+    if element.n_parts == 1 and element.tag not in ("article", "body", "main", "td"):
         element = element.parent
     while element.tag in PROSE:
         element = element.parent
     return element
 
 
-def _within(page: Outline, is_top: Callable[[Element], bool]) -> set[Element]:
+def _within(page: Page, is_top: Callable[[Element], bool]) -> set[Element]:
     """The elements that meet a condition, and everything inside them."""
     found: set[Element] = set()
     for element in page.elements:

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import json
 import re
 from collections import Counter
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from html.parser import HTMLParser
 
 import xxhash
@@ -19,6 +20,7 @@ _UNSEEN = frozenset(
     "audio button canvas iframe noscript object script select style svg template textarea title "
     "video".split()
 )
+_INLINE = frozenset("a b em i ins label small span strong".split())
 _EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
 # The open elements that end without an end tag when one of these begins.
@@ -39,6 +41,15 @@ _FURNITURE_WORDS = frozenset(
     "social sponsor sponsored subscribe toolbar widget".split()
 )
 _ARTICLE_WORDS = frozenset("article entry post story".split())
+
+# Words that say only how or where something is shown. Any other word beside a furniture word, as in
+# "social-history", may well name a topic, and makes the name a mere hint.
+_LAYOUT_WORDS = _ARTICLE_WORDS | frozenset(
+    "area articles bar block body bottom box button buttons container content form global inner "
+    "item left link links list main outer page posts primary reader right secondary section site "
+    "slot text thread top unit user wrap wrapper".split()
+)
+HINT = "hint"
 _ABOUT_NEIGHBOURS = re.compile(r"\b(?:has|with|no)[-_]\S+")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -52,9 +63,8 @@ class Element:
     parent: Element | None
     style: str = ""
     marks: frozenset[str] = frozenset()
-    content: list[str] = field(default_factory=list)
     subtree: int = 0
-    n_chars: int = 0
+    n_parts: int = 0
     has_title: bool = False
 
 
@@ -82,15 +92,26 @@ class Outline(HTMLParser):
     def __init__(self, html: str) -> None:
         super().__init__()
         self.elements, self.blocks = [Element("body", None)], []
-        self._top, self._n_open = self.elements[0], Counter()
+        self._top, self._contents, self._n_open = self.elements[0], [[]], Counter()
         self._pieces, self._n_linked, self._in_link, self._after_break = [], 0, False, False
         # The element whose content is being skipped, and the tags open in it, itself included.
         self._unseen, self._n_unseen = None, Counter()
+        self._article_has_text = False
         self.feed(html)
         self.close()
         while self._top:
             self._end_element()
 
+    def saved(self) -> str:
+        """What ``SavedOutline`` reads."""
+        numbers = {element: number for number, element in enumerate(self.elements)}
+        elements = [
+            (e.tag, numbers.get(e.parent), e.style, [*e.marks], e.subtree, e.n_parts, e.has_title)
+            for e in self.elements
+        ]
+        blocks = [(block.text, block.linked, numbers[block.element]) for block in self.blocks]
+        return json.dumps([elements, blocks], ensure_ascii=False, separators=(",", ":"))
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if self._unseen:
             self._n_unseen[tag] += 1
@@ -102,7 +123,7 @@ class Outline(HTMLParser):
                 self._after_break = True
         elif tag in _BLOCKS:
             self._begin_element(tag, dict(attrs))
-        elif tag in _UNSEEN or tag == "span" and _marks(dict(attrs)):
+        elif tag in _UNSEEN or tag in _INLINE and attrs and self._is_set_apart(dict(attrs)):
             self._unseen, self._n_unseen = tag, Counter([tag])
         elif tag == "a":
             self._in_link = any(name == "href" for name, _ in attrs)
@@ -130,25 +151,36 @@ class Outline(HTMLParser):
         """Skip ``<![...>`` like a comment, as browsers do. The base class may fail on it."""
         return self.parse_bogus_comment(i, report)
 
+    def _is_set_apart(self, attrs: dict[str, str | None]) -> bool:
+        """Whether an inline element is no part of its text. In code, names only colour words."""
+        marks = _marks(attrs) - {HINT}
+        return "hidden" in marks or bool(marks) and not self._n_open["pre"]
+
     def _begin_element(self, tag: str, attrs: dict[str, str | None]) -> None:
         self._end_block()
         while self._top.tag == "p" or self._top.tag in _ENDS_OPEN.get(tag, ()):
             self._end_element()
-        marks = _marks(attrs) | (_FURNITURE & {tag})
+        # A heading's id is an anchor made from its words.
+        marks = _marks(attrs | {"id": None} if tag in HEADINGS else attrs) | (_FURNITURE & {tag})
+        if tag == "article":
+            # An article within the text of another is a comment on it.
+            self._article_has_text &= self._n_open[tag] > 0
+            marks |= {"comment"} if self._article_has_text else set()
         self._top = Element(tag, self._top, attrs.get("class") or "", marks)
         self._top.has_title = tag in ("h1", "main")
         self._n_open[tag] += 1
         self.elements.append(self._top)
+        self._contents.append([])
 
     def _end_element(self) -> str:
         self._end_block()
         ended, self._top = self._top, self._top.parent
         self._n_open[ended.tag] -= 1
         self._in_link = False
-        ended.subtree = text_hash("\0".join([ended.tag, *ended.content]))
-        if self._top and ended.n_chars:
-            self._top.content.append(str(ended.subtree))
-            self._top.n_chars += ended.n_chars
+        content = self._contents.pop()
+        ended.subtree, ended.n_parts = text_hash("\0".join([ended.tag, *content])), len(content)
+        if self._top and content:
+            self._contents[-1].append(str(ended.subtree))
             self._top.has_title |= ended.has_title
         return ended.tag
 
@@ -159,11 +191,26 @@ class Outline(HTMLParser):
             text = " ".join(words)
             linked = self._n_linked / (len(text) - len(words) + 1)
             self.blocks.append(Block(text, linked, self._top))
-            self._top.content.append(text)
-            self._top.n_chars += len(text)
+            self._contents[-1].append(text)
+            self._article_has_text |= self._top.tag == "p"
         self._pieces, self._n_linked, self._after_break = [], 0, False
 
 
+class SavedOutline:
+    """The ``elements`` and ``blocks`` of a page that was parsed earlier."""
+
+    def __init__(self, saved: str) -> None:
+        elements, blocks = json.loads(saved)
+        self.elements: list[Element] = []
+        for tag, parent, style, marks, *sums in elements:
+            above = None if parent is None else self.elements[parent]
+            self.elements.append(Element(tag, above, style, frozenset(marks), *sums))
+        self.blocks = [Block(text, linked, self.elements[at]) for text, linked, at in blocks]
+
+
+Page = Outline | SavedOutline
+
+
 def _marks(attrs: dict[str, str | None]) -> frozenset[str]:
     if not attrs:
         return frozenset()
@@ -171,5 +218,9 @@ def _marks(attrs: dict[str, str | None]) -> frozenset[str]:
     if hidden or _HIDING_STYLE.search(attrs.get("style") or ""):
         return frozenset({"hidden"})
     names = " ".join(attrs.get(name) or "" for name in ("class", "id", "role"))
-    words = set(map(str.lower, _NAME_WORD.findall(_ABOUT_NEIGHBOURS.sub("", names))))
-    return _FURNITURE_WORDS & (words - {"header"} if words & _ARTICLE_WORDS else words)
+    marks: set[str] = set()
+    for name in _ABOUT_NEIGHBOURS.sub("", names).split():
+        words = set(map(str.lower, _NAME_WORD.findall(name)))
+        named = _FURNITURE_WORDS & (words - {"header"} if words & _ARTICLE_WORDS else words)
+        marks |= {HINT} if named and words - _FURNITURE_WORDS - _LAYOUT_WORDS else named
+    return frozenset(marks)

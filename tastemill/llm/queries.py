@@ -38,8 +38,8 @@ def text_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     ``lang`` only trains the text model.
     """
     docs, pages = (read_table(spark, data_dir, name) for name in ("documents", "pages"))
-    declared = declared_language("html").alias("declared")
-    articles = extract_main_text(pages).select("page_id", "text", "url", declared)
+    pages = pages.select("page_id", "url", "html", declared_language("html").alias("declared"))
+    articles = extract_main_text(pages).select("page_id", "text", "url", "declared")
     plain = docs.select("doc_id", "text", F.col("source").alias("url"))
     texts, model = plain.unionByName(articles, allowMissingColumns=True), fit_text_model(docs)
     return identify_languages(texts, model, ["doc_id", "page_id"], F.col("url"), F.col("declared"))

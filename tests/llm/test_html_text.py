@@ -1,5 +1,7 @@
+import re
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -61,6 +63,21 @@ def plain_page(number, second=None):
         ("<table><tr><td><p>Main</p><p>column</p><td><p>Side</p><p>bar</table>", "Main\ncolumn"),
         ("<p>Hi<div><h1>T</h1><p>Short text</div><div class=x><p>A longer reply", "T\nShort text"),
         ("<nav>Only a menu</nav>", ""),
+        ('<article><p>Long ago<section id="social-history"><h2>H</h2><p>B', "Long ago\nH\nB"),
+        ('<article><p>A<h2 id="related-work">W</h2><h2 id="comments">C</h2><p>B', "A\nW\nC\nB"),
+        ('<p>The <span class="share-price">42 USD</span> price.', "The 42 USD price."),
+        ('<pre>x = 1 <span class="comment"># one</span></pre>', "x = 1 # one"),
+        ('<div class="widget Blog"><p>The story</div><div class="widget"><p>Tags', "The story"),
+        ("<form><nav>Menu</nav><div><p>The</p><p>story</p></div></form>", "The\nstory"),
+        ('<article class="post category-social"><p>Story</article><footer>A longer end', "Story"),
+        ("<article><p>See<ul><li><a href=a>A</a></ul><table><tr><td><a href=b>B</a>", "See\nA\nB"),
+        ("<ul><li><a href=/>Home</a></ul><p>See<ul><li><a href=a>A</a></ul><p>End", "See\nA\nEnd"),
+        ('<article><p>A <a class="ad" href=x>Buy</a><ins class="advert">Now</ins>B', "A B"),
+        ("<article><p>Story</p><article><p>A reader's longer reply</article></article>", "Story"),
+        ("<article><h1>Title</h1><article><p>Story</article></article>", "Title\nStory"),
+        ('<article><p>Story<div class="acme-share">Tweet</div>', "Story"),
+        ('<div class=a><p>My<p>tale</div><div class="my-comments"><p>Longer<p>reply', "My\ntale"),
+        ("<article><p>One</article><article><p>Two</article>", "One"),
         ("<div>" * 5000 + "Deep", "Deep"),
     ],
     ids=lambda value: value[:20],
@@ -84,6 +101,55 @@ def test_recurring_subtrees_go_only_on_their_own_host(spark, any_scale):
     assert found == {number: made[number][1] for number in range(12)}
 
 
+def test_articles_keep_the_headings_and_items_that_they_share(spark):
+    recipe = "<article><h2>Ingredients</h2><ul><li>Salt<li>{}</ul><h2>Method</h2><p>{}<h3>Share"
+    own = {number: (prose(number, 2), prose(number, 20)) for number in range(3)}
+    pages = [(number, "http://example.com/", recipe.format(*own[number])) for number in own]
+    expected = {number: "Ingredients\nSalt\n{}\nMethod\n{}".format(*own[number]) for number in own}
+    assert mapping(extract(spark, pages)) == expected
+
+
+def test_subtree_counts_equal_brute_force_however_small_their_share(spark):
+    def parts(number):
+        items = [f"<li>{prose(number % modulus, 2)}</li>" for modulus in (2, 70)]
+        return [*items, f"<ul>{''.join(items)}</ul>", f"<p>Story {number}</p>"]
+
+    hosts = ["small.org" if number < 9 else "large.org" for number in range(300)]
+    counts = Counter((host, part) for number, host in enumerate(hosts) for part in {*parts(number)})
+    pages = [(f"http://{host}/", "".join(parts(number)[2:])) for number, host in enumerate(hosts)]
+    found = mapping(find_templates(frame(spark, pages * 2, "url string, html string")), 2)
+    assert found == {
+        (host, Outline(part).elements[1].subtree): (n_pages, n_pages / hosts.count(host))
+        for (host, part), n_pages in counts.items()
+        if n_pages >= 3
+    }
+    assert min(share for _, share in found.values()) < 0.02
+
+
+def test_recurrence_alone_cleans_sample_pages_without_any_hints(spark, data_root):
+    """Every hint is taken out of the markup on purpose, as is the element around the article."""
+    pages, articles, furniture = [], {}, {}
+    for page in pq.read_table(f"{data_root}/sf0.01/pages.parquet").to_pylist():
+        plain = re.sub(r'</?a\b[^>]*>| (class|id)="[^"]*"', "", page["html"])
+        plain = re.sub("(nav|footer|aside)>", "div>", plain)
+        before, article, after = re.split("</?article>", plain)
+        lines = [{one.text for one in Outline(part).blocks} for part in (article, before + after)]
+        if lines[0] not in articles.values():
+            articles[page["page_id"]], furniture[page["page_id"]] = lines[0], lines[1] - lines[0]
+            pages.append((page["page_id"], "http://example.com/", before + article + after))
+    counts = Counter(line for lines in furniture.values() for line in lines)
+    recurring = {line for line, n_pages in counts.items() if n_pages >= 3 and " " in line}
+    rows = frame(spark, pages, "page_id long, url string, html string")
+
+    def n_spoilt(templates):
+        texts = mapping(extract_main_text(rows, templates).select("page_id", "text"))
+        assert all(articles[page] <= set(text.split("\n")) for page, text in texts.items())
+        return sum(bool(furniture[page] & recurring & {*texts[page].split("\n")}) for page in texts)
+
+    assert n_spoilt(None) == 0
+    assert n_spoilt(frame(spark, [], "host string, subtree long, share double")) > 0.9 * len(pages)
+
+
 def test_copies_of_an_article_are_not_a_template(spark):
     html = "<div class=ad>Advert {}</div><div class=story><p>Same</p><p>story</p></div>"
     pages = [(number, "http://example.com/", html.format(number)) for number in range(6)]
