@@ -24,6 +24,14 @@ _PADDING = b" " * 8
 # The first UTF-8 byte and the length of U+0080 to U+00BF and U+2000 to U+2FFF: marks and symbols.
 _PUNCTUATION_LEADS = ((0xC2, 2), (0xE2, 3))
 
+# Scripts without spaces between words: Thai and Lao, Burmese, Khmer, kana and Han.
+_UNSPACED = re.compile(
+    r"([\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\uFF66-\uFF9F"
+    r"\U00020000-\U0003FFFF])"
+)
+_WIDE_PUNCTUATION = re.compile(r"[\u3000-\u303F\uFF00-\uFF20\uFF5B-\uFF65]")
+_UNSPACED_LEADS = bytes([0xE0, 0xE1, *range(0xE3, 0xEA), 0xEF, 0xF0])
+
 
 def byte_table(pattern: str) -> bytes:
     """For each byte value, 1 if it matches the character class ``pattern``, else 0."""
@@ -64,7 +72,7 @@ class Words:
 
     @classmethod
     def of_letters(cls, texts: list[bytes]) -> Words:
-        """The lower-cased runs of letters of any script."""
+        """The lower-cased runs of letters; in scripts without spaces, the single characters."""
         texts = [t.lower() if t.isascii() else _lower(t) for t in texts]
         data = b" ".join([_PADDING, *texts, _PADDING])
         inside = np.frombuffer(data.translate(_LETTERS), bool).copy()
@@ -118,4 +126,7 @@ class Words:
 
 
 def _lower(text: bytes) -> bytes:
-    return text.decode(errors="replace").lower().encode()
+    lowered = text.decode(errors="replace").lower()
+    if any(lead in text for lead in _UNSPACED_LEADS):
+        lowered = " ".join(_UNSPACED.split(_WIDE_PUNCTUATION.sub(" ", lowered)))
+    return lowered.encode()

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tastemill.functions.kernels.batches import to_vectors
 from tastemill.functions.numbers import constant
 from tastemill.llm.addresses import domain_of, host_of, suffix_of
+from tastemill.llm.frames import unboxed
 from tastemill.llm.kernels.languages import count_features, sum_weights, weights_from_counts
 from tastemill.llm.kernels.words import text_blocks
 from tastemill.operators.joins import Lookup
@@ -71,16 +72,18 @@ class Trust:
     doubt: float = 0.02
 
 
-def fit_text_model(docs: DataFrame, label_col: str = "lang", max_languages: int = 64) -> TextModel:
-    """Count the words of every ``text`` that is labelled with one of the most common languages.
+def fit_text_model(docs: DataFrame, label_col: str = "lang", max_languages: int = 512) -> TextModel:
+    """Count the words of every labelled ``text``. No language is left out, however rare.
 
-    ``max_languages`` bounds the model, at 512 KiB a language. Rows with a null or empty label or
-    text teach nothing. Without any others the model knows no language.
+    The model takes 512 KiB a language, so more labels than ``max_languages`` are refused as a
+    mistake. Rows with a null or empty label or text teach nothing. Without any others the model
+    knows no language.
     """
     labelled = docs.select(F.col(label_col).alias("label"), "text")
-    sizes = labelled.where(~F.col("label").isin("", UNDETERMINED)).groupBy("label").count()
-    common = sizes.orderBy(F.desc("count"), "label").limit(max_languages)
-    languages = sorted(row.label for row in common.collect())
+    labels = labelled.where(~F.col("label").isin("", UNDETERMINED)).select("label").distinct()
+    languages = sorted(row.label for row in labels.take(max_languages + 1))
+    if len(languages) > max_languages:
+        raise ValueError(f"{label_col} has more than {max_languages} values; raise max_languages")
     number = F.array_position(constant(languages, "array<string>"), F.col("label")) - 1
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -124,13 +127,14 @@ def identify_languages(
     known language with ``min_confidence``. A null text, or one without letters, is never accepted,
     but gets the language that the other evidence suggests. A null or unknown declaration says
     nothing; rows without an address form one host. Ties go to the first language by name. Repeated
-    rows and null keys each get their row, and an empty table gives an empty result.
+    rows and null keys each get their row, and an empty table gives an empty result. A result
+    replaces a key of its name. In scripts without spaces, each character is a word.
     """
     languages = [*model.languages, UNDETERMINED]
     names = constant(languages, "array<string>")
     nothing = F.lit(None).cast("string")
     read = docs.select(
-        F.struct(*keys).alias("key"),
+        F.struct(*keys).alias("box"),
         host_of(nothing if address is None else address).alias("host"),
         (nothing if declared is None else declared).alias("declared"),
         _text_likelihoods(docs, model).alias("likelihoods"),
@@ -138,7 +142,7 @@ def identify_languages(
     from_text = F.coalesce("likelihoods", F.array_repeat(F.lit(1.0), len(languages)))
     belief = _normalized(_favoured(from_text, names, F.col("declared"), trust.declared_odds))
     has_words = F.col("likelihoods").isNotNull().alias("has_words")
-    rows = materialize(read.select("key", "host", has_words, belief.alias("belief")))
+    rows = materialize(read.select("box", "host", has_words, belief.alias("belief")))
 
     own = F.transform("belief", lambda share: share * F.col("has_words").cast("int"))
     hosts = _host_priors(rows.withColumn("texts", own), len(languages), trust.smoothing)
@@ -151,8 +155,7 @@ def identify_languages(
     confidence = F.array_max("posterior")
     language = names[F.array_position("posterior", confidence) - 1]
     accepted = F.col("has_words") & (language != UNDETERMINED) & (confidence >= min_confidence)
-    results = {"language": language, "confidence": confidence, "accepted": accepted}
-    return judged.select("key.*", *(column.alias(name) for name, column in results.items()))
+    return unboxed(judged, language=language, confidence=confidence, accepted=accepted)
 
 
 def _text_likelihoods(docs: DataFrame, model: TextModel) -> Column:

@@ -1,13 +1,18 @@
+import random
 from collections import Counter
+from string import ascii_lowercase
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tastemill.llm.kernels.languages import sum_weights
 from tastemill.llm.language import Trust, declared_language, fit_text_model, identify_languages
 from tests.helpers import frame, mapping
 from tests.llm.samples import ODD_DOCS, documents, prose, with_clashes
 
 LANGUAGES = ("de", "en", "fr")
+LABELLED = "lang string, text string"
 
 # Every language uses this word equally often, so the other evidence has to decide.
 AMBIGUOUS = "taxi"
@@ -56,6 +61,67 @@ def test_the_posterior_is_the_product_of_the_evidence(spark, model):
     assert (language, confidence) == ("de", pytest.approx(5 / (5 + 3 + 2), abs=0.01))
 
 
+def test_the_whole_hierarchy_equals_a_plain_fusion(spark, model):
+    chance, names, trust = random.Random(0), np.array([*LANGUAGES, "und"]), Trust()
+    texts = [prose(n, chance.choice([0, 1, 1, 9]), chance.choice(LANGUAGES)) for n in range(120)]
+    paths = [tuple(map(chance.choice, (["com", "de", "fr"], "ab", "xyz"))) for _ in texts]
+    declared = [chance.choice([None, None, *LANGUAGES]) for _ in texts]
+    urls = [f"http://{'.'.join(reversed(path))}/" for path in paths]
+    found = identify(spark, model, list(zip(map(str, range(120)), texts, urls, declared)))
+
+    def shares(weights):
+        return weights / weights.sum()
+
+    sums, has_words = sum_weights([text.encode() for text in texts], model.weights)
+    odds = (np.where(names == tag, trust.declared_odds, 1) for tag in declared)
+    beliefs = [shares(np.exp(own) * more) for own, more in zip(sums, odds)]
+    places = [(*path, row) for row, path in enumerate(paths)]
+    for row, place in enumerate(places):
+        prior = np.full(4, 1 / 4)
+        for depth in range(4):
+            group = (other for other in places if other[:depth] == place[:depth])
+            beside = (other[-1] for other in group if other[depth] != place[depth])
+            prior = shares(sum(beliefs[n] * has_words[n] for n in beside) + trust.smoothing * prior)
+        by_suffix = np.where(names == place[0], trust.suffix_odds, 1)
+        posterior = shares(beliefs[row] * by_suffix * ((1 - trust.doubt) * prior + trust.doubt / 4))
+        assert found[str(row)][:2] == (names[posterior.argmax()], pytest.approx(posterior.max()))
+
+
+def held_out_accuracy(spark, texts):
+    """Train on all but the last three texts of each language, and identify those."""
+    taught, held_out = (
+        frame(spark, [(name, t) for name in texts for t in texts[name][part]], LABELLED)
+        for part in (slice(-3), slice(-3, None))
+    )
+    rows = identify_languages(held_out, fit_text_model(taught), ["lang"]).collect()
+    return np.mean([row.accepted and row.language == row.lang for row in rows])
+
+
+def test_all_of_seventy_languages_are_learnt(spark):
+    def made_up(seed):
+        chance = random.Random(seed)
+        words = ["".join(chance.choices(ascii_lowercase, k=6)) for _ in range(30)]
+        return [" ".join(chance.choices(words, k=60)) for _ in range(4 + seed % 3)]
+
+    assert held_out_accuracy(spark, {f"x{number}": made_up(number) for number in range(70)}) == 1
+    with pytest.raises(ValueError, match="max_languages"):
+        fit_text_model(frame(spark, ["ax", "bx"], "lang string, text string"), max_languages=1)
+
+
+def test_scripts_without_spaces_are_told_apart(spark):
+    def made_up(first, n_characters):
+        chance, characters = random.Random(first), [chr(first + n) for n in range(n_characters)]
+        return ["".join(chance.choices([*characters, "，"], k=80)) + "。" for _ in range(60)]
+
+    scripts = {"ja": (0x3041, 80), "th": (0x0E01, 46), "zh": (0x4E00, 2000), "yue": (0x7000, 2000)}
+    assert held_out_accuracy(spark, {name: made_up(*scripts[name]) for name in scripts}) == 1
+
+
+def test_a_tie_goes_to_the_first_language_and_results_replace_keys(spark, model):
+    rows = frame(spark, [("mine", "123")], "language string, text string")
+    assert tuple(identify_languages(rows, model, ["language"]).first()) == ("de", 0.25, False)
+
+
 def test_foreign_and_letterless_texts_are_rejected(spark, model):
     rows = [
         ("foreign", "Это текст на языке, которого модель никогда не видела раньше", None, "en"),

@@ -129,3 +129,33 @@ def test_gradients_are_those_of_the_loss_and_texts_do_not_affect_each_other():
         weights.flat[0] += 1e-7
         assert (loss() - before) / 1e-7 == pytest.approx(slope.flat[0], abs=1e-4)
         weights.flat[0] -= 1e-7
+
+
+def test_log_odds_equal_a_forward_pass_in_plain_loops():
+    texts, labels = zip(*map(example, range(40)))
+    net = train([features_of([text])[0] for text in texts], np.array(labels), QUICK)
+
+    def forward(text):
+        vectors = [sum(net.embeddings[row] for row in word) for word in features_of([text])[0].T]
+        total = net.offset[0]
+        for number, bias in enumerate(net.biases):
+            taps = [tap[number] for tap in net.taps if number < len(tap)]
+            left = [sum(map(np.dot, taps, vectors[at:])) for at in range(len(vectors))]
+            for weight in net.output[:, number]:
+                peak = max(left, default=-np.inf)
+                total += weight * max(peak + bias, 0)
+                left = [response for response in left if response < peak - 1e-4]
+        return total
+
+    asked = [*(example(number)[0] for number in range(100, 112)), "one", "two two"]
+    np.testing.assert_allclose(net.logits(*features_of(asked)), [*map(forward, asked)], 1e-5, 1e-5)
+
+
+def test_an_insult_is_found_inside_a_text_without_spaces():
+    def text(number):
+        characters = random.Random(number).choices([chr(0x4E00 + n) for n in range(200)], k=60)
+        return "".join([*characters[:30], "龘靐齉" * (number % 2), *characters[30:]])
+
+    net = train([features_of([text(n)])[0] for n in range(200)], np.arange(200) % 2, QUICK)
+    found = net.logits(*features_of([text(n) for n in range(200, 300)])) > 0
+    assert np.mean(found == np.arange(100) % 2) >= 0.95
