@@ -43,9 +43,9 @@ def vertical(vectors: pa.ChunkedArray, n_dimensions: int) -> np.ndarray:
 
 
 class Search:
-    """One tile of queries against one of candidates, whose ids must be ascending."""
+    """One tile of queries against one of candidates, of which the earlier win ties."""
 
-    def __init__(self, queries: np.ndarray, candidates: np.ndarray, ids: np.ndarray) -> None:
+    def __init__(self, queries: np.ndarray, candidates: np.ndarray) -> None:
         # The dimensions that carry most of the queries' mass go first, so the bounds shrink early.
         order = np.argsort(-np.square(queries, dtype=float).sum(axis=1), kind="stable")
         step = -(-len(order) // N_BLOCKS)
@@ -54,30 +54,27 @@ class Search:
         dtype = next(dtype for limit, dtype in _EXACT_TYPES if largest < limit)
         self._queries = Columns(queries[order], self._blocks, dtype)
         self._candidates = Columns(np.ascontiguousarray(candidates[order]), self._blocks, dtype)
-        self._ids, self._margin = ids, largest * _RELATIVE_MARGIN
+        self._margin = largest * _RELATIVE_MARGIN
         self.n_products = 0
 
-    def best(self, own_ids: np.ndarray, k: int) -> np.ndarray:
-        """Three rows: query ids, the ids of their ``k`` best other candidates, and the scores."""
-        firsts = range(0, len(own_ids), _QUERIES_AT_ONCE)
-        found = [self._best(slice(at, at + _QUERIES_AT_ONCE), own_ids, k) for at in firsts]
-        return np.hstack(found)
+    def best(self, k: int) -> np.ndarray:
+        """Three rows: the numbers of the queries and of their ``k`` best candidates, and scores."""
+        firsts = range(0, self._queries.values.shape[1], _QUERIES_AT_ONCE)
+        return np.hstack([self._best(slice(at, at + _QUERIES_AT_ONCE), k) for at in firsts])
 
-    def _best(self, rows: slice, own_ids: np.ndarray, k: int) -> np.ndarray:
-        own_ids = own_ids[rows]
-        best, bars = np.empty((3, 0), np.int64), np.full(len(own_ids), -np.inf)
+    def _best(self, rows: slice, k: int) -> np.ndarray:
+        best, bars = np.empty((3, 0), np.int64), np.full(len(self._queries.values.T[rows]), -np.inf)
         first, width = 0, _FIRST_STRIPE
-        while first < len(self._ids):
+        while first < self._candidates.values.shape[1]:
             queries, candidates, scores = self._survivors(rows, slice(first, first + width), bars)
             scores = scores.clip(-_SCORE_LIMIT, _SCORE_LIMIT).astype(np.int64)
-            found = np.stack([queries, self._ids[first + candidates], scores])
-            best = np.hstack([best, found[:, found[1] != own_ids[queries]]])
+            best = np.hstack([best, [queries, first + candidates, scores]])
             best = best[:, np.lexsort((best[1], -best[2], best[0]))]
             ranks = places_in_runs(np.bincount(best[0]))
-            # Later candidates have larger ids and lose ties, so they must score at least one more.
+            # Later candidates lose ties, so they must score at least one more.
             bars[best[0, ranks == k - 1]] = best[2, ranks == k - 1] + (1 - self._margin)
             best, first, width = best[:, ranks < k], first + width, min(2 * width, _WIDEST_STRIPE)
-        return np.stack([own_ids[best[0]], best[1], best[2]])
+        return best + [[rows.start], [0], [0]]
 
     def _survivors(self, rows: slice, stripe: slice, bars: np.ndarray) -> tuple[np.ndarray, ...]:
         """The pairs whose score reaches the query's bar, with their scores.

@@ -7,7 +7,7 @@ import math
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tastemill.functions.numbers import is_finite
@@ -24,6 +24,8 @@ MIN_TILE_CANDIDATES = 4096
 
 TILES_PER_TASK = 16
 
+_FOUND = ["row", "query_id", "vec_id", "score", "is_own"]
+
 
 def quantize(vector: Column | str, scale: int) -> Column:
     """``floor(scale * x)`` for every component, or null where it is not finite."""
@@ -31,19 +33,21 @@ def quantize(vector: Column | str, scale: int) -> Column:
 
 
 def top_inner_products(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
-    """``query_id, rank, vec_id, score``: each query's ``k`` best candidates with another id.
+    """``query_id, rank, vec_id, score``: each query's ``k`` best candidates but its own row.
 
     Both tables have an integer ``vec_id`` and an integer ``vector``. Ties go to the smaller id, and
     a query with fewer candidates gets them all. Each block of queries meets each block of
-    candidates in one tile, so nothing is broadcast, and only ``k`` rows per query leave a tile.
+    candidates in one tile, so nothing is broadcast, and only a few rows per query leave a tile.
 
-    A row takes no part if its id, its vector or a component is null. Rows that share an id count
-    once, with the smallest vector. Shorter vectors are filled up with zeros, and a score beyond 64
-    bits stops at their limit. If either table is empty, so is the result.
+    A row takes no part if its id, its vector or a component is null. Every other row counts, also
+    if it shares its id; a query's own row is one candidate with its id and vector. Shorter vectors
+    are filled up with zeros, and a score beyond 64 bits stops at their limit. If either table is
+    empty, so is the result.
     """
     if k < 1:
         raise ValueError("k must be positive")
-    sides = materialize(_usable(queries, True).union(_usable(candidates, False)))
+    sides = _usable(queries, True).union(_usable(candidates, False))
+    sides = materialize(sides.withColumn("row", F.monotonically_increasing_id()))
     n_queries, n_candidates, n_dimensions = sides.selectExpr(
         "count_if(is_query)", "count_if(NOT is_query)", "greatest(max(size(vector)), 1)"
     ).first()
@@ -51,25 +55,29 @@ def top_inner_products(queries: DataFrame, candidates: DataFrame, k: int) -> Dat
     def search(tile):
         asked = tile.filter(tile["is_query"])
         held = tile.filter(pc.invert(tile["is_query"])).sort_by("id")
-        found = np.empty((3, 0), np.int64)
+        found = np.empty((len(_FOUND), 0), np.int64)
         if len(asked) and len(held):
-            matrices = (vertical(side["vector"], n_dimensions) for side in (asked, held))
-            found = Search(*matrices, held["id"].to_numpy()).best(asked["id"].to_numpy(), k)
-        return pa.table(list(found), ["query_id", "vec_id", "score"])
+            ours, theirs = (vertical(side["vector"], n_dimensions) for side in (asked, held))
+            rows, places, scores = Search(ours, theirs).best(k + 1)
+            query_ids, ids = asked["id"].to_numpy()[rows], held["id"].to_numpy()[places]
+            is_own, named = query_ids == ids, np.flatnonzero(query_ids == ids)
+            is_own[named] = (ours[:, rows[named]] == theirs[:, places[named]]).all(axis=0)
+            found = np.stack([asked["row"].to_numpy()[rows], query_ids, ids, scores, is_own])
+        return pa.table(list(found), _FOUND)
 
     tiles = _tiled(sides, n_queries, n_candidates, max(1, TILE_VALUES // n_dimensions))
-    found = tiles.groupBy("task", "tile").applyInArrow(
-        search, "query_id long, vec_id long, score long"
-    )
-    best = top_k(found, ["query_id"], [F.desc("score"), "vec_id"], k)
-    return best.select("query_id", F.col("rank").cast("int"), "vec_id", "score")
+    schema = ", ".join(f"{name} long" for name in _FOUND)
+    found = tiles.groupBy("task", "tile").applyInArrow(search, schema)
+    best = top_k(found, ["row"], [F.desc("score"), "vec_id", F.desc("is_own")], k + 1)
+    own_rank = F.min(F.expr(f"if(is_own = 1, rank, {k + 1})")).over(Window.partitionBy("row"))
+    others = best.withColumn("own", own_rank).where("rank != own")
+    return others.selectExpr("query_id", "int(rank - int(rank > own)) AS rank", "vec_id", "score")
 
 
 def _usable(vectors: DataFrame, is_query: bool) -> DataFrame:
     rows = vectors.selectExpr("bigint(vec_id) AS id", "CAST(vector AS array<long>) AS vector")
     usable = rows.where("id IS NOT NULL AND forall(vector, x -> x IS NOT NULL)")
-    once = usable.groupBy("id").agg(F.min("vector").alias("vector"))
-    return once.withColumn("is_query", F.lit(is_query))
+    return usable.withColumn("is_query", F.lit(is_query))
 
 
 def _tiled(sides: DataFrame, n_queries: int, n_candidates: int, tile_rows: int) -> DataFrame:
@@ -78,7 +86,7 @@ def _tiled(sides: DataFrame, n_queries: int, n_candidates: int, tile_rows: int)
     height = max(1, math.ceil(n_queries / tile_rows))
     for_idle_cores = min(math.ceil(n_tasks / height), n_candidates // MIN_TILE_CANDIDATES)
     width = max(1, math.ceil(n_candidates / tile_rows), for_idle_cores)
-    tiles = grid_tiles("is_query", "id", F.lit(height), F.lit(width))
+    tiles = grid_tiles("is_query", "row", F.lit(height), F.lit(width))
     n_tasks = max(min(n_tasks, height * width), height * width // TILES_PER_TASK)
     return (
         sides.withColumn("tile", F.explode(tiles))

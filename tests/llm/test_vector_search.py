@@ -13,8 +13,11 @@ from tests.llm.samples import with_clashes
 def brute_force(queries, candidates, k):
     rows = []
     for query_id, query in queries:
-        scores = [(-sum(map(int.__mul__, query, vector)), other) for other, vector in candidates]
-        best = sorted(pair for pair in scores if pair[1] != query_id)[:k]
+        others = list(candidates)
+        if (query_id, query) in others:
+            others.remove((query_id, query))
+        scores = ((-sum(map(int.__mul__, query, vector)), other) for other, vector in others)
+        best = sorted(scores)[:k]
         rows += [(query_id, rank, other, -loss) for rank, (loss, other) in enumerate(best, start=1)]
     return sorted(rows)
 
@@ -41,20 +44,26 @@ def test_bounds_spare_most_of_the_work_on_clustered_vectors():
     chance = np.random.default_rng(0)
     centres = chance.integers(-1000, 1000, (64, 50))
     vectors = centres[:, chance.integers(0, 50, 30_000)] + chance.integers(-30, 30, (64, 30_000))
-    ids = np.arange(30_000)
-    tile = Search(vectors[:, :64], vectors, ids)
+    tile = Search(vectors[:, :64], vectors)
     scores = vectors[:, :64].T @ vectors
-    np.fill_diagonal(scores, -1)
-    assert tile.best(ids[:64], 5)[2].tolist() == (-np.sort(-scores)[:, :5]).ravel().tolist()
+    assert tile.best(6)[2].tolist() == (-np.sort(-scores)[:, :6]).ravel().tolist()
     assert tile.n_products < 0.4 * 64 * vectors.size
 
 
 def test_odd_vectors_take_no_part_or_are_filled_up(spark):
     usable = [(1, [1, 2, 3]), (2, [3, 2]), (3, []), (4, [0, 0, 0]), (5, [-1, 0, 0, 9])]
-    odd = [(6, None), (7, [1, None, 1]), (None, [9, 9, 9]), usable[0], (2, [3, 3])]
+    odd = [(6, None), (7, [1, None, 1]), (None, [9, 9, 9])]
     assert search(spark, usable + odd, usable + odd, 10) == brute_force(usable, usable, 10)
 
 
+@pytest.mark.parametrize("k", [3, 200])
+def test_rows_that_share_an_id_are_all_queries_and_candidates(spark, monkeypatch, k):
+    monkeypatch.setattr(vector_search, "TILE_VALUES", 90)
+    vectors = np.random.default_rng(1).integers(-2, 3, (100, 3)).tolist()
+    rows = [(number % 7, vector) for number, vector in enumerate(vectors)] + [(1, [2, 2, 2])] * 6
+    assert search(spark, rows, rows, k) == brute_force(rows, rows, k)
+
+
 def test_scores_are_exact_up_to_64_bits_and_stop_there(spark):
     query = [(0, [2**40, 2**40, 1])]
     candidates = [(1, [2**40, -(2**40), 7]), (2, [2**22, 0, 1]), (3, [2**40]), (4, [-(2**62)])]
