@@ -20,6 +20,7 @@ WORD_CHARACTER = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]"
 # The bitmap of benchmark fingerprints has at most this many 64-bit cells, which is 16 MiB.
 MAX_BITMAP_CELLS = 1 << 21
 
+_SEED_KEY = ["span", "fingerprint"]
 _SEED = pa.struct(
     {
         "span": pa.int32(),
@@ -47,8 +48,9 @@ def find_contamination(
 
     A passage counts if it has ``span_words`` words or is a whole, shorter item. Both sides keep the
     smallest ``gram_words``-word hash of every such span, so each shared span shares a fingerprint.
-    The fingerprints are joined, and every hit is extended in both directions by comparing the words
-    themselves: nothing is missed, and no hash decides a match.
+    The fingerprints are joined. Every hit is then extended in both directions to the spans around
+    it, whose words are compared with the benchmark's: nothing is missed, and no hash decides a
+    match. A hit is extended once, however many items share it.
 
     Returns one row per input row, also for repeated rows and null ids: the id, ``n_words``,
     ``n_hit`` (words inside passages), ``spans`` (their word positions ``start, end``, merged, the
@@ -58,7 +60,8 @@ def find_contamination(
     """
     if not 1 <= gram_words <= span_words:
         raise ValueError("gram_words must be between 1 and span_words")
-    index = _benchmark_index(benchmark, span_words, gram_words)
+    passages, holders = _benchmark_index(benchmark, span_words, gram_words)
+    index = Lookup.of(passages.table.select(*_SEED_KEY).distinct())
     spans = [row.span for row in index.table.select("span").distinct().collect()]
     wanted = docs.sparkSession.sparkContext.broadcast(_fingerprint_bitmap(index))
     scan = _scan(lambda words: wanted_seeds(words, spans, gram_words, wanted.value))
@@ -67,8 +70,9 @@ def find_contamination(
         .select("id", "scan.*")
         .withColumn("row", F.monotonically_increasing_id())
     )
-    hits = index.attach(scanned.select("row", F.inline("seeds")), ["span", "fingerprint"])
-    found = scanned.drop("seeds").join(_covered_words(_extended(hits)), "row", "left")
+    hits = index.attach(scanned.select("row", F.inline("seeds")), _SEED_KEY, "semi")
+    matches = passages.attach(_extended(hits), [*_SEED_KEY, "passage"])
+    found = scanned.drop("seeds").join(covered_words(matches, holders), "row", "left")
     covered = F.coalesce("covered", F.array())
     return found.select(
         F.col("id").alias(id_col),
@@ -80,6 +84,17 @@ def find_contamination(
     )
 
 
+def covered_words(matches: DataFrame, holders: Lookup) -> DataFrame:
+    """Per ``row``, the sorted positions of the matched words and the items that they match."""
+    stretches = F.collect_set(F.struct("start", "span"))
+    positions = F.transform(stretches, lambda at: F.sequence(at.start, at.start + at.span - 1))
+    covered = F.sort_array(F.array_distinct(F.flatten(positions))).alias("covered")
+    rows = materialize(matches.groupBy("row").agg(covered, F.collect_set("group").alias("groups")))
+    items = holders.attach(rows.select("row", F.explode("groups").alias("group")), ["group"])
+    listed = items.groupBy("row").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+    return rows.drop("groups").join(listed, "row")
+
+
 def _scan(seeds_of: Callable[[Words], list]) -> Column:
     """The number of words in ``text``, and its seeds: fingerprints with the words around them."""
     word_bytes = byte_table(WORD_CHARACTER)
@@ -92,11 +107,22 @@ def _scan(seeds_of: Callable[[Words], list]) -> Column:
     return F.arrow_udf(scan, _SCAN_TYPE)("text")
 
 
-def _benchmark_index(benchmark: DataFrame, span_words: int, gram_words: int) -> Lookup:
+def _benchmark_index(
+    benchmark: DataFrame, span_words: int, gram_words: int
+) -> tuple[Lookup, Lookup]:
+    """Each fingerprint's distinct passages with a ``group`` number, and the items of each group."""
     scan = _scan(lambda words: item_seeds(words, span_words, gram_words))
-    names = ["span", "fingerprint", "item_id", "before AS item_before", "after AS item_after"]
-    seeds = benchmark.select("item_id", F.inline(scan["seeds"]))
-    return Lookup.of(seeds.selectExpr(*names).distinct())
+    groups = materialize(
+        _extended(benchmark.select("item_id", F.inline(scan["seeds"])))
+        .groupBy(*_SEED_KEY, "passage")
+        .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+        .groupBy("item_ids")
+        .agg(F.collect_list(F.struct(*_SEED_KEY, "passage")).alias("passages"))
+        .withColumn("group", F.monotonically_increasing_id())
+    )
+    passages = groups.select("group", F.inline("passages"))
+    holders = groups.select("group", F.explode_outer("item_ids").alias("item_id"))
+    return Lookup.measured(passages), Lookup.measured(holders)
 
 
 def _fingerprint_bitmap(index: Lookup) -> np.ndarray:
@@ -111,29 +137,18 @@ def _fingerprint_bitmap(index: Lookup) -> np.ndarray:
     return bitmap
 
 
-def _extended(hits: DataFrame) -> DataFrame:
-    """Grow each hit while the words agree, and keep those that reach their span's length."""
+def _extended(seeds: DataFrame) -> DataFrame:
+    """Every ``passage`` of ``span`` words around each seed, with the position of its ``start``."""
 
     def words(name: str) -> Column:
         return F.regexp_extract_all(F.col(name).cast("string"), F.lit(f"{WORD_CHARACTER}+"), 0)
 
-    def n_equal(ours: Column, theirs: Column) -> Column:
-        same = F.zip_with(ours, theirs, lambda word, other: word.eqNullSafe(other))
-        return F.array_position(F.array_append(same, False), False) - 1
-
-    back = n_equal(F.reverse(words("before")), F.reverse(words("item_before")))
-    forth = n_equal(words("after"), words("item_after"))
-    grown = hits.withColumns({"start": F.col("position") - back, "end": F.col("position") + forth})
-    return grown.where(F.col("end") - F.col("start") >= F.col("span"))
-
-
-def _covered_words(matches: DataFrame) -> DataFrame:
-    """Per document, the sorted positions of the matched words and the items that they match."""
-    stretches = F.collect_set(F.struct("start", "end"))
-    positions = F.transform(stretches, lambda match: F.sequence(match["start"], match["end"] - 1))
-    return matches.groupBy("row").agg(
-        F.sort_array(F.array_distinct(F.flatten(positions))).alias("covered"),
-        F.sort_array(F.collect_set("item_id")).alias("item_ids"),
+    return (
+        seeds.withColumn("before", words("before"))
+        .withColumn("words", F.concat("before", words("after")))
+        .withColumn("shift", F.expr("explode(sequence(0, size(words) - span))"))
+        .withColumn("start", F.expr("position - size(before) + shift"))
+        .withColumn("passage", F.expr("array_join(slice(words, shift + 1, span), ' ')"))
     )
 
 

@@ -6,6 +6,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from tastemill.llm import decontamination
 from tastemill.llm.decontamination import WORD_CHARACTER, find_contamination
 from tastemill.llm.kernels.winnow import winnow
 from tastemill.llm.kernels.words import Words, byte_table
@@ -72,6 +73,21 @@ def test_nine_words_of_a_longer_item_are_clean_and_ten_are_not(spark):
     assert results == {9: set(), 10: set(range(1, 11))}
 
 
+def test_a_preamble_of_many_items_is_matched_once_per_place(spark, monkeypatch):
+    n_matches, covered_words = [], decontamination.covered_words
+
+    def counting(matches, holders):
+        n_matches.append(matches.count())
+        return covered_words(matches, holders)
+
+    monkeypatch.setattr(decontamination, "covered_words", counting)
+    docs = [(n, f"{prose(n, 9)} {prose(-99, 20)} {prose(n, 9, 'de')}") for n in range(20)]
+    for n_items in (1, 300):
+        items = [(n, f"{prose(-99, 20)} {prose(n, 12, 'fr')}") for n in range(n_items)]
+        assert found(spark, docs, items) == Counter(brute_force(*doc, items) for doc in docs)
+    assert n_matches[0] <= n_matches[1] < 2 * n_matches[0]
+
+
 def test_odd_rows_on_both_sides(spark):
     end_of_long_text = " ".join(ODD_DOCS[-1][1].split()[-12:])
     items = [(1, None), (2, "..."), (3, "ONE"), (3, "東京 😀"), (None, prose(9, 15))]
