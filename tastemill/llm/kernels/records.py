@@ -19,6 +19,7 @@ RECORD = pa.schema(
         "url": pa.string(),
         "fetched_at": pa.string(),
         "payload_digest": pa.string(),
+        "profile": pa.string(),
         "truncated": pa.bool_(),
         "status": pa.int32(),
         "headers": HEADERS,
@@ -72,6 +73,7 @@ def _record(stream: BinaryIO) -> dict:
         "url": fields.get("warc-target-uri", "").strip("<>") or None,
         "fetched_at": fields.get("warc-date"),
         "payload_digest": fields.get("warc-payload-digest"),
+        "profile": fields.get("warc-profile", "").strip("<>").rpartition("/")[2] or None,
         "truncated": len(block) != length or "warc-truncated" in fields,
         "status": status,
         "headers": headers,

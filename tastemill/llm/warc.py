@@ -84,6 +84,8 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
       the response's ``status`` and ``payload``, and its ``headers`` as the revisit updates them.
     - ``mismatch`` if it differs, or ``orphan`` if there is no such response, which includes a null
       address or time. The row then keeps its own status and headers, with a null payload.
+    - ``other_profile``, with the columns of an orphan, if the record names a profile other than
+      "server not modified". It may then point to the payload of any other address.
 
     The other columns are ``record_id, url, fetched_at, original_id, original_fetched_at``. Repeated
     revisits each get their row, null headers count as none, and no records give no rows.
@@ -92,7 +94,7 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     is_whole = F.expr("record_type = 'response' AND status = 200 AND truncated IS NOT TRUE")
     stored = staged(
         records.where(is_revisit | is_whole).select(
-            *("record_id", "url", "fetched_at", "payload_digest", "status"),
+            *("record_id", "url", "fetched_at", "payload_digest", "profile", "status"),
             F.coalesce("headers", F.array()).alias("headers"),
             F.when(~is_revisit, F.col("payload")).alias("payload"),
             is_revisit.alias("is_revisit"),
@@ -102,7 +104,8 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
         )
     )
     revisits = stored.where("is_revisit").drop("payload", "row")
-    matched = staged(salted_join(revisits, _latest_responses(stored), ["address", "time"], "left"))
+    matched = salted_join(revisits, _latest_responses(stored), ["address", "time"], "left")
+    matched = staged(matched.withColumn("row", F.when(~_has_other_profile(), F.col("row"))))
     content = F.struct("record_id", "fetched_at", "payload_digest", "status", "headers", "payload")
     responses = stored.where("NOT is_revisit").select("row", content.alias("original"))
     return _completed(salted_join(matched, responses, ["row"], "left"))
@@ -160,7 +163,8 @@ def _completed(pairs: DataFrame) -> DataFrame:
 
     both = zip(validators("headers"), validators("original.headers"), strict=True)
     agrees = F.coalesce(_digests_agree(), *(ours == theirs for ours, theirs in both))
-    outcome = F.when(F.col("original").isNull(), "orphan").when(agrees, "validated")
+    outcome = F.when(_has_other_profile(), "other_profile")
+    outcome = outcome.when(F.col("original").isNull(), "orphan").when(agrees, "validated")
     judged = pairs.withColumn("outcome", outcome.when(~agrees, "mismatch").otherwise("unvalidated"))
     usable = F.col("outcome").isin("validated", "unvalidated")
     merged = _merged_headers(F.col("original.headers"), F.col("headers"))
@@ -174,6 +178,10 @@ def _completed(pairs: DataFrame) -> DataFrame:
     )
 
 
+def _has_other_profile() -> Column:
+    return F.coalesce(F.col("profile") != "server-not-modified", F.lit(False))
+
+
 def _digests_agree() -> Column:
     """Whether a revisit has the payload digest of its ``original``; null if they cannot tell."""
 

@@ -96,6 +96,15 @@ def test_digests_that_cannot_be_compared_leave_it_to_the_tag(spark):
     assert outcomes == {"other": "mismatch", **dict.fromkeys(silent, "validated")}
 
 
+def test_a_revisit_of_another_profile_is_not_taken_for_not_modified(spark):
+    url, profiles = "http://example.com/", "WARC-Profile: http://example.org/warc/1.1/revisit/"
+    names = ["server-not-modified", "identical-payload-digest"]
+    records = [record(name, url, 1, fields=[profiles + name]) for name in names]
+    rows = resolve(spark, [record("full", url, 0, body=b"x"), *records])
+    found = {row.record_id: (row.outcome, row.original_id, row.payload) for row in rows}
+    assert found == dict(zip(names, [("unvalidated", "full", b"x"), ("other_profile", None, None)]))
+
+
 def test_only_permitted_headers_are_updated(spark):
     stored = ["Content-Length: 4", "Content-Encoding: br", "Link: a", "Link: b", "X-Hop: old"]
     fresh = ["Content-Length: 0", "LINK: c", "Link: d,", " e"]
