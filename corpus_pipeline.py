@@ -4,7 +4,9 @@ A stage takes the session, the documents that the stage before it kept, and the
 from which models are learnt and the benchmark is read. All stages but the last return some of their
 input rows unchanged, whatever further columns they have. No documents give no rows.
 
-Rows are judged by their own content, so null and repeated ids do not affect other rows.
+Rows are judged by their own content, so null and repeated ids do not affect other rows. A stage
+needs the integer ``doc_id`` and ``text``, and uses a ``source`` if there is one. Every text is read
+whole, however long.
 """
 
 from __future__ import annotations
@@ -25,20 +27,24 @@ from tastemill.llm.tables import read_table
 from tastemill.llm.tokenizer import tokenizer_file
 from tastemill.llm.toxicity import fit_toxicity, score_toxicity
 from tastemill.operators.joins import Lookup
+from tastemill.session import default_settings
 
 # Spark's default batch of 10,000 texts leaves every Python worker holding hundreds of megabytes.
-BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
+BATCH_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": str(8 << 20)}
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
 def _in_small_batches(stage: Stage) -> Stage:
-    """Have a stage set the session's batch size first, unless the user has chosen one."""
+    """Have a stage run its Python steps, which it does when called, in small batches.
+
+    A size that the user has chosen stands, and the session is left as it was found.
+    """
 
     @wraps(stage)
     def configured(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-        spark.conf.set(BATCH_SETTING, spark.conf.get(BATCH_SETTING, None) or BATCH_BYTES)
-        return stage(spark, docs, data_dir)
+        with default_settings(spark, BATCH_SETTINGS):
+            return stage(spark, docs, data_dir)
 
     return configured
 
@@ -55,17 +61,18 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the texts that the classifier finds toxic. Null and empty texts stay."""
     examples, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
-    return unboxed(score_toxicity(_keyed(docs), fit_toxicity(examples, labels)).where("NOT toxic"))
+    scored = score_toxicity(_keyed(docs), fit_toxicity(examples, labels))
+    return _without(docs, Lookup.of(scored.where("toxic").select("row_key").distinct()))
 
 
 @_in_small_batches
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of near copies, once if its row is repeated.
+    """Keep exactly one row of each group of near copies: that with the smallest id, or one of them.
 
     Null and empty texts form one group. A row without an id stays only if its group has no id.
     """
-    groups = near_copy_groups(_keyed(docs), shingle_words=4, max_distance=4, carry=["row_key"])
-    rows = groups.groupBy("row_key", F.expr("doc_id <=> component_id AS stays")).count()
+    groups = near_copy_groups(_keyed(docs), shingle_words=4, max_distance=4, id_col="row_key")
+    rows = groups.groupBy("row_key", F.expr("row_key = component_id AS stays")).count()
     affected = Lookup.of(rows.where("NOT stays OR count > 1"))
     repeated = Lookup.measured(affected.table.where("stays"))
     once = repeated.attach(_keyed(docs), ["row_key"], "semi").dropDuplicates(["row_key"])
@@ -105,10 +112,15 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
-    """The columns that operators read, with a ``row_key`` that only rows equal in them share."""
-    content = F.xxhash64("text", F.isnull("text"), "source")
-    read = {name: F.col(name) for name in ("doc_id", "text", "source")}
-    return boxed(docs, row_key=F.concat_ws(":", "doc_id", content), **read)
+    """The columns that operators read, with a ``row_key`` that only rows equal in them share.
+
+    Keys sort like the ids, with the rows that have none last.
+    """
+    source = F.col("source") if "source" in docs.columns else F.lit(None).cast("string")
+    unsigned = F.col("doc_id").cast("long").bitwiseXOR(-(2**63))
+    place = F.coalesce(F.lpad(F.hex(unsigned), 16, "0"), F.lit("none"))
+    row_key = F.concat(place, F.hex(F.xxhash64("text", F.isnull("text"), source)))
+    return boxed(docs, row_key=row_key, text=F.col("text"), source=source)
 
 
 def _without(docs: DataFrame, rejected: Lookup) -> DataFrame:

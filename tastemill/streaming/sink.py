@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tastemill.operators.joins import task_count
+from tastemill.session import default_settings
 from tastemill.sources.store import TableStore
 
 # No row is ever too late for these jobs, so their state grows with the keys and belongs on disk.
@@ -45,7 +45,7 @@ def start_stream(
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = updates.writeStream.outputMode("update").foreachBatch(commit_batch).trigger(**trigger)
     state_partitions = {"spark.sql.shuffle.partitions": str(task_count(updates.sparkSession))}
-    with _defaults(updates.sparkSession, STATE_SETTINGS | state_partitions):
+    with default_settings(updates.sparkSession, STATE_SETTINGS | state_partitions):
         return writer.option("checkpointLocation", f"{store.path}/stream").start()
 
 
@@ -55,16 +55,3 @@ def start_upserts(
     """Keep a running aggregation in the table ``name``, writing only the rows a batch changed."""
     store.declare(name, updates.schema)
     return start_stream(updates, store, lambda batch: store.upsert(name, batch, keys), every)
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Fill in settings that the session leaves open. A stream keeps those it was started with."""
-    missing = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in missing:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in missing:
-            spark.conf.unset(name)
