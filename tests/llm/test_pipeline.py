@@ -64,6 +64,17 @@ def test_a_filter_returns_odd_rows_unchanged(spark, data_dir, name):
     assert Counter(row.doc_id for row in rows) == Counter(KEPT[name])
 
 
+def test_one_row_of_each_group_stays_whatever_its_ids_and_without_a_source(spark, data_dir):
+    def copies(seed, *ids):
+        return [(doc_id, f"{prose(seed, 3000)} {n % 2}") for n, doc_id in enumerate(ids)]
+
+    rows = copies(1, 7, 7, 7, 9) + copies(2, None, None, None) + copies(3, None, 10, -2, 3)
+    settings = spark.conf.getAll
+    kept = corpus_pipeline.drop_near_copies(spark, documents(spark, rows), data_dir)
+    assert Counter(row.doc_id for row in kept.collect()) == {7: 1, None: 1, -2: 1}
+    assert spark.conf.getAll == settings
+
+
 def test_packing_places_every_odd_row(spark, data_dir):
     pieces = corpus_pipeline.pack_sequences(spark, odd_input(spark, ODD_DOCS), data_dir)
     assert pieces.where("piece = 0 AND sequence_id IS NOT NULL").count() == len(ODD_DOCS)
