@@ -41,9 +41,9 @@ class Miner(NamedTuple):
             for at, (movie, support) in enumerate(zip(tails.tolist(), counts.tolist())):
                 yield sorted([*stem, movie]), support
                 shared = words[at + 1 :] & words[at]
-                together = np.bitwise_count(shared) @ weights
-                if (kept := together >= min_support).any():
-                    yield from grow([*stem, movie], tails[at + 1 :][kept], shared[kept], together[kept])
+                held = np.bitwise_count(shared) @ weights
+                if (kept := held >= min_support).any():
+                    yield from grow([*stem, movie], tails[at + 1 :][kept], shared[kept], held[kept])
 
         found = []
         for entry in grow([], movies[rarest_first], holders, supports[rarest_first]):

@@ -9,7 +9,7 @@ def surviving_edges(ends: np.ndarray, spares: np.ndarray) -> np.ndarray:
     """Which edges stay if a node goes, with its edges, once it has lost more than it can spare.
 
     Both arguments have a row for each side of the graph and a column for each edge. Equal ids on
-    the two sides are different nodes. The time depends on the edges lost, not on the cascade's depth.
+    the two sides are different nodes. A deep cascade takes no longer than a wide one.
     """
     left, right = (np.unique(side, return_inverse=True)[1] for side in ends)
     nodes = np.stack([left, right + left.max() + 1])

@@ -77,7 +77,8 @@ class PostingLists:
     def _count_rare_movies(self, asked: _Ranked, best: _Leaders) -> None:
         is_rare = asked.ranks >= POPULAR_MOVIES
         probes, ranks = asked.owners[is_rare], asked.ranks[is_rare]
-        for visits, postings in self._within_reach(asked, best, probes, ranks, asked.n_ranked[probes]):
+        most = asked.n_ranked[probes]
+        for visits, postings in self._within_reach(asked, best, probes, ranks, most):
             meetings = probes[visits] << 32 | self._holders[postings]
             pairs, n_rare = np.unique(meetings, return_counts=True)
             self._score(asked, best, pairs >> 32, pairs & 0xFFFFFFFF, n_rare)
@@ -94,7 +95,12 @@ class PostingLists:
             self._score(asked, best, probes[visits[may_reach]], members, np.zeros_like(members))
 
     def _within_reach(
-        self, asked: _Ranked, best: _Leaders, probes: np.ndarray, ranks: np.ndarray, most: np.ndarray
+        self,
+        asked: _Ranked,
+        best: _Leaders,
+        probes: np.ndarray,
+        ranks: np.ndarray,
+        most: np.ndarray,
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Pair each visit with the postings whose size allows the bar, given ``most`` in common."""
         sizes, bars = asked.sizes[probes], best.bars[probes]

@@ -29,7 +29,10 @@ def well_rated_core(ratings: DataFrame, min_movies: int = 5, min_users: int = 5)
     also follow the losses through blocks of the ratings between fragile users and fragile movies.
     They take all other ratings to stay, and so never drop too much.
     """
-    spares = {"user_spare": F.col("n_movies") - min_movies, "movie_spare": F.col("n_users") - min_users}
+    spares = {
+        "user_spare": F.col("n_movies") - min_movies,
+        "movie_spare": F.col("n_users") - min_users,
+    }
     falls_short = F.least(*spares.values()) < 0
     is_fragile = F.greatest(*spares.values()) < FRAGILE_BELOW
     columns, spare_columns = ratings.columns, list(spares)

@@ -53,7 +53,7 @@ def rating_spectrum(ratings: DataFrame, n_factors: int = 10, tolerance: float =
 
 
 def _leading_vectors(matrix: RatingBlocks, width: int, n: int, tolerance: float) -> MovieVectors:
-    """Orthonormal movie vectors, of which the first ``n`` are eigenvectors; zeros beyond R's rank."""
+    """Orthonormal movie vectors, the first ``n`` of them eigenvectors; zeros beyond R's rank."""
     basis = _orthonormal(matrix.first_products()[0])
     images, _ = matrix.products(basis)
     for _ in range(_MAX_ITERATIONS):

@@ -21,7 +21,7 @@ from tastemill.sources.scratch import materialize
 
 
 def signed_baskets(changes: DataFrame) -> DataFrame:
-    """Each user's ``old_movies`` with -1 ``copies`` and new ``movies`` with 1. Null is no basket."""
+    """Each user's ``old_movies`` with -1 ``copies`` and new ``movies`` with 1, unless null."""
     entering = changes.selectExpr("user_id", "movies", "1L AS copies")
     return entering.union(changes.selectExpr("user_id", "old_movies", "-1L")).dropna()
 
@@ -29,9 +29,10 @@ def signed_baskets(changes: DataFrame) -> DataFrame:
 def candidate_supports(baskets: DataFrame, frequent: DataFrame) -> DataFrame:
     """The supports of the candidates of ``frequent``, in baskets that count as their ``copies``."""
     held = baskets.select("user_id", "copies", F.explode("movies").alias("movie_id"))
-    singles = held.groupBy(F.array("movie_id").alias("itemset")).agg(F.sum("copies").alias("support"))
-    movies = Lookup.measured(frequent.where("size(itemset) = 1").selectExpr("itemset[0] AS movie_id"))
-    trimmed = movies.attach(held, ["movie_id"]).groupBy("user_id", "copies")
+    support = F.sum("copies").alias("support")
+    singles = held.groupBy(F.array("movie_id").alias("itemset")).agg(support)
+    movies = frequent.where("size(itemset) = 1").selectExpr("itemset[0] AS movie_id")
+    trimmed = Lookup.measured(movies).attach(held, ["movie_id"]).groupBy("user_id", "copies")
     pairs = pair_supports(trimmed.agg(F.collect_list("movie_id").alias("movies")))
     larger = Lookup.of(extend_itemsets(frequent.where("size(itemset) > 1")))
     return singles.union(pairs.selectExpr("array(movie_a, movie_b)", "support")).union(

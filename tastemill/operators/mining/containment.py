@@ -73,8 +73,8 @@ def count_holders(
 ) -> DataFrame:
     """``itemset, support`` for those of the distinct ``sets`` that any basket of their group holds.
 
-    A basket counts as its ``copies``, or once. Sets within the broadcast limit are counted where the
-    baskets lie, 64 baskets to a word.
+    A basket counts as its ``copies``, or once. Sets within the broadcast limit are counted where
+    the baskets lie, 64 baskets to a word.
     """
     baskets = baskets.select(*by, "movies", F.lit(1 if copies is None else copies).alias("n"))
     if not sets.is_small:

@@ -56,7 +56,7 @@ def sum_votes(votes: DataFrame) -> DataFrame:
 
 
 def _strips(baskets: DataFrame, n_leading: Column) -> DataFrame:
-    """Rows for different tasks, each pairing the first ``width`` of a ``rest`` with what follows."""
+    """Rows for different tasks, each pairing the first ``width`` of a ``rest`` with later ones."""
     strips = (
         baskets.withColumn("n_leading", n_leading)
         .where("n_leading > 0")
@@ -82,7 +82,8 @@ def _votes(strips: DataFrame) -> DataFrame:
 
 def _in_frequent_bucket(strips: DataFrame, min_support: int) -> Column:
     """Whether enough votes fall into a pair's bucket, which is the sum of its movies' hashes."""
-    n_votes = strips.agg(total(F.expr("copies * width * (size(rest) - (width + 1) / 2)"))).first()[0]
+    per_strip = F.expr("copies * width * (size(rest) - (width + 1) / 2)")
+    n_votes = strips.agg(total(per_strip)).first()[0]
     n_pages = min(int(BUCKET_HEADROOM * n_votes / min_support / _PAGE_BUCKETS) + 1, _MAX_PAGES)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

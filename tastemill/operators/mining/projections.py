@@ -1,8 +1,8 @@
 """Depth-first mining over projected baskets (Han, Pei and Yin, 2000; Li et al., 2008).
 
 With movies ordered from the rarest on, every set has a first movie, its *lead*. The sets with one
-lead are found in its *projection*: what follows the lead in the baskets that hold it. A task mines a
-projection to any depth, so the number of passes does not depend on the size of the sets.
+lead are found in its *projection*: what follows the lead in the baskets that hold it. A task mines
+a projection to any depth, so the number of passes does not depend on the size of the sets.
 
 A *hot* prefix is one that a task cannot take on, for its baskets or for its sets. The empty prefix
 always is. A hot prefix is split by baskets where that works (``proposals``), and otherwise by lead.
@@ -46,8 +46,8 @@ def mine_depth_first(baskets: DataFrame, min_support: int, by: Sequence[str]) ->
 
 
 def _split_by_lead(baskets: DataFrame, min_support: int, by: Sequence[str]) -> Iterator[DataFrame]:
-    held = baskets.selectExpr(*by, "user_id", "copies", "size(movies) AS n", "explode(movies) AS id")
-    totals = F.sum("copies").alias("support"), F.count("*").alias("n_rows"), F.sum("n").alias("load")
+    held = baskets.selectExpr("*", "size(movies) AS size", "explode(movies) AS id").drop("movies")
+    totals = map(F.expr, ("sum(copies) AS support", "count(*) AS n_rows", "sum(size) AS load"))
     leads = Lookup.of(held.groupBy(*by, "id").agg(*totals).where(F.col("support") >= min_support))
     yield leads.table.select(*by, F.array("id").alias("itemset"), "support")
     if leads.n_rows < 2:
@@ -58,7 +58,8 @@ def _split_by_lead(baskets: DataFrame, min_support: int, by: Sequence[str]) -> I
     groups = leads.table.groupBy(*by).agg(F.sum(load).alias("lots"))
     n_groups, most, in_all = groups.agg(F.count("*"), F.max("lots"), F.sum("lots")).first()
     n_tasks = max(task_count(baskets.sparkSession), math.ceil(in_all))
-    lot = F.when(is_hot, _HOT).otherwise(hash_bucket(math.ceil(max(most, n_tasks / n_groups)), "id"))
+    n_lots = math.ceil(max(most, n_tasks / n_groups))
+    lot = F.when(is_hot, _HOT).otherwise(hash_bucket(n_lots, "id"))
     steps = F.sort_array(F.collect_list(F.struct("support", "id", lot.alias("lot"))))
     ordered = materialize(
         leads.attach(held, [*by, "id"])
@@ -91,6 +92,7 @@ def _mine_lots(ordered: DataFrame, min_support: int, by: Sequence[str], n_tasks:
                 yield {"itemset": sets, "support": pa.array([n for _, n in found], pa.int64())}
 
     lots = f"array_remove(array_distinct(slice(lots, 1, size(lots) - 1)), {_HOT})"
+    own_places = "filter(sequence(0, size(lots) - first - 1), n -> lots[first + n - 1] = block)"
     dealt = (
         ordered.withColumn("block", F.explode(F.expr(lots)))
         .withColumn("first", F.expr("int(array_position(lots, block))"))
@@ -99,7 +101,7 @@ def _mine_lots(ordered: DataFrame, min_support: int, by: Sequence[str], n_tasks:
             "block",
             "copies",
             "slice(movies, first, size(movies)) AS movies",
-            "filter(sequence(0, size(lots) - first - 1), n -> lots[first + n - 1] = block) AS leads",
+            f"{own_places} AS leads",
         )
     )
     return proposals.map_blocks(dealt, by, n_tasks, mine, "itemset array<long>, support long")

@@ -1,7 +1,7 @@
 """Mining a group of baskets in blocks, where its threshold can be shared out among them.
 
 A set that is frequent overall has its share of the threshold in at least one block (Savasere,
-Omiecinski and Navathe, 1995). Counting what the blocks propose finishes the mining in a second pass.
+Omiecinski and Navathe, 1995). A second pass counts what the blocks propose.
 """
 
 from __future__ import annotations
@@ -37,7 +37,7 @@ def mine_in_blocks(
 ) -> tuple[DataFrame | None, DataFrame | None]:
     """The frequent sets of the groups that blocks can mine, and the baskets of all other groups.
 
-    Either is None if there is no such group. Blocks fail where the threshold is too low to be
+    Either may be None if it has no group. Blocks fail where the threshold is too low to be
     shared out among blocks of bounded size, and where one has too many frequent sets.
     """
     if min_support < 2 * MIN_BLOCK_SUPPORT:
@@ -73,7 +73,8 @@ def map_blocks(
         for block in each_group(batches, [*by, "block"]):
             for found in work(block):
                 first = np.zeros(len(found["itemset"]), np.int64)
-                yield from pa.table({key: block[key].take(first) for key in by} | found).to_batches()
+                group = {key: block[key].take(first) for key in by}
+                yield from pa.table(group | found).to_batches()
 
     task = (hash_bucket(n_tasks, F.lit(0), *by) + F.col("block")) % n_tasks
     blocks = rows.repartitionById(n_tasks, task).sortWithinPartitions("block", *by)
@@ -88,14 +89,14 @@ def _proposals(baskets: DataFrame, min_support: int, by: Sequence[str]) -> DataF
     if by:
         sized = Lookup.of(baskets.groupBy(*by).count()).attach(baskets, by)
     else:
-        sized, n_tasks = baskets.withColumn("count", F.lit(baskets.count())), min(n_tasks, most_blocks)
+        sized = baskets.withColumn("count", F.lit(baskets.count()))
+        n_tasks = min(n_tasks, most_blocks)
     n_blocks = F.greatest(F.ceil(F.col("count") / BLOCK_BASKETS), F.lit(min(n_tasks, most_blocks)))
-    dealt = sized.where(n_blocks <= most_blocks).select(
-        *by, "movies", "copies", n_blocks.alias("of"), hash_bucket(n_blocks, "user_id").alias("block")
-    )
+    numbers = n_blocks.alias("n_blocks"), hash_bucket(n_blocks, "user_id").alias("block")
+    dealt = sized.where(n_blocks <= most_blocks).select(*by, "movies", "copies", *numbers)
 
     def propose(block: pa.Table) -> Iterator[dict[str, pa.Array]]:
-        share = math.ceil(min_support / block["of"][0].as_py())
+        share = math.ceil(min_support / block["n_blocks"][0].as_py())
         found = miner.frequent_sets(block["movies"], np.asarray(block["copies"]), share)
         sets = [None] if found is None else [[], *(ids for ids, _ in found)]
         yield {"itemset": pa.array(sets, pa.list_(pa.int64()))}

@@ -46,7 +46,7 @@ def frequent_sequences(firsts: DataFrame, min_support: float) -> DataFrame:
 def _distinct_histories(firsts: DataFrame) -> DataFrame:
     """``movies`` by time, for each how many of them are ``no_later``, and the number of users.
 
-    A long history has a row for each strip from a ``start``, which grows the sequences that end there.
+    A long history has a row per strip from a ``start``, to grow the sequences that end there.
     """
     no_later = F.count("*").over(Window.partitionBy("user_id").orderBy("rated_at")).cast("int")
     steps = F.sort_array(F.collect_list(F.struct("no_later", "movie_id"))).alias("steps")

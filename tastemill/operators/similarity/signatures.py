@@ -1,8 +1,8 @@
 """Keys that any two baskets share if they reach a Jaccard similarity, and few others do.
 
-The catalogue is hashed into p parts. Of any p + 1 common movies two lie in one part, so it is enough
-to pair movies within the parts (Wang et al., 2016). And with movies ordered rarest first, two
-baskets that share n have their first p + 1 common ones before the last n - p - 1 of each.
+The catalogue is hashed into p parts. Of any p + 1 common movies two lie in one part, so it is
+enough to pair movies within the parts (Wang et al., 2016). And with movies ordered rarest first,
+two baskets that share n have their first p + 1 common ones before the last n - p - 1 of each.
 
 The number of parts grows with the size of the smaller basket, by powers of two. So a basket has a
 few keys per movie however long it is, and a key takes two rare movies to hit.
@@ -57,6 +57,7 @@ def _keys(baskets: DataFrame, partner_size: Column, threshold: Fraction) -> Data
     n_common = _share_of(F.col("size") + partner_size, threshold / (1 + threshold))
     entry = "(id, at) -> struct(pmod(hash(id), greatest(n_parts, 1)) AS part, at, id)"
     ends_part = "n -> dealt[n - 1].part IS DISTINCT FROM get(dealt, n).part"
+    partners = "if(n_parts = 0, array(one), slice(part, place + 2, end))"
     start = "coalesce(get(ends, number - 1), 0)"
     return (
         baskets.withColumn("n_parts", constant(counts, "array<int>")[F.col("size_class")])
@@ -66,7 +67,7 @@ def _keys(baskets: DataFrame, partner_size: Column, threshold: Fraction) -> Data
         .selectExpr("*", "posexplode_outer(ends) AS (number, end)")
         .withColumn("part", F.expr(f"slice(dealt, {start} + 1, end - {start})"))
         .selectExpr("*", "posexplode_outer(part) AS (place, one)")
-        .withColumn("two", F.expr("explode(if(n_parts = 0, array(one), slice(part, place + 2, end)))"))
+        .withColumn("two", F.explode(F.expr(partners)))
         .selectExpr(
             "user_id",
             "size",

@@ -123,13 +123,16 @@ def import_matrix(store: TableStore) -> DataFrame:
     return decode_ratings(store.read("cells"), store.read("user_index"), store.read("movie_index"))
 
 
-def export_core(store: TableStore, ratings: DataFrame, min_movies: int, min_users: int) -> DataFrame:
-    """Write the ``well_rated_core`` of clean ratings as CSV files for the whole jobs, and return it.
+def export_core(
+    store: TableStore, ratings: DataFrame, min_movies: int, min_users: int
+) -> DataFrame:
+    """Write the ``well_rated_core`` of clean ratings as CSV for the whole jobs, and return it.
 
-    The store's note ``core_folder`` names the files. A new export takes the place of the earlier one
-    in a single commit, so a job that is still reading that one is not disturbed.
+    The store's note ``core_folder`` names the files. A new export takes the place of the earlier
+    one in a single commit, so a job that is still reading that one is not disturbed.
     """
-    core, folder = well_rated_core(ratings, min_movies, min_users), f"{store.path}/core-{uuid4().hex}"
+    core = well_rated_core(ratings, min_movies, min_users)
+    folder = f"{store.path}/core-{uuid4().hex}"
     with store.transaction(core_folder=folder):
         core.select(*PAIR, "rating").toDF(*RATINGS_HEADER).write.csv(folder, header=True)
     return core

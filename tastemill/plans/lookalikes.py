@@ -78,8 +78,8 @@ def _apply_changed_baskets(store: TableStore, changed: DataFrame) -> DataFrame:
     index, k, stored = materialize(store.read("index")), store.notes["k"], store.read("neighbors")
     mates = materialize(_bucket_mates(index, entered).join(changed, "user_id", "anti"))
     outdated = materialize(reverse_neighbors(store, changed))
-    affected = reduce(DataFrame.union, (rows.select("user_id") for rows in (changed, mates, outdated)))
-    old = materialize(*restrict_to_users(affected, stored))
+    affected = (rows.select("user_id") for rows in (changed, mates, outdated))
+    old = materialize(*restrict_to_users(reduce(DataFrame.union, affected), stored))
     standing = old.join(changed, "user_id", "anti")
     contenders = standing.join(outdated, _PLACE, "anti").union(top_neighbors(entered, k, mates))
     merged = materialize(best_matches(contenders.select(*MATCH), k))

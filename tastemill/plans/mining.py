@@ -134,9 +134,10 @@ def apply_basket_changes(store: TableStore, changes: DataFrame, support: Support
     min_support, counted = support.threshold(n_baskets), old
     if n_changes or min_support != store.notes["min_support"]:
         with store.transaction(n_baskets=n_baskets, min_support=min_support):
-            present, gone = changes.select("user_id", "movies").dropna(), changes.where("movies IS NULL")
-            store.upsert("baskets", present, ["user_id"], delete=gone)
-            counted = recount(old, store.read("border"), changes, store.read("baskets"), min_support)
+            present = changes.select("user_id", "movies").dropna()
+            store.upsert("baskets", present, ["user_id"], delete=changes.where("movies IS NULL"))
+            border, baskets = store.read("border"), store.read("baskets")
+            counted = recount(old, border, changes, baskets, min_support)
             store.replace("itemsets", counted.where(F.col("support") >= min_support))
             store.replace("border", negative_border(counted, min_support))
 

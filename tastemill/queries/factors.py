@@ -54,7 +54,7 @@ def reconstruction_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rating_matrix_spectrum(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of the rating matrix one to ten factors explain at best, and the error they leave."""
+    """How much of the rating matrix one to ten factors explain at best, and the error left."""
     return spectrum.rating_spectrum(inputs.raw_ratings(spark, data_dir), n_factors=10)
 
 

@@ -28,7 +28,7 @@ def start_with_users(
     write_batch: BatchWriter,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Like ``start_stream``, for a stream of ``events`` beside an aggregation of their ``users``."""
+    """Like ``start_stream``, for ``events`` beside a running aggregation of their ``users``."""
     both = events.select(F.struct("*").alias("event")).unionByName(
         users.select(F.struct("*").alias("state")), allowMissingColumns=True
     )

@@ -143,7 +143,7 @@ def test_only_changed_users_and_those_who_list_them_are_searched_in_full(spark,
     after, changed = {u: m for u, m in (before | news).items() if u != 9}, {*news, 9}
     lookalikes.store_index(store, basket_frame(spark, before))
     lookalikes.store_neighbors(store)
-    listing = {user for (user, _), row in brute_force.neighbors(before).items() if row[0] in changed}
+    listing = {key[0] for key, row in brute_force.neighbors(before).items() if row[0] in changed}
     searches, search = [], lookalikes.top_neighbors
 
     def recording(index, k, queries):

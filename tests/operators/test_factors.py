@@ -103,8 +103,8 @@ def test_scoring_a_catalogue_that_spans_many_tiles(spark, no_broadcast, monkeypa
 
 def test_top_picks_leave_most_shelves_of_a_large_catalogue_unvisited(spark, monkeypatch):
     chance, n_cells, multiply = np.random.default_rng(0), [], top_cells.multiply_tiles
-    p, q = chance.normal(size=(60, 3)), chance.normal(size=(2000, 3)) * chance.lognormal(size=(2000, 1))
-    p[0] = 0
+    p, q = chance.normal(size=(60, 3)), chance.normal(size=(2000, 3))
+    p[0], q = 0, q * chance.lognormal(size=(2000, 1))
 
     def counting(askers, targets, *arguments):
         n_cells.append(askers.join(targets, ["group", "shelf"]).count())

@@ -126,9 +126,10 @@ def test_top_products_stop_before_most_cells():
             Counted.n_cells += len(self) * other.shape[1]
             return np.asarray(self) @ other
 
-    chance, nothing = np.random.default_rng(0), np.empty(0, int)
-    queries, targets = chance.random((200, 5)), chance.random((6000, 5)) * chance.pareto(2, (6000, 1))
-    rows, columns, _ = dense.top_products(queries.view(Counted), targets, [nothing] * 2, 10, 9, False)
+    chance, nothing = np.random.default_rng(0), np.empty((2, 0), int)
+    queries, targets = chance.random((200, 5)), chance.random((6000, 5))
+    targets *= chance.pareto(2, (6000, 1))
+    rows, columns, _ = dense.top_products(queries.view(Counted), targets, nothing, 10, 9, False)
     best = np.sort(np.argsort(-queries @ targets.T)[:, :10])
     assert columns[np.lexsort((columns, rows))].tolist() == best.ravel().tolist()
     assert 0 < Counted.n_cells < 0.05 * len(queries) * len(targets)
@@ -138,7 +139,7 @@ def test_a_jump_lands_where_drawing_would():
     polynomial = twister.recurrence()
     for seed, n_draws in [(42, 0), (42, 1), (0, 311), (7, 312), (42, 9969), (2**32 - 1, 3_000_001)]:
         expected = np.random.RandomState(seed).rand(n_draws + 700)[n_draws:]
-        assert twister.stream_after(seed, n_draws, polynomial).rand(700).tolist() == expected.tolist()
+        assert (twister.stream_after(seed, n_draws, polynomial).rand(700) == expected).all()
     near, far = (twister.stream_after(42, 10**15 + n, polynomial) for n in (0, 1000))
     assert near.rand(1005)[1000:].tolist() == far.rand(5).tolist()
 
