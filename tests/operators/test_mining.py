@@ -111,7 +111,7 @@ def test_hot_prefixes_of_every_group_are_split_both_ways(spark, any_scale, monke
     baskets = MANY | {user: {1, 5, 9, 30, 59} for user in range(5000, 6500)}
     groups = {"few": {u: baskets[u] for u in baskets if u < 200}}
     groups["many"] = {u: baskets[u] for u in baskets if u >= 200}
-    rows = basket_frame(spark, baskets).withColumn("kind", F.expr("if(user_id < 200, 'few', 'many')"))
+    rows = basket_frame(spark, baskets).selectExpr("*", "if(user_id < 200, 'few', 'many') AS kind")
     with caplog.at_level(logging.INFO, "tastemill"):
         found = mapping(itemsets.frequent_itemsets(rows, 15, by=["kind"]), 2)
     assert "['kind', 'lead_1']" in caplog.text

@@ -276,3 +276,19 @@ def test_similar_movies_are_the_neighbors_of_the_transposed_matrix(spark, any_sc
     audiences = brute_force.baskets_of(pair[::-1] for pair in ratings)
     found = movies.similar_movies(basket_frame(spark, brute_force.baskets_of(ratings)), k=4)
     assert mapping(found.drop("n_common"), 2) == brute_force.neighbors(audiences, 4, banding=None)
+
+
+def test_requests_are_answered_from_the_most_similar_rated_movies(spark):
+    ratings = random_ratings(3, n_users=15)
+    baskets, fans = (brute_force.baskets_of(pair[::way] for pair in ratings) for way in (1, -1))
+
+    def answer(user, movie):
+        others, own = baskets.get(user, set()) - {movie}, fans.get(movie, set())
+        alike = sorted((brute_force.jaccard(own, fans[other]), other) for other in others)[-3:]
+        used = [ratings[user, other] for similarity, other in alike if similarity]
+        return len(used), pytest.approx(sum(used) / len(used)) if used else None
+
+    asked = [(user, movie) for user in [*baskets, 99, None] for movie in [*fans, 99]]
+    requests = frame(spark, asked, "user_id long, movie_id long")
+    found = movies.movie_based_predictions(requests, rating_profiles(rating_frame(spark, ratings)))
+    assert mapping(found, 2) == {pair: answer(*pair) for pair in asked}
