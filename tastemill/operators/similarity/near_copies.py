@@ -17,13 +17,12 @@ from tastemill.functions.minhash import DEFAULT_BANDING, Banding, wide_family
 from tastemill.functions.numbers import hash_bucket
 from tastemill.operators.components import connected_components, relabel
 from tastemill.operators.copies import basket_members, distinct_baskets
-from tastemill.operators.joins import Lookup, as_other, spread, tiled_join
+from tastemill.operators.joins import Lookup, as_other, salted_join, spread, tiled_join
 from tastemill.operators.ranking import top_k
 from tastemill.operators.similarity.lsh import lsh_index, shared_bands
 from tastemill.operators.similarity.pairs import (
     USER_PAIR,
     attach_baskets,
-    jaccard_similarity,
     with_fingerprints,
     with_jaccard,
 )
@@ -146,8 +145,12 @@ def _meetings(probes: DataFrame, filed: DataFrame, threshold: Fraction) -> DataF
 
 
 def _confirm(met: DataFrame, distinct: DataFrame, threshold: Fraction) -> DataFrame:
+    """Compare the baskets that met. The larger is joined last, so it is not copied per pair."""
     pairs = materialize(met.select(*USER_PAIR).distinct())
-    return jaccard_similarity(pairs, distinct).where(_is_similar(threshold)).drop("n_either")
+    baskets = distinct.select("user_id", "movies")
+    half = salted_join(pairs, as_other(baskets), ["other_id"])
+    measured = with_jaccard(salted_join(half, baskets, ["user_id"], keys_from=pairs))
+    return measured.where(_is_similar(threshold)).select(*USER_PAIR, "n_common", "jaccard")
 
 
 def _spanning_links(
