@@ -5,29 +5,20 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import accumulate
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tastemill.functions.numbers import constant, total
+from tastemill.llm.frames import boxed
 from tastemill.operators.joins import task_count
+from tastemill.sources.scratch import materialize
 
 # The bounds of ranges come from a sample of keys of this size. They steer only the balance.
 SAMPLED_KEYS_PER_RANGE, MAX_SAMPLED_KEYS = 64, 1 << 21
 
 
-def document_order(doc_id: str = "doc_id") -> Column:
-    """A short key that sorts rows by id, nulls first, then by their text's length and CRC-32.
-
-    Ranges of it can cut through the rows of one id, however many share it or have none.
-    """
-    return F.struct(
-        F.col(doc_id).cast("long").alias("id"),
-        F.octet_length("text").alias("n_bytes"),
-        F.crc32(F.col("text").cast("binary")).alias("checksum"),
-    )
-
-
 def position_among(value: Column, bounds: Sequence, data_type: str = "long") -> Column:
     """How many of the sorted ``bounds`` are at most ``value``, by binary search; 0 for null."""
     table = constant(list(bounds), f"array<{data_type}>")
@@ -39,43 +30,102 @@ def position_among(value: Column, bounds: Sequence, data_type: str = "long") ->
     return F.aggregate(constant(steps, "array<int>"), F.lit(0), advance)
 
 
-def range_bounds(sizes: DataFrame, range_size: int) -> list:
-    """Keys that cut ``key, size`` rows into even ranges of at most about ``range_size``.
+@dataclass(frozen=True)
+class Ranges:
+    """The ``bounds`` between ranges of a ``key``, and the ``crowded`` keys that fill half a one."""
+
+    key_type: str
+    bounds: list
+    crowded: list
+
+    @classmethod
+    def of(cls, sizes: DataFrame, range_size: int) -> Ranges:
+        """Cut ``key, size`` rows into ranges of about ``range_size``, and at least one per task.
+
+        A key is an integer or a struct of integers. Sizes and row counts weigh alike, so a range
+        without a crowded key has at most about twice its share of either.
+        """
+        size, n_rows = sizes.agg(total("size"), F.count("*")).first()
+        n_ranges = max(task_count(sizes.sparkSession), size // range_size)
+        n_sampled = min(n_ranges * SAMPLED_KEYS_PER_RANGE, MAX_SAMPLED_KEYS)
+        share = (F.col("size") / max(size, 1) + 1 / max(n_rows, 1)) / 2
+        sample = sizes.where(F.rand(0) < share * n_sampled)
+        per_range = f"size(keys) / {n_ranges}"
+        cuts = f"transform(sequence(1L, {n_ranges}), n -> get(keys, int(n * {per_range})))"
+        crowds = f"filter(keys, (key, at) -> key = get(keys, at + 1 + int({per_range} / 2)))"
+        found = sample.agg(F.sort_array(F.collect_list("key")).alias("keys")).select(
+            _without_repeats(F.array_compact(F.expr(cuts))).alias("bounds"),
+            _without_repeats(F.expr(crowds)).alias("crowded"),
+        )
+        key_type = sizes.schema["key"].dataType.simpleString()
+        return cls(key_type, **found.first().asDict(recursive=True))
+
+    def number(self) -> Column:
+        """A row's range. It follows from the key alone, so it is the same when a task is rerun."""
+        return position_among(F.col("key"), self.bounds, self.key_type)
+
+    def is_crowded(self) -> Column:
+        """Whether a row has a crowded key."""
+        place = position_among(F.col("key"), self.crowded, self.key_type)
+        nearest = F.get(constant(self.crowded, f"array<{self.key_type}>"), place - 1)
+        return nearest.eqNullSafe(F.col("key"))
 
-    A key is an integer or a struct of integers. There are at least as many ranges as the session
-    runs tasks, if the keys allow it.
+    def deal(self, rows: DataFrame) -> DataFrame:
+        """Add each row's range as ``part``, and move it to the partition of that number."""
+        return rows.withColumn("part", self.number()).repartitionById(len(self.bounds) + 1, "part")
+
+
+class DocumentOrder(NamedTuple):
+    """Boxed ``rows`` with ``key, size``, these two alone in stored ``sizes``, and their ranges."""
+
+    rows: DataFrame
+    sizes: DataFrame
+    ranges: Ranges
+
+
+def order_documents(docs: DataFrame, range_bytes: int, id_col: str = "doc_id") -> DocumentOrder:
+    """Give rows a short key that sorts by id, nulls first, then by the text's length and CRC-32.
+
+    A row's size is the UTF-8 length of its ``text`` plus one. Rows that tie in such numbers as to
+    crowd a range are told apart by a serial number, so ranges can cut through any group of copies.
     """
-    size = sizes.agg(total("size")).first()[0]
-    n_ranges = max(task_count(sizes.sparkSession), size // range_size)
-    size_per_key = size / min(n_ranges * SAMPLED_KEYS_PER_RANGE, MAX_SAMPLED_KEYS)
-    sample = sizes.where(F.rand(0) * size_per_key < F.col("size"))
-    cuts = f"transform(sequence(1L, {n_ranges}), n -> get(keys, int(n * size(keys) / {n_ranges})))"
-    sampled = sample.agg(F.sort_array(F.collect_list("key")).alias("keys"))
-    bounds = sampled.select(F.array_distinct(F.array_compact(F.expr(cuts))).alias("bounds"))
-    return bounds.first().asDict(recursive=True)["bounds"]
+    n_bytes = F.octet_length("text")
+    key = F.struct(
+        F.col(id_col).cast("long").alias("id"),
+        n_bytes.alias("n_bytes"),
+        F.crc32(F.col("text").cast("binary")).alias("checksum"),
+        F.lit(0).cast("long").alias("serial"),
+    )
+    rows = boxed(docs, key=key, size=F.coalesce(n_bytes, F.lit(0)).cast("long") + 1)
+    sizes = materialize(rows.select("key", "size"))
+    ranges = Ranges.of(sizes, range_bytes)
+    if not ranges.crowded:
+        return DocumentOrder(rows, sizes, ranges)
+
+    # A task that is run again may meet its rows in another order, so the numbers are stored.
+    numbered = F.col("key").withField("serial", F.monotonically_increasing_id())
+    copies = materialize(rows.where(ranges.is_crowded()).withColumn("key", numbered))
+    rows = rows.where(~ranges.is_crowded()).union(copies)
+    sizes = materialize(sizes.where(~ranges.is_crowded()).union(copies.select("key", "size")))
+    return DocumentOrder(rows, sizes, Ranges.of(sizes, range_bytes))
 
 
 @dataclass(frozen=True)
 class PrefixSums:
-    """What precedes each range of keys: one total size and one row count per range.
+    """What precedes each range of keys: one total size and one row count per range."""
 
-    A row's range follows from its key alone, so a task that is run again gives the same sums.
-    """
-
-    key_type: str
-    bounds: list
+    ranges: Ranges
     sizes_before: list[int]
     rows_before: list[int]
 
     @classmethod
-    def of(cls, sizes: DataFrame, range_size: int) -> PrefixSums:
+    def of(cls, sizes: DataFrame, ranges: Ranges) -> PrefixSums:
         """Total a stored table of ``key, size`` by ranges."""
-        key_type = sizes.schema["key"].dataType.simpleString()
-        bounds = range_bounds(sizes, range_size)
-        by_range = sizes.groupBy(position_among(F.col("key"), bounds, key_type))
-        totals = {row[0]: row[1:] for row in by_range.agg(F.sum("size"), F.count("*")).collect()}
-        columns = zip(*(totals.get(part, (0, 0)) for part in range(len(bounds) + 1)), strict=True)
-        return cls(key_type, bounds, *(list(accumulate(column, initial=0)) for column in columns))
+        by_range = sizes.groupBy(ranges.number()).agg(F.sum("size"), F.count("*"))
+        totals = {row[0]: row[1:] for row in by_range.collect()}
+        in_order = (totals.get(part, (0, 0)) for part in range(len(ranges.bounds) + 1))
+        columns = zip(*in_order, strict=True)
+        return cls(ranges, *(list(accumulate(column, initial=0)) for column in columns))
 
     @property
     def total_size(self) -> int:
@@ -93,8 +143,16 @@ class PrefixSums:
         size_before = constant(self.sizes_before, "array<long>")[part] + running - F.col("size")
         rows_before = constant(self.rows_before, "array<long>")[part] + F.row_number().over(window)
         return (
-            rows.withColumn("part", position_among(F.col("key"), self.bounds, self.key_type))
-            .repartitionById(len(self.bounds) + 1, "part")
+            self.ranges.deal(rows)
             .withColumns({"size_before": size_before, "rows_before": rows_before - 1})
             .drop("part")
         )
+
+
+def _without_repeats(keys: Column) -> Column:
+    """A sorted array's distinct keys. On structs, ``array_distinct`` would take quadratic time."""
+
+    def firsts(listed: Column) -> Column:
+        return F.filter(listed, lambda key, at: ~key.eqNullSafe(F.get(listed, at - 1)))
+
+    return F.transform(F.array(keys), firsts)[0]

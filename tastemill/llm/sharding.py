@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.functions.numbers import constant
-from tastemill.llm.frames import boxed, unboxed
-from tastemill.llm.ranges import PrefixSums, document_order, position_among
-from tastemill.sources.scratch import materialize
+from tastemill.llm.frames import unboxed
+from tastemill.llm.ranges import PrefixSums, order_documents, position_among
 
-# One task sorts about this much text at most, however few shards there are.
+# One task sorts about this much text, however few shards there are.
 RANGE_BYTES = 1 << 29
 
 
@@ -23,15 +22,13 @@ def assign_shards(docs: DataFrame, n_shards: int, id_col: str = "doc_id") -> Dat
     beside a huge row. The texts are shuffled once.
 
     A null text has size 1 and null ids come first. Rows that share an id all stay, ordered by size
-    and then checksum, which spreads them over tasks unless their texts are equal too. An empty
-    table gives an empty result.
+    and then checksum. Rows equal in id and text take neighbouring places in any order, and however
+    many there are, no task gets more than its share. An empty table gives an empty result.
     """
     if n_shards < 1:
         raise ValueError("n_shards must be positive")
-    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 1
-    sized = boxed(docs, key=document_order(id_col), size=size)
-    sizes = materialize(sized.select("key", "size"))
-    sums = PrefixSums.of(sizes, RANGE_BYTES)
+    sized, sizes, ranges = order_documents(docs, RANGE_BYTES, id_col)
+    sums = PrefixSums.of(sizes, ranges)
 
     # Positions are doubled, which keeps the middle of a row an integer.
     targets = [-(-2 * sums.total_size * cut // n_shards) for cut in range(1, n_shards)]

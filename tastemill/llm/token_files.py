@@ -19,15 +19,18 @@ from tastemill.llm.kernels.codes import CodeReader, encode_file
 from tastemill.llm.kernels.folders import SharedFolder
 from tastemill.llm.kernels.runs import binary_runs, bounds_of, slices_within
 from tastemill.llm.kernels.tokens import encoded_blocks, joined_blocks
-from tastemill.llm.ranges import PrefixSums, document_order
+from tastemill.llm.ranges import PrefixSums, Ranges, order_documents
 from tastemill.llm.tokenizer import share_tokenizer
-from tastemill.operators.joins import Lookup, spread, task_count
+from tastemill.operators.joins import Lookup, spread
 from tastemill.sources.files import list_names, qualified
 from tastemill.sources.scratch import materialize
 
 # Frequent tokens have small ids, so most end within 12 bits. Unused levels take no room.
 CHUNK_BITS = (8, 4, 4, 8, 8)
 
+# One task sorts and encodes about this much text.
+RANGE_BYTES = 1 << 29
+
 _TOKENS_PER_BATCH = 1 << 20
 _TOKENS_PER_MANIFEST_RANGE = 1 << 40
 
@@ -49,8 +52,9 @@ def write_token_files(
     memory. A task that is run again writes the same files again.
 
     A null text is empty and gives the end id alone. Null ids come first. Rows that share an id are
-    all written, in ``document_order``. An empty table gives an empty manifest. A special token's
-    string in a text becomes that token, as the tokenizer has it.
+    all written, by length and checksum, and by several tasks if they are many, even as exact
+    copies. An empty table gives an empty manifest. A special token's string in a text becomes that
+    token, as the tokenizer has it.
     """
     if sum(chunk_bits) < 32 or not set(chunk_bits) <= {1, 2, 4, 8}:
         raise ValueError("chunk_bits must be widths of 1, 2, 4 or 8 that add up to at least 32")
@@ -68,13 +72,11 @@ def write_token_files(
             entry = {"file": name, "key": part << 32 | number, "size": len(ids)}
             yield pa.RecordBatch.from_pylist([entry])
 
-    in_order = (
-        docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-        .repartitionByRange(task_count(spark), document_order())
-        .sortWithinPartitions("doc_id", document_order(), "text")
-    )
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    rows, _, ranges = order_documents(texts, RANGE_BYTES)
+    in_order = ranges.deal(rows).sortWithinPartitions("key.id", "key", "box.text").select("box.*")
     files = materialize(in_order.mapInArrow(write, "file string, key long, size long"))
-    placed = PrefixSums.of(files, _TOKENS_PER_MANIFEST_RANGE).attach(files)
+    placed = PrefixSums.of(files, Ranges.of(files, _TOKENS_PER_MANIFEST_RANGE)).attach(files)
     manifest = placed.selectExpr("file", "size_before AS start", "size AS n_tokens")
     manifest.hint("rebalance").write.parquet(f"{path}/manifest")
 

@@ -21,7 +21,7 @@ from tastemill.llm.addresses import canonical_url
 from tastemill.llm.frames import staged
 from tastemill.llm.kernels.folders import SharedFolder
 from tastemill.llm.kernels.records import RECORD, read_records, record_batches
-from tastemill.llm.ranges import position_among, range_bounds
+from tastemill.llm.ranges import Ranges, position_among
 from tastemill.operators.joins import salted_join
 
 # Headers that a revisit must not update (RFC 9111, section 3.2): those that describe the stored
@@ -135,7 +135,7 @@ def _latest_responses(stored: DataFrame) -> DataFrame:
     later periods. So the history of a much-visited address is spread over many tasks.
     """
     events = stored.dropna(subset=["address", "time"])
-    bounds = range_bounds(events.selectExpr("time AS key", "1 AS size"), RECORDS_PER_PERIOD)
+    bounds = Ranges.of(events.selectExpr("time AS key", "1 AS size"), RECORDS_PER_PERIOD).bounds
     response = F.when(~F.col("is_revisit"), F.struct("time", "record_id", "row"))
     events = events.withColumn("period", position_among(F.col("time"), bounds))
 

@@ -77,3 +77,12 @@ def in_id_order(rows):
 def crowded_docs(hot_id):
     """Texts of one length, of which half have the same id."""
     return [(hot_id if number % 2 else number, f"text {number:04}") for number in range(2000)]
+
+
+# Rows that make up a third of ``repeated_docs``: one without any value, a tiny one and a long one.
+HOT_ROWS = [(None, None), (1000, ""), (1000, "again and " * 50)]
+
+
+def repeated_docs(hot_row):
+    """Distinct rows, and one more in every third place."""
+    return [(number, f"text {number:04} " * 9) if number % 3 else hot_row for number in range(3000)]

@@ -7,8 +7,15 @@ from pyspark.sql import functions as F
 
 from tastemill.llm import sharding
 from tastemill.llm.sharding import assign_shards, write_shards
-from tests.helpers import plan_of
-from tests.llm.samples import ODD_DOCS, crowded_docs, documents, in_id_order
+from tests.helpers import frame, plan_of
+from tests.llm.samples import (
+    HOT_ROWS,
+    ODD_DOCS,
+    crowded_docs,
+    documents,
+    in_id_order,
+    repeated_docs,
+)
 
 RESULT = ["doc_id", "text", "size", "shard", "slot"]
 
@@ -55,6 +62,26 @@ def test_the_rows_of_one_id_are_spread_over_tasks(spark, hot_id):
     assert max(Counter(row.task for row in rows).values()) < len(docs) / 4
 
 
+@pytest.mark.parametrize("hot_row", HOT_ROWS, ids=["null", "tiny", "long"])
+def test_rows_equal_in_id_and_text_are_spread_and_keep_their_other_columns(spark, hot_row):
+    docs = repeated_docs(hot_row)
+    marked = [(*row, mark) for mark, row in enumerate(docs)]
+    sharded = assign_shards(frame(spark, marked, "doc_id long, text string, mark long"), 5)
+    rows = sharded.select(*RESULT, "mark", F.spark_partition_id().alias("task")).collect()
+    assert Counter(row[:-2] for row in rows) == Counter(brute_force(docs, 5))
+    assert Counter((row.doc_id, row.text, row.mark) for row in rows) == Counter(marked)
+    assert max(Counter(row.task for row in rows).values()) < len(docs) / 3
+    assert len({row.task for row in rows if row[:2] == hot_row}) > 1
+
+
+def test_a_table_of_one_repeated_row_is_cut_evenly(spark):
+    docs = [(7, "the same")] * 4000
+    sharded = assign_shards(documents(spark, docs).repartition(5), 16)
+    rows = sharded.select(*RESULT, F.spark_partition_id().alias("task")).collect()
+    assert Counter(row[:-1] for row in rows) == Counter(brute_force(docs, 16))
+    assert max(Counter(row.task for row in rows).values()) < len(docs) / 5
+
+
 def test_texts_are_shuffled_once_and_without_python(spark):
     plan = plan_of(assign_shards(documents(spark, random_docs(50)), 1))
     assert plan.count("Exchange") == 1

@@ -9,6 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from tastemill.llm import token_files
 from tastemill.llm.kernels import tokens
 from tastemill.llm.kernels.codes import CodeReader, encode_file
 from tastemill.llm.kernels.tokens import TextEncoder, splits_at_word_cuts
@@ -21,7 +22,15 @@ from tastemill.llm.token_files import (
 )
 from tastemill.llm.tokenizer import tokenizer_file
 from tests.helpers import frame, mapping
-from tests.llm.samples import ODD_DOCS, crowded_docs, documents, in_id_order, prose
+from tests.llm.samples import (
+    HOT_ROWS,
+    ODD_DOCS,
+    crowded_docs,
+    documents,
+    in_id_order,
+    prose,
+    repeated_docs,
+)
 
 BYTE_BPE, WORD_BPE = "byte_bpe_50k.json", "word_bpe_49k.json"
 FRAGMENTS = [
@@ -112,17 +121,32 @@ def test_files_round_trip_odd_documents_in_id_order(spark, tmp_path):
     assert mapping(tokens_at(asked, path)) == {at: stream[at] for at in inside}
 
 
-@pytest.mark.parametrize("hot_id", [None, 500])
-def test_the_rows_of_one_id_are_written_by_several_tasks(spark, tmp_path, hot_id):
-    docs, path = crowded_docs(hot_id), str(tmp_path)
+def written_file_sizes(spark, docs, path):
+    """Each file's number of tokens, after checking that the files hold ``docs`` in order."""
     write_token_files(documents(spark, docs), path, tokenizer_file(BYTE_BPE), 2)
     rows = read_token_files(spark, path).orderBy("start").collect()
     expected = [(doc_id, library_ids(BYTE_BPE, text, 2)) for doc_id, text in in_id_order(docs)]
     assert [(row.doc_id, np.frombuffer(row.ids, "<u4").tolist()) for row in rows] == expected
-    sizes = [file.n_tokens for file in read_manifest(spark, path).collect()]
+    return [file.n_tokens for file in read_manifest(spark, path).collect()]
+
+
+@pytest.mark.parametrize("hot_id", [None, 500])
+def test_the_rows_of_one_id_are_written_by_several_tasks(spark, tmp_path, hot_id):
+    sizes = written_file_sizes(spark, crowded_docs(hot_id), str(tmp_path))
+    assert max(sizes) < sum(sizes) / 4
+
+
+@pytest.mark.parametrize("hot_row", HOT_ROWS, ids=["null", "tiny", "long"])
+def test_exact_copies_are_written_by_several_tasks(spark, tmp_path, hot_row):
+    sizes = written_file_sizes(spark, repeated_docs(hot_row), str(tmp_path))
     assert max(sizes) < sum(sizes) / 4
 
 
+def test_the_number_of_writing_tasks_grows_with_the_bytes(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(token_files, "RANGE_BYTES", 500)
+    assert len(written_file_sizes(spark, crowded_docs(500), str(tmp_path))) >= 35
+
+
 def test_no_documents_give_an_empty_stream_and_a_used_folder_is_refused(spark, tmp_path):
     arguments = documents(spark, []), str(tmp_path), tokenizer_file(BYTE_BPE), 2
     write_token_files(*arguments)
