@@ -14,6 +14,12 @@ from tastemill.sources.scratch import materialize, scratch_path
 
 DELIVERIES = 3
 
+# A row's copies are counted within so many input partitions, which bounds a task's share of them.
+PARTITIONS_PER_COUNT = 64
+
+# They are written out again in lots of this many, which bounds its memory.
+COPIES_PER_LOT = 1 << 16
+
 
 def backfill(
     history: DataFrame,
@@ -27,16 +33,26 @@ def backfill(
     """
     spark = history.sparkSession
     inbox = scratch_path(spark, "inbox")
-    copies = history.select(F.struct("*").alias("row")).groupBy("row").count()
-    first = hash_bucket(deliveries, "row")
-    turns = F.explode(F.sequence(first, first + F.col("count") - 1)).alias("turn")
-    planned = materialize(copies.select("row", turns))
+    planned = materialize(plan_deliveries(history, deliveries))
     for number in range(deliveries):
-        part = planned.where(F.col("turn") % deliveries == number).select("row.*")
+        part = planned.where(F.col("delivery") == number).select("row.*")
         part.write.mode("append").parquet(inbox)
         start_job(spark.readStream.schema(history.schema).parquet(inbox)).awaitTermination()
 
 
+def plan_deliveries(history: DataFrame, deliveries: int) -> DataFrame:
+    """Each ``row`` with its ``delivery``. One that fills much of a large table takes many tasks."""
+    stretch = F.floor(F.spark_partition_id() / PARTITIONS_PER_COUNT).alias("stretch")
+    copies = history.select(F.struct("*").alias("row"), stretch).groupBy("row", "stretch").count()
+    in_lot = f"sequence(lot, least(lot + {COPIES_PER_LOT}, count) - 1)"
+    delivery = (hash_bucket(deliveries, "row") + F.col("stretch") + F.col("copy")) % deliveries
+    return (
+        copies.withColumn("lot", F.expr(f"explode(sequence(0L, count - 1, {COPIES_PER_LOT}L))"))
+        .withColumn("copy", F.explode(F.expr(in_lot)))
+        .select("row", delivery.alias("delivery"))
+    )
+
+
 def backfill_files(
     lines: DataFrame, start_job: Callable[[str], StreamingQuery], deliveries: int = DELIVERIES
 ) -> None:

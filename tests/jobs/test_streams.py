@@ -14,7 +14,7 @@ from tastemill.operators.mining.itemsets import SupportRule
 from tastemill.plans.mining import store_rules
 from tastemill.plans.models import load_model, save_model
 from tastemill.streaming import factors, lookalikes, ratings, serving, supports
-from tastemill.streaming.backfill import backfill
+from tastemill.streaming.backfill import backfill, plan_deliveries
 from tastemill.streaming.sink import STATE_SETTINGS, start_stream
 from tests import brute_force
 from tests.helpers import (
@@ -245,6 +245,17 @@ def test_backfill_delivers_the_copies_of_a_row_in_different_batches(spark, store
     assert all(len(set(batch)) == len(batch) for batch in batches)
 
 
+def test_backfill_spreads_a_row_that_fills_the_table(spark, monkeypatch):
+    monkeypatch.setattr("tastemill.streaming.backfill.PARTITIONS_PER_COUNT", 2)
+    monkeypatch.setattr("tastemill.streaming.backfill.COPIES_PER_LOT", 7)
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    planned = plan_deliveries(session.range(0, 2400, 1, 40).selectExpr("7L AS key"), 3)
+    rows = planned.selectExpr("row.key", "delivery", "spark_partition_id() AS task").collect()
+    assert Counter(row[:2] for row in rows) == {(7, delivery): 800 for delivery in range(3)}
+    assert max(Counter(row.task for row in rows).values()) < len(rows) / 3
+
+
 def test_online_learning_continues_from_a_newly_trained_model(spark, store, deliver, trained):
     deliver(factors.learn_from_changes, [change_frame(spark, [(1, 0, 0, 1.5, 5)])])
     save_model(store, fit_als(store.read("ratings"), AlsSettings(rank=2, seed=7), iterations=1))
