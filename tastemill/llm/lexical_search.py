@@ -17,7 +17,7 @@ from string import ascii_lowercase, ascii_uppercase
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemill.functions.kernels.batches import flatten
@@ -29,6 +29,7 @@ from tastemill.llm.kernels.terms import TERM_CHARACTER, count_terms, grid_of, sh
 from tastemill.llm.kernels.treap import Treap, encode_treap
 from tastemill.operators.joins import Lookup
 from tastemill.operators.ranking import top_k
+from tastemill.sources.files import publish_text, read_text
 from tastemill.sources.scratch import materialize
 
 SHARD_BYTES = 8 << 20
@@ -87,6 +88,18 @@ def build_index(docs: DataFrame, k1_tenths: int = 8, b_percent: int = 90) -> Sea
     return SearchIndex(staged(texts.mapInArrow(index, _SHARD), _SMALL_ROW_GROUPS), n_docs)
 
 
+def save_index(index: SearchIndex, path: str) -> None:
+    """Write an index to a new folder, so that later jobs search it without reading the corpus."""
+    index.shards.write.options(compression="zstd", **_SMALL_ROW_GROUPS).parquet(path)
+    publish_text(index.shards.sparkSession, f"{path}/_n_docs", str(index.n_docs))
+
+
+def load_index(spark: SparkSession, path: str) -> SearchIndex:
+    """The index that ``save_index`` wrote. One that was not written to the end does not load."""
+    n_docs = int(read_text(spark, f"{path}/_n_docs"))
+    return SearchIndex(spark.read.schema(_SHARD).parquet(path), n_docs)
+
+
 def search(index: SearchIndex, queries: DataFrame, k: int, id_col: str = "item_id") -> DataFrame:
     """Each query's ``k`` best documents with a positive score: ``query_id, rank, doc_id, score``.
 

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from tastemill.llm import lexical_search
 from tastemill.llm.kernels.descent import Descent
 from tastemill.llm.kernels.treap import Treap, encode_treap
-from tastemill.llm.lexical_search import build_index, search
+from tastemill.llm.lexical_search import build_index, load_index, save_index, search
 from tests.helpers import frame
 from tests.llm.samples import ODD_DOCS, documents, prose, with_clashes
 
@@ -111,6 +111,15 @@ def test_odd_documents_and_queries(spark):
     assert {hit[0] for hit in hits} == {"twice", None, "case", "long"}
 
 
+def test_a_saved_index_answers_new_queries_in_another_session(spark, tmp_path):
+    docs, path = [(n, prose(n, 5 + n)) for n in range(60)], str(tmp_path / "index")
+    save_index(build_index(documents(spark, docs)), path)
+    session, items = spark.newSession(), [(f"item {n}", prose(n, 6)) for n in range(9)]
+    queries = frame(session, items, "item_id string, text string")
+    hits = search(load_index(session, path), queries, 5)
+    assert Counter(map(tuple, hits.collect())) == brute_force(docs, items, 5)
+
+
 def test_a_term_of_all_documents_has_no_weight(spark):
     docs = [(n, f"common word{n % 2}") for n in range(600)]
     hits = found(spark, docs, [("useless", "common"), ("tied", "common word1")], 2)
