@@ -124,12 +124,22 @@ def salted_join(
     return Tiling.of(keys, on, "true", "false", TILE_ROWS).join(rows, table, how)
 
 
-def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Inner join in which a key may be hot on both sides, which are read twice to find out."""
-    sides = left.selectExpr(*on, "true AS _is_left").union(right.selectExpr(*on, "false"))
+def tiled_join(
+    left: DataFrame, right: DataFrame, on: Sequence[str], owners: tuple[str, str] | None = None
+) -> DataFrame:
+    """Inner join in which a key may be hot on both sides, which are read twice to find out.
+
+    If each side explodes distinct keys from the rows of ``owners``, the first reading takes a
+    sample of those, so the keys of all others are made only once.
+    """
     # A tile's work is the product of its sides, so they are kept shorter than in a salted join.
-    tiling = Tiling.of(sides, on, "_is_left", "NOT _is_left", math.ceil(TILE_ROWS / 2))
-    return tiling.join(left, right, "inner")
+    tile_rows, seen = math.ceil(TILE_ROWS / 2), [left, right]
+    if owners:
+        one_in = max(1, tile_rows // SAMPLED_ROWS_PER_TILE)
+        seen = [side.where(hash_bucket(one_in, owner) == 0) for side, owner in zip(seen, owners)]
+        tile_rows //= one_in
+    sides = seen[0].selectExpr(*on, "true AS _is_left").union(seen[1].selectExpr(*on, "false"))
+    return Tiling.of(sides, on, "_is_left", "NOT _is_left", tile_rows).join(left, right, "inner")
 
 
 @dataclass(frozen=True)

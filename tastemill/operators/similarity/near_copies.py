@@ -137,7 +137,7 @@ def _is_similar(threshold: Fraction) -> Column:
 def _meetings(probes: DataFrame, filed: DataFrame, threshold: Fraction) -> DataFrame:
     """The baskets that share a key and whose sizes, positions and fingerprints allow a link."""
     is_smaller = F.expr("other_size < size OR (other_size = size AND other_id < user_id)")
-    return tiled_join(probes, as_other(filed, _KEY), _KEY).where(
+    return tiled_join(probes, as_other(filed, _KEY), _KEY, ("user_id", "other_id")).where(
         is_smaller
         & _reaches(F.least("remaining", "other_remaining"), threshold)
         & _reaches(overlap_ceiling(), threshold)

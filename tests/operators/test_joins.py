@@ -54,6 +54,21 @@ def test_a_hot_key_is_spread_over_tasks(spark):
     assert largest_share(salted_join(rows, spark.range(300_000).toDF("k"), ["k"])) < 0.25
 
 
+def test_hot_keys_are_found_without_exploding_every_owner(spark):
+    n_exploded = spark.sparkContext.accumulator(0)
+
+    def counted(ids):
+        n_exploded.add(len(ids))
+        return ids
+
+    keys = F.explode(F.array(F.lit(-1), F.arrow_udf(counted, "long")("a")))
+    left = spark.range(30_000).toDF("a").withColumn("k", keys)
+    right = frame(spark, [(-1, 1), (-1, 2), (5, 3)], "k long, b long")
+    joined = tiled_join(left, right, ["k"], owners=("a", "b"))
+    assert 0 < n_exploded.value < 1500
+    assert joined.count() == 60_001 and largest_share(joined) < 0.34
+
+
 def test_lookup_is_broadcast_only_within_the_limit(spark):
     rows = spark.range(10).toDF("k")
     light = Lookup.of(spark.range(100).selectExpr("id AS k", "sequence(1L, 10L) AS ids"))
