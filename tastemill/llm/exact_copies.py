@@ -2,8 +2,8 @@
 
 Texts are cut into chunks, each distinct chunk gets an identifier, and a document's *recipe* is the
 list of its chunks' identifiers. Identifiers are verified against the bytes, so two texts are equal
-exactly if their recipes are, whatever the hash does. No document is ever shuffled: a chunk moves at
-most once, to be compared with others of its hash, and after that only recipes move.
+exactly if their recipes are, whatever the hash does. No document is ever shuffled. A chunk moves
+only if its hash recurs, once, to be compared with the others; after that only recipes move.
 """
 
 from __future__ import annotations
@@ -14,13 +14,13 @@ from dataclasses import dataclass
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tastemill.functions.sets import collect_in_order
-from tastemill.llm.frames import staged
 from tastemill.llm.kernels.chunks import Chunking, single_spaced
 from tastemill.llm.kernels.words import text_blocks
+from tastemill.llm.lots import join_by_lot, lots_in_place, staged_in_lots
 from tastemill.operators.joins import Lookup, salted_join
 from tastemill.operators.ranking import number_rows
 
@@ -46,9 +46,10 @@ def chunk_documents(
 ) -> ChunkStore:
     """Cut every whole ``text`` after replacing each run of ASCII white space by one space.
 
-    Nothing is trimmed. A null text counts as empty, and has the empty recipe. Repeated rows and
-    rows without the integer ``doc_id`` each keep their row, and no rows give an empty store. A
-    chunk's identifier is its hash of ``hash_bits`` bits, or a negative number if others share it.
+    Nothing is trimmed, however long a text is. A null text counts as empty, and has the empty
+    recipe. Repeated rows and rows without the integer ``doc_id`` each keep their row, other columns
+    are ignored, and no rows give an empty store. A chunk's identifier is its hash of ``hash_bits``
+    bits, or a negative number if others share it.
     """
     if not 1 <= hash_bits <= 63:
         raise ValueError("hash_bits must be from 1 to 63")
@@ -70,7 +71,7 @@ def chunk_documents(
 
     schema = "doc_id long, text_sha256 string, hashes array<long>, contents array<binary>"
     chunked = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, schema)
-    return _identified(staged(chunked.withColumn("row", F.monotonically_increasing_id())))
+    return _identified(staged_in_lots(chunked.withColumn("row", F.monotonically_increasing_id())))
 
 
 def copy_groups(store: ChunkStore) -> DataFrame:
@@ -107,14 +108,29 @@ def restore_texts(store: ChunkStore) -> DataFrame:
     return parts.agg(F.array_join(in_order, "").alias("text")).drop("row")
 
 
+def recurring_chunks(chunked: DataFrame) -> DataFrame:
+    """``hash, content`` of the chunks whose hash recurs, from lots of ``row, hashes, contents``.
+
+    Only hashes are shuffled to find them, each once for every lot that holds it.
+    """
+    counts = chunked.select("lot", F.explode("hashes").alias("hash")).groupBy("lot", "hash").count()
+    in_corpus = F.sum("count").over(Window.partitionBy("hash"))
+    recurring = counts.withColumn("count", in_corpus).where("count > 1")
+    return join_by_lot(_held(chunked), recurring, ["hash"], "semi").select("hash", "content")
+
+
+def _held(chunked: DataFrame) -> DataFrame:
+    """One row for each place of each document."""
+    places = chunked.selectExpr("*", "posexplode(arrays_zip(hashes, contents)) AS (at, one)")
+    return places.selectExpr("lot", "row", "at", "one.hashes AS hash", "one.contents AS content")
+
+
 def _identified(chunked: DataFrame) -> ChunkStore:
     """Turn hashes into identifiers, renumbering the chunks of any hash that has two contents."""
-    held = chunked.selectExpr("row", "posexplode(arrays_zip(hashes, contents)) AS (at, chunk)")
-    held = held.selectExpr("row", "at", "chunk.hashes AS hash", "chunk.contents AS content")
-    recipes, recipe = chunked.drop("contents"), F.col("hashes")
+    held, recipes, recipe = _held(chunked), chunked.drop("contents"), F.col("hashes")
     chunks, chunk_id = held.select("hash", "content").distinct(), F.col("hash")
 
-    ambiguous = _ambiguous_hashes(chunked, held)
+    ambiguous = _ambiguous_hashes(chunked)
     if ambiguous.n_rows:
         rivals = ambiguous.attach(held, ["hash"], "semi")
         numbered = number_rows(rivals.select("content").distinct(), ["content"], "number", start=1)
@@ -131,11 +147,8 @@ def _identified(chunked: DataFrame) -> ChunkStore:
     )
 
 
-def _ambiguous_hashes(chunked: DataFrame, held: DataFrame) -> Lookup:
+def _ambiguous_hashes(chunked: DataFrame) -> Lookup:
     """The hashes whose chunks differ in their bytes. Each task sends a chunk once at most."""
-    counts = chunked.select(F.explode("hashes").alias("hash")).groupBy("hash").count()
-    repeated = Lookup.of(counts.where("count > 1").select("hash"))
-    # A chunk with a hash of its own needs no comparison, but only a broadcast can spare its move.
-    doubtful = repeated.attach(held, ["hash"], "semi") if repeated.is_small else held
-    contents = doubtful.select("hash", "content").distinct()
-    return Lookup.of(contents.groupBy("hash").count().where("count > 1").select("hash"))
+    contents = recurring_chunks(chunked).distinct()
+    with lots_in_place(chunked.sparkSession):
+        return Lookup.of(contents.groupBy("hash").count().where("count > 1").select("hash"))

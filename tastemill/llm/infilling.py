@@ -76,7 +76,7 @@ def fill_in_middle(
 
     A text that is null, empty or holds a sentinel stays ``plain``, with one part. Texts of any
     length are taken whole. A null id counts as an empty one, rows with equal id and text get equal
-    examples, and no rows give no rows.
+    examples, and no rows give no rows. The added columns replace any of the same name.
     """
     text = F.coalesce("box.text", F.lit(""))
     digest = F.sha2(F.concat_ws("", F.lit(f"{seed}:"), "doc_id"), 256)

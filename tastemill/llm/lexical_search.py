@@ -63,7 +63,8 @@ def build_index(docs: DataFrame, k1_tenths: int = 8, b_percent: int = 90) -> Sea
     and a term that occurs tf times in it the impact ``10**9 tf div (1000 tf + k1 m)``.
 
     Null and empty texts have no terms and do not count. Every other row is a document, even if it
-    is repeated or has no id. A very long text is a shard of its own. No rows give an empty index.
+    is repeated or has no id. A very long text is a shard of its own. Other columns are ignored,
+    whatever their names, and no rows give an empty index.
     """
     if k1_tenths < 0 or not 0 <= b_percent <= 100:
         raise ValueError("k1_tenths must not be negative, and b_percent must be from 0 to 100")

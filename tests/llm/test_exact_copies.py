@@ -6,8 +6,10 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from tastemill.llm.exact_copies import chunk_documents, copy_groups, restore_texts
+from tastemill.llm.exact_copies import chunk_documents, copy_groups, recurring_chunks, restore_texts
 from tastemill.llm.kernels.chunks import Chunking, single_spaced
+from tastemill.llm.lots import lots_in_place, staged_in_lots
+from tests.helpers import plan_of
 from tests.llm.samples import ODD_DOCS, documents, prose
 
 SMALL_CHUNKS = Chunking(shortest=16, spacing=24, longest=100)
@@ -66,6 +68,25 @@ def test_the_store_holds_each_chunk_once_and_gives_the_texts_back(spark, hash_bi
     assert restored == Counter((doc_id, normalised(text)) for doc_id, text in DOCS)
 
 
+def test_recurring_chunks_are_picked_where_they_lie_without_any_broadcast(spark):
+    # Each row has a chunk of its own, one that all have, and one that a row of another lot has.
+    rows = spark.range(0, 600, 1, 6).selectExpr("id AS row", "array(id, -1, -2 - id % 300) hashes")
+    chunked = staged_in_lots(rows.selectExpr("*", "cast(hashes AS array<string>) AS contents"))
+    with lots_in_place(spark):
+        picked = recurring_chunks(chunked)
+        plan, found = plan_of(picked), Counter(map(tuple, picked.collect()))
+    assert found == {(-1, "-1"): 600} | {(-2 - n, str(-2 - n)): 2 for n in range(300)}
+    above_contents, scan = plan.split("FileScan")[:2]
+    assert "contents#" in scan.splitlines()[0] and "Exchange" not in above_contents
+    assert "Broadcast" not in plan
+
+
+def test_the_session_and_its_catalogue_are_left_as_they_were(spark):
+    before = spark.conf.getAll, spark.catalog.listTables()
+    chunk_documents(documents(spark, DOCS[:5]))
+    assert (spark.conf.getAll, spark.catalog.listTables()) == before
+
+
 def test_no_documents_give_no_rows(spark):
     store = chunk_documents(documents(spark, []))
     assert copy_groups(store).isEmpty() and restore_texts(store).isEmpty()
