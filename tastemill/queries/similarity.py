@@ -11,7 +11,7 @@ from tastemill.functions.sets import id_list
 from tastemill.operators import catalogue, evaluation
 from tastemill.operators.changes import added_ratings
 from tastemill.operators.ratings import PAIR, purchase_ratings, rating_profiles, user_baskets
-from tastemill.operators.similarity import lsh, movies, near_copies, neighbors, pairs
+from tastemill.operators.similarity import lsh, movies, near_copies, neighbors, pairs, recall
 from tastemill.operators.similarity.predictions import Neighborhood, neighbor_predictions
 from tastemill.plans import lookalikes
 from tastemill.queries import inputs
@@ -80,6 +80,13 @@ def exact_top_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     return neighbors.exact_top_neighbors(baskets, k=3, queries=targets)
 
 
+def neighbor_recall_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of the campaign users' true neighbours that each hash family finds, by size."""
+    baskets, users = inputs.stored_baskets(spark, data_dir), inputs.target_users(spark, data_dir)
+    bandings = {"default": DEFAULT_BANDING, "wide": WIDE_BANDING}
+    return recall.neighbor_recall(baskets, users, bandings, k=3)
+
+
 def newcomer_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three neighbours from the stored index for each user who first appears in the change feed."""
     store = inputs.new_store(spark, "index")

@@ -95,6 +95,27 @@ SELECT id AS user_id, {_RANK}, other_id, jaccard
 FROM alike WHERE id IN (SELECT user_id FROM target_users) QUALIFY rank <= 3
 """
 
+NEIGHBOR_RECALL_REPORT = f"""
+WITH {HELD}, {_ALIKE_USERS}, {ranked("held")}, wide AS (FROM held), {ranked("wide", _WIDE_HASH)},
+nearest AS (
+    SELECT id AS user_id, {_RANK}, jaccard
+    FROM alike WHERE id IN (SELECT user_id FROM target_users) QUALIFY rank <= 3),
+truth AS (
+    SELECT unnest(['default', 'wide']) AS banding, user_id, count(*) AS n_own, min(jaccard) AS bar,
+           sum(jaccard) AS true_sum
+    FROM nearest GROUP BY user_id),
+listed AS (
+    SELECT 'default' AS banding, * FROM held_ranked UNION ALL SELECT 'wide', * FROM wide_ranked),
+compared AS (
+    SELECT banding, user_id, n_own, true_sum, count(*) FILTER (jaccard >= bar) AS n_reached,
+           coalesce(sum(jaccard), 0) AS listed_sum
+    FROM truth LEFT JOIN (FROM listed WHERE rank <= 3) USING (banding, user_id) GROUP BY ALL)
+SELECT banding, (2 ** floor(log2(len(movies) + 0.5)))::BIGINT AS min_size, count(*) AS n_users,
+       sum(n_own)::BIGINT AS n_true, sum(n_reached)::BIGINT AS n_found, n_found / n_true AS recall,
+       sum(listed_sum) / sum(true_sum) AS similarity_kept
+FROM compared JOIN held_baskets USING (user_id) GROUP BY banding, min_size
+"""
+
 _NEW_WITH_OLD = "a.user_id NOT IN (FROM existing) AND b.user_id IN (FROM existing)"
 
 NEWCOMER_NEIGHBORS = f"""

@@ -22,6 +22,7 @@ from tastemill.operators.similarity import (
     near_copies,
     neighbors,
     pairs,
+    recall,
     signatures,
 )
 from tastemill.operators.similarity.predictions import Neighborhood, neighbor_predictions
@@ -292,3 +293,12 @@ def test_requests_are_answered_from_the_most_similar_rated_movies(spark):
     requests = frame(spark, asked, "user_id long, movie_id long")
     found = movies.movie_based_predictions(requests, rating_profiles(rating_frame(spark, ratings)))
     assert mapping(found, 2) == {pair: answer(*pair) for pair in asked}
+
+
+def test_recall_counts_a_tie_as_found_and_an_empty_list_as_missed(spark):
+    # The one hash is the movie's id, so users share a bucket if their smallest movie is the same.
+    banding = Banding(HashFamily(((1, 0),), modulus=100), bands=1)
+    held = {1: {1, 2}, 2: {1, 3}, 3: {2, 4}, 4: {9}, 5: {5, 6, 7, 8}, 6: {6, 7, 8}, 7: {5}}
+    users = frame(spark, [(1,), (3,), (3,), (4,), (5,), (99,), (None,)], "user_id long")
+    report = recall.neighbor_recall(basket_frame(spark, held), users, {"first": banding}, k=1)
+    assert tuples(report) == [("first", 2, 2, 2, 1, 0.5, 0.5), ("first", 4, 1, 1, 0, 0, 1 / 3)]
