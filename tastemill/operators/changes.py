@@ -35,6 +35,12 @@ def latest_changes(changes: DataFrame) -> DataFrame:
     )
 
 
+def effective_changes(ratings: DataFrame, latest: DataFrame) -> DataFrame:
+    """Those of the ``latest_changes`` that do not leave their pair as it is in ``ratings``."""
+    before = ratings.withColumnRenamed("rating", "before").hint("merge")
+    return latest.join(before, PAIR, "left").where("rating IS DISTINCT FROM before").drop("before")
+
+
 def apply_changes(ratings: DataFrame, latest: DataFrame) -> DataFrame:
     """The ratings after the changes that ``latest_changes`` chose."""
     untouched = ratings.join(latest, PAIR, "anti")

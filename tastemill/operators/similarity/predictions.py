@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tastemill.functions.minhash import DEFAULT_BANDING, Banding
 from tastemill.operators.joins import salted_join, tiled_join
-from tastemill.operators.ratings import PAIR, distinct_ids, rating_profiles
+from tastemill.operators.ratings import PAIR, distinct_ids, profile_baskets, rating_profiles
 from tastemill.operators.similarity.lsh import lsh_index
 from tastemill.operators.similarity.neighbors import top_neighbors
 from tastemill.operators.similarity.pairs import USER_PAIR
@@ -37,6 +37,35 @@ def neighbor_predictions(neighbors: DataFrame, profiles: DataFrame) -> DataFrame
     )
 
 
+def offers_by_user(neighbors: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Each user's own ``movies`` and all their predictions as ``offers``, in one row.
+
+    A row holds no more than the baskets of the user and of their few neighbours.
+    """
+    profiles = materialize(rating_profiles(ratings))
+    offers = F.collect_list(F.struct("movie_id", "prediction", "n_raters")).alias("offers")
+    lists = neighbor_predictions(neighbors, profiles).groupBy("user_id").agg(offers)
+    return profile_baskets(profiles).join(lists, "user_id", "left")
+
+
+def answer_from_offers(requests: DataFrame, offers: DataFrame) -> DataFrame:
+    """Add a ``status`` to user-movie requests, and a ``prediction`` with its ``n_raters``.
+
+    The status is ``unknown`` for a null id or a user without ratings, ``rated`` if the user has
+    rated the movie, ``scored`` if the neighbours give a prediction, and otherwise ``no_votes``.
+    """
+    offer = F.expr("get(offers, int(array_position(offers.movie_id, movie_id)) - 1)")
+    status = (
+        F.when(F.expr("movies IS NULL OR movie_id IS NULL"), "unknown")
+        .when(F.expr("array_contains(movies, movie_id)"), "rated")
+        .when(F.isnull("offer"), "no_votes")
+        .otherwise("scored")
+        .alias("status")
+    )
+    joined = salted_join(requests, offers, ["user_id"], "left").withColumn("offer", offer)
+    return joined.select(*requests.columns, status, "offer.prediction", "offer.n_raters")
+
+
 def neighbor_votes(pairs: DataFrame, neighbors: DataFrame, ratings: DataFrame) -> DataFrame:
     """Join user-movie pairs to the ``rank`` and ``vote`` of each neighbour who rated the movie."""
     asked = materialize(pairs.join(neighbors.select(*USER_PAIR, "rank"), "user_id"))

@@ -45,6 +45,12 @@ def store_ratings(
         return store.replace("ratings", ratings)
 
 
+def write_changes(store: TableStore, latest: DataFrame) -> None:
+    """Apply one change per pair to the table ``ratings``, as part of the caller's commit."""
+    rated = latest.where("NOT removed").select(*PAIR, "rating")
+    store.upsert("ratings", rated, PAIR, delete=latest.where("removed"))
+
+
 def merge_changes(store: TableStore, changes: DataFrame) -> None:
     """Upsert and delete a feed's changes in the table ``ratings``, all in one commit.
 
@@ -62,10 +68,9 @@ def merge_changes(store: TableStore, changes: DataFrame) -> None:
         .join(store.read("ratings").selectExpr(*PAIR, "true AS is_stored"), PAIR, "left")
         .selectExpr(*latest.columns, "coalesce(was_loaded, is_stored, false) AS was_loaded")
     )
-    rated = newer.where("NOT removed").select(*PAIR, "rating")
     ignored = changes.withColumn("reason", change_flaw()).where("reason IS NOT NULL")
     with store.transaction():
-        store.upsert("ratings", rated, PAIR, delete=newer.where("removed"))
+        write_changes(store, newer)
         store.upsert("edits", newer, PAIR)
         store.upsert("ignored_changes", ignored.distinct(), ["change_id"])
 

@@ -8,15 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tastemill.operators.factors.als import fit_als
 from tastemill.operators.mining.itemsets import SupportRule
-from tastemill.operators.ratings import PAIR
+from tastemill.operators.ratings import PAIR, user_baskets
 from tastemill.operators.similarity.lsh import BUCKET, lsh_buckets
+from tastemill.plans.lookalikes import store_index, store_neighbors
 from tastemill.plans.mining import store_rules
 from tastemill.plans.models import load_model, save_model
 from tastemill.queries import inputs
 from tastemill.queries.factors import model_rows
 from tastemill.sources.store import TableStore
 from tastemill.sources.tables import read_table
-from tastemill.streaming import factors, lookalikes, ratings, serving, supports
+from tastemill.streaming import factors, lookalikes, picks, ratings, serving, supports
 from tastemill.streaming.backfill import backfill, backfill_files
 
 # A movie is frequent in a week with at least 2 raters, and at least one in 200 of that week's.
@@ -73,6 +74,22 @@ def stream_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read("answers")
 
 
+def stream_neighbor_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An answer from the user's three stored neighbours to each arriving user-movie request."""
+    store, history = inputs.new_store(spark, "index"), read_table(spark, data_dir, "score_requests")
+    store_index(store, user_baskets(store.replace("ratings", inputs.ratings(spark, data_dir))))
+    store_neighbors(store, k=3)
+    backfill(history, lambda requests: serving.answer_from_neighbors(requests, store))
+    return store.read("answers")
+
+
+def stream_top_picks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every user's ten best unrated movies by the trained model, kept up with the change feed."""
+    store = _trained_store(spark, data_dir)
+    backfill(_changes(spark, data_dir), lambda feed: picks.track_top_picks(feed, store, k=10))
+    return picks.current_picks(store)
+
+
 def stream_online_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both factor tables after learning from the change feed, batch by batch."""
     store = _trained_store(spark, data_dir)

@@ -1,7 +1,17 @@
 """DuckDB statements of what the queries in ``streams`` hold once everything has arrived."""
 
 from tastemill.queries import mining_sql
-from tastemill.queries.inputs_sql import ADDED, HELD, LATEST, LINES, banded, baskets, mined
+from tastemill.queries.inputs_sql import (
+    ADDED,
+    CLEAN,
+    HELD,
+    LATEST,
+    LINES,
+    banded,
+    baskets,
+    mined,
+    ranked,
+)
 
 STREAM_LOAD_CSV = f"""
 WITH {LINES}
@@ -40,3 +50,21 @@ FROM events JOIN (SELECT *, unnest(antecedent) AS movie_id FROM held_rules) USIN
 WHERE list_has_all(seen, antecedent) AND NOT list_contains(seen, consequent)
 QUALIFY row_number() OVER (PARTITION BY change_id ORDER BY confidence DESC, consequent) = 1
 """
+
+STREAM_NEIGHBOR_PREDICTIONS = f"""
+WITH {CLEAN}, {ranked("clean")},
+requests AS (SELECT DISTINCT request_id, user_id, movie_id FROM score_requests),
+votes AS (
+    SELECT request_id, avg(rating) AS prediction, count(*) AS n_raters
+    FROM (FROM requests ANTI JOIN clean USING (user_id, movie_id)) r
+    JOIN clean_ranked USING (user_id)
+    JOIN clean ON clean.user_id = other_id AND clean.movie_id = r.movie_id
+    WHERE rank <= 3 GROUP BY request_id HAVING sum(rating) != 0)
+SELECT request_id,
+       CASE WHEN known IS NULL OR movie_id IS NULL THEN 'unknown'
+            WHEN rating IS NOT NULL THEN 'rated'
+            WHEN prediction IS NULL THEN 'no_votes' ELSE 'scored' END AS status,
+       prediction, n_raters
+FROM requests LEFT JOIN (SELECT DISTINCT user_id, true AS known FROM clean) USING (user_id)
+LEFT JOIN clean USING (user_id, movie_id) LEFT JOIN votes USING (request_id)
+"""

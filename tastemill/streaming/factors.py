@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tastemill.functions.vectors import weighted_sum, zeros
-from tastemill.operators.changes import apply_changes, latest_changes
+from tastemill.operators.changes import apply_changes, effective_changes, latest_changes
 from tastemill.operators.factors.algebra import gram, ridge_inverse, transformed
 from tastemill.operators.factors.als import fold_in
-from tastemill.operators.ratings import PAIR, distinct_ids, rating_profiles, restrict_to_users
+from tastemill.operators.ratings import distinct_ids, rating_profiles, restrict_to_users
+from tastemill.plans.loading import write_changes
 from tastemill.plans.models import MOVIE_SUMS, load_model
 from tastemill.sources.scratch import materialize
 from tastemill.sources.store import TableStore
@@ -46,8 +47,7 @@ def learn_from_changes(
 
 def model_records(store: TableStore) -> UserRecords:
     """The stored ``ratings`` and ``user_factors`` as keyed state."""
-    tables = ("ratings", "user_factors")
-    return UserRecords(store, tables, _records(*map(store.read, tables)))
+    return UserRecords(store, ["ratings", "user_factors"], _records)
 
 
 def ratings_and_factors(records: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -61,9 +61,7 @@ def _records(ratings: DataFrame, users: DataFrame) -> DataFrame:
 
 
 def _learn(store: TableStore, state: UserRecords, batch: DataFrame, records: DataFrame) -> None:
-    stored = ratings_and_factors(records)[0].withColumnRenamed("rating", "before")
-    compared = batch.join(stored.hint("merge"), PAIR, "left")
-    changes = materialize(compared.where("rating IS DISTINCT FROM before"))
+    changes = materialize(effective_changes(ratings_and_factors(records)[0], batch))
     if changes.isEmpty():
         return
     model = load_model(store)
@@ -92,8 +90,7 @@ def _learn(store: TableStore, state: UserRecords, batch: DataFrame, records: Dat
     store.replace("movie_factors", transformed(sums, inverse))
     departed = old_users.join(new_users, "user_id", "anti")
     store.upsert("user_factors", new_users, ["user_id"], delete=departed)
-    rated = changes.where("NOT removed").select(*PAIR, "rating")
-    store.upsert("ratings", rated, PAIR, delete=changes.where("removed"))
+    write_changes(store, changes)
     emptied = departed.select("user_id")
     state.update(_records(new_ratings, new_users).unionByName(emptied, allowMissingColumns=True))
 

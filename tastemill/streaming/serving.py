@@ -1,4 +1,4 @@
-"""Streams that answer each arriving event once, from rules or a model stored beforehand."""
+"""Streams that answer each arriving event once, from stored rules, neighbours or factors."""
 
 from __future__ import annotations
 
@@ -11,6 +11,7 @@ from tastemill.operators.changes import added_ratings
 from tastemill.operators.factors.scoring import score_requests
 from tastemill.operators.mining.rules import rules_by_trigger, triggered_suggestions
 from tastemill.operators.ratings import PAIR
+from tastemill.operators.similarity.predictions import answer_from_offers, offers_by_user
 from tastemill.plans.models import load_model
 from tastemill.sources.store import TableStore
 from tastemill.streaming.factors import model_records, ratings_and_factors
@@ -30,7 +31,7 @@ def suggest_next_movies(
         suggestions = triggered_suggestions(batch, baskets, triggers)
         store.append("suggestions", suggestions.drop("movie_id"))
 
-    state = UserRecords(store, ["baskets"], store.read("baskets"))
+    state = UserRecords(store, ["baskets"], lambda baskets: baskets)
     events = added_ratings(changes).select("change_id", *PAIR)
     return state.start(events, events.dropDuplicates(["change_id"]), write_batch, every)
 
@@ -49,5 +50,25 @@ def answer_requests(
         answers = score_requests(batch, replace(model, users=users), ratings)
         store.append("answers", answers.drop(*PAIR))
 
-    new_requests = requests.select("request_id", *PAIR).dropDuplicates(["request_id"])
-    return model_records(store).start(requests, new_requests, write_batch, every)
+    return model_records(store).start(requests, _new(requests), write_batch, every)
+
+
+def answer_from_neighbors(
+    requests: DataFrame, store: TableStore, every: str | None = None
+) -> StreamingQuery:
+    """Append ``request_id, status, prediction, n_raters`` for each new request to ``answers``.
+
+    The store must hold the tables ``neighbors`` and ``ratings``. The neighbours' votes are pooled
+    in the user's own state, so a request takes one lookup, however many list the same neighbour.
+    After ``refresh_neighbors``, the next start answers from the new tables.
+    """
+
+    def write_batch(batch: DataFrame, offers: DataFrame) -> None:
+        store.append("answers", answer_from_offers(batch, offers).drop(*PAIR))
+
+    state = UserRecords(store, ["neighbors", "ratings"], offers_by_user)
+    return state.start(requests, _new(requests), write_batch, every)
+
+
+def _new(requests: DataFrame) -> DataFrame:
+    return requests.select("request_id", *PAIR).dropDuplicates(["request_id"])

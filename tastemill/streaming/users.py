@@ -11,6 +11,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from tastemill.sources.files import list_names
 from tastemill.sources.scratch import materialize
@@ -41,20 +42,25 @@ def start_with_users(
 
 
 class UserRecords:
-    """A copy of stored per-user ``tables`` in a stream's state, as one of ``records`` per user.
+    """A copy of stored per-user ``tables`` in a stream's state, as one record per user.
 
-    Records reach the state through numbered folders that the stream watches. All users are written
-    there once, and again only if another job has changed the tables. A folder that the stream has
-    not taken in yet, as when it replays a batch, is read directly.
+    Records reach the state through numbered folders that the stream watches. ``make_records`` gets
+    the tables and gives those of all users. It is called once, and again only if another job has
+    changed the tables. A folder that the stream has not taken in yet, as when it replays a batch,
+    is read directly.
     """
 
-    def __init__(self, store: TableStore, tables: Sequence[str], records: DataFrame) -> None:
+    def __init__(
+        self, store: TableStore, tables: Sequence[str], make_records: Callable[..., DataFrame]
+    ) -> None:
         self._store, self._tables, self._inbox = store, tables, f"{store.path}/user_records"
-        self._schema = records.withColumn("edition", F.lit(0)).schema
-        if store.notes.get("records_of") != store.revision(tables):
-            with store.transaction():
+        is_loaded = "record_schema" in store.notes
+        if not is_loaded or store.notes["records_of"] != store.revision(tables):
+            records = make_records(*map(store.read, tables))
+            with store.transaction(record_schema=records.schema.jsonValue()):
                 store.notes["waiting_editions"] = []
                 store.notes["first_edition"] = self.update(records)
+        self._schema = StructType.fromJson(store.notes["record_schema"]).add("edition", "integer")
 
     def update(self, records: DataFrame) -> int:
         """Overwrite some users' records, after the same change to the tables and in its commit."""

@@ -4,6 +4,7 @@ Baskets are ``{user: set of movies}`` and ratings ``{(user, movie): rating}``.
 """
 
 from collections import Counter, defaultdict
+from copy import copy
 from fractions import Fraction
 from itertools import combinations
 
@@ -161,6 +162,15 @@ class DenseModel:
         cells = zip(*np.nonzero((self.r == 0) & (self.scores != 0)))
         return {(self.users[u], self.movies[m]): float(self.scores[u, m]) for u, m in cells}
 
+    def folded_in(self, ratings):
+        """The same movies, with the users of other ``ratings`` fitted to them."""
+        other = copy(self)
+        other.users = sorted({user for user, _ in ratings})
+        other.r = other.matrix(ratings)
+        other.p = ridge(self.q, other.r.T)
+        other.scores = other.p @ self.q.T
+        return other
+
 
 def long_form(side, ids, factors):
     return {(side, id_, k): x for id_, row in zip(ids, factors) for k, x in enumerate(row)}

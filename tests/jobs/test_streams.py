@@ -13,7 +13,7 @@ from tastemill.operators.factors.als import AlsSettings, fit_als
 from tastemill.operators.mining.itemsets import SupportRule
 from tastemill.plans.mining import store_rules
 from tastemill.plans.models import load_model, save_model
-from tastemill.streaming import factors, lookalikes, ratings, serving, supports
+from tastemill.streaming import factors, lookalikes, picks, ratings, serving, supports
 from tastemill.streaming.backfill import backfill, plan_deliveries
 from tastemill.streaming.sink import STATE_SETTINGS, start_stream
 from tests import brute_force
@@ -187,7 +187,45 @@ def test_redelivered_and_stale_changes_move_no_factor(spark, store, deliver, tra
     assert components_of(load_model(store)) == learned
 
 
-@pytest.mark.parametrize("job", ["pairs", "suggestions", "answers", "learning"])
+def test_requests_follow_the_neighbours_as_last_refreshed(spark, store, deliver):
+    rated = {(1, 1): 1, (1, 101): 1, (2, 1): 2, (2, 101): 2, (2, 201): 4, (3, 1): 3, (3, 301): 5}
+    store.replace("ratings", rating_frame(spark, rated))
+    store.replace("neighbors", frame(spark, [(1, 2)], "user_id long, other_id long"))
+    batches = [[(1, 1, 201), (2, 1, 301)], [(1, 1, 201), (3, 1, 1), (4, 9, 1), (5, 1, None)]]
+    deliver(serving.answer_from_neighbors, [frame(spark, batch, REQUESTS) for batch in batches])
+
+    store.replace("ratings", store.read("ratings").where("user_id != 2"))
+    store.upsert("neighbors", frame(spark, [(1, 3)], "user_id long, other_id long"), ["user_id"])
+    later = frame(spark, [(6, 1, 201), (7, 1, 301), (8, 2, 1)], REQUESTS)
+    deliver(serving.answer_from_neighbors, [later])
+    assert tuples(store.read("answers").dropna()) == [(1, "scored", 4, 1), (7, "scored", 5, 1)]
+    statuses = "scored no_votes rated unknown unknown no_votes scored unknown".split()
+    assert tuples(store.read("answers")["request_id", "status"]) == list(enumerate(statuses, 1))
+
+
+def test_picks_follow_the_feed_and_a_new_training(spark, store, deliver, trained):
+    def assert_picks(model):
+        scores, found = model.predictions(), picks.current_picks(store)
+        assert mapping(found.drop("prediction"), 2) == brute_force.best_per_owner(scores, 3)
+
+    # User 0 rates their best pick, user 90 is new, user 91 rates an unknown movie, user 2 leaves.
+    best = brute_force.best_per_owner(trained.predictions(), 1)[0, 1]
+    first = [(1, 0, best, 1.5, 5), (2, 90, 1, 4.0, 5), (3, 91, 77, 4.0, 5)]
+    leaving = [(100 + n, *pair, "x", 5) for n, pair in enumerate(RATINGS) if pair[0] == 2]
+    second = [first[0], (4, 90, 1, "x", 2), (5, 90, 3, 2.0, 6), *leaving]
+    job = partial(picks.track_top_picks, k=3)
+    deliver(job, [change_frame(spark, batch) for batch in (first, second)])
+    current = {pair: rating for pair, rating in RATINGS.items() if pair[0] != 2}
+    current |= {(0, best): 1.5, (90, 1): 4.0, (90, 3): 2.0, (91, 77): 4.0}
+    assert mapping(store.read("ratings"), 2) == current
+    assert_picks(trained.folded_in(current))
+
+    save_model(store, fit_als(store.read("ratings"), AlsSettings(rank=3), iterations=1))
+    deliver(job, [change_frame(spark, first)])
+    assert_picks(brute_force.DenseModel(current, rank=3, iterations=1))
+
+
+@pytest.mark.parametrize("job", ["pairs", "suggestions", "answers", "votes", "picks", "learning"])
 def test_a_batch_of_500_users_reads_only_their_history(spark, store, deliver_in_one_run, job):
     baskets, rule = random_baskets(0, 10_000, range(300), 4), SupportRule(200)
     history = rating_frame(spark, {(user, m): 3 for user in baskets for m in baskets[user]})
@@ -197,17 +235,23 @@ def test_a_batch_of_500_users_reads_only_their_history(spark, store, deliver_in_
         "pairs": (partial(supports.track_pair_supports, rule=rule), changes[history.columns]),
         "suggestions": (serving.suggest_next_movies, changes),
         "answers": (serving.answer_requests, frame(spark, news, REQUESTS)),
+        "votes": (serving.answer_from_neighbors, frame(spark, news, REQUESTS)),
+        "picks": (picks.track_top_picks, changes),
         "learning": (factors.learn_from_changes, changes),
     }[job]
     if job == "suggestions":
         store_rules(store, basket_frame(spark, baskets), rule)
+    elif job == "votes":
+        store.replace("ratings", history)
+        store.replace("neighbors", spark.range(10_000).selectExpr("id user_id", "id % 7 other_id"))
     elif job != "pairs":
         save_model(store, fit_als(store.replace("ratings", history), iterations=1))
     deliver_in_one_run(start, [history if job == "pairs" else batch.limit(0)])
 
     # Any later attempt to read the history from its files fails, for they are emptied on purpose.
-    for table in ("data/baskets-", "data/ratings-", "data/user_factors-", "user_records/"):
-        for file in Path(store.path).glob(f"{table}*/*.parquet"):
+    tables = ("baskets", "ratings", "user_factors", "neighbors", "picks")
+    for folder in (*(f"data/{table}-" for table in tables), "user_records/"):
+        for file in Path(store.path).glob(f"{folder}*/*.parquet"):
             file.write_bytes(b"emptied")
     version, progress = store.version, deliver_in_one_run(start, [batch])
     assert store.version == version + 1

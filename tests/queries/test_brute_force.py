@@ -265,6 +265,12 @@ def test_every_request_is_answered_once(result, model, ratings, data_dir):
     assert_close(keyed(result.drop_null(), 1), scores)
 
 
+@checks(streams.stream_top_picks)
+def test_streamed_picks_are_those_of_the_changed_ratings(result, model, changed):
+    assert columns_of(result) == "user_id int64, rank int64, movie_id int64, prediction double"
+    assert_best(result, model.folded_in(changed).predictions(), 10)
+
+
 @checks(streams.stream_online_factors)
 def test_online_learning_ends_with_movies_fitted_to_all_users(result, changed):
     dense, values = DenseModel(changed), keyed(result, 3)
