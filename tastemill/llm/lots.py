@@ -20,6 +20,12 @@ from tastemill.sources.scratch import scratch_path
 # Lots fall into buckets by a hash, so spare buckets keep most of them apart. The limit is Spark's.
 _BUCKETS_PER_LOT, _MAX_BUCKETS = 2, 100_000
 
+# Spark shuffles even a bucketed table if it has fewer buckets than a shuffle has partitions.
+_SHUFFLE_WIDTHS = (
+    "spark.sql.shuffle.partitions",
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum",
+)
+
 
 def staged_in_lots(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared checkpoint folder, bucketed by a new column ``lot``.
@@ -27,7 +33,8 @@ def staged_in_lots(rows: DataFrame) -> DataFrame:
     Spark learns of buckets only from its catalogue, so the table is listed there until opened.
     """
     spark, name = rows.sparkSession, f"lots_{uuid.uuid4().hex}"
-    n_buckets = min(_BUCKETS_PER_LOT * max(rows.rdd.getNumPartitions(), 1), _MAX_BUCKETS)
+    fewest = max(int(spark.conf.get(setting) or 1) for setting in _SHUFFLE_WIDTHS)
+    n_buckets = min(max(_BUCKETS_PER_LOT * rows.rdd.getNumPartitions(), fewest), _MAX_BUCKETS)
     writer = rows.withColumn("lot", F.spark_partition_id()).write.bucketBy(n_buckets, "lot")
     writer.saveAsTable(name, "parquet", path=scratch_path(spark, "lots"), compression="zstd")
     try:

@@ -68,9 +68,11 @@ def test_the_store_holds_each_chunk_once_and_gives_the_texts_back(spark, hash_bi
     assert restored == Counter((doc_id, normalised(text)) for doc_id, text in DOCS)
 
 
-def test_recurring_chunks_are_picked_where_they_lie_without_any_broadcast(spark):
+@pytest.mark.parametrize("n_lots", [2, 6])
+def test_recurring_chunks_are_picked_where_they_lie_without_any_broadcast(spark, n_lots):
     # Each row has a chunk of its own, one that all have, and one that a row of another lot has.
-    rows = spark.range(0, 600, 1, 6).selectExpr("id AS row", "array(id, -1, -2 - id % 300) hashes")
+    hashes = "array(id, -1, -2 - id % 300) AS hashes"
+    rows = spark.range(0, 600, 1, n_lots).selectExpr("id AS row", hashes)
     chunked = staged_in_lots(rows.selectExpr("*", "cast(hashes AS array<string>) AS contents"))
     with lots_in_place(spark):
         picked = recurring_chunks(chunked)
