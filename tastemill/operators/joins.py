@@ -30,6 +30,9 @@ MAX_HOT_KEYS = 200_000
 # Beyond the session's number of tasks, there is one for every so many tiles of hot keys.
 TILES_PER_TASK = 64
 
+# A task that sorts its rows into runs gets about this many entries.
+ENTRIES_PER_TASK = 1 << 21
+
 _SINGLE_TILE = {"_row_count": 1, "_column_count": 1}
 
 
@@ -52,6 +55,12 @@ def spread(rows: DataFrame, *keys: str, n_tiles: int = 0) -> DataFrame:
     return rows.repartition(max(task_count(rows.sparkSession), n_tiles // TILES_PER_TASK), *keys)
 
 
+def in_runs(rows: DataFrame, key: str, n_entries: int) -> DataFrame:
+    """Each key's rows in one run, over as many tasks as about ``n_entries`` in all call for."""
+    n_tasks = max(task_count(rows.sparkSession), n_entries // ENTRIES_PER_TASK)
+    return rows.repartition(n_tasks, key).sortWithinPartitions(key)
+
+
 def grid_tiles(is_left: str, identity: str, height: Column, width: Column) -> Column:
     """The tiles that a row goes to: one row of the grid if it ``is_left``, else one column."""
     width = width.cast("long")

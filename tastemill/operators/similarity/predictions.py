@@ -2,17 +2,28 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tastemill.functions.kernels.batches import whole_groups
+from tastemill.functions.kernels.votes import pooled_votes
 from tastemill.functions.minhash import DEFAULT_BANDING, Banding
-from tastemill.operators.joins import salted_join, tiled_join
+from tastemill.functions.numbers import total
+from tastemill.operators.joins import Lookup, in_runs, salted_join, tiled_join
 from tastemill.operators.ratings import PAIR, distinct_ids, profile_baskets, rating_profiles
 from tastemill.operators.similarity.lsh import lsh_index
 from tastemill.operators.similarity.neighbors import top_neighbors
 from tastemill.operators.similarity.pairs import USER_PAIR
 from tastemill.sources.scratch import materialize
 
+# The votes for a user with more neighbours than this are first added up over many tasks.
+MANY_NEIGHBORS = 256
+
+_BATCH_ROWS = 4096
+
 
 def neighbor_predictions(neighbors: DataFrame, profiles: DataFrame) -> DataFrame:
     """``user_id, movie_id, prediction, n_raters`` for what a neighbour rated and the user did not.
@@ -20,20 +31,48 @@ def neighbor_predictions(neighbors: DataFrame, profiles: DataFrame) -> DataFrame
     The prediction is the plain mean over the ``n_raters`` neighbours who rated the movie; ratings
     that add up to zero give no row. ``neighbors`` lists each pair once and is read more than once.
     """
+    return neighbor_offers(neighbors, profiles).selectExpr("user_id", "inline(offers)")
+
+
+def neighbor_offers(neighbors: DataFrame, profiles: DataFrame) -> DataFrame:
+    """``user_id, offers``: each user's ``neighbor_predictions`` in one list.
+
+    A neighbour's profile moves as one row, and votes are added up for a few users at a time.
+    """
+
+    def pool(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in whole_groups(batches, ["user_id"], _BATCH_ROWS):
+            yield from pooled_votes(block)
+
+    pairs = neighbors.select(*USER_PAIR)
+    counts, has_many = pairs.groupBy("user_id").count(), F.col("count") > MANY_NEIGHBORS
+    n_profiles, n_busy = counts.agg(total(F.col("count") + 1), F.count_if(has_many)).first()
+    mean_size = profiles.agg(F.avg(F.size("profile"))).first()[0] or 0
+
+    lists = profiles.selectExpr("user_id", "profile.movie_id AS movies", "profile.rating AS sums")
+    own = lists.join(distinct_ids(pairs, "user_id"), "user_id", "semi")
+    votes = own.selectExpr("*", "0L AS n_raters")
+    if n_busy:
+        busy = Lookup.of(counts.where(has_many))
+        votes = votes.union(_summed_votes(busy.attach(pairs, ["user_id"], "semi"), profiles))
+        pairs = busy.attach(pairs, ["user_id"], "anti")
+    followed = salted_join(pairs, lists.withColumnRenamed("user_id", "other_id"), ["other_id"])
+    votes = votes.union(followed.selectExpr(*lists.columns, "1L"))
+
+    user, movie = (kind for _, kind in votes.selectExpr("user_id", "movies[0]").dtypes)
+    offer = f"struct<movie_id: {movie}, prediction: double, n_raters: long>"
+    together = in_runs(votes, "user_id", int(n_profiles * mean_size))
+    return together.mapInArrow(pool, f"user_id {user}, offers array<{offer}>")
+
+
+def _summed_votes(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
+    """One row of votes per user and movie, however many of their neighbours rated it."""
     followed = profiles.selectExpr("user_id AS other_id", "inline(profile)")
-    votes = tiled_join(neighbors.select(*USER_PAIR), followed, ["other_id"])
-    own = profiles.join(distinct_ids(neighbors, "user_id"), "user_id", "semi")
     return (
-        votes.selectExpr(*PAIR, "rating", "false AS is_own")
-        .union(own.selectExpr("user_id", "inline(profile)", "true"))
+        tiled_join(pairs, followed, ["other_id"])
         .groupBy(*PAIR)
-        .agg(
-            F.sum("rating").alias("rating_sum"),
-            F.count("*").alias("n_raters"),
-            F.bool_or("is_own").alias("is_own"),
-        )
-        .where("NOT is_own AND rating_sum != 0")
-        .selectExpr(*PAIR, "rating_sum / n_raters AS prediction", "n_raters")
+        .agg(F.sum("rating").alias("rating_sum"), F.count("*").alias("n_raters"))
+        .selectExpr("user_id", "array(movie_id)", "array(rating_sum)", "n_raters")
     )
 
 

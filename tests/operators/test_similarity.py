@@ -13,6 +13,7 @@ from tastemill.functions.kernels.batches import flatten, group_starts
 from tastemill.functions.kernels.postings import PostingLists
 from tastemill.functions.minhash import DEFAULT_BANDING, Banding, HashFamily, wide_family
 from tastemill.functions.numbers import total
+from tastemill.operators import joins
 from tastemill.operators.copies import distinct_baskets
 from tastemill.operators.ratings import rating_profiles
 from tastemill.operators.similarity import (
@@ -22,6 +23,7 @@ from tastemill.operators.similarity import (
     near_copies,
     neighbors,
     pairs,
+    predictions,
     recall,
     signatures,
 )
@@ -302,3 +304,16 @@ def test_recall_counts_a_tie_as_found_and_an_empty_list_as_missed(spark):
     users = frame(spark, [(1,), (3,), (3,), (4,), (5,), (99,), (None,)], "user_id long")
     report = recall.neighbor_recall(basket_frame(spark, held), users, {"first": banding}, k=1)
     assert tuples(report) == [("first", 2, 2, 2, 1, 0.5, 0.5), ("first", 4, 1, 1, 0, 0, 1 / 3)]
+
+
+@pytest.mark.parametrize("many_neighbors", [2, 256])
+def test_more_votes_are_pooled_in_more_tasks(spark, monkeypatch, many_neighbors):
+    monkeypatch.setattr(joins, "ENTRIES_PER_TASK", 2)
+    monkeypatch.setattr(predictions, "MANY_NEIGHBORS", many_neighbors)
+    ratings = {(user, movie): user + movie for user in range(4) for movie in range(user, user + 3)}
+    follows = [(0, 1), (0, 2), (0, 3), (1, 0), (2, 99), (None, 3)]
+    profiles = materialize(rating_profiles(rating_frame(spark, ratings)))
+    found = neighbor_predictions(frame(spark, follows, "user_id long, other_id long"), profiles)
+    nameless = [(None, movie, 3 + movie, 1) for movie in (3, 4, 5)]
+    assert tuples(found) == [*nameless, (0, 3, 5, 3), (0, 4, 6.5, 2), (0, 5, 8, 1)]
+    assert found.rdd.getNumPartitions() == max(15, joins.task_count(spark))
