@@ -24,6 +24,9 @@ from tastemill.sources.scratch import materialize
 # Up to this many users, comparing everybody in a bucket costs less than filing them by movie.
 SMALL_BUCKET = 1024
 
+# Leading with a hash lets a sort decide almost every comparison of baskets on one number.
+_BASKET = ["digest", "movies"]
+
 
 def top_neighbors(index: DataFrame, k: int = 3, queries: DataFrame | None = None) -> DataFrame:
     """The ``k`` most similar users among those who share a bucket; similarity 0 qualifies.
@@ -36,7 +39,9 @@ def top_neighbors(index: DataFrame, k: int = 3, queries: DataFrame | None = None
     filed = lsh_buckets(users)
     crowded = Lookup.of(bucket_sizes(users).where(F.col("bucket_size") > SMALL_BUCKET))
     small = crowded.attach(filed, BUCKET, "anti").withColumn("size", F.size("movies"))
-    matches = tile_matches(small, BUCKET, places)
+    # A probe that is a member finds itself in every band. One such match is enough.
+    own = users.where("is_probe AND is_member").selectExpr("user_id", "user_id AS other_id", "1D")
+    matches = tile_matches(small, BUCKET, places).where("user_id != other_id").union(own)
     if crowded.n_rows:
         crowds = materialize(_without_second_meetings(crowded.attach(filed, BUCKET, "semi")))
         best = search_audiences(crowds, places, BUCKET, matches.union(_strangers(crowds, places)))
@@ -58,20 +63,27 @@ def _probes_and_members(
     index: DataFrame, queries: DataFrame | None, places: int, columns: list[str]
 ) -> DataFrame:
     def largest_ids(rows: DataFrame, n: int) -> DataFrame:
-        return top_k(rows.select("user_id", *columns), ["movies"], [F.desc("user_id")], n)
+        baskets = _with_digest(rows.select("user_id", *columns))
+        return top_k(baskets, _BASKET, [F.desc("user_id")], n)
 
     members = largest_ids(index, places).withColumn("is_member", F.lit(True))
     if queries is None:
-        return members.withColumn("is_probe", F.col("rank") == 1).drop("rank")
-    probes = largest_ids(queries, 1).select("user_id", F.struct(*columns).alias("probe"))
-    return members.join(probes, "user_id", "full").selectExpr(
-        "user_id",
-        *(f"coalesce({name}, probe.{name}) AS {name}" for name in columns),
+        return members.withColumn("is_probe", F.col("rank") == 1).drop("rank", "digest")
+    # Both sides lie by basket already. A basket's first member, if it has any, is also its probe.
+    rest = [name for name in ("user_id", *columns) if name != "movies"]
+    probes = largest_ids(queries, 1).select(*_BASKET, F.struct(*rest).alias("probe"))
+    return members.join(probes, _BASKET, "full").selectExpr(
+        *(f"coalesce({name}, probe.{name}) AS {name}" for name in rest),
+        "movies",
         "is_member IS NOT NULL AS is_member",
-        "probe IS NOT NULL AS is_probe",
+        "probe IS NOT NULL AND coalesce(rank, 1) = 1 AS is_probe",
     )
 
 
+def _with_digest(baskets: DataFrame) -> DataFrame:
+    return baskets.withColumn("digest", F.xxhash64(F.col("movies").cast("array<long>")))
+
+
 def _without_second_meetings(filed: DataFrame) -> DataFrame:
     """Keep a crowd that agrees on several bands from being searched in each of them.
 
@@ -109,10 +121,11 @@ def _strangers(crowds: DataFrame, places: int) -> DataFrame:
 
 def _neighbors_per_user(best: DataFrame, probes: DataFrame, users: DataFrame, k: int) -> DataFrame:
     in_order = F.sort_array(F.collect_list(F.struct("jaccard", "other_id")), asc=False)
-    lists = best.groupBy("user_id").agg(in_order.alias("matches")).join(probes, "user_id")
-    shared = salted_join(
-        users.select("user_id", "movies"), lists.select("movies", "matches"), ["movies"]
-    )
+    lists = best.groupBy("user_id").agg(in_order.alias("matches")).toDF("probe_id", "matches")
+    asking = _with_digest(users.select("user_id", "movies"))
+    named = _with_digest(probes.where("is_probe").selectExpr("user_id AS probe_id", "movies"))
+    stand_ins = materialize(salted_join(asking, named, _BASKET).select("user_id", "probe_id"))
+    shared = salted_join(stand_ins, lists, ["probe_id"])
     others = f"slice(filter(matches, match -> match.other_id != user_id), 1, {k})"
     return shared.selectExpr("user_id", f"posexplode({others}) AS (position, match)").selectExpr(
         "user_id", "position + 1L AS rank", "match.other_id", "match.jaccard"

@@ -20,6 +20,10 @@ from tastemill.sources.store import TableStore
 
 _PLACE = ["user_id", "rank"]
 
+# If more than this share of the baskets changed, nearly everybody shares a bucket with one of them,
+# and one search of the whole index moves less data than two searches of nearly all of it.
+BULK_SHARE = 0.25
+
 
 def store_index(store: TableStore, baskets: DataFrame, banding: Banding = DEFAULT_BANDING) -> None:
     """Write the table ``index``, together with the hashes that later lookups must use."""
@@ -52,12 +56,14 @@ def refresh_neighbors(store: TableStore, baskets: DataFrame) -> DataFrame:
     """Bring ``index`` and ``neighbors`` in line with ``baskets``, as a full rebuild would.
 
     Users whose basket changed are searched in full. Their bucket mates meet only the changed
-    baskets, unless they lose a listed neighbour and none of those makes up for it. Returns
-    ``user_id, rank, old_other_id, new_other_id`` for the places whose neighbour changed.
+    baskets, unless they lose a listed neighbour and none of those makes up for it. Beyond
+    ``BULK_SHARE`` of changed baskets, everybody is searched once instead. Either way only changes
+    are written. Returns ``user_id, rank, old_other_id, new_other_id`` for the places whose
+    neighbour changed.
     """
-    old_baskets = store.read("index").selectExpr("user_id", "movies AS old_movies", "buckets")
+    old_baskets = store.read("index").selectExpr("user_id", "movies AS old_movies")
     both = baskets.join(old_baskets, "user_id", "full")
-    changed = materialize(both.where("movies IS DISTINCT FROM old_movies"))
+    changed = materialize(both.where("movies IS DISTINCT FROM old_movies").drop("old_movies"))
     if changed.isEmpty():
         places = store.read("neighbors").limit(0).withColumn("old_other_id", F.col("other_id"))
     else:
@@ -75,7 +81,24 @@ def _apply_changed_baskets(store: TableStore, changed: DataFrame) -> DataFrame:
     gone = changed.where("movies IS NULL").select("user_id")
     store.upsert("index", entered, ["user_id"], delete=gone)
 
-    index, k, stored = materialize(store.read("index")), store.notes["k"], store.read("neighbors")
+    index, stored = materialize(store.read("index")), store.read("neighbors")
+    if changed.count() > BULK_SHARE * index.count():
+        old, new = stored, top_neighbors(index, store.notes["k"])
+    else:
+        old, new = _affected_lists(store, index, changed, entered)
+    both = new.join(old.toDF(*_PLACE, "old_other_id", "old_jaccard"), _PLACE, "full")
+    differs = "other_id IS DISTINCT FROM old_other_id OR jaccard != old_jaccard"
+    places = materialize(both.where(differs))
+    filled = places.select(old.columns).dropna()
+    store.upsert("neighbors", filled, _PLACE, delete=places.where("other_id IS NULL"))
+    return places
+
+
+def _affected_lists(
+    store: TableStore, index: DataFrame, changed: DataFrame, entered: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """The old and the new neighbours of the users whom the ``changed`` baskets can affect."""
+    k, stored = store.notes["k"], store.read("neighbors")
     mates = materialize(_bucket_mates(index, entered).join(changed, "user_id", "anti"))
     outdated = materialize(reverse_neighbors(store, changed))
     affected = (rows.select("user_id") for rows in (changed, mates, outdated))
@@ -86,14 +109,7 @@ def _apply_changed_baskets(store: TableStore, changed: DataFrame) -> DataFrame:
 
     searched = materialize(_unsure(standing, merged, k).union(entered.select("user_id")))
     found = top_neighbors(index, k, materialize(index.join(searched, "user_id", "semi")))
-    places = materialize(
-        found.unionByName(merged.join(searched, "user_id", "anti"))
-        .join(old.toDF(*_PLACE, "old_other_id", "old_jaccard"), _PLACE, "full")
-        .where("other_id IS DISTINCT FROM old_other_id OR jaccard != old_jaccard")
-    )
-    filled = places.select(old.columns).dropna()
-    store.upsert("neighbors", filled, _PLACE, delete=places.where("other_id IS NULL"))
-    return places
+    return old, found.unionByName(merged.join(searched, "user_id", "anti"))
 
 
 def _unsure(old: DataFrame, merged: DataFrame, k: int) -> DataFrame:

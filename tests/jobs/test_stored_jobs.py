@@ -188,3 +188,20 @@ def test_newcomers_are_added_once_and_nobody_else_moves(spark, store):
     assert [models.add_newcomers(store, arrivals).count() for _ in range(2)] == [1, 0]
     expected = before | {("user", 900, k): before["user", 0, k] for k in range(2)}
     assert_close(components_of(models.load_model(store)), expected)
+
+
+@pytest.mark.parametrize(("bulk_share", "n_searches"), [(0, 1), (2, 2)])
+def test_many_changes_take_one_search(spark, store, monkeypatch, bulk_share, n_searches):
+    lookalikes.store_index(store, basket_frame(spark, BEFORE))
+    lookalikes.store_neighbors(store)
+    searches, search = [], lookalikes.top_neighbors
+
+    def recording(*arguments):
+        searches.append(arguments)
+        return search(*arguments)
+
+    monkeypatch.setattr(lookalikes, "top_neighbors", recording)
+    monkeypatch.setattr(lookalikes, "BULK_SHARE", bulk_share)
+    lookalikes.refresh_neighbors(store, basket_frame(spark, AFTER))
+    assert mapping(store.read("neighbors"), 2) == brute_force.neighbors(AFTER)
+    assert len(searches) == n_searches
