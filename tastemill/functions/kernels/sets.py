@@ -3,19 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 
 from tastemill.functions.kernels.batches import flatten, to_matrix, to_vectors
-from tastemill.functions.kernels.ragged import ranges, runs
+from tastemill.functions.kernels.ragged import places, ranges, runs
 
-# Small groups are compared about this many rows at a time.
-_PACK_ROWS = 256
-
-# Probes are taken in runs of about this many movies, and scored in chunks that fit a CPU cache.
-_RUN_MOVIES = 8192
+# Work is done in chunks of about this many numbers, which fit a CPU cache.
 _CHUNK_CELLS = 100_000
 
 
@@ -59,52 +54,63 @@ def top_jaccard(
     group = np.repeat(np.arange(len(group_sizes)), group_sizes)
     ids, is_probe, is_member = (np.asarray(rows[c]) for c in ("user_id", "is_probe", "is_member"))
     (movies, lengths), sizes = flatten(rows["movies"]), np.asarray(rows["size"])
-    starts = np.cumsum(lengths) - lengths
-
-    def baskets(chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        return movies[ranges(starts[chosen], lengths[chosen])], lengths[chosen]
-
-    for groups in runs(group_sizes, _PACK_ROWS):
-        pack = np.arange(*np.searchsorted(group, [groups.start, groups.stop]))
-        members, all_probes = pack[is_member[pack]], pack[is_probe[pack]]
-        all_probes = all_probes[np.argsort(-lengths[all_probes])]
+    starts, movies = np.cumsum(lengths) - lengths, _slots(movies)
+    n_members = np.bincount(group[is_member], minlength=len(group_sizes))
+    weights = np.bincount(group, lengths, len(group_sizes)) + group_sizes * n_members // 4
+
+    for groups in _packs(n_members, weights):
+        pack = ranges(group_starts[groups], group_sizes[groups])
+        homes = np.repeat(np.arange(len(groups)), group_sizes[groups])
+        asking, held = np.flatnonzero(is_probe[pack]), np.flatnonzero(is_member[pack])
+        seats = np.full((len(groups), -(-n_members[groups].max() // 8) * 8), -1)
+        seats[homes[held], places(n_members[groups])] = held
+        keys = np.repeat(homes, lengths[pack]) << 32 | movies[ranges(starts[pack], lengths[pack])]
+        common = _overlaps(_slots(keys), lengths[pack], asking, seats)
+
+        probes, homes = pack[asking], homes[asking]
         # Single precision tells apart all fractions whose denominators are at most 2048.
         exact = np.float32 if sizes[pack].max() <= 1024 else np.float64
-        for chunk, common in _overlaps(*baskets(all_probes), *baskets(members)):
-            probes = all_probes[chunk]
-            # This ratio grows with the Jaccard similarity, and is cheaper.
-            score = np.add.outer(sizes[probes].astype(exact), sizes[members].astype(exact))
-            np.divide(common, score, out=score)
-            if groups.stop - groups.start > 1:
-                score[group[probes, None] != group[members]] = -1
-            for _ in range(min(k, len(members))):
-                best = np.arange(len(probes)), score.argmax(axis=1)
-                found, score[best] = score[best] >= 0, -1
-                own, other, shared = probes[found], members[best[1][found]], common[best][found]
-                yield ids[own], ids[other], shared / (sizes[own] + sizes[other] - shared)
+        # This ratio grows with the Jaccard similarity, and is cheaper.
+        score = sizes[pack[seats]].astype(exact)[homes] + sizes[probes, None].astype(exact)
+        np.divide(common, score, out=score)
+        # Empty seats score 0 and come last, so they are taken only after all members.
+        for place in range(min(k, n_members[groups].max())):
+            best = np.arange(len(probes)), score.argmax(axis=1)
+            found, score[best] = (score[best] >= 0) & (place < n_members[groups][homes]), -1
+            own, shared = probes[found], common[best][found]
+            other = pack[seats[homes, best[1]][found]]
+            yield ids[own], ids[other], shared / (sizes[own] + sizes[other] - shared)
+
+
+def _packs(n_members: np.ndarray, weights: np.ndarray) -> Iterator[np.ndarray]:
+    """The groups that have members, in packs of about the same width."""
+    widths = np.frexp((n_members + 7) // 8)[1]
+    for width in np.unique(widths[n_members > 0]):
+        alike = np.flatnonzero(widths == width)
+        yield from (alike[run] for run in runs(weights[alike], _CHUNK_CELLS))
 
 
 def _overlaps(
-    movies: np.ndarray, sizes: np.ndarray, other_movies: np.ndarray, other_sizes: np.ndarray
-) -> Iterator[tuple[slice, np.ndarray]]:
-    """Runs of baskets, the longest first, with the movies each shares with each other basket."""
-    encoded = pa.array(np.concatenate([movies, other_movies])).dictionary_encode()
-    slots, other_slots = np.split(np.asarray(encoded.indices), [len(movies)])
-    others = np.repeat(np.arange(len(other_sizes)), other_sizes)
-    starts = np.cumsum(sizes) - sizes
-    for run in runs(sizes, _RUN_MOVIES):
-        run_slots = slots[starts[run.start] :][: sizes[run].sum()]
-        wanted, lines = np.unique(run_slots, return_inverse=True)
-        # One line of zeros and ones per wanted movie, and a last one that takes all the others.
-        line_of = np.full(len(encoded.dictionary), len(wanted))
-        line_of[wanted] = np.arange(len(wanted))
-        count_type = np.min_scalar_type(sizes[run].max())
-        holders = np.zeros((len(wanted) + 1, len(other_sizes)), count_type)
-        holders[line_of[other_slots], others] = 1
-        for chunk in runs(np.full(len(sizes[run]), len(other_sizes)), _CHUNK_CELLS):
-            common = []
-            for size, alike in groupby(sizes[run][chunk].tolist()):
-                taken = lines[: size * len(list(alike))].reshape(-1, size)
-                lines = lines[taken.size :]
-                common.append(holders[taken.T].sum(axis=0, dtype=count_type))
-            yield slice(run.start + chunk.start, run.start + chunk.stop), np.vstack(common)
+    slots: np.ndarray, lengths: np.ndarray, probes: np.ndarray, seats: np.ndarray
+) -> np.ndarray:
+    """How many slots each probe shares with the basket on each seat of its own group.
+
+    ``seats`` has a line of baskets per group, filled up with -1, and no two groups share a slot.
+    The counts of several seats lie side by side in one 64-bit word and are added up together.
+    """
+    count_type, starts = np.min_scalar_type(lengths.max()), np.cumsum(lengths) - lengths
+    n_lanes, n_slots = 8 // count_type.itemsize, slots.max(initial=0) + 1
+    asked, filled = slots[ranges(starts[probes], lengths[probes])], lengths[probes] > 0
+    firsts = (np.cumsum(lengths[probes]) - lengths[probes])[filled]
+    words = np.zeros((seats.shape[1] // n_lanes, len(probes)), np.uint64)
+    for word, seated in zip(words, np.hsplit(seats, len(words)), strict=True):
+        members, lanes = seated[seated >= 0], np.nonzero(seated >= 0)[1]
+        held = slots[ranges(starts[members], lengths[members])]
+        holders = np.zeros(n_slots, np.uint64)
+        holders.view(count_type)[held * n_lanes + np.repeat(lanes, lengths[members])] = 1
+        word[filled] = np.add.reduceat(holders.take(asked), firsts)
+    return words.T.ravel().view(count_type).reshape(len(probes), seats.shape[1])
+
+
+def _slots(values: np.ndarray) -> np.ndarray:
+    return np.asarray(pa.array(values).dictionary_encode().indices, np.int64)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tastemill.operators.joins import Lookup, salted_join
 from tastemill.operators.ranking import top_k
 from tastemill.operators.similarity.audiences import search_audiences
-from tastemill.operators.similarity.lsh import BUCKET, bucket_sizes, lsh_buckets
+from tastemill.operators.similarity.lsh import BUCKET, lsh_buckets
 from tastemill.operators.similarity.tiles import best_matches, tile_matches
 from tastemill.sources.scratch import materialize
 
@@ -36,14 +36,15 @@ def top_neighbors(index: DataFrame, k: int = 3, queries: DataFrame | None = None
     """
     places = k + 1
     users = materialize(_probes_and_members(index, queries, places, ["movies", "buckets"]))
-    filed = lsh_buckets(users)
-    crowded = Lookup.of(bucket_sizes(users).where(F.col("bucket_size") > SMALL_BUCKET))
-    small = crowded.attach(filed, BUCKET, "anti").withColumn("size", F.size("movies"))
+    # Buckets are counted by a short hash. Two that share it may just be searched the other way.
+    filed = lsh_buckets(users).withColumn("tag", F.hash(*BUCKET))
+    crowded = Lookup.of(filed.groupBy("tag").count().where(F.col("count") > SMALL_BUCKET))
+    small = crowded.attach(filed, ["tag"], "anti").withColumn("size", F.size("movies"))
     # A probe that is a member finds itself in every band. One such match is enough.
     own = users.where("is_probe AND is_member").selectExpr("user_id", "user_id AS other_id", "1D")
     matches = tile_matches(small, BUCKET, places).where("user_id != other_id").union(own)
     if crowded.n_rows:
-        crowds = materialize(_without_second_meetings(crowded.attach(filed, BUCKET, "semi")))
+        crowds = materialize(_without_second_meetings(crowded.attach(filed, ["tag"], "semi")))
         best = search_audiences(crowds, places, BUCKET, matches.union(_strangers(crowds, places)))
     else:
         best = best_matches(matches, places)

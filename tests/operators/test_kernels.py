@@ -148,3 +148,28 @@ def test_z_order_visits_the_quadrants_in_turn():
     points = np.array([[0.1, 0.1], [0.4, 0.4], [0.1, 0.9], [0.9, 0.1], [0.6, 0.6], [1.0, 1.0]])
     keys = dense.z_order_keys(points).to_pylist()
     assert keys == sorted(set(keys))
+
+
+@pytest.mark.parametrize("n_shared", [1, 300])
+def test_baskets_are_compared_only_within_their_own_group(n_shared):
+    sizes = np.array([3] * 100 + [20, 1])
+    groups = np.repeat(np.arange(len(sizes)), sizes)
+    baskets = [{*range(n_shared), *range(1000, 1000 + user % 7)} for user in range(len(groups))]
+    rows = {"user_id": range(len(groups)), "movies": lists_of(baskets)}
+    rows |= {"size": list(map(len, baskets)), "is_probe": groups != 0, "is_member": groups != 1}
+    n_cells, overlaps = [], sets._overlaps
+
+    def counted(*arguments):
+        common = overlaps(*arguments)
+        n_cells.append(common.size)
+        return common
+
+    with patch.object(sets, "_overlaps", counted):
+        found = list(sets.top_jaccard(pa.table(rows), np.cumsum(sizes) - sizes, 4))
+    expected = []
+    for user in np.flatnonzero(groups > 1):
+        mates = np.flatnonzero(groups == groups[user])
+        scores = (-float(brute_force.jaccard(baskets[user], baskets[mate])) for mate in mates)
+        expected += [(user, mate, -score) for score, mate in sorted(zip(scores, mates))[:4]]
+    assert sorted(match for columns in found for match in zip(*columns)) == sorted(expected)
+    assert sum(n_cells) < 10 * len(groups)
