@@ -23,6 +23,7 @@ from tastemill.functions.kernels.ragged import places, ranges, run_starts, runs
 POPULAR_MOVIES = 256
 
 _POSTINGS_AT_ONCE = 1 << 17
+_PROBE_MOVIES_AT_ONCE = 1 << 16
 
 
 class _Ranked(NamedTuple):
@@ -62,6 +63,11 @@ class PostingLists:
 
         ``probes`` has ``user_id, movies`` and a ``bar`` to reach. Ties go to the larger id.
         """
+        lots = runs(flatten(probes["movies"])[1] + self._k, _PROBE_MOVIES_AT_ONCE) or [slice(0)]
+        found = [self._search_lot(probes[lot]) for lot in lots]
+        return [np.concatenate(column) for column in zip(*found, strict=True)]
+
+    def _search_lot(self, probes: pa.Table) -> list[np.ndarray]:
         asked = self._ranked(probes["movies"])
         best = _Leaders(np.asarray(probes["bar"]).copy(), self._ids, self._k)
         self._count_rare_movies(asked, best)

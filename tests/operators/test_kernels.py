@@ -1,5 +1,6 @@
 """The NumPy helpers, on generated blocks."""
 
+import tracemalloc
 from unittest.mock import patch
 
 import numpy as np
@@ -173,3 +174,21 @@ def test_baskets_are_compared_only_within_their_own_group(n_shared):
         expected += [(user, mate, -score) for score, mate in sorted(zip(scores, mates))[:4]]
     assert sorted(match for columns in found for match in zip(*columns)) == sorted(expected)
     assert sum(n_cells) < 10 * len(groups)
+
+
+def test_working_memory_of_a_search_does_not_grow_with_its_probes():
+    def baskets(n):
+        movies = (np.arange(n)[:, None] * 7 + np.arange(50)) % 5000
+        return pa.table({"user_id": range(n), "movies": batches.to_vectors(movies)})
+
+    def peak_bytes(n):
+        probes = baskets(n).append_column("bar", pa.array(np.zeros(n)))
+        tracemalloc.start()
+        try:
+            assert lists.search(probes)[0].tolist() == list(range(n))
+            return tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    lists = postings.PostingLists(baskets(715), 1)
+    assert peak_bytes(20_000) < 1.5 * peak_bytes(2000)
