@@ -82,9 +82,7 @@ def offers_by_user(neighbors: DataFrame, ratings: DataFrame) -> DataFrame:
     A row holds no more than the baskets of the user and of their few neighbours.
     """
     profiles = materialize(rating_profiles(ratings))
-    offers = F.collect_list(F.struct("movie_id", "prediction", "n_raters")).alias("offers")
-    lists = neighbor_predictions(neighbors, profiles).groupBy("user_id").agg(offers)
-    return profile_baskets(profiles).join(lists, "user_id", "left")
+    return profile_baskets(profiles).join(neighbor_offers(neighbors, profiles), "user_id", "left")
 
 
 def answer_from_offers(requests: DataFrame, offers: DataFrame) -> DataFrame:

@@ -38,6 +38,7 @@ from tests.helpers import (
     basket_frame,
     frame,
     mapping,
+    plan_of,
     random_baskets,
     random_ratings,
     rating_frame,
@@ -317,3 +318,17 @@ def test_more_votes_are_pooled_in_more_tasks(spark, monkeypatch, many_neighbors)
     nameless = [(None, movie, 3 + movie, 1) for movie in (3, 4, 5)]
     assert tuples(found) == [*nameless, (0, 3, 5, 3), (0, 4, 6.5, 2), (0, 5, 8, 1)]
     assert found.rdd.getNumPartitions() == max(15, joins.task_count(spark))
+
+
+def test_offers_reach_their_user_without_becoming_rows(spark):
+    ratings = rating_frame(spark, {(1, 10): 4, (2, 10): 1, (2, 20): 3, (3, 20): 4})
+    follows = frame(spark, [(1, 2), (1, 3), (2, 3)], "user_id long, other_id long")
+    offers = predictions.offers_by_user(follows, ratings)
+    assert "Generate" not in plan_of(offers) and "collect_list" not in plan_of(offers)
+    requests = frame(spark, [(1, 10), (1, 20), (2, 30), (3, 10)], "user_id long, movie_id long")
+    assert mapping(predictions.answer_from_offers(requests, offers), 2) == {
+        (1, 10): ("rated", None, None),
+        (1, 20): ("scored", 3.5, 2),
+        (2, 30): ("no_votes", None, None),
+        (3, 10): ("no_votes", None, None),
+    }
