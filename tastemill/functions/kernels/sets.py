@@ -82,6 +82,25 @@ def top_jaccard(
             yield ids[own], ids[other], shared / (sizes[own] + sizes[other] - shared)
 
 
+def leading_matches(rows: pa.Table, starts: np.ndarray, k: int) -> pa.Array:
+    """Per group of ``other_id, jaccard`` rows, a list of its ``k`` best, the best first.
+
+    An id counts once, with its highest similarity. Ties go to the larger id.
+    """
+    others, scores = np.asarray(rows["other_id"]), np.asarray(rows["jaccard"]).copy()
+    lengths = np.diff(starts, append=len(rows))
+    best, leaders = np.empty((len(starts), k)), np.empty((len(starts), k), others.dtype)
+    for place in range(k):
+        best[:, place] = np.maximum.reduceat(scores, starts)
+        tied = np.where(scores == np.repeat(best[:, place], lengths), others, others.min())
+        leaders[:, place] = np.maximum.reduceat(tied, starts)
+        scores[others == np.repeat(leaders[:, place], lengths)] = -1
+    found = best >= 0
+    matches = pa.StructArray.from_arrays([leaders[found], best[found]], ["other_id", "jaccard"])
+    offsets = np.append(0, np.cumsum(found.sum(axis=1))).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, matches)
+
+
 def _packs(n_members: np.ndarray, weights: np.ndarray) -> Iterator[np.ndarray]:
     """The groups that have members, in packs of about the same width."""
     widths = np.frexp((n_members + 7) // 8)[1]

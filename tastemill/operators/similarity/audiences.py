@@ -22,7 +22,7 @@ from tastemill.functions.kernels.postings import PostingLists
 from tastemill.functions.numbers import hash_bucket
 from tastemill.operators.joins import Lookup, grid_tiles, task_count
 from tastemill.operators.similarity.pairs import MATCH
-from tastemill.operators.similarity.tiles import best_matches
+from tastemill.operators.similarity.tiles import match_lists
 from tastemill.sources.scratch import materialize
 
 # A tile holds up to about this many ratings of its probes, and this many of its members.
@@ -34,12 +34,16 @@ _LARGEST_BASKET = 2**31 - 1
 
 
 def search_audiences(
-    users: DataFrame, k: int, by: Sequence[str] = (), known: DataFrame | None = None
+    users: DataFrame,
+    k: int,
+    by: Sequence[str] = (),
+    known: DataFrame | None = None,
+    n_known: int = 0,
 ) -> DataFrame:
-    """``best_matches`` of each probe, among the members that share a movie and the columns ``by``.
+    """``match_lists`` of each probe, among the members that share a movie and the columns ``by``.
 
     ``users`` is a stored table of baskets flagged ``is_probe`` and ``is_member``. The matches in
-    ``known`` compete too, and raise the bars.
+    ``known``, about ``n_known`` rows, compete too, and raise the bars.
     """
     size, bar, size_class = F.size("movies"), F.col("bar"), [*by, "size_class"]
     sized = users.withColumn("size_class", _size_class(size))
@@ -49,9 +53,11 @@ def search_audiences(
     members, block = at_home.where("is_member"), [*size_class, "block"]
 
     first = _matches(at_home.where("is_probe"), members, block, k)
-    best = materialize(best_matches(first if known is None else first.union(known), k))
+    n_own = k * users.where("is_probe").count()
+    found = first if known is None else first.union(known)
+    best = materialize(match_lists(found, k, n_own + n_known))
 
-    bars = best.where(F.col("rank") == k).selectExpr("user_id", "jaccard AS bar")
+    bars = best.selectExpr("user_id", f"get(matches, {k - 1}).jaccard AS bar")
     probes = users.where("is_probe").join(bars, "user_id", "left").fillna({"bar": 0})
     reach = size * bar, F.least(F.try_divide(size, bar), F.lit(_LARGEST_BASKET))
     wishes = probes.withColumn("size_class", F.explode(F.sequence(*map(_size_class, reach))))
@@ -61,7 +67,8 @@ def search_audiences(
         .withColumn("block", F.expr("explode(sequence(0, int(width) - 1))"))
         .where((F.col("size_class") != _size_class(size)) | (F.col("block") != own_block))
     )
-    return best_matches(_matches(visits, members, block, k).union(best.select(*MATCH)), k)
+    found = _matches(visits, members, block, k).union(best.selectExpr("user_id", "inline(matches)"))
+    return match_lists(found, k, n_own + k * best.count())
 
 
 def walk_tiles(rows: DataFrame, tile: Sequence[str], k: int, n_blocks: int) -> DataFrame:

@@ -14,16 +14,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tastemill.functions.numbers import total
 from tastemill.operators.joins import Lookup, salted_join
 from tastemill.operators.ranking import top_k
 from tastemill.operators.similarity.audiences import search_audiences
 from tastemill.operators.similarity.lsh import BUCKET, lsh_buckets
-from tastemill.operators.similarity.tiles import best_matches, tile_matches
+from tastemill.operators.similarity.tiles import match_lists, tile_matches
 from tastemill.sources.scratch import materialize
 
 # Up to this many users, comparing everybody in a bucket costs less than filing them by movie.
 SMALL_BUCKET = 1024
 
+# This many rows of small buckets count as one full tile of work.
+_FILED_PER_TILE = 4096
+
 # Leading with a hash lets a sort decide almost every comparison of baskets on one number.
 _BASKET = ["digest", "movies"]
 
@@ -36,18 +40,21 @@ def top_neighbors(index: DataFrame, k: int = 3, queries: DataFrame | None = None
     """
     places = k + 1
     users = materialize(_probes_and_members(index, queries, places, ["movies", "buckets"]))
+    n_filed = users.agg(total(F.size("buckets"))).first()[0]
     # Buckets are counted by a short hash. Two that share it may just be searched the other way.
     filed = lsh_buckets(users).withColumn("tag", F.hash(*BUCKET))
     crowded = Lookup.of(filed.groupBy("tag").count().where(F.col("count") > SMALL_BUCKET))
     small = crowded.attach(filed, ["tag"], "anti").withColumn("size", F.size("movies"))
     # A probe that is a member finds itself in every band. One such match is enough.
     own = users.where("is_probe AND is_member").selectExpr("user_id", "user_id AS other_id", "1D")
-    matches = tile_matches(small, BUCKET, places).where("user_id != other_id").union(own)
+    found = tile_matches(small, BUCKET, places, n_filed // _FILED_PER_TILE)
+    matches = found.where("user_id != other_id").union(own)
     if crowded.n_rows:
         crowds = materialize(_without_second_meetings(crowded.attach(filed, ["tag"], "semi")))
-        best = search_audiences(crowds, places, BUCKET, matches.union(_strangers(crowds, places)))
+        known = matches.union(_strangers(crowds, places))
+        best = search_audiences(crowds, places, BUCKET, known, places * n_filed)
     else:
-        best = best_matches(matches, places)
+        best = match_lists(matches, places, places * n_filed)
     return _neighbors_per_user(best, users, index if queries is None else queries, k)
 
 
@@ -121,12 +128,10 @@ def _strangers(crowds: DataFrame, places: int) -> DataFrame:
 
 
 def _neighbors_per_user(best: DataFrame, probes: DataFrame, users: DataFrame, k: int) -> DataFrame:
-    in_order = F.sort_array(F.collect_list(F.struct("jaccard", "other_id")), asc=False)
-    lists = best.groupBy("user_id").agg(in_order.alias("matches")).toDF("probe_id", "matches")
     asking = _with_digest(users.select("user_id", "movies"))
     named = _with_digest(probes.where("is_probe").selectExpr("user_id AS probe_id", "movies"))
     stand_ins = materialize(salted_join(asking, named, _BASKET).select("user_id", "probe_id"))
-    shared = salted_join(stand_ins, lists, ["probe_id"])
+    shared = salted_join(stand_ins, best.toDF("probe_id", "matches"), ["probe_id"])
     others = f"slice(filter(matches, match -> match.other_id != user_id), 1, {k})"
     return shared.selectExpr("user_id", f"posexplode({others}) AS (position, match)").selectExpr(
         "user_id", "position + 1L AS rank", "match.other_id", "match.jaccard"

@@ -14,10 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.functions.kernels.batches import group_starts, whole_groups
-from tastemill.functions.kernels.sets import top_jaccard
-from tastemill.operators.joins import spread
-from tastemill.operators.ranking import top_k
-from tastemill.operators.similarity.pairs import MATCH, USER_PAIR
+from tastemill.functions.kernels.sets import leading_matches, top_jaccard
+from tastemill.operators.joins import in_runs, spread
+from tastemill.operators.similarity.pairs import MATCH
 
 _COMPARED = ["user_id", "movies", "size", "is_probe", "is_member"]
 _BATCH_ROWS = 16_384
@@ -45,11 +44,29 @@ def tile_matches(rows: DataFrame, tile: Sequence[str], k: int, n_full_tiles: int
     )
 
 
-def best_matches(matches: DataFrame, k: int) -> DataFrame:
-    """``user_id, other_id, jaccard, rank``: each user's ``k`` best, with ties to the larger id.
+def match_lists(matches: DataFrame, k: int, n_matches: int = 0) -> DataFrame:
+    """``user_id, matches``: each user's ``k`` best ``other_id, jaccard``, ties to the larger id.
 
-    A pair that was found several times counts with its highest similarity.
+    A pair that was found several times counts with its highest similarity. The tasks grow in number
+    with ``n_matches``, an estimate of the rows, and each ranks only a few users at a time.
     """
-    pairs = matches.repartition("user_id").groupBy(*USER_PAIR)
-    highest = pairs.agg(F.max("jaccard").alias("jaccard"))
-    return top_k(highest, ["user_id"], [F.desc("jaccard"), F.desc("other_id")], k)
+
+    def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in whole_groups(batches, ["user_id"], _BATCH_ROWS):
+            starts = group_starts(block, ["user_id"])
+            users = block["user_id"].take(starts).combine_chunks()
+            yield pa.record_batch({"user_id": users, "matches": leading_matches(block, starts, k)})
+
+    typed = matches.selectExpr("bigint(user_id)", "bigint(other_id)", "double(jaccard)")
+    return in_runs(typed, "user_id", n_matches).mapInArrow(
+        rank, "user_id long, matches array<struct<other_id: long, jaccard: double>>"
+    )
+
+
+def best_matches(matches: DataFrame, k: int, n_matches: int = 0) -> DataFrame:
+    """``user_id, other_id, jaccard, rank``: one row for each place of the ``match_lists``."""
+    return (
+        match_lists(matches, k, n_matches)
+        .selectExpr("user_id", "posexplode(matches) AS (position, match)")
+        .selectExpr("user_id", "match.*", "position + 1L AS rank")
+    )

@@ -105,7 +105,7 @@ def _affected_lists(
     old = materialize(*restrict_to_users(reduce(DataFrame.union, affected), stored))
     standing = old.join(changed, "user_id", "anti")
     contenders = standing.join(outdated, _PLACE, "anti").union(top_neighbors(entered, k, mates))
-    merged = materialize(best_matches(contenders.select(*MATCH), k))
+    merged = materialize(best_matches(contenders.select(*MATCH), k, 2 * old.count()))
 
     searched = materialize(_unsure(standing, merged, k).union(entered.select("user_id")))
     found = top_neighbors(index, k, materialize(index.join(searched, "user_id", "semi")))

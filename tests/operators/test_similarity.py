@@ -332,3 +332,19 @@ def test_offers_reach_their_user_without_becoming_rows(spark):
         (2, 30): ("no_votes", None, None),
         (3, 10): ("no_votes", None, None),
     }
+
+
+def test_more_matches_are_ranked_in_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(joins, "ENTRIES_PER_TASK", 20)
+    n_tasks, match_lists = [], neighbors.match_lists
+
+    def recording(*arguments):
+        lists = materialize(match_lists(*arguments))
+        n_tasks.append(lists.rdd.getNumPartitions())
+        return lists
+
+    monkeypatch.setattr(neighbors, "match_lists", recording)
+    baskets = {user: set(held) for user, held in NINE.items()} | {SMALLEST_ID: {50}}
+    found = neighbors.top_neighbors(index_of(spark, baskets))
+    assert mapping(found, 2) == brute_force.neighbors(baskets)
+    assert n_tasks == [max(20, joins.task_count(spark))]
