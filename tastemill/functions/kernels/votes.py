@@ -10,25 +10,27 @@ import pyarrow.compute as pc
 
 from tastemill.functions.kernels.batches import flatten
 from tastemill.functions.kernels.ragged import run_starts, runs
+from tastemill.functions.numbers import SCORE_DECIMALS
 
 _VOTES_AT_ONCE = 1 << 16
 
 
-def pooled_votes(rows: pa.Table) -> Iterator[pa.RecordBatch]:
+def pooled_votes(rows: pa.Table, top: int | None = None) -> Iterator[pa.RecordBatch]:
     """``user_id, offers`` from ``user_id, movies, sums, n_raters``, each user's rows in a run.
 
     Each of a row's ``sums`` adds up ``n_raters`` ratings. A row without raters holds the user's own
-    movies, which get no offer. Nor does a movie whose ratings add up to zero.
+    movies, which get no offer. Nor does a movie whose ratings add up to zero. With ``top``, neither
+    does one that ranks below that many others of the user.
     """
     owners = _numbered(rows["user_id"].combine_chunks())
     bounds = np.append(run_starts(owners), len(rows))
     n_votes = np.bincount(owners, np.asarray(pc.list_value_length(rows["movies"])))
     for run in runs(n_votes, _VOTES_AT_ONCE):
         own = slice(bounds[run.start], bounds[run.stop])
-        yield _offers(rows[own], owners[own] - run.start)
+        yield _offers(rows[own], owners[own] - run.start, top)
 
 
-def _offers(rows: pa.Table, owners: np.ndarray) -> pa.RecordBatch:
+def _offers(rows: pa.Table, owners: np.ndarray, top: int | None) -> pa.RecordBatch:
     users = rows["user_id"].take(run_starts(owners)).combine_chunks()
     movies, lengths = flatten(rows["movies"])
     cells = np.repeat(owners, lengths) << 32 | _numbered(pa.array(movies))
@@ -41,10 +43,22 @@ def _offers(rows: pa.Table, owners: np.ndarray) -> pa.RecordBatch:
     offers = pa.StructArray.from_arrays(
         [movies[firsts], predictions, n_raters], ["movie_id", "prediction", "n_raters"]
     )
+    if top is not None:
+        kept = _contenders(owners, predictions, top)
+        owners, offers = owners[kept], offers.filter(kept)
     offsets = np.searchsorted(owners, np.arange(len(users) + 1)).astype(np.int32)
     return pa.record_batch({"user_id": users, "offers": pa.ListArray.from_arrays(offsets, offers)})
 
 
+def _contenders(owners: np.ndarray, predictions: np.ndarray, top: int) -> np.ndarray:
+    """Which predictions are among their owner's ``top``, or tie with one of those once rounded."""
+    scale = 10.0**SCORE_DECIMALS
+    scores, starts = np.rint(predictions * scale) / scale, run_starts(owners)
+    lengths = np.diff(starts, append=len(owners))
+    last_places = np.lexsort((-scores, owners))[starts + np.minimum(lengths, top) - 1]
+    return scores >= np.repeat(scores[last_places], lengths)
+
+
 def _numbered(ids: pa.Array) -> np.ndarray:
     """Equal ids get equal numbers, from 0 in the order of their first appearance."""
     return np.asarray(ids.dictionary_encode(null_encoding="encode").indices, np.int64)

@@ -25,16 +25,19 @@ MANY_NEIGHBORS = 256
 _BATCH_ROWS = 4096
 
 
-def neighbor_predictions(neighbors: DataFrame, profiles: DataFrame) -> DataFrame:
+def neighbor_predictions(
+    neighbors: DataFrame, profiles: DataFrame, top: int | None = None
+) -> DataFrame:
     """``user_id, movie_id, prediction, n_raters`` for what a neighbour rated and the user did not.
 
     The prediction is the plain mean over the ``n_raters`` neighbours who rated the movie; ratings
     that add up to zero give no row. ``neighbors`` lists each pair once and is read more than once.
+    A caller who goes on to pick each user's ``top`` gets just those and all that tie with them.
     """
-    return neighbor_offers(neighbors, profiles).selectExpr("user_id", "inline(offers)")
+    return neighbor_offers(neighbors, profiles, top).selectExpr("user_id", "inline(offers)")
 
 
-def neighbor_offers(neighbors: DataFrame, profiles: DataFrame) -> DataFrame:
+def neighbor_offers(neighbors: DataFrame, profiles: DataFrame, top: int | None = None) -> DataFrame:
     """``user_id, offers``: each user's ``neighbor_predictions`` in one list.
 
     A neighbour's profile moves as one row, and votes are added up for a few users at a time.
@@ -42,7 +45,7 @@ def neighbor_offers(neighbors: DataFrame, profiles: DataFrame) -> DataFrame:
 
     def pool(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in whole_groups(batches, ["user_id"], _BATCH_ROWS):
-            yield from pooled_votes(block)
+            yield from pooled_votes(block, top)
 
     pairs = neighbors.select(*USER_PAIR)
     counts, has_many = pairs.groupBy("user_id").count(), F.col("count") > MANY_NEIGHBORS
@@ -129,6 +132,8 @@ class Neighborhood:
         queries = None if users is None else self.index.join(users, "user_id", "semi")
         return materialize(top_neighbors(self.index, k, queries))
 
-    def predictions(self, k: int = 3, users: DataFrame | None = None) -> DataFrame:
-        """``user_id, movie_id, prediction`` from those look-alikes."""
-        return neighbor_predictions(self.neighbors(k, users), self.profiles).drop("n_raters")
+    def predictions(
+        self, k: int = 3, users: DataFrame | None = None, top: int | None = None
+    ) -> DataFrame:
+        """``user_id, movie_id, prediction``: the ``neighbor_predictions`` of those look-alikes."""
+        return neighbor_predictions(self.neighbors(k, users), self.profiles, top).drop("n_raters")

@@ -154,7 +154,8 @@ def recommendations_with_fallback(spark: SparkSession, data_dir: str) -> DataFra
         catalogue.movie_supports(neighborhood.baskets),
         k=10,
     )
-    picks = catalogue.picks_with_fallback(neighborhood.predictions(users=viewers), popular, k=10)
+    predictions = neighborhood.predictions(users=viewers, top=10)
+    picks = catalogue.picks_with_fallback(predictions, popular, k=10)
     return save_table(inputs.new_store(spark, "picks"), "picks", picks)
 
 

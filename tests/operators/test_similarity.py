@@ -348,3 +348,11 @@ def test_more_matches_are_ranked_in_more_tasks(spark, monkeypatch):
     found = neighbors.top_neighbors(index_of(spark, baskets))
     assert mapping(found, 2) == brute_force.neighbors(baskets)
     assert n_tasks == [max(20, joins.task_count(spark))]
+
+
+def test_top_predictions_keep_all_that_tie_for_the_last_place(spark):
+    ratings = {(2, movie): stars for movie, stars in enumerate([1, 4, 5, 4, 4 - 1e-12, 3])}
+    follows = frame(spark, [(1, 2), (2, 3), (3, 3)], "user_id long, other_id long")
+    profiles = materialize(rating_profiles(rating_frame(spark, ratings | {(3, 9): 1})))
+    found = neighbor_predictions(follows, profiles, top=2)
+    assert list(mapping(found, 2)) == [(1, 1), (1, 2), (1, 3), (1, 4), (2, 9)]
