@@ -91,13 +91,14 @@ def compare_recommenders(
     judged = materialize(baskets.join(distinct_ids(test, "user_id"), "user_id", "semi"))
     rules = association_rules(frequent_itemsets(baskets, support.threshold(baskets.count())))
     model = fit_als(train)
+    predictions = neighborhood.predictions(users=judged, top=k)
     by_prediction = [ranking_score("prediction").desc(), "movie_id"]
     lists = {
         "popular": popular_picks(judged, movie_supports(baskets), k),
         "rules": rule_recommendations(
             judged, rules.withColumn("confidence", ranking_score("confidence")), k
         ),
-        "neighbors": top_k(neighborhood.predictions(users=judged), ["user_id"], by_prediction, k),
+        "neighbors": top_k(predictions, ["user_id"], by_prediction, k),
         "als": top_picks(model.users.join(judged, "user_id", "semi"), model.movies, judged, k),
     }
     return judge_lists(lists, test.join(judged, "user_id", "semi"))
