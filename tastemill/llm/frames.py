@@ -3,12 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from contextlib import AbstractContextManager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tastemill.session import default_settings
 from tastemill.sources.scratch import scratch_path
 
+# A Python worker holds several batches at once, and Spark would fill each with 64 MiB of texts.
+BATCH_BYTES = 2 << 20
+
 
 def boxed(rows: DataFrame, **columns: Column) -> DataFrame:
     """The working ``columns``, beside the input's own in one struct ``box`` where none clashes."""
@@ -34,3 +39,9 @@ def staged(rows: DataFrame, options: Mapping[str, int] | None = None) -> DataFra
     path = scratch_path(spark, "staged")
     rows.write.options(compression="zstd", **(options or {})).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def small_batches(rows: DataFrame) -> AbstractContextManager[None]:
+    """Within a ``with`` block, Python gets ``BATCH_BYTES`` at a time, or what the session sets."""
+    limit = {"spark.sql.execution.arrow.maxBytesPerBatch": str(BATCH_BYTES)}
+    return default_settings(rows.sparkSession, limit)

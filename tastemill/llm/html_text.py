@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tastemill.functions.kernels.batches import flatten
 from tastemill.functions.sets import collect_in_order
 from tastemill.llm.addresses import host_of
-from tastemill.llm.frames import boxed, staged, unboxed
+from tastemill.llm.frames import boxed, small_batches, staged, unboxed
 from tastemill.llm.kernels.article import article_text, subtrees
 from tastemill.llm.kernels.outline import Outline, SavedOutline
 from tastemill.operators.joins import Lookup
@@ -51,7 +51,8 @@ def extract_main_text(
     read as far as it goes. A page without an address is judged by its markup alone. Every input row
     gives one row. Parsed pages are shuffled only if the templates are too large to broadcast.
     """
-    parsed = staged(_parsed(pages).withColumn("row", F.monotonically_increasing_id()))
+    with small_batches(pages):
+        parsed = staged(_parsed(pages).withColumn("row", F.monotonically_increasing_id()))
     recurring = _templates(parsed, min_pages) if templates is None else templates
     known = Lookup.of(recurring.select(F.xxhash64("host", "subtree").alias("key"), "share"))
     marked, shares_of = _with_marks(parsed, known)

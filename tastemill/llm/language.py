@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tastemill.functions.kernels.batches import to_vectors
 from tastemill.functions.numbers import constant
 from tastemill.llm.addresses import domain_of, host_of, suffix_of
-from tastemill.llm.frames import unboxed
+from tastemill.llm.frames import small_batches, unboxed
 from tastemill.llm.kernels.languages import count_features, sum_weights, weights_from_counts
 from tastemill.llm.kernels.words import text_blocks
 from tastemill.operators.joins import Lookup
@@ -95,9 +95,9 @@ def fit_text_model(docs: DataFrame, label_col: str = "lang", max_languages: int
         .mapInArrow(count, "cell long, count long")
         .groupBy("cell")
         .sum("count")
-        .toArrow()
     )
-    cells, totals = (column.to_numpy() for column in counts.columns)
+    with small_batches(docs):
+        cells, totals = (column.to_numpy() for column in counts.toArrow().columns)
     return TextModel(tuple(languages), weights_from_counts(cells, totals, len(languages)))
 
 
@@ -142,7 +142,8 @@ def identify_languages(
     from_text = F.coalesce("likelihoods", F.array_repeat(F.lit(1.0), len(languages)))
     belief = _normalized(_favoured(from_text, names, F.col("declared"), trust.declared_odds))
     has_words = F.col("likelihoods").isNotNull().alias("has_words")
-    rows = materialize(read.select("box", "host", has_words, belief.alias("belief")))
+    with small_batches(docs):
+        rows = materialize(read.select("box", "host", has_words, belief.alias("belief")))
 
     own = F.transform("belief", lambda share: share * F.col("has_words").cast("int"))
     hosts = _host_priors(rows.withColumn("texts", own), len(languages), trust.smoothing)

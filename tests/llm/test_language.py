@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tastemill.llm import language
 from tastemill.llm.kernels.languages import sum_weights
 from tastemill.llm.language import Trust, declared_language, fit_text_model, identify_languages
 from tests.helpers import frame, mapping
@@ -155,3 +156,22 @@ def test_declarations_are_read_from_markup(spark):
     }
     pages = frame(spark, [(html,) for html in cases], "html string")
     assert mapping(pages.select("html", declared_language("html"))) == cases
+
+
+def test_python_gets_a_bounded_batch_of_texts_however_long_the_partition(spark, monkeypatch):
+    limit, text_blocks, count_features = 4 << 20, language.text_blocks, language.count_features
+
+    def bounded(data):
+        if data.nbytes > limit:
+            raise MemoryError(f"a batch of {data.nbytes} bytes")
+        return data
+
+    def count(batches, n_languages):
+        return count_features(map(bounded, batches), n_languages)
+
+    monkeypatch.setattr(language, "text_blocks", lambda texts: text_blocks(bounded(texts)))
+    monkeypatch.setattr(language, "count_features", count)
+    text = "concat(repeat('something ', 1000), id) AS text"
+    docs = spark.range(0, 1000, 1, 1).selectExpr("id AS doc_id", "'en' AS lang", text)
+    assert identify_languages(docs, fit_text_model(docs)).where("language = 'en'").count() == 1000
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch", None) is None
