@@ -5,10 +5,13 @@ from collections import Counter
 from fractions import Fraction
 from itertools import pairwise, permutations
 
+import numpy as np
+import pyarrow as pa
 import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
+from tastemill.functions.kernels.bands import PAIRS_PER_LOT, bucket_mates
 from tastemill.functions.kernels.batches import flatten, group_starts
 from tastemill.functions.kernels.postings import PostingLists
 from tastemill.functions.minhash import DEFAULT_BANDING, Banding, HashFamily, wide_family
@@ -162,6 +165,41 @@ def test_candidates_count_their_shared_bands(spark, any_scale):
     assert mapping(lsh.lsh_candidates(index_of(spark, CROWD)), 2) == expected
 
 
+def test_candidates_take_one_shuffle_and_no_join_that_compares_keys_pair_by_pair(spark, any_scale):
+    plan = plan_of(lsh.lsh_candidates(index_of(spark, CROWD)))
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert "SortMergeJoin" not in plan
+
+
+@pytest.mark.parametrize("key_type", ["string", "long"])
+def test_candidates_meet_once_when_lanes_are_empty(spark, monkeypatch, key_type):
+    monkeypatch.setattr(joins, "TILE_ROWS", 2)
+    chance, users = random.Random(3), [SMALLEST_ID, LARGEST_ID, None, 5, *range(60)]
+    rows = [(user, chance.choices(range(3), k=3)) for user in users]
+    expected = [
+        (a, b, n)
+        for (a, ours), (b, theirs) in permutations(rows, 2)
+        if None not in (a, b) and a != b and (n := sum(x == y for x, y in zip(ours, theirs)))
+    ]
+    index = frame(spark, [*rows, (99, None)], "user_id long, buckets array<long>")
+    index = index.withColumn("buckets", F.col("buckets").cast(f"array<{key_type}>"))
+    assert tuples(lsh.lsh_candidates(index, bands=3)) == sorted(expected)
+
+
+@pytest.mark.parametrize("baskets", [{}, {1: {1}, 2: {50}}])
+def test_no_shared_bucket_gives_no_candidates(spark, baskets):
+    assert tuples(lsh.lsh_candidates(index_of(spark, baskets))) == []
+
+
+def test_a_crowded_tile_hands_on_its_pairs_in_small_lots():
+    n, place = 1500, {"band": 1, "lane": 0, "other_lane": 0}
+    rows = [{"user_id": user, "buckets": ["a", str(user % 2)], **place} for user in range(n)]
+    lots = bucket_mates(pa.Table.from_pylist(rows), np.array([0]), bands=2)
+    shared = [flatten(lot["shared"])[0] for lot in lots]
+    assert max(map(len, shared)) <= 2 * PAIRS_PER_LOT
+    assert np.bincount(np.concatenate(shared)).tolist() == [0, n * n // 2, n * n // 2 - n]
+
+
 def test_worked_example_of_neighbors_and_predictions(spark):
     ratings = {(user, movie): stars for user in NINE for movie, stars in NINE[user].items()}
     neighborhood = Neighborhood(rating_frame(spark, ratings))
